@@ -29,7 +29,8 @@ _SPACE_AND_CONTROLS = "".join(map(chr, range(ord(" ") + 1)))
 
 def fold(text: Column) -> Column:
     """Drop the listed accents and lower-case A-Z. Every other character stays as it is."""
-    return F.translate(text, _FOLD_FROM, _FOLD_TO)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _FOLD_FROM, _FOLD_TO))
 
 
 def _fold_and_drop_links(text: Column) -> Column:
@@ -70,14 +71,17 @@ def words(norm: Column) -> Column:
 
 def distinct_words(norm: Column) -> Column:
     """The words of a normalized text, each once."""
-    return F.array_distinct(words(norm))
+    return F.array_except(F.split(norm, " "), F.array(F.lit("")))
 
 
 def word_runs(word_list: Column, length: int) -> Column:
     """Every run of ``length`` consecutive words of an array, joined by spaces."""
-    count = F.size(word_list) - (length - 1)
-    runs = F.transform(F.sequence(F.lit(1), count), lambda at: F.array_join(F.slice(word_list, at, length), " "))
-    return F.when(count > 0, runs).otherwise(F.array())
+
+    def run(last_word: Column, first_index: Column) -> Column:
+        before = [piece for offset in range(length - 1) for piece in (word_list[first_index + offset], F.lit(" "))]
+        return F.concat(*before, last_word)
+
+    return F.transform(F.slice(word_list, length, F.size(word_list)), run)
 
 
 def holds_term(norm: Column, term: Column) -> Column:

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.graph.edges import EDGES_PER_TASK, PartitionedEdges, both_ways, name_groups, relabel
+from moodtide.graph.edges import (
+    EDGES_PER_TASK,
+    Graph,
+    PartitionedEdges,
+    both_ways,
+    contract,
+    final_labels,
+    merge_parallel,
+)
 from moodtide.options import InvalidOption
 from moodtide.sources.workspace import materialize
 
@@ -11,7 +19,7 @@ from moodtide.sources.workspace import materialize
 def find_communities(
     edges: DataFrame, levels: int = 3, sweeps: int = 3, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
-    """One row per ``node`` with its ``strength``, its community's least node in ``group``, and ``group_size``.
+    """One row per node's ``name``, with its ``strength``, its community's least name in ``group``, and ``group_size``.
 
     Edges are read as undirected. In a sweep, nodes move to the neighbouring community that raises modularity most.
     After the sweeps of a level each community becomes a single node, so that whole communities can merge in the
@@ -20,49 +28,36 @@ def find_communities(
     """
     if levels < 1 or sweeps < 1:
         raise InvalidOption("community detection needs at least one level and one sweep")
-    edges = materialize(_merge_parallel(both_ways(edges)))
-    strengths = materialize(edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength")))
-    total_strength = strengths.agg(F.sum("strength")).first()[0] or 1
-
-    nodes, splits = strengths, []
+    graph = Graph(edges)
+    nodes, ties, splits = graph.nodes.select("node", "strength"), both_ways(graph.edges), []
     for level in range(levels):
-        if splits:
-            edges = materialize(_merge_parallel(relabel(edges, splits[-1])))
-            nodes = splits[-1].groupBy(F.col("label").alias("node")).agg(F.sum("strength").alias("strength"))
-        # A node's weightless link to itself tells it about its own community, as other links do about theirs.
-        own_links = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("weight"))
+        ties = contract(ties, splits[-1]) if splits else merge_parallel(ties)
         labels = nodes.withColumn("label", F.col("node"))
-        with PartitionedEdges(edges.unionByName(own_links), edges_per_task) as links:
+        with PartitionedEdges(ties.join(nodes.withColumnRenamed("node", "dst"), "dst"), edges_per_task) as links:
             for sweep in range(sweeps):
-                labels = materialize(_sweep(links, labels, total_strength, level, sweep))
+                labels = materialize(_sweep(links, labels, graph.total_strength or 1, level, sweep))
         splits.append(labels)
-
-    labels = splits.pop().select("node", "label")
-    while splits:
-        onward = labels.toDF("label", "onward")
-        labels = splits.pop().join(onward, "label").select("node", F.col("onward").alias("label"))
-    return name_groups(labels.join(strengths, "node"))
-
-
-def _merge_parallel(edges: DataFrame) -> DataFrame:
-    return edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        nodes, ties = labels.groupBy(F.col("label").alias("node")).agg(F.sum("strength").alias("strength")), links.stored
+    return graph.name_groups(final_labels(splits)).select("name", "strength", "group", "group_size")
 
 
 def _sweep(links: PartitionedEdges, labels: DataFrame, total_strength: int, level: int, sweep: int) -> DataFrame:
-    """Let half of the nodes move, and the other half next time. If all moved at once, neighbours would only swap."""
+    """Let half of the nodes move, and the other half next time. If all moved at once, neighbours would only swap.
+
+    Every edge offers its target the community of its source, and every node offers itself the one that it is in.
+    """
     if sweep == 0:
         labels = labels.withColumn("volume", F.col("strength"))
     else:
         labels = labels.join(labels.groupBy("label").agg(F.sum("strength").alias("volume")), "label")
+    may_move = F.pmod(F.xxhash64("dst", F.lit(level), F.lit(sweep // 2)), F.lit(2)) == sweep % 2
+    from_neighbours = links.send(labels.drop("strength")).where(may_move).withColumnRenamed("dst", "node")
     offers = (
-        links.send(labels.select("node", "label", "volume"))
-        .groupBy(F.col("dst").alias("node"), F.col("label").alias("offer"), "volume")
-        .agg(F.sum("weight").alias("weight"))
-        .join(labels.select("node", "label", "strength"), "node")
+        from_neighbours.unionByName(labels, allowMissingColumns=True)
+        .groupBy("node", "strength", "label", "volume")
+        .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"), F.bool_or(F.isnull("src")).alias("stays"))
     )
-    stays = F.col("offer") == F.col("label")
-    others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
+    others = F.col("volume") - F.when(F.col("stays"), F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * (others / total_strength)
-    may_move = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-    best = F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "offer"))["offer"]
-    return offers.where(may_move | stays).groupBy("node", "strength").agg(best.alias("label"))
+    best = F.max(F.struct(gain.alias("gain"), "stays", "label"))["label"]
+    return offers.groupBy("node", "strength").agg(best.alias("label"))

@@ -1,56 +1,39 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.graph.edges import both_ways, name_groups, relabel
-from moodtide.sources.workspace import materialize
+from moodtide.graph.edges import EDGES_PER_TASK, Graph, PartitionedEdges, both_ways, contract, final_labels
 
+HOPS_PER_STEP = 5
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, without loops."""
-    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """One row per node's ``name``, with its ``degree``, its component's least name in ``group``, and ``group_size``.
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Give each node the ``label`` of the one that comes first, in this step's random order, in its neighbourhood."""
-
-    def ticket(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(step)).alias("draw"), F.col(node).alias("node"))
-
-    first = F.min(F.least(ticket("src"), ticket("dst")))["node"]
-    return both_ways(edges).groupBy(F.col("src").alias("node")).agg(first.alias("label"))
-
-
-def _follow(labels: DataFrame, later: DataFrame) -> DataFrame:
-    """Replace each label by the label that it has in ``later``, where it has one."""
-    onward = later.select(F.col("node").alias("label"), F.col("label").alias("onward"))
-    return labels.join(onward, "label", "left").select("node", F.coalesce("onward", "label").alias("label"))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """One row per ``node`` with a neighbour: ``group``, the least node of its component, and ``group_size``.
-
-    Each step merges every node into the leader of its leader and drops the edges inside merged nodes. The order is
-    drawn afresh every time, so the graph shrinks by a constant factor whatever its shape, and even a long chain
-    takes only a logarithmic number of steps. Neighbourhoods are reduced with ``min`` and never gathered.
+    In each step every node joins the one that comes first in a random order among those a few hops away, and the
+    graph is contracted. The order is drawn afresh every time, so the graph shrinks by a constant factor whatever
+    its shape, and even a long chain takes only a logarithmic number of steps. No neighbourhood is ever gathered.
     """
-    edges = materialize(_simple(edges))
-    merges = []
-    while not merges or not edges.isEmpty():
-        leaders = _leaders(edges, len(merges))
-        merges.append(materialize(_follow(leaders, leaders)))
-        edges = materialize(_simple(relabel(edges, merges[-1])))
-    labels = merges.pop()
-    while merges:
-        labels = _follow(merges.pop(), labels)
-    return name_groups(labels)
-
-
-def mutual_components(edges: DataFrame) -> DataFrame:
-    """The components formed by the distinct edges whose reverse is there too, with each node's ``degree`` in them."""
+    graph = Graph(edges)
+    links, contractions = PartitionedEdges(both_ways(graph.edges), edges_per_task), []
+    while links.count or not contractions:
+        with links:
+            contractions.append(_first_nearby(links, step=len(contractions)))
+        links = PartitionedEdges(contract(links.stored, contractions[-1]), edges_per_task)
+    return graph.name_groups(final_labels(contractions)).select("name", "degree", "group", "group_size")
+
+
+def _first_nearby(links: PartitionedEdges, step: int) -> DataFrame:
+    first = F.min_by("label", F.xxhash64(F.lit(step), "label")).alias("label")
+    target = F.col("dst").alias("node")
+    labels = links.stored.withColumn("label", F.explode(F.array("src", "dst"))).groupBy(target).agg(first)
+    for _ in range(HOPS_PER_STEP - 1):
+        labels = links.send(labels).groupBy(target).agg(first)
+    return links.run(labels)
+
+
+def mutual_links(edges: DataFrame) -> DataFrame:
+    """Of distinct directed edges, one edge for each two nodes that are joined in both directions."""
     pairs = edges.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).count()
-    links = materialize(pairs.where(F.col("count") == 2).drop("count"))
-    degrees = both_ways(links).groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    return degrees.join(connected_components(links), "node")
+    return pairs.where(F.col("count") == 2).drop("count")

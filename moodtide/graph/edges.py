@@ -1,54 +1,105 @@
-"""What the graph algorithms share: edges laid out for repeated joins, and the naming of groups of nodes."""
+"""What the graph algorithms share: numbered nodes, and edges laid out for repeated joins."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.operators.joins import lookup_join
+from moodtide.sources.session import settings
 from moodtide.sources.workspace import materialize
 
 EDGES_PER_TASK = 1_000_000
 
+# Fewer edges than this are not worth another core.
+_MIN_EDGES_PER_TASK = 20_000
+
+
+class Graph:
+    """Named edges, computed once, with numbers in place of the names while an algorithm iterates over them.
+
+    A node's number is a hash of its name, so no edge has to be joined to get it and it does not depend on how the
+    input is laid out. The hash is checked, and seeded anew until no two names share one.
+    """
+
+    def __init__(self, edges: DataFrame):
+        named = materialize(edges.select("src", "dst", "weight" if "weight" in edges.columns else F.expr("1 AS weight")))
+        ends = named.select("weight", F.posexplode(F.array("src", "dst")).alias("is_target", "name"))
+        nodes = materialize(
+            ends.groupBy("name").agg(
+                F.count("*").alias("degree"),
+                F.sum("is_target").alias("in_degree"),
+                F.sum("weight").alias("strength"),
+                F.sum(F.col("weight") * (1 - F.col("is_target"))).alias("out_weight"),
+            )
+        )
+        for seed in count():
+            self._seed = seed
+            summary = nodes.agg(F.count("*"), F.count_distinct(self._number("name")), F.sum("strength"))
+            self.node_count, numbers, self.total_strength = summary.first()
+            if numbers == self.node_count:
+                break
+        self.nodes = nodes.withColumn("node", self._number("name"))
+        self.edges = named.withColumns({end: self._number(end) for end in ("src", "dst")})
+
+    def name_groups(self, labels: DataFrame) -> DataFrame:
+        """The nodes with ``group``, the least name among those with the same ``label``, and ``group_size``."""
+        members = materialize(self.nodes.join(labels.select("node", "label"), "node"))
+        groups = members.groupBy("label").agg(F.min("name").alias("group"), F.count("*").alias("group_size"))
+        return lookup_join(members, groups, ["label"]).drop("node", "label")
+
+    def _number(self, name: str) -> Column:
+        return F.xxhash64(F.lit(self._seed), name)
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse, from one pass over the edges."""
     reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    others = [name for name in edges.columns if name not in ("src", "dst")]
-    return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)), *others)
+    return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)), "weight")
+
+
+def merge_parallel(edges: DataFrame) -> DataFrame:
+    """One edge per source and target with their total weight, and no loops."""
+    return edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of each edge by the ``label`` of that ``node``. Adaptive execution splits hub partitions."""
+def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The graph in which all nodes with the same ``label`` are one node. Adaptive execution splits hubs' joins."""
     for end in ("src", "dst"):
         labelled = edges.join(labels.select(F.col("node").alias(end), "label"), end)
         edges = labelled.withColumn(end, F.col("label")).drop("label")
-    return edges
+    return merge_parallel(edges)
 
 
-def name_groups(labels: DataFrame) -> DataFrame:
-    """Replace each node's ``label`` by ``group``, the least node with that label, and ``group_size``."""
-    labels = materialize(labels)
-    groups = labels.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("group_size"))
-    return lookup_join(labels, groups, ["label"]).drop("label")
+def final_labels(contractions: list[DataFrame]) -> DataFrame:
+    """Follow each original ``node`` through the labels of successive contractions to its last ``label``."""
+    *earlier, labels = contractions
+    for step in reversed(earlier):
+        onward = labels.select(F.col("node").alias("label"), F.col("label").alias("onward"))
+        labels = step.join(onward, "label", "left").select("node", F.coalesce("onward", "label").alias("label"))
+    return labels
 
 
 class PartitionedEdges:
     """Edges cached by source for the length of a ``with`` block, so that each iteration moves only node values.
 
-    The edges of a hub with more than a task's share are split into parts, and its value is sent to every part.
+    The cache is backed by ``stored``, a copy in the shared folder. The edges of a hub with more than a task's share
+    are split into parts, and its value is sent to every part.
     """
 
     def __init__(self, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK):
-        edges = materialize(edges)
+        self.stored = edges = materialize(edges)
         degrees = edges.groupBy("src").count()
-        total, widest = degrees.agg(F.sum("count"), F.max("count")).first()
-        self.partitions = 2 + (total or 0) // edges_per_task
+        self.count, widest = (value or 0 for value in degrees.agg(F.sum("count"), F.max("count")).first())
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        self._partitions = max(min(cores, 2 + self.count // _MIN_EDGES_PER_TASK), self.count // edges_per_task)
         self._keys, self._hubs = ["src"], None
-        if (widest or 0) > edges_per_task:
+        if widest > edges_per_task:
             parts = F.ceil(F.col("count") / edges_per_task).alias("parts")
             self._keys = ["src", "part"]
             self._hubs = materialize(degrees.where(F.col("count") > edges_per_task).select("src", parts))
             edges = self._with_parts(edges).withColumn("part", F.pmod(F.xxhash64("dst"), "parts")).drop("parts")
-        self._edges = edges.repartition(self.partitions, *self._keys)
+        self._edges = edges.repartition(self._partitions, *self._keys)
 
     def __enter__(self) -> "PartitionedEdges":
         self._edges.persist()
@@ -65,5 +116,14 @@ class PartitionedEdges:
             values = self._with_parts(values).withColumn("part", every_part).drop("parts")
         return self._edges.join(values.hint("shuffle_hash"), self._keys).drop("part")
 
+    def run(self, steps: DataFrame) -> DataFrame:
+        """Materialize a chain of sends and aggregates by target as one job.
+
+        With every aggregate partitioned like the edges, a step takes one shuffle and there is nothing to plan anew.
+        """
+        fixed = {"spark.sql.shuffle.partitions": self._partitions, "spark.sql.adaptive.enabled": False}
+        with settings(steps.sparkSession, fixed):
+            return materialize(steps)
+
     def _with_parts(self, rows: DataFrame) -> DataFrame:
         return lookup_join(rows, self._hubs, ["src"], "left").fillna(1, ["parts"])

@@ -1,60 +1,60 @@
-"""Weighted PageRank with a proven relative error for every node."""
+"""Weighted PageRank with a bounded relative error for every node."""
+
+import math
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.graph.edges import EDGES_PER_TASK, PartitionedEdges
+from moodtide.graph.edges import EDGES_PER_TASK, Graph, PartitionedEdges
 from moodtide.options import InvalidOption
-from moodtide.sources.session import settings
-from moodtide.sources.workspace import materialize
 
 STEPS_PER_CYCLE = 8
 MAX_CYCLES = 200
 
+# The part of the tolerance that is spent on letting high ranks have larger residuals.
+_RELATIVE_PART = 0.1
+
 
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
-    """One row per ``node`` with its ``in_degree`` and its ``rank``, scaled to mean 1.
+    """One row per node's ``name``, with its ``in_degree`` and its ``rank``, scaled to mean 1.
 
     Nodes without outgoing edges share their rank among all. That only scales the solution of
-    ``rank = 1 + damping * inflow``, so this is what is solved, and it is scaled once at the end. If one more step
-    would move no node by more than ``e``, then every node is within a relative ``e`` of that solution.
+    ``rank = 1 + damping * inflow``, so this is what is solved, and it is scaled once at the end.
 
     Steps run in cycles of one Spark job and one stored result each. A cycle ends with the blend of its iterates
-    that has the least residual (reduced rank extrapolation), which about halves the number of steps.
+    that has the least residual (reduced rank extrapolation), which about halves the number of steps. A residual is
+    how far one more step would move a node. If none exceeds ``a + b * rank``, every node is within a relative
+    ``a + b * horizon`` of the solution, where the horizon is the number of steps over which rank dies away.
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise InvalidOption("the damping must lie in [0, 1) and the tolerance must be positive")
-    edges = materialize(edges)
-    nodes = materialize(_nodes(edges))
-    shares = edges.join(nodes.withColumnRenamed("node", "src"), "src").select(
+    if not 0 < damping < 1 or tolerance <= 0:
+        raise InvalidOption("the damping must lie between 0 and 1, and the tolerance must be positive")
+    graph = Graph(edges)
+    shares = graph.edges.join(graph.nodes.withColumnRenamed("node", "src"), "src").select(
         "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("share")
     )
     # A node's link to itself has no share. It keeps the node in every step and carries its earlier iterates.
-    own_links = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    allowed_residual = tolerance / (2 + tolerance)
+    own_links = graph.nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
 
-    ranks = nodes.select("node", F.lit(1.0).alias("rank"))
+    error_before_scaling = tolerance / (2 + tolerance)
+    horizon = math.log((1 - damping) / max(1, graph.node_count), damping) + 1 + 1 / (1 - damping)
+    absolute, relative = error_before_scaling * (1 - _RELATIVE_PART), error_before_scaling * _RELATIVE_PART / horizon
+    allowance = absolute + relative * F.abs(f"rank_{STEPS_PER_CYCLE}")
+
+    ranks = graph.nodes.select("node", F.lit(1.0).alias("rank"))
     with PartitionedEdges(shares.unionByName(own_links, allowMissingColumns=True), edges_per_task) as links:
         for _ in range(MAX_CYCLES):
-            iterates = _run_cycle(links, ranks)
-            rank, residual = _best_blend(iterates)
+            iterates = _run_cycle(links, ranks).withColumn("allowance", allowance)
+            rank, excess = _best_blend(iterates)
             ranks = iterates.select("node", rank.alias("rank"))
-            worst, mean = iterates.agg(F.max(F.abs(residual)), F.avg(rank)).first()
-            if worst is None or worst <= allowed_residual:
-                return nodes.join(ranks, "node").select("node", "in_degree", (F.col("rank") / mean).alias("rank"))
+            worst, mean = iterates.agg(F.max(F.abs(excess)), F.avg(rank)).first()
+            if worst is None or worst <= 1:
+                return graph.nodes.join(ranks, "node").select("name", "in_degree", (F.col("rank") / mean).alias("rank"))
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_CYCLES * STEPS_PER_CYCLE} steps")
 
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    ends = edges.select("weight", F.posexplode(F.array("src", "dst")).alias("is_target", "node"))
-    return ends.groupBy("node").agg(
-        F.sum("is_target").alias("in_degree"), F.sum(F.col("weight") * (1 - F.col("is_target"))).alias("out_weight")
-    )
-
-
 def _run_cycle(links: PartitionedEdges, ranks: DataFrame) -> DataFrame:
     """Each node's rank before a cycle and after each of its steps, as ``rank_0``, ``rank_1`` and so on."""
     iterates = ranks.withColumnRenamed("rank", "rank_0")
@@ -62,15 +62,15 @@ def _run_cycle(links: PartitionedEdges, ranks: DataFrame) -> DataFrame:
         earlier = (F.expr(f"max(IF(share IS NULL, rank_{at}, NULL)) AS rank_{at}") for at in range(step + 1))
         following = F.expr(f"1 + coalesce(sum(share * rank_{step}), 0) AS rank_{step + 1}")
         iterates = links.send(iterates).groupBy(F.col("dst").alias("node")).agg(*earlier, following)
-    # When every sum is partitioned like the edges, a step takes one shuffle and there is nothing to plan anew.
-    fixed = {"spark.sql.shuffle.partitions": links.partitions, "spark.sql.adaptive.enabled": False}
-    with settings(ranks.sparkSession, fixed):
-        return materialize(iterates)
+    return links.run(iterates)
 
 
 def _best_blend(iterates: DataFrame) -> tuple[Column, Column]:
-    """The improved rank and its residual, from the weights adding up to 1 that best cancel the steps' changes."""
-    changes = [f"(rank_{step + 1} - rank_{step})" for step in range(STEPS_PER_CYCLE)]
+    """The improved rank, and its residual as a multiple of the allowance.
+
+    The blend's weights add up to 1 and best cancel the steps' changes. Only their products leave the cluster.
+    """
+    changes = [f"((rank_{step + 1} - rank_{step}) / allowance)" for step in range(STEPS_PER_CYCLE)]
     rows, columns = np.triu_indices(STEPS_PER_CYCLE)
     sums = (f"coalesce(sum({changes[row]} * {changes[column]}), 0)" for row, column in zip(rows, columns))
     products = np.zeros((STEPS_PER_CYCLE, STEPS_PER_CYCLE))
@@ -79,5 +79,4 @@ def _best_blend(iterates: DataFrame) -> tuple[Column, Column]:
     weights = np.linalg.solve(steadied, np.ones(STEPS_PER_CYCLE))
     weights = (weights / weights.sum()).tolist()
     rank = sum(weight * F.col(f"rank_{step + 1}") for step, weight in enumerate(weights))
-    residual = sum(weight * F.expr(change) for weight, change in zip(weights, changes))
-    return rank, residual
+    return rank, sum(weight * F.expr(change) for weight, change in zip(weights, changes))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodtide.functions.text import words
 from moodtide.operators.joins import lookup_join
 from moodtide.operators.posts import with_norm
-from moodtide.operators.vocabulary import ANY_WORD, each_word_and_any
+from moodtide.operators.vocabulary import ANY_WORD, words_and_any
 from moodtide.operators.watchlist import Watchlist
 from moodtide.sources.workspace import materialize
 
@@ -21,32 +21,39 @@ class Passages:
     """Posts cut into passages of a few words, within which words count as being in each other's company.
 
     An ordinary post is one passage. A long one is several, so all of it is read and the work stays linear in its
-    length. The text is normalized once and kept, since every use reads it several times.
+    length. Equal passages teach only once, or a much copied post would tie all of its words together.
     """
 
     def __init__(self, posts: DataFrame):
         starts = F.sequence(F.lit(1), F.greatest(F.size("parts"), F.lit(1)), F.lit(PASSAGE_WORDS))
         cut = F.transform(starts, lambda start: F.array_join(F.slice("parts", start, PASSAGE_WORDS), " "))
         split = with_norm(posts).withColumn("parts", words(F.col("norm")))
-        self.rows = materialize(split.select("post_id", "sentiment", F.explode(cut).alias("norm")))
+        passages = materialize(split.select("post_id", "sentiment", F.explode(cut).alias("norm")))
+        self.rows = passages.withColumn("words", words_and_any())
+        self._distinct = materialize(passages.select("norm").distinct()).withColumn("words", words_and_any())
 
-        counts = materialize(self.rows.select(each_word_and_any()).groupBy("word").agg(F.count("*").alias("passages")))
-        self.total = counts.agg(F.max("passages")).first()[0] or 1
+        occurrences = self._distinct.select(F.explode_outer("words").alias("word"))
+        counts = materialize(occurrences.groupBy("word").agg(F.count("*").alias("passages")))
+        self.count, self._places = (total or 1 for total in counts.agg(F.max("passages"), F.sum("passages")).first())
         self.word_counts = counts.where(F.col("word") != ANY_WORD)
 
     def associations(self, anchors: Watchlist) -> DataFrame:
-        """Each anchor ``term`` and ``word`` that goes with it, with the word's ``passages`` and the ``evidence``.
+        """Each anchor ``term`` and ``word`` that goes with it: the word's ``passages``, those ``shared``, ``evidence``.
 
-        Evidence is the shared count times the log of its lift, so it needs both a strong and a frequent tie.
+        Lift is the word's share of the places in the term's passages over its share of all places, so that words
+        do not seem related merely by being in long passages. Evidence is the log-likelihood ratio of the shared
+        count against chance, and needs a tie that is both strong and frequent.
         """
-        company = F.array_append(F.array_except(F.split("norm", " "), F.split("term", " ")), ANY_WORD)
-        pairs = anchors.tag(self.rows).withColumn("word", F.explode(company)).groupBy("term", "word")
-        shared = materialize(pairs.agg(F.count("*").alias("shared")).where(F.col("shared") >= MIN_SHARED))
-        totals = shared.where(F.col("word") == ANY_WORD).select("term", F.col("shared").alias("term_passages"))
-        lift = (F.col("shared") / F.col("term_passages")) / (F.col("passages") / self.total)
+        tagged = anchors.tag(self._distinct)
+        pairs = tagged.select("term", F.size("words").alias("size"), F.explode_outer("words").alias("word"))
+        counts = pairs.groupBy("term", "word").agg(F.count("*").alias("shared"), F.sum("size").alias("places"))
+        shared = materialize(counts.where(F.col("shared") >= MIN_SHARED))
+        totals = shared.where(F.col("word") == ANY_WORD).select("term", "places")
+        lift = (F.col("shared") / F.col("places")) / (F.col("passages") / self._places)
+        evidence = F.col("shared") * (F.log(lift) - 1 + 1 / lift)
         return (
-            lookup_join(shared, totals, ["term"])
+            lookup_join(shared.drop("places"), totals, ["term"])
             .join(self.word_counts, "word")
-            .where(lift >= MIN_LIFT)
-            .select("term", "word", "passages", (F.col("shared") * F.log(lift)).alias("evidence"))
+            .where((lift >= MIN_LIFT) & ~F.array_contains(F.split("term", " "), F.col("word")))
+            .select("term", "word", "passages", "shared", evidence.alias("evidence"))
         )

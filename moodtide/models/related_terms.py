@@ -10,7 +10,7 @@ from moodtide.operators.watchlist import Watchlist
 from moodtide.sources.workspace import materialize
 
 # Weaker ties are mostly chance, and one shared context alone does not make two words alike.
-MIN_EVIDENCE = 10.0
+MIN_EVIDENCE = 6.0
 MIN_SHARED_CONTEXTS = 2
 
 

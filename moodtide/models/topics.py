@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.metrics import polarity, tallies
-from moodtide.functions.text import distinct_words
 from moodtide.graph.components import connected_components
 from moodtide.models.associations import Passages
 from moodtide.operators.joins import lookup_join
@@ -12,40 +11,46 @@ from moodtide.operators.ordering import top_per_group
 from moodtide.operators.watchlist import Watchlist
 from moodtide.sources.workspace import materialize
 
-# Chance alone gives two words this much evidence far less than once per word.
-MIN_EVIDENCE = 16.0
+# Chance alone gives about one in a million pairs of words this much evidence.
+MIN_EVIDENCE = 12.0
+
+# A word belongs with an anchor only if this share of its own passages hold the anchor. General words never do.
+MIN_LOYALTY = 0.2
 
 
 def topic_words(passages: Passages, min_share: float, max_share: float) -> DataFrame:
-    """Each ``word`` that has a ``topic``, with its ``passages`` and the ``evidence`` that ties it there.
+    """Each ``word`` that has a ``topic``, with its ``passages`` and its ``loyalty`` to the anchor that ties it there.
 
     Every word is linked to the anchor that it goes with most strongly, and a topic is what these links connect
     (first-neighbour clustering). Anchors are the words in between ``min_share`` and ``max_share`` of the passages:
     frequent enough to carry a topic, and not so frequent as to be mere grammar.
     """
-    share = F.col("passages") / passages.total
+    share = F.col("passages") / passages.count
     anchors = Watchlist(passages.word_counts.where(share.between(min_share, max_share)).selectExpr("word AS term"))
-    ties = passages.associations(anchors).where((F.col("evidence") >= MIN_EVIDENCE) & (share <= max_share))
-    strongest = ties.groupBy("word", "passages").agg(F.max(F.struct("evidence", "term")).alias("tie"))
+    ties = (
+        passages.associations(anchors)
+        .withColumn("loyalty", (F.col("shared") / F.col("passages")).cast("decimal(7, 6)"))
+        .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("loyalty") >= MIN_LOYALTY) & (share <= max_share))
+    )
+    strongest = ties.groupBy("word", "passages").agg(F.max(F.struct("evidence", "term", "loyalty")).alias("tie"))
     links = materialize(strongest.select("word", "passages", "tie.*"))
     groups = connected_components(links.selectExpr("word AS src", "term AS dst"))
-    return links.drop("term").join(groups.selectExpr("node AS word", "`group` AS topic"), "word")
+    return links.drop("term").join(groups.selectExpr("name AS word", "`group` AS topic"), "word")
 
 
 def discover_topics(posts: DataFrame, leading_words: int, min_share: float, max_share: float) -> DataFrame:
     """One row per topic, named by its most used word, with its leading words, its posts and their polarity.
 
-    A post counts once, for the topic for which its words give the most evidence, and for none if it has no such word.
+    A post counts once, for the topic to which its words are most loyal in sum, and for none if it has no such word.
     """
     passages = Passages(posts)
     members = materialize(topic_words(passages, min_share, max_share))
 
-    post_words = passages.rows.select("post_id", "sentiment", F.explode(distinct_words(F.col("norm"))).alias("word"))
-    votes = members.select("word", "topic", (F.col("evidence") / F.col("passages")).cast("decimal(9, 6)").alias("vote"))
+    post_words = passages.rows.select("post_id", "sentiment", F.explode_outer("words").alias("word"))
     volumes = (
-        lookup_join(post_words, votes, ["word"])
+        lookup_join(post_words, members.drop("passages"), ["word"])
         .groupBy("post_id", "sentiment", "topic")
-        .agg(F.sum("vote").alias("votes"))
+        .agg(F.sum("loyalty").alias("votes"))
         .groupBy("post_id", "sentiment")
         .agg(F.max(F.struct("votes", "topic"))["topic"].alias("topic"))
         .groupBy("topic")

@@ -89,12 +89,15 @@ def audience_overlap(tagged: DataFrame, threshold: float) -> DataFrame:
         .where(F.col("count") >= F.col("size") * (threshold / 3))
     )
     sketches = materialize(members.groupBy("term").agg(F.theta_sketch_agg("account", _SKETCH_LOG_SIZE).alias("sketch")))
+    # The pairs are few bytes but much work, so they are spread by count and not left to be merged by size.
+    candidates = candidates.repartition(tagged.sparkSession.sparkContext.defaultParallelism, "term_a")
     for suffix in "ab":
         candidates = lookup_join(candidates, sketches.toDF(f"term_{suffix}", f"sketch_{suffix}"), [f"term_{suffix}"])
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_LOG_SIZE))
-    overlaps = candidates.select("term_a", "term_b", F.least(both / either, F.lit(1.0)).alias("overlap"))
-    return overlaps.where(F.col("overlap") >= threshold)
+    sizes = F.theta_sketch_estimate("sketch_a") + F.theta_sketch_estimate("sketch_b")
+    measured = materialize(candidates.select("term_a", "term_b", both.alias("both"), sizes.alias("sizes")))
+    overlap = F.least(F.col("both") / (F.col("sizes") - F.col("both")), F.lit(1.0))
+    return measured.select("term_a", "term_b", overlap.alias("overlap")).where(F.col("overlap") >= threshold)
 
 
 def frequent_words(posts: DataFrame, share: float, error: float, table_size: int = _WORD_TABLE_SIZE) -> DataFrame:

@@ -75,11 +75,10 @@ def interval_join(posts: DataFrame, intervals: DataFrame, on: Sequence[str] = ()
     count, first_ms, last_ms, total, typical = intervals.agg(
         F.count("*"), F.min("start_ms"), F.max("stop_ms"), F.sum(length), F.percentile_approx(length, 0.5, 100)
     ).first()
-    if count:
-        cell_ms = min(2**62, math.ceil(max(1, typical / 2, total / max(4 * count, _MIN_CELL_BUDGET))))
-        posts = in_time_range(posts, first_ms, last_ms)
-    else:
-        cell_ms, posts = 1, posts.limit(0)
+    if not count:
+        first_ms, last_ms, total, typical = 1, 0, 0, 0
+    cell_ms = min(2**62, math.ceil(max(1, typical / 2, total / max(4 * count, _MIN_CELL_BUDGET))))
+    posts = in_time_range(posts, first_ms, last_ms)
 
     def cell(name: str) -> Column:
         return quotient(F.col(name), cell_ms)

@@ -59,32 +59,37 @@ def score_searched_terms(search_log: DataFrame, posts: DataFrame, watchlist: Wat
 def sentiment_when_asked(search_log: DataFrame, posts: DataFrame, watchlist: Watchlist, lookback_ms: int) -> DataFrame:
     """For each search of a watched term, the term's volume and polarity over the time just before the search.
 
-    Searches are never paired with posts, of which a popular term has very many of both. A post enters the term's
-    running totals when it is written and leaves them ``lookback_ms`` later, and a search reads the totals at its
-    own moment. They are kept in blocks of an hour, so no term is ordered in one task.
+    Searches are never paired with posts, for a popular term has very many of both. Each term has running totals
+    over its posts, and a search is the difference of two readings: at its own moment, and ``lookback_ms`` earlier.
+    The totals are built in blocks of an hour, so no term is put in order by one task.
     """
     require_positive_window(lookback_ms)
-    searches = (
+    searches = materialize(
         distinct_searches(search_log.where(F.col("asked_at").isNotNull()), "asked_at")
         .join(watchlist.terms, "term")
-        .select("search_id", "term", F.unix_millis("asked_at").alias("at"))
+        .select("search_id", "term", F.unix_millis("asked_at").alias("asked_ms"))
     )
-
-    def step(at, direction):
-        change = direction * F.col("sentiment").cast("bigint")
-        return F.struct(at.alias("at"), F.lit(direction).alias("matches"), change.alias("sentiment_sum"))
-
-    written = F.col("post_timestamp")
-    steps = watchlist.tag(posts).select("term", F.inline(F.array(step(written, 1), step(written + lookback_ms, -1))))
-    sums = ["matches", "sentiment_sum"]
+    asked = F.col("asked_ms")
+    readings = searches.select("term", F.posexplode(F.array(asked, asked - lookback_ms)).alias("reading", "at"))
+    written = watchlist.tag(posts).select("term", F.col("post_timestamp").alias("at"), "sentiment")
     moments = (
-        steps.unionByName(searches.select("term", "at", F.lit(True).alias("asked")), allowMissingColumns=True)
+        written.unionByName(readings, allowMissingColumns=True)
         .groupBy("term", "at")
-        .agg(*summed(*sums), F.bool_or("asked").alias("asked"))
+        .agg(
+            F.count("sentiment").alias("matches"),
+            F.coalesce(F.sum("sentiment"), F.lit(0)).alias("sentiment_sum"),
+            F.bool_or(F.col("reading") == 0).alias("ends_span"),
+            F.bool_or(F.col("reading") == 1).alias("starts_span"),
+        )
     )
+    sums, sign = ["matches", "sentiment_sum"], F.col("sign")
     answers = (
         with_earlier(moments, ["term"], ["at"], quotient(F.col("at"), HOUR_MS), sums=sums)
-        .where("asked")
-        .select("term", "at", *((F.col(f"earlier_{name}") + F.col(name)).alias(name) for name in sums))
+        .where(F.col("ends_span") | F.col("starts_span"))
+        .withColumn("sign", F.explode(F.array(F.when(F.col("ends_span"), 1), F.when(F.col("starts_span"), -1))))
+        .where(sign.isNotNull())
+        .groupBy("term", (F.col("at") + F.when(sign < 0, lookback_ms).otherwise(0)).alias("asked_ms"))
+        .agg(*(F.sum(sign * (F.col(f"earlier_{name}") + F.col(name))).alias(name) for name in sums))
     )
-    return searches.join(answers, ["term", "at"]).select("search_id", "term", "matches", polarity().alias("polarity"))
+    answered = searches.join(answers, ["term", "asked_ms"])
+    return answered.select("search_id", "term", "matches", polarity().alias("polarity"))

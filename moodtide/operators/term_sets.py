@@ -94,7 +94,7 @@ def topic_groups(baskets: DataFrame, min_posts: int, one_in: int) -> DataFrame:
     topics = materialize(
         held.select("term")
         .distinct()
-        .join(linked, F.col("term") == F.col("node"), "left")
+        .join(linked, F.col("term") == F.col("name"), "left")
         .select(
             "term",
             F.coalesce("group", "term").alias("topic"),

@@ -8,7 +8,7 @@ import math
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions.clock import post_day, utc_hour, week_day
@@ -19,6 +19,9 @@ from moodtide.operators.report import window_counts
 from moodtide.options import DAY_MS, HOUR_MS, InvalidOption
 from moodtide.sources.workspace import materialize
 
+# A correlation that equals the threshold to nine decimals reaches it.
+_ROUNDING_SLACK = 5e-10
+
 
 def daily_counts(tagged: DataFrame) -> DataFrame:
     """The tallies of each term and UTC ``post_day``."""
@@ -105,45 +108,46 @@ def weekly_rhythm(tagged: DataFrame) -> DataFrame:
     )
 
 
-def correlated_series(series: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of terms whose series have a Pearson correlation of at least ``threshold``, found exactly.
+def correlated_terms(tagged: DataFrame, first_day: date, last_day: date, threshold: float) -> DataFrame:
+    """The pairs of terms whose daily series have a Pearson correlation of at least ``threshold``, found exactly.
 
     A series is centred and scaled to length 1, which makes correlation the cosine of the angle between two of
     them. Its marked days are its largest highs and lows, just enough of them that they alone lie within an angle
     ``a`` of the series, where ``sin(2a)`` is the threshold. Two series that share no marked high and no marked low
-    are more than ``90° - 2a`` apart and cannot qualify. So terms are joined on their marked days, each pair is
-    judged at the first one it shares, and only pairs that qualify leave the join.
+    are more than ``90° - 2a`` apart and cannot qualify. So terms are joined on their marked days, and only pairs
+    that qualify leave the join.
     """
     if not 0 < threshold <= 1:
         raise InvalidOption(f"the correlation threshold must be above 0 and at most 1, got {threshold}")
+    if last_day <= first_day:
+        raise InvalidOption("a correlation needs at least two days")
+    series, days = daily_series(tagged, first_day, last_day), (last_day - first_day).days + 1
     unmarked_energy = math.sin(math.asin(threshold * (1 - 1e-6)) / 2) ** 2
 
-    def total(values):
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-    units = (
-        series.where(F.array_min("series") < F.array_max("series"))
-        .withColumn("mean", total("series") / F.size("series"))
-        .withColumn("centred", F.transform("series", lambda count: count - F.col("mean")))
-        .withColumn("length", F.sqrt(total(F.transform("centred", lambda value: value * value))))
-        .select("term", F.transform("centred", lambda value: value / F.col("length")).alias("unit"))
-    )
-    energy = F.col("value") * F.col("value")
-    smaller_days = Window.partitionBy("term").orderBy(energy, "day").rowsBetween(Window.unboundedPreceding, 0)
+    whole, value = Window.partitionBy("term"), F.col("value")
+    length = F.stddev_pop("matches").over(whole) * math.sqrt(days)
+    smaller_days = whole.orderBy(F.abs(value), "day").rowsBetween(Window.unboundedPreceding, 0)
     marked = materialize(
-        units.select("term", "unit", F.posexplode("unit").alias("day", "value"))
-        .withColumn("energy_so_far", F.sum(energy).over(smaller_days))
+        series.where(F.array_min("series") < F.array_max("series"))
+        .select("term", F.posexplode("series").alias("day", "matches"))
+        .withColumn("value", (F.col("matches") - F.avg("matches").over(whole)) / length)
+        .withColumn("unit", F.sort_array(F.collect_list(F.struct("day", "value")).over(whole))["value"])
+        .withColumn("energy_so_far", F.sum(value * value).over(smaller_days))
         .where(F.col("energy_so_far") > unmarked_energy)
-        .select("term", "unit", (2 * F.col("day") + (F.col("value") > 0).cast("int")).alias("mark"))
-        .withColumn("marks", F.collect_list("mark").over(Window.partitionBy("term")))
-    )
-    left, right = (
-        marked.withColumnsRenamed({name: f"{name}_{suffix}" for name in ("term", "unit", "marks")}) for suffix in "ab"
+        .select((2 * F.col("day") + (value > 0).cast("int")).alias("mark"), "term", "unit")
     )
-    first_shared = F.col("mark") == F.array_min(F.array_intersect("marks_a", "marks_b"))
-    correlation = F.least(total(F.zip_with("unit_a", "unit_b", lambda a, b: a * b)), F.lit(1.0))
+    correlation = F.least(_dot_product(F.col("unit_a"), F.col("unit_b"), range(days)), F.lit(1.0))
     return (
-        lookup_join(left, right, ["mark"])
-        .where((F.col("term_a") < F.col("term_b")) & first_shared & (F.round(correlation, 9) >= threshold))
+        lookup_join(marked.toDF("mark", "term_a", "unit_a"), marked.toDF("mark", "term_b", "unit_b"), ["mark"])
+        .where((F.col("term_a") < F.col("term_b")) & (correlation >= threshold - _ROUNDING_SLACK))
         .select("term_a", "term_b", correlation.alias("correlation"))
+        .distinct()
     )
+
+
+def _dot_product(left: Column, right: Column, positions: range) -> Column:
+    """Spelled out as a balanced sum, which Spark compiles, whereas it would interpret a fold over the arrays."""
+    if len(positions) == 1:
+        return left[positions[0]] * right[positions[0]]
+    half = len(positions) // 2
+    return _dot_product(left, right, positions[:half]) + _dot_product(left, right, positions[half:])

@@ -1,6 +1,6 @@
 """The watchlist, and how its terms are found in posts."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -112,8 +112,7 @@ class Watchlist:
         anchor, term, parts = F.col("anchor"), F.col("term"), F.col("parts")
         probes = (
             posts.withColumn("parts", words(F.col("norm")))
-            .withColumn("anchor", F.explode(F.array_distinct(F.concat(parts, word_runs(parts, 2)))))
-            .where(anchor != F.col("norm"))
+            .withColumn("anchor", F.explode(F.array_except(F.concat(parts, word_runs(parts, 2)), F.array("norm"))))
             # Only a pair can stand for a longer phrase, so only pairs take the text along to be checked.
             .select(*posts.columns, anchor, F.when(anchor.contains(" "), F.col("norm")).alias("context"))
         )
@@ -126,18 +125,24 @@ def _sql_strings(values: Iterable[str]) -> str:
 
 
 def _terms_in_norm(terms: list[str]) -> Column:
-    """Look each word of ``norm`` up among the terms' first words, and check only the terms that begin with a hit."""
-    by_first_word = defaultdict(list)
+    """Look each word of ``norm`` up in a set. A phrase is checked only where its least common word occurs."""
+    uses = Counter(word for term in terms for word in set(term.split(" ")))
+    by_anchor = defaultdict(list)
     for term in terms:
-        by_first_word[term.partition(" ")[0]].append(term)
-    phrases = {word: starting for word, starting in by_first_word.items() if starting != [word]}
+        by_anchor[min(term.split(" "), key=lambda word: (uses[word], -len(word)))].append(term)
+    phrases = {word: anchored for word, anchored in by_anchor.items() if anchored != [word]}
 
-    candidates = f"array_distinct(filter(split(norm, ' '), w -> w IN ({_sql_strings(by_first_word)})))"
+    held = F.expr(f"array_distinct(filter(split(norm, ' '), word -> word IN ({_sql_strings(by_anchor)})))")
     if phrases:
-        table = ", ".join(f"{_sql_strings([word])}, array({_sql_strings(full)})" for word, full in phrases.items())
-        expand = f"w -> IF(w IN ({_sql_strings(phrases)}), map({table})[w], array(w))"
-        candidates = f"flatten(transform({candidates}, {expand}))"
-    return F.filter(F.expr(candidates), lambda term: holds_term(F.col("norm"), term))
+        entries = (f"{_sql_strings([word])}, array({_sql_strings(anchored)})" for word, anchored in phrases.items())
+        anchored_at = F.expr(f"map({', '.join(entries)})")
+
+        def terms_at(word: Column) -> Column:
+            confirmed = F.filter(anchored_at[word], lambda term: (term == word) | holds_term(F.col("norm"), term))
+            return F.when(word.isin(list(phrases)), confirmed).otherwise(F.array(word))
+
+        held = F.flatten(F.transform(held, terms_at))
+    return F.array_remove(held, F.col("norm"))
 
 
 def coverage(posts: DataFrame, watchlist: Watchlist) -> DataFrame:

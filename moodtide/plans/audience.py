@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.graph.communities import find_communities
-from moodtide.graph.components import mutual_components
+from moodtide.graph.components import connected_components, mutual_links
 from moodtide.graph.pagerank import pagerank
 from moodtide.operators import authors, estimates
 from moodtide.options import DEFAULT_SCOPE, Scope
@@ -75,13 +75,13 @@ def author_influence(
 ) -> DataFrame:
     """Derive each account's influence, its PageRank with mean 1, from who mentions it."""
     ranks = pagerank(_mention_graph(spark, data_dir), damping, tolerance)
-    return ranks.withColumnsRenamed({"node": "nick", "in_degree": "mentioned_by", "rank": "influence"})
+    return ranks.withColumnsRenamed({"name": "nick", "in_degree": "mentioned_by", "rank": "influence"})
 
 
 def conversation_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the circles of accounts that talk with one another, linked by mutual mentions."""
-    return mutual_components(_mention_graph(spark, data_dir)).select(
-        F.col("node").alias("nick"),
+    return connected_components(mutual_links(_mention_graph(spark, data_dir))).select(
+        F.col("name").alias("nick"),
         F.col("degree").alias("partners"),
         F.col("group").alias("circle"),
         F.col("group_size").alias("circle_size"),
@@ -91,7 +91,7 @@ def conversation_circles(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_communities(spark: SparkSession, data_dir: str, *, levels: int = 3, sweeps: int = 3) -> DataFrame:
     """Split all accounts into communities that mention each other more than chance would have it."""
     return find_communities(_mention_graph(spark, data_dir), levels, sweeps).select(
-        F.col("node").alias("nick"),
+        F.col("name").alias("nick"),
         "strength",
         F.col("group").alias("community"),
         F.col("group_size").alias("community_size"),

@@ -86,7 +86,7 @@ def term_series_correlation(
 ) -> DataFrame:
     """Find the pairs of terms whose daily volumes rise and fall together."""
     tagged = Inputs(spark, data_dir).tagged(_whole_days(language, first_day, last_day))
-    return trends.correlated_series(trends.daily_series(tagged, first_day, last_day), threshold)
+    return trends.correlated_terms(tagged, first_day, last_day, threshold)
 
 
 def forecast_term_volume(

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtide import schemas
@@ -14,6 +15,16 @@ from moodtide.options import DEFAULT_START_MS
 
 START = DEFAULT_START_MS
 
+_ARROW_TYPES = {
+    "BIGINT": pa.int64(),
+    "INT": pa.int32(),
+    "DOUBLE": pa.float64(),
+    "BOOLEAN": pa.bool_(),
+    "STRING": pa.string(),
+    "BINARY": pa.binary(),
+    "TIMESTAMP": pa.timestamp("us", "UTC"),
+}
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
@@ -30,9 +41,20 @@ def post(post_id, content, timestamp=START + 1, sentiment=1, language="en", nick
     return post_id, content, timestamp, sentiment, language, nick, stored_ms or timestamp or START
 
 
-def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
+def arrow_table(values: Iterable[tuple], schema: str) -> pa.Table:
+    """Rows as an Arrow table with a flat schema such as "a BIGINT, b STRING"."""
+    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in values], fields)
+
+
+def frame(spark: SparkSession, values: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame."""
+    return spark.createDataFrame(arrow_table(values, schema))
+
+
+def table(spark: SparkSession, name: str, values: Iterable[tuple]) -> DataFrame:
     """Rows with the declared schema of an input table."""
-    return spark.createDataFrame(list(rows), schemas.BY_TABLE[name])
+    return frame(spark, values, schemas.BY_TABLE[name])
 
 
 def terms(spark: SparkSession, *entries: str | None) -> DataFrame:
@@ -51,9 +73,9 @@ def _in_order(found: Iterable[tuple]) -> list[tuple]:
     return sorted((tuple(map(_plain, row)) for row in found), key=key)
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """A result as sorted tuples, with timestamps as UTC instants."""
-    arrow = (frame.select(*columns) if columns else frame).toArrow()
+    arrow = (result.select(*columns) if columns else result).toArrow()
     return _in_order(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
@@ -77,6 +99,6 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def plan_text(frame: DataFrame) -> str:
+def plan_text(result: DataFrame) -> str:
     """The physical plan that Spark would start with."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return result._jdf.queryExecution().executedPlan().toString()
