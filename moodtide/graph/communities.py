@@ -3,15 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.graph.edges import (
-    EDGES_PER_TASK,
-    Graph,
-    PartitionedEdges,
-    both_ways,
-    contract,
-    final_labels,
-    merge_parallel,
-)
+from moodtide.graph.edges import EDGES_PER_TASK, Graph, PartitionedEdges, both_ways, merge_parallel
 from moodtide.options import InvalidOption
 from moodtide.sources.workspace import materialize
 
@@ -31,17 +23,21 @@ def find_communities(
     graph = Graph(edges)
     nodes, ties, splits = graph.nodes.select("node", "strength"), both_ways(graph.edges), []
     for level in range(levels):
-        ties = contract(ties, splits[-1]) if splits else merge_parallel(ties)
+        ties = graph.contract(ties, splits[-1]) if splits else merge_parallel(ties)
         labels = nodes.withColumn("label", F.col("node"))
-        with PartitionedEdges(ties.join(nodes.withColumnRenamed("node", "dst"), "dst"), edges_per_task) as links:
+        with PartitionedEdges(graph.attach(ties, "dst", nodes), edges_per_task) as links:
             for sweep in range(sweeps):
-                labels = materialize(_sweep(links, labels, graph.total_strength or 1, level, sweep))
+                labels = materialize(_sweep(graph, links, labels, level, sweep))
         splits.append(labels)
-        nodes, ties = labels.groupBy(F.col("label").alias("node")).agg(F.sum("strength").alias("strength")), links.stored
-    return graph.name_groups(final_labels(splits)).select("name", "strength", "group", "group_size")
+        nodes, ties = _communities(labels), links.stored
+    return graph.groups(splits).select("name", "strength", "group", "group_size")
 
 
-def _sweep(links: PartitionedEdges, labels: DataFrame, total_strength: int, level: int, sweep: int) -> DataFrame:
+def _communities(labels: DataFrame) -> DataFrame:
+    return labels.groupBy(F.col("label").alias("node")).agg(F.sum("strength").alias("strength"))
+
+
+def _sweep(graph: Graph, links: PartitionedEdges, labels: DataFrame, level: int, sweep: int) -> DataFrame:
     """Let half of the nodes move, and the other half next time. If all moved at once, neighbours would only swap.
 
     Every edge offers its target the community of its source, and every node offers itself the one that it is in.
@@ -49,7 +45,7 @@ def _sweep(links: PartitionedEdges, labels: DataFrame, total_strength: int, leve
     if sweep == 0:
         labels = labels.withColumn("volume", F.col("strength"))
     else:
-        labels = labels.join(labels.groupBy("label").agg(F.sum("strength").alias("volume")), "label")
+        labels = graph.attach(labels, "label", _communities(labels).toDF("node", "volume"))
     may_move = F.pmod(F.xxhash64("dst", F.lit(level), F.lit(sweep // 2)), F.lit(2)) == sweep % 2
     from_neighbours = links.send(labels.drop("strength")).where(may_move).withColumnRenamed("dst", "node")
     offers = (
@@ -58,6 +54,6 @@ def _sweep(links: PartitionedEdges, labels: DataFrame, total_strength: int, leve
         .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"), F.bool_or(F.isnull("src")).alias("stays"))
     )
     others = F.col("volume") - F.when(F.col("stays"), F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") * (others / total_strength)
+    gain = F.col("weight") - F.col("strength") * (others / (graph.total_strength or 1))
     best = F.max(F.struct(gain.alias("gain"), "stays", "label"))["label"]
     return offers.groupBy("node", "strength").agg(best.alias("label"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.graph.edges import EDGES_PER_TASK, Graph, PartitionedEdges, both_ways, contract, final_labels
+from moodtide.graph.edges import EDGES_PER_TASK, Graph, PartitionedEdges, both_ways
 
 HOPS_PER_STEP = 5
 
@@ -20,8 +20,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while links.count or not contractions:
         with links:
             contractions.append(_first_nearby(links, step=len(contractions)))
-        links = PartitionedEdges(contract(links.stored, contractions[-1]), edges_per_task)
-    return graph.name_groups(final_labels(contractions)).select("name", "degree", "group", "group_size")
+        links = PartitionedEdges(graph.contract(links.stored, contractions[-1]), edges_per_task)
+    return graph.groups(contractions).select("name", "degree", "group", "group_size")
 
 
 def _first_nearby(links: PartitionedEdges, step: int) -> DataFrame:

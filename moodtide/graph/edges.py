@@ -1,12 +1,13 @@
-"""What the graph algorithms share: numbered nodes, and edges laid out for repeated joins."""
+"""What the graph algorithms share: numbered nodes, joins that survive hubs, and edges laid out for iteration."""
 
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.operators.joins import lookup_join
+from moodtide.operators.joins import ROWS_PER_SALT, HotKeys, spread_join
 from moodtide.sources.session import settings
+from moodtide.sources.sizing import fits_broadcast
 from moodtide.sources.workspace import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -14,16 +15,20 @@ EDGES_PER_TASK = 1_000_000
 # Fewer edges than this are not worth another core.
 _MIN_EDGES_PER_TASK = 20_000
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class Graph:
     """Named edges, computed once, with numbers in place of the names while an algorithm iterates over them.
 
     A node's number is a hash of its name, so no edge has to be joined to get it and it does not depend on how the
-    input is laid out. The hash is checked, and seeded anew until no two names share one.
+    input is laid out. The hash is checked, and seeded anew until no two names share one. Weights default to 1.
     """
 
     def __init__(self, edges: DataFrame):
-        named = materialize(edges.select("src", "dst", "weight" if "weight" in edges.columns else F.expr("1 AS weight")))
+        if "weight" not in edges.columns:
+            edges = edges.withColumn("weight", F.lit(1))
+        named = materialize(edges.select("src", "dst", "weight"))
         ends = named.select("weight", F.posexplode(F.array("src", "dst")).alias("is_target", "name"))
         nodes = materialize(
             ends.groupBy("name").agg(
@@ -41,12 +46,32 @@ class Graph:
                 break
         self.nodes = nodes.withColumn("node", self._number("name"))
         self.edges = named.withColumns({end: self._number(end) for end in ("src", "dst")})
-
-    def name_groups(self, labels: DataFrame) -> DataFrame:
-        """The nodes with ``group``, the least name among those with the same ``label``, and ``group_size``."""
-        members = materialize(self.nodes.join(labels.select("node", "label"), "node"))
-        groups = members.groupBy("label").agg(F.min("name").alias("group"), F.count("*").alias("group_size"))
-        return lookup_join(members, groups, ["label"]).drop("node", "label")
+        self._nodes_fit_broadcast = fits_broadcast(self.nodes)
+
+    def attach(self, rows: DataFrame, key: str, values: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the ``values`` of the ``node`` that a column names. They have at most one row per node."""
+        values = values.withColumnRenamed("node", key)
+        if self._nodes_fit_broadcast:
+            return rows.join(F.broadcast(values), key, how)
+        return spread_join(materialize(rows), values, [key], how)
+
+    def contract(self, edges: DataFrame, labels: DataFrame) -> DataFrame:
+        """The edges that remain when all nodes with the same ``label`` become one node."""
+        for end in ("src", "dst"):
+            labelled = self.attach(edges, end, labels.select("node", "label"))
+            edges = labelled.withColumn(end, F.col("label")).drop("label")
+        return merge_parallel(edges)
+
+    def groups(self, contractions: list[DataFrame]) -> DataFrame:
+        """The nodes with the ``group_size`` and least name, ``group``, of what successive contractions made one."""
+        *earlier, labels = (step.select("node", "label") for step in contractions)
+        for step in reversed(earlier):
+            followed = self.attach(step, "label", labels.toDF("node", "onward"), "left")
+            labels = followed.select("node", F.coalesce("onward", "label").alias("label"))
+        members = materialize(self.nodes.join(labels, "node"))
+        summary = F.min("name").alias("group"), F.count("*").alias("group_size")
+        groups = members.groupBy(F.col("label").alias("node")).agg(*summary)
+        return self.attach(members, "label", groups).drop("node", "label")
 
     def _number(self, name: str) -> Column:
         return F.xxhash64(F.lit(self._seed), name)
@@ -63,28 +88,11 @@ def merge_parallel(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The graph in which all nodes with the same ``label`` are one node. Adaptive execution splits hubs' joins."""
-    for end in ("src", "dst"):
-        labelled = edges.join(labels.select(F.col("node").alias(end), "label"), end)
-        edges = labelled.withColumn(end, F.col("label")).drop("label")
-    return merge_parallel(edges)
-
-
-def final_labels(contractions: list[DataFrame]) -> DataFrame:
-    """Follow each original ``node`` through the labels of successive contractions to its last ``label``."""
-    *earlier, labels = contractions
-    for step in reversed(earlier):
-        onward = labels.select(F.col("node").alias("label"), F.col("label").alias("onward"))
-        labels = step.join(onward, "label", "left").select("node", F.coalesce("onward", "label").alias("label"))
-    return labels
-
-
 class PartitionedEdges:
     """Edges cached by source for the length of a ``with`` block, so that each iteration moves only node values.
 
-    The cache is backed by ``stored``, a copy in the shared folder. The edges of a hub with more than a task's share
-    are split into parts, and its value is sent to every part.
+    The cache is backed by ``stored``, a copy in the shared folder. The edges of a hub are salted over several
+    tasks, and its value is sent to each of them.
     """
 
     def __init__(self, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK):
@@ -93,16 +101,16 @@ class PartitionedEdges:
         self.count, widest = (value or 0 for value in degrees.agg(F.sum("count"), F.max("count")).first())
         cores = edges.sparkSession.sparkContext.defaultParallelism
         self._partitions = max(min(cores, 2 + self.count // _MIN_EDGES_PER_TASK), self.count // edges_per_task)
-        self._keys, self._hubs = ["src"], None
-        if widest > edges_per_task:
-            parts = F.ceil(F.col("count") / edges_per_task).alias("parts")
-            self._keys = ["src", "part"]
-            self._hubs = materialize(degrees.where(F.col("count") > edges_per_task).select("src", parts))
-            edges = self._with_parts(edges).withColumn("part", F.pmod(F.xxhash64("dst"), "parts")).drop("parts")
-        self._edges = edges.repartition(self._partitions, *self._keys)
+
+        hub_degree = min(edges_per_task, max(ROWS_PER_SALT, self.count // (4 * self._partitions)))
+        self._hubs = HotKeys(edges, ["src"], hub_degree) if widest > hub_degree else None
+        self._keys = ["src", "salt"] if self._hubs else ["src"]
+        self._edges = (self._hubs.spread(edges) if self._hubs else edges).repartition(self._partitions, *self._keys)
 
     def __enter__(self) -> "PartitionedEdges":
-        self._edges.persist()
+        # An adaptive plan would hide its partitioning from the joins, which would then shuffle the edges again.
+        with settings(self._edges.sparkSession, {_ADAPTIVE: False}):
+            self._edges.persist()
         return self
 
     def __exit__(self, *_error: object) -> None:
@@ -111,19 +119,15 @@ class PartitionedEdges:
     def send(self, values: DataFrame) -> DataFrame:
         """One row per edge, with the columns that ``values`` has for the ``node`` at its source."""
         values = values.withColumnRenamed("node", "src")
-        if self._hubs is not None:
-            every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-            values = self._with_parts(values).withColumn("part", every_part).drop("parts")
-        return self._edges.join(values.hint("shuffle_hash"), self._keys).drop("part")
+        if self._hubs:
+            values = self._hubs.repeat(values)
+        return self._edges.join(values.hint("shuffle_hash"), self._keys).drop("salt")
 
     def run(self, steps: DataFrame) -> DataFrame:
         """Materialize a chain of sends and aggregates by target as one job.
 
         With every aggregate partitioned like the edges, a step takes one shuffle and there is nothing to plan anew.
         """
-        fixed = {"spark.sql.shuffle.partitions": self._partitions, "spark.sql.adaptive.enabled": False}
+        fixed = {"spark.sql.shuffle.partitions": self._partitions, _ADAPTIVE: False}
         with settings(steps.sparkSession, fixed):
             return materialize(steps)
-
-    def _with_parts(self, rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, self._hubs, ["src"], "left").fillna(1, ["parts"])

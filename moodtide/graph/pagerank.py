@@ -32,7 +32,7 @@ def pagerank(
     if not 0 < damping < 1 or tolerance <= 0:
         raise InvalidOption("the damping must lie between 0 and 1, and the tolerance must be positive")
     graph = Graph(edges)
-    shares = graph.edges.join(graph.nodes.withColumnRenamed("node", "src"), "src").select(
+    shares = graph.attach(graph.edges, "src", graph.nodes.select("node", "out_weight")).select(
         "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("share")
     )
     # A node's link to itself has no share. It keeps the node in every step and carries its earlier iterates.

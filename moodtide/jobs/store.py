@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from moodtide import schemas
 from moodtide.operators.archive import check_reports
-from moodtide.operators.changes import DEFAULT_FAMILY, edited_posts, score_outcome, winning_updates
+from moodtide.operators.changes import (
+    DEFAULT_FAMILY,
+    apply_edits,
+    apply_scores,
+    cell_edits,
+    score_outcomes,
+    winning_updates,
+)
+from moodtide.operators.joins import spread_join
 from moodtide.operators.lines import MEMBERS, PARSED_SCHEMA, parse_lines
 from moodtide.sources.readers import conform
 from moodtide.sources.tables import Appendable, KeyedTable, ScreenedTable, Table
@@ -23,8 +31,8 @@ def unmatched_update_table(spark: SparkSession, work_dir: str) -> Table:
 
 
 def merge_cells(posts: KeyedTable, cells: DataFrame, family: str = DEFAULT_FAMILY) -> None:
-    """Apply cell changes to stored posts, all or none. Only the posts that change are written."""
-    posts.upsert(edited_posts(posts.read(), cells, family))
+    """Apply cell changes to stored posts, all or none. Merging the same cells again changes nothing."""
+    posts.merge(materialize(cell_edits(cells, family)), apply_edits)
 
 
 def merge_scores(posts: KeyedTable, score_updates: DataFrame, unmatched: Appendable) -> DataFrame:
@@ -32,13 +40,13 @@ def merge_scores(posts: KeyedTable, score_updates: DataFrame, unmatched: Appenda
 
     Updates for unknown posts are set aside, each once, so they can be merged again when their posts have arrived.
     """
-    outcome = score_outcome(F.col("sentiment"), F.col("new_sentiment"))
-    joined = posts.read().join(winning_updates(score_updates), "post_id")
-    updated = materialize(joined.withColumns({"outcome": outcome, "sentiment": F.col("new_sentiment")}))
-    unknown = score_updates.distinct().join(updated, "post_id", "left_anti")
+    winners = materialize(winning_updates(score_updates))
+    outcomes = materialize(score_outcomes(posts.read(), winners))
+    unknown_posts = winners.join(outcomes, "post_id", "left_anti")
+    unknown = spread_join(score_updates.distinct(), unknown_posts, ["post_id"], "left_semi")
     unmatched.append(conform(unknown, schemas.SCORE_UPDATES).subtract(unmatched.read()))
-    changed = updated.where(F.col("outcome") != "unchanged")
-    posts.upsert(changed)
+    changed = outcomes.where(F.col("outcome") != "unchanged")
+    posts.merge(changed, apply_scores)
     return changed.select("post_id", "outcome")
 
 

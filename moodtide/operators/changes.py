@@ -54,36 +54,32 @@ def decode_posts(newest: DataFrame) -> DataFrame:
     )
 
 
-def edited_posts(posts: DataFrame, cells: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
-    """The posts that cells insert or change, as whole new rows.
+def cell_edits(cells: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
+    """One row per post with a usable cell: a ``<column>_edit`` for each such cell, and the earliest of their versions.
 
-    A cell replaces its column and a deletion clears it. A malformed newest cell is ignored, and no older version
-    takes its place. A new post counts as stored when the earliest of its usable cells was written.
+    A malformed newest cell is ignored, and no older version takes its place. A deletion is an edit with a null value.
     """
 
     def edit(name: str) -> Column:
         usable = F.col(name).isNotNull() & ~_is_malformed(name)
         return F.when(usable, F.struct(f"{name}.written_ms", _value(name).alias("value"))).alias(f"{name}_edit")
 
-    edits = (
+    return (
         newest_cells(cells, list(CELL_TYPES), family)
         .select("post_id", *map(edit, CELL_TYPES))
         .withColumn("first_written_ms", F.least(*(f"{name}_edit.written_ms" for name in CELL_TYPES)))
+        .where(F.col("first_written_ms").isNotNull())
     )
-    after = {
-        name: F.when(F.col(f"{name}_edit").isNull(), F.col(name)).otherwise(F.col(f"{name}_edit.value"))
-        for name in CELL_TYPES
-    }
-    after["stored_ms"] = F.coalesce("stored_ms", "first_written_ms")
-    merged = F.struct(*(value.alias(name) for name, value in after.items()))
-    # Unlike the outer join, the semi join can broadcast a few edits and so spare shuffling the whole store.
-    known = posts.join(cells.select("post_id").distinct(), "post_id", "left_semi")
-    return (
-        edits.join(known, "post_id", "left")
-        .withColumn("merged", merged)
-        .where(F.col("merged") != F.struct(*after))
-        .select("post_id", "merged.*")
-    )
+
+
+def apply_edits(posts: DataFrame, edits: DataFrame) -> DataFrame:
+    """The posts with edited columns replaced. An unknown post is added, as stored when its first edit was written."""
+
+    def edited(name: str) -> Column:
+        return F.when(F.col(f"{name}_edit").isNull(), F.col(name)).otherwise(F.col(f"{name}_edit.value")).alias(name)
+
+    stored_ms = F.coalesce("stored_ms", "first_written_ms").alias("stored_ms")
+    return posts.join(edits, "post_id", "full").select("post_id", *map(edited, CELL_TYPES), stored_ms)
 
 
 def winning_updates(score_updates: DataFrame) -> DataFrame:
@@ -92,11 +88,19 @@ def winning_updates(score_updates: DataFrame) -> DataFrame:
     return score_updates.groupBy("post_id").agg(latest["sentiment"].alias("new_sentiment"))
 
 
-def score_outcome(former: Column, new: Column) -> Column:
-    """What an update did to a post: "unchanged", "scored", "withdrawn" or "rescored"."""
-    return (
+def score_outcomes(posts: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winning updates of known posts with their ``outcome``: "unchanged", "scored", "withdrawn" or "rescored"."""
+    former, new = F.col("sentiment"), F.col("new_sentiment")
+    outcome = (
         F.when(former.eqNullSafe(new), "unchanged")
         .when(former.isNull(), "scored")
         .when(new.isNull(), "withdrawn")
         .otherwise("rescored")
     )
+    return posts.join(winners, "post_id").select("post_id", new, outcome.alias("outcome"))
+
+
+def apply_scores(posts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The posts with the new sentiment of those that have an outcome."""
+    sentiment = F.when(F.col("outcome").isNull(), F.col("sentiment")).otherwise(F.col("new_sentiment"))
+    return posts.join(outcomes, "post_id", "left").withColumn("sentiment", sentiment).select(posts.columns)

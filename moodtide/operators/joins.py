@@ -1,37 +1,66 @@
-"""Joins between a huge, skewed table and a lookup table of unknown size."""
+"""Joins, "inner", "left" or "left_semi", in which one key may hold a large share of the rows."""
 
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from moodtide.functions.clock import quotient
 from moodtide.operators.posts import in_time_range
+from moodtide.sources.sizing import broadcast_limit, size_in_bytes
+from moodtide.sources.workspace import materialize
 
-BROADCAST_LIMIT_SETTING = "spark.moodtide.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+ROWS_PER_SALT = 10_000
 
-_ROW_OVERHEAD_BYTES = 32
+# A key that is not among this many busiest ones holds too small a share of the rows to need salting.
+_BUSIEST_KEYS = 10_000
+_MAX_SALTS = 4096
+
+_LOOKUP_SALTS = 32
+_REPEATED_BYTES = 256 * 2**30
 _FILTER_WORDS = 2**20
-_MAX_SALTS = 256
 _MIN_CELL_BUDGET = 2**14
 
 
-def _bytes_of(field: StructField) -> str:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"8L + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        return f"8L + coalesce(octet_length(to_json(`{field.name}`)), 0)"
-    return "8L"
+def _salted(rows: DataFrame, on: Sequence[str], salts: Column) -> DataFrame:
+    """Add a ``salt``. It is a hash and not a random number, so a task that is run again routes its rows alike."""
+    identity = ["post_id"] if "post_id" in rows.columns and "post_id" not in on else rows.columns
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*identity), salts).cast("int"))
+
+
+def _repeated(table: DataFrame, salts: Column) -> DataFrame:
+    return table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+class HotKeys:
+    """The keys with more rows than one task should get, found by counting, and how many salts each needs."""
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], rows_per_salt: int):
+        self._on = list(on)
+        counts = rows.groupBy(*on).count().where(F.col("count") > rows_per_salt)
+        salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MAX_SALTS)).cast("int").alias("salts")
+        self._salts = materialize(counts.orderBy(F.desc("count")).limit(_BUSIEST_KEYS).select(*on, salts))
+        self.found = not self._salts.isEmpty()
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts. An ordinary key has just one."""
+        return _salted(self._with_salts(rows), self._on, F.col("salts")).drop("salts")
+
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for all of its key's salts."""
+        return _repeated(self._with_salts(table), F.col("salts")).drop("salts")
+
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self._salts), self._on, "left").fillna(1, ["salts"])
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table, and tell whether it is small enough to send to every executor."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_bytes_of, table.schema.fields)])
-    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
+def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that are cheap to read again to a table that may be just as large, salting only the hot keys."""
+    hot_keys = HotKeys(rows, on, ROWS_PER_SALT)
+    if not hot_keys.found:
+        return rows.join(table, list(on), how)
+    return hot_keys.spread(rows).join(hot_keys.repeat(table), [*on, "salt"], how).drop("salt")
 
 
 def _drop_certain_misses(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -47,20 +76,18 @@ def _drop_certain_misses(rows: DataFrame, table: DataFrame, on: Sequence[str]) -
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An "inner", "left" or "left_semi" join in which one key may hold most of ``rows``, which may be a stream.
+    """Join rows, which are read once and may be a stream, to a far smaller table that is cheap to read again.
 
-    The table is measured first, so it should be cheap to read twice. If it is small it is broadcast and the rows
-    do not move. Otherwise the rows of each key are salted over many tasks, and the table is repeated for each salt.
+    The table is measured. If it is small it is broadcast and the rows do not move. Otherwise the rows of each key
+    are salted over several tasks, and the table is repeated for each salt, within a fixed budget of bytes.
     """
-    if fits_broadcast(table):
+    size = size_in_bytes(table)
+    if size <= broadcast_limit(table.sparkSession):
         return rows.join(F.broadcast(table), list(on), how)
     if how != "left":
         rows = _drop_certain_misses(rows, table, on)
-    salts = min(_MAX_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    identity = ["post_id"] if "post_id" in rows.columns else rows.columns
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*identity), F.lit(salts)).cast("int"))
-    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
+    salts = F.lit(max(1, min(_LOOKUP_SALTS, _REPEATED_BYTES // size)))
+    return _salted(rows, on, salts).join(_repeated(table, salts).hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def interval_join(posts: DataFrame, intervals: DataFrame, on: Sequence[str] = ()) -> DataFrame:

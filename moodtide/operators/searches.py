@@ -7,6 +7,7 @@ from moodtide.functions.clock import quotient, utc_day
 from moodtide.functions.metrics import polarity, polarity_or_null, summed
 from moodtide.functions.text import normalize_content, normalize_query
 from moodtide.operators.history import term_counts
+from moodtide.operators.joins import lookup_join, spread_join
 from moodtide.operators.ordering import top_per_group, with_earlier
 from moodtide.operators.watchlist import Watchlist
 from moodtide.options import DEFAULT_JOB_TAG, HOUR_MS, require_positive_window
@@ -64,11 +65,8 @@ def sentiment_when_asked(search_log: DataFrame, posts: DataFrame, watchlist: Wat
     The totals are built in blocks of an hour, so no term is put in order by one task.
     """
     require_positive_window(lookback_ms)
-    searches = materialize(
-        distinct_searches(search_log.where(F.col("asked_at").isNotNull()), "asked_at")
-        .join(watchlist.terms, "term")
-        .select("search_id", "term", F.unix_millis("asked_at").alias("asked_ms"))
-    )
+    timed = search_log.where(F.col("asked_at").isNotNull()).withColumn("asked_ms", F.unix_millis("asked_at"))
+    searches = materialize(lookup_join(distinct_searches(timed, "asked_ms"), watchlist.terms, ["term"]))
     asked = F.col("asked_ms")
     readings = searches.select("term", F.posexplode(F.array(asked, asked - lookback_ms)).alias("reading", "at"))
     written = watchlist.tag(posts).select("term", F.col("post_timestamp").alias("at"), "sentiment")
@@ -91,5 +89,5 @@ def sentiment_when_asked(search_log: DataFrame, posts: DataFrame, watchlist: Wat
         .groupBy("term", (F.col("at") + F.when(sign < 0, lookback_ms).otherwise(0)).alias("asked_ms"))
         .agg(*(F.sum(sign * (F.col(f"earlier_{name}") + F.col(name))).alias(name) for name in sums))
     )
-    answered = searches.join(answers, ["term", "asked_ms"])
+    answered = spread_join(searches, answers, ["term", "asked_ms"])
     return answered.select("search_id", "term", "matches", polarity().alias("polarity"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from moodtide.operators.posts import eligible
 from moodtide.operators.watchlist import Watchlist
 from moodtide.options import Scope
-from moodtide.sources.readers import read_table, stream_table
+from moodtide.sources.files import Folder
+from moodtide.sources.readers import files_are_in_order, read_table, stream_table
 from moodtide.sources.workspace import new_folder
 
 # The search that dashboards show unless told otherwise.
@@ -20,7 +21,7 @@ LAST_FULL_DAY = date(2017, 8, 10)
 COLLECTION_END_MS = 1_502_409_600_000
 
 BATCH_BYTES_SETTING = "spark.moodtide.streamBatchBytes"
-DEFAULT_BATCH_BYTES = 2**40
+DEFAULT_BATCH_BYTES = 256 * 2**30
 
 
 class Inputs:
@@ -36,15 +37,18 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """A table's files as a stream, in micro-batches of bounded size."""
-        batch_bytes = self._spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-        return stream_table(self._spark, name, self._path(name), maxBytesPerTrigger=batch_bytes)
+        return stream_table(self._spark, name, self._path(name), maxBytesPerTrigger=str(self._batch_bytes()))
 
-    def stream_in_arrival_order(self, name: str) -> DataFrame:
-        """A table's files as a stream in which no micro-batch holds older arrivals than the one before it.
+    def stream_in_order(self, name: str, column: str) -> DataFrame:
+        """A table's files as a stream in which a column never falls from one micro-batch to the next.
 
-        File dates say nothing reliable about the order of the rows, so all waiting files form one batch.
+        Batches are bounded if the files' dates follow that order, as they do where files arrive one by one. If
+        they do not, as after a bulk copy, all waiting files form one batch.
         """
-        return stream_table(self._spark, name, self._path(name))
+        fills_several_batches = Folder(self._spark, self._data_dir).size(f"{name}.parquet") > self._batch_bytes()
+        if fills_several_batches and not files_are_in_order(self.table(name), column):
+            return stream_table(self._spark, name, self._path(name))
+        return self.stream(name)
 
     @cached_property
     def watchlist(self) -> Watchlist:
@@ -59,6 +63,9 @@ class Inputs:
         """One row per eligible post and watchlist term that it holds."""
         return self.watchlist.tag(self.eligible(scope))
 
+    def _batch_bytes(self) -> int:
+        return int(self._spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+
     def _path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"
 

@@ -81,7 +81,7 @@ def stream_term_sliding(
     """Each term's volume and polarity over the last hour, every quarter hour, with stale posts set aside."""
     inputs = Inputs(spark, data_dir)
     job = SlidingTerms(spark, work_folder(spark, work_dir), inputs.watchlist, scope)
-    return job.catch_up(inputs.stream_in_arrival_order("posts"))
+    return job.catch_up(inputs.stream_in_order("posts", "stored_ms"))
 
 
 def stream_negative_alerts(
@@ -98,7 +98,7 @@ def stream_negative_alerts(
     """
     inputs = Inputs(spark, data_dir)
     job = NegativeAlerts(spark, work_folder(spark, work_dir), inputs.watchlist, scope)
-    alerts = job.catch_up(inputs.stream_in_arrival_order("posts"))
+    alerts = job.catch_up(inputs.stream_in_order("posts", "stored_ms"))
     return job.finish() if feed_ended else alerts
 
 
@@ -122,4 +122,4 @@ def stream_assemble_posts(
 def stream_ingest_posts(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Load arriving JSON lines into the post table, validating each line and storing every post once."""
     job = LineIngest(spark, work_folder(spark, work_dir))
-    return job.catch_up(Inputs(spark, data_dir).stream_in_arrival_order("post_lines"))
+    return job.catch_up(Inputs(spark, data_dir).stream_in_order("post_lines", "line_id"))

@@ -1,4 +1,4 @@
-"""The few file operations that stored tables need, on any file system that Spark can write to."""
+"""The few file operations that the library needs, on any file system that Spark can write to."""
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +26,10 @@ class Folder:
         """Create an empty file at a relative path. It is an error if one is there."""
         self._files.create(self._new_path(self._root, name), False).close()
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when this application ends."""
+        self._files.deleteOnExit(self._root)
+
     def size(self, name: str) -> int:
         """The bytes stored under a relative path."""
         return self._files.getContentSummary(self._new_path(self._root, name)).getLength()

@@ -1,6 +1,7 @@
 """Readers that give each input table its declared schema, whatever format holds it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodtide import schemas
@@ -31,9 +32,27 @@ def read_table(
     return conform(reader.load(path), schema)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON-lines files unparsed, in the form of the ``post_lines`` table. The ids are unique within one read."""
+    return spark.read.text(path).toDF("raw_line").select(F.monotonically_increasing_id().alias("line_id"), "raw_line")
+
+
 def stream_table(spark: SparkSession, table: str, path: str, source: str = "parquet", **options: str) -> DataFrame:
     """Read one of the input tables as a stream of the files that are at a path or arrive there later."""
     # Spark streams from a folder or a glob. A glob that names just this path also lets it be a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.format(source).schema(schemas.BY_TABLE[table]).option("maxFileAge", _ANY_FILE_AGE)
     return reader.options(**options).load(f"{parent}{slash}{{{name}}}")
+
+
+def files_are_in_order(rows: DataFrame, column: str) -> bool:
+    """Whether a column never falls from one file to the next, when files are taken by date as a stream takes them.
+
+    Files with the same date may come in any order, so the worst one is assumed. Only a row per file is sorted.
+    """
+    files = rows.groupBy("_metadata.file_path", "_metadata.file_modification_time").agg(
+        F.min(column).alias("lowest"), F.max(column).alias("highest")
+    )
+    by_date = Window.orderBy("file_modification_time", F.desc("highest"))
+    falls = F.col("lowest") < F.lag("highest").over(by_date)
+    return files.select(falls.alias("falls")).where("falls").isEmpty()

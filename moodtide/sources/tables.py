@@ -10,7 +10,7 @@ already published, so repeating one after a failure adds nothing. A table has on
 
 import hashlib
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from moodtide.sources.files import Folder
 from moodtide.sources.readers import conform
+from moodtide.sources.sizing import fits_broadcast
 
 DELETED = "deleted"
 
@@ -164,12 +165,13 @@ class KeyedTable:
         if not upserts:
             return rows
         changes = self._writes.read(upserts)
-        untouched = rows.join(changes.select(self.key), self.key, "left_anti").select(self.columns)
+        keys = changes.select(self.key)
+        untouched = rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, self.key, "left_anti")
         if len(upserts) > 1:
             newest = F.max_by(F.struct(*self.columns, DELETED), _WRITE)
             values = [f"newest.{name}" for name in (*self.columns, DELETED) if name not in self.key]
             changes = changes.groupBy(self.key).agg(newest.alias("newest")).select(*self.key, *values)
-        return untouched.unionByName(changes.where(~F.col(DELETED)).select(self.columns))
+        return untouched.select(self.columns).union(changes.where(~F.col(DELETED)).select(self.columns))
 
     def upsert(self, changes: DataFrame, token: str | None = None) -> None:
         """Insert or replace one row per key, all or none. A row with a true ``deleted`` column removes its key."""
@@ -178,12 +180,24 @@ class KeyedTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if self.is_new():
-            self._writes.publish(self._writes.stage(changes.where(~F.col(DELETED)), _WHOLE, token))
+            self._replace(changes.where(~F.col(DELETED)), token)
             return
         self._writes.publish(self._writes.stage(changes, _CHANGES, token))
         if self._is_fragmented():
             self.compact()
 
+    def merge(self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Store ``combine(rows, source)``, all or none. It must pass on the rows whose key the source lacks.
+
+        A small source picks its rows out by broadcast, and only those are written. A large one needs a shuffle of
+        the table anyway, so the result is written whole, which spares every later read another one.
+        """
+        keys = source.select(self.key)
+        if fits_broadcast(keys):
+            self.upsert(combine(self.read().join(F.broadcast(keys), self.key, "left_semi"), source))
+        else:
+            self._replace(combine(self.read(), source))
+
     def start_from(self, rows: DataFrame) -> "KeyedTable":
         """Copy existing rows into a new table. A table that is already in use stays as it is."""
         if self.is_new():
@@ -192,7 +206,10 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Write the current rows as a new whole copy, so that reads no longer merge anything."""
-        self._writes.publish(self._writes.stage(self.read().withColumn(DELETED, F.lit(False)), _WHOLE, None))
+        self._replace(self.read())
+
+    def _replace(self, rows: DataFrame, token: str | None = None) -> None:
+        self._writes.publish(self._writes.stage(rows.withColumn(DELETED, F.lit(False)), _WHOLE, token))
 
     def _current_writes(self) -> tuple[list[Write], list[Write]]:
         """The last whole copy, if there is one, and the upserts since."""

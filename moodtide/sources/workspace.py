@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtide.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,8 +31,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in the shared folder, for results that are used twice or iterated on.
 
     They are kept as Parquet, so later steps read only the columns they need and are planned with the true size.
+    The subfolder made for them here is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
+    Folder(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)

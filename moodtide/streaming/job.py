@@ -46,7 +46,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start or resume the job, and return its running queries."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with settings(self.spark, self._defaults()):
+        with settings(self.spark, self._state_settings()):
             return [
                 writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(name)).start()
                 for name, writer in self.outputs(*streams).items()
@@ -63,12 +63,13 @@ class StreamJob(ABC):
                 query.stop()
         return self.read()
 
-    def _defaults(self) -> dict[str, object]:
-        """Settings that a query keeps from its start, for those that the session leaves open."""
-        wanted = {_PARTITIONS: max(_MIN_STATE_PARTITIONS, self.spark.sparkContext.defaultParallelism)}
-        if self.state_on_disk:
-            wanted[_STATE_STORE] = _ROCKSDB
-        return {key: value for key, value in wanted.items() if self.spark.conf.get(key, None) is None}
+    def _state_settings(self) -> dict[str, object]:
+        """How a new query lays out its state. Every partition is committed with every batch, however empty."""
+        one_per_core = max(_MIN_STATE_PARTITIONS, self.spark.sparkContext.defaultParallelism)
+        if not self.state_on_disk:
+            return {_PARTITIONS: min(one_per_core, int(self.spark.conf.get(_PARTITIONS)))}
+        unless_chosen = {_PARTITIONS: one_per_core, _STATE_STORE: _ROCKSDB}
+        return {key: self.spark.conf.get(key, None) or value for key, value in unless_chosen.items()}
 
 
 def upsert_each_batch(rows: DataFrame, table: KeyedTable) -> DataStreamWriter:

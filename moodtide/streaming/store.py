@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from moodtide.jobs.store import LoadedPosts
 from moodtide.operators.changes import DEFAULT_FAMILY, decode_posts, newest_cells
+from moodtide.operators.joins import spread_join
 from moodtide.operators.lines import parse_lines
 from moodtide.operators.posts import CORE_COLUMNS, is_complete
 from moodtide.options import HOUR_MS
@@ -94,18 +95,18 @@ class ScoreJoin(StreamJob):
         if earliest is None:
             return
 
-        def touched(within_ms: int) -> DataFrame:
-            near = self._log.read().where(F.col("at_ms").between(earliest - within_ms, latest + within_ms))
-            return near.distinct().join(logged.select("post_id").distinct(), "post_id", "left_semi")
+        def near(within_ms: int) -> DataFrame:
+            return self._log.read().where(F.col("at_ms").between(earliest - within_ms, latest + within_ms)).distinct()
 
         is_score = F.col("sentiment").isNotNull()
-        posts = touched(self._patience_ms).where(~is_score).select("post_id", F.col("at_ms").alias("stored_ms"))
-        scores = touched(2 * self._patience_ms).where(is_score)
-        self._pairs.upsert(self._first_scores(posts, scores), batch_token(batch_id))
+        posts = near(self._patience_ms).where(~is_score).select("post_id", F.col("at_ms").alias("stored_ms"))
+        touched = posts.join(logged.select("post_id").distinct(), "post_id", "left_semi")
+        scores = near(2 * self._patience_ms).where(is_score)
+        self._pairs.upsert(self._first_scores(touched, scores), batch_token(batch_id))
 
     def _first_scores(self, posts: DataFrame, scores: DataFrame) -> DataFrame:
         wait = F.col("at_ms") - F.col("stored_ms")
-        soonest = F.max(F.struct((-wait).alias("lead_ms"), "sentiment")).alias("best")
-        best = posts.join(scores, "post_id").where(F.abs(wait) <= self._patience_ms).groupBy("post_id").agg(soonest)
+        in_time = spread_join(scores, posts, ["post_id"]).where(F.abs(wait) <= self._patience_ms)
+        best = in_time.groupBy("post_id").agg(F.max(F.struct((-wait).alias("lead_ms"), "sentiment")).alias("best"))
         paired = posts.join(best, "post_id", "left")
         return paired.select("post_id", "best.sentiment", (-F.col("best.lead_ms")).alias("wait_ms"))

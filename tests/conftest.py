@@ -5,10 +5,11 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from moodtide.operators.joins import BROADCAST_LIMIT_SETTING
+from moodtide.operators import joins
 from moodtide.operators.watchlist import INLINE_LIMIT_SETTING
 from moodtide.sources.files import Folder
 from moodtide.sources.session import settings
+from moodtide.sources.sizing import BROADCAST_LIMIT_SETTING
 from tests import awkward_tables
 from tests.support import sample_dir
 
@@ -31,8 +32,9 @@ def spark():
 
 
 @pytest.fixture
-def nothing_fits(spark):
-    """Treat every lookup table and watchlist as too large to send to the executors."""
+def nothing_fits(spark, monkeypatch):
+    """Treat every table and watchlist as too large to send to the executors, and a key with three rows as hot."""
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     limits = {BROADCAST_LIMIT_SETTING: 0, INLINE_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(spark, limits):
         yield

@@ -50,9 +50,14 @@ def test_on_empty_tables(spark, empty, name):
         "word_polarity_lexicon",
         "frequent_term_sets",
         "term_topic_groups",
+        "merge_post_cells",
+        "merge_score_updates",
+        "sentiment_at_search_time",
+        "conversation_circles",
+        "stream_score_join",
         "stream_monitor_terms",
         "stream_standing_reports",
     ],
 )
-def test_when_no_lookup_table_can_be_broadcast(spark, awkward, nothing_fits, name):
+def test_when_nothing_can_be_broadcast_and_keys_are_hot(spark, awkward, nothing_fits, name):
     assert_as_defined(spark, name, awkward)

@@ -12,7 +12,7 @@ from moodtide.graph.components import connected_components
 from moodtide.graph.edges import Graph, PartitionedEdges
 from moodtide.graph.pagerank import pagerank
 from moodtide.plans import audience
-from tests.support import frame, rows
+from tests.support import frame, plan_text, rows
 
 SCHEMA = "src STRING, dst STRING, weight BIGINT"
 
@@ -101,6 +101,11 @@ def test_the_edges_of_a_hub_are_spread_over_tasks(spark):
     assert max(per_task) < 4000 / 3
 
 
+def test_sending_values_does_not_shuffle_the_edges(spark):
+    with PartitionedEdges(spark.range(100).selectExpr("id AS src", "id + 1 AS dst")) as links:
+        assert plan_text(links.send(spark.range(100).toDF("node"))).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_names_whose_hashes_collide_are_numbered_anew(spark, monkeypatch):
     monkeypatch.setattr(Graph, "_number", lambda graph, name: F.xxhash64(name) if graph._seed else F.length(name))
     assert len(set(rows(Graph(frame(spark, [("a", "b", 1)], SCHEMA)).nodes, "node"))) == 2

@@ -7,10 +7,10 @@ import pytest
 
 from moodtide.jobs import monitor
 from moodtide.operators.history import audit
-from moodtide.operators.joins import BROADCAST_LIMIT_SETTING
 from moodtide.operators.watchlist import INLINE_LIMIT_SETTING, Watchlist, load_terms
 from moodtide.plans import monitoring as plans
 from moodtide.sources.session import settings
+from moodtide.sources.sizing import BROADCAST_LIMIT_SETTING
 from tests.examples import POSTS, WATCHLIST
 from tests.support import assert_same, at, post, rows, table, terms
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodtide.operators.authors import opinion_changes
-from moodtide.operators.joins import interval_join, lookup_join
+from moodtide.operators.joins import interval_join, lookup_join, spread_join
 from moodtide.options import DEFAULT_SCOPE
 from moodtide.plans import all_plans, audience
 from moodtide.plans.definitions import defining_sql
@@ -68,12 +68,13 @@ def test_the_empty_query_cleans_no_text(spark, sample):
     assert "regexp_replace" not in plan_text(PLANS["window_metrics"](spark, sample))
 
 
+@pytest.mark.parametrize("join", [lookup_join, spread_join])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_table_too_large_to_broadcast_is_joined_whole_with_its_hot_key_spread(spark, nothing_fits, how):
+def test_a_table_too_large_to_broadcast_is_joined_whole_with_its_hot_key_spread(spark, nothing_fits, join, how):
     posts = spark.range(6000).selectExpr("id AS post_id", "IF(id % 2 = 0, 0, nullif(id % 101, 7)) AS key")
     table = spark.range(80).selectExpr("int(id % 60) AS key", "id AS value")
     with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32}):
-        joined = lookup_join(posts, table, ["key"], how)
+        joined = join(posts, table, ["key"], how)
         assert "SortMergeJoin" in plan_text(joined)
         assert_same(joined, posts.join(table, "key", how))
         per_task = Counter(rows(joined.select(F.spark_partition_id())))

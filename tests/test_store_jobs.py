@@ -14,6 +14,7 @@ from moodtide.options import DEFAULT_SCOPE, DEFAULT_WINDOW_MS
 from moodtide.plans import searches
 from moodtide.plans import store as plans
 from moodtide.plans.inputs import Inputs
+from moodtide.sources.readers import read_lines
 from tests.support import START, assert_same, rows
 
 
@@ -32,6 +33,15 @@ def test_every_line_ends_in_exactly_one_output(spark, awkward, inputs, work_dir)
     assert set(rows(loaded.quarantine(), "status")) == {("malformed",), ("bad_type",), ("no_id",)}
 
 
+def test_lines_are_loaded_from_text_files(spark, tmp_path, work_dir):
+    # Made up for the test; the second line is cut off on purpose.
+    (tmp_path / "posts.jsonl").write_text('{"post_id": 1, "content": "día"}\n{"post_id": 2, "con\n', encoding="utf-8")
+    loaded = store.LoadedPosts(spark, work_dir)
+    loaded.load(read_lines(spark, str(tmp_path / "posts.jsonl")))
+    assert rows(loaded.posts(), "post_id", "content") == [(1, "día")]
+    assert rows(loaded.quarantine(), "raw_line", "status") == [('{"post_id": 2, "con', "malformed")]
+
+
 def test_the_clean_archive_holds_valid_json_and_the_quarantine_the_stored_text(spark, awkward, inputs, work_dir):
     findings = searches.repair_stored_reports(spark, awkward, work_dir=work_dir)
     archive, original = store.CleanArchive(spark, work_dir), inputs.table("reports")

@@ -1,5 +1,6 @@
 """Streams give the same result whatever their batches, and wherever they are stopped."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -40,7 +41,9 @@ class Feed:
 
     def _add(self, name: str, content) -> None:
         folder = Path(self.path) / f"{name}.parquet"
-        pq.write_table(content, folder / f"{len(list(folder.iterdir()))}.parquet")
+        number = 1 + len(list(folder.iterdir()))
+        pq.write_table(content, folder / f"{number}.parquet")
+        os.utime(folder / f"{number}.parquet", (number, number))
 
 
 @pytest.mark.parametrize(
@@ -83,6 +86,19 @@ def test_batches_stops_and_replays_change_nothing(spark, awkward, tmp_path, work
     assert_same(plan(spark, feed.path, work_dir=work_dir), expected)
 
 
+@pytest.mark.parametrize(("order", "batches"), [((0, 1, 2), 3), ((2, 0, 1), 1)])
+def test_an_ordered_stream_is_cut_into_batches_only_if_its_files_are_in_order(
+    spark, awkward, tmp_path, work_dir, order, batches
+):
+    feed = Feed(tmp_path, awkward, ["post_lines"])
+    for third in order:
+        feed.deliver_third("post_lines", third)
+    with settings(spark, {BATCH_BYTES_SETTING: 1}):
+        posts = streams.stream_ingest_posts(spark, feed.path, work_dir=work_dir)
+    assert_same(posts, connect(awkward).sql(defining_sql(streams.stream_ingest_posts)).fetchall())
+    assert len(list(Path(work_dir, "loaded_posts").iterdir())) == batches
+
+
 def test_the_rows_of_the_batch_history_add_up_to_the_totals(spark, awkward, tmp_path, work_dir, stopped):
     feed = Feed(tmp_path, awkward, ["posts"])
     for third in range(3):
