@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from moodtide.graph.edges import EDGES_PER_TASK, Graph, PartitionedEdges, both_ways, merge_parallel
 from moodtide.options import InvalidOption
-from moodtide.sources.workspace import materialize
 
 
 def find_communities(
@@ -27,7 +26,7 @@ def find_communities(
         labels = nodes.withColumn("label", F.col("node"))
         with PartitionedEdges(graph.attach(ties, "dst", nodes), edges_per_task) as links:
             for sweep in range(sweeps):
-                labels = materialize(_sweep(graph, links, labels, level, sweep))
+                labels = links.run(_sweep(graph, links, labels, level, sweep))
         splits.append(labels)
         nodes, ties = _communities(labels), links.stored
     return graph.groups(splits).select("name", "strength", "group", "group_size")

@@ -15,6 +15,7 @@ from moodtide.functions.clock import bigint, instant
 from moodtide.operators import history as histories
 from moodtide.operators.joins import lookup_join
 from moodtide.operators.posts import eligible
+from moodtide.operators.search import resolve_requests
 from moodtide.operators.watchlist import Watchlist
 from moodtide.options import DEFAULT_LANGUAGE, DEFAULT_START_MS, Scope
 from moodtide.sources.tables import Appendable, Table
@@ -73,14 +74,35 @@ def run_multilingual_monitor(
     now_ms = _clock(now_ms)
     marks = histories.resume_points(history.read(), by=["language"])
     earliest_ms = marks.agg(F.least(F.min("start_ms"), bigint(default_start_ms))).first()[0]
-    start = F.coalesce("start_ms", bigint(default_start_ms))
-    unread = (
-        lookup_join(eligible(posts, Scope(None, earliest_ms, now_ms)), marks, ["language"], "left")
-        .where(F.col("post_timestamp") >= start)
-        .withColumns({"start_timestamp": instant(start), "stop_timestamp": instant(now_ms)})
+    candidates = lookup_join(eligible(posts, Scope(None, earliest_ms, now_ms)), marks, ["language"], "left")
+    return _run_languages(candidates.fillna({"start_ms": default_start_ms}), terms, history, now_ms)
+
+
+def run_monitor_queue(
+    posts: DataFrame, terms: DataFrame, requests: DataFrame, history: Appendable, now_ms: int | None = None
+) -> DataFrame:
+    """Do one run for each language that a queued monitor request names, in one pass over the posts and one write.
+
+    A language resumes from its mark. Only one without history begins at the earliest start that was asked for.
+    """
+    now_ms = _clock(now_ms)
+    asked = resolve_requests(requests).where(F.col("job") == "monitor")
+    starts = materialize(
+        asked.join(histories.resume_points(history.read(), by=["language"]), "language", "left")
+        .groupBy("language")
+        .agg(F.min(F.coalesce("start_ms", "start_timestamp")).alias("start_ms"))
     )
-    scores = histories.term_scores(Watchlist.load(terms).tag(unread), by=["language", *histories.INTERVAL])
-    return _append_if_any(history, scores.select(history.read().columns))
+    earliest_ms = starts.agg(F.coalesce(F.min("start_ms"), bigint(now_ms))).first()[0]
+    candidates = lookup_join(eligible(posts, Scope(None, earliest_ms, now_ms)), starts, ["language"])
+    return _run_languages(candidates, terms, history, now_ms)
+
+
+def _run_languages(posts: DataFrame, terms: DataFrame, history: Appendable, now_ms: int) -> DataFrame:
+    """Score and store the posts that lie at or after their own language's ``start_ms``."""
+    unread = posts.where(F.col("post_timestamp") >= F.col("start_ms"))
+    scores = histories.term_scores(Watchlist.load(terms).tag(unread), by=["language", "start_ms"])
+    interval = {"start_timestamp": instant(F.col("start_ms")), "stop_timestamp": instant(now_ms)}
+    return _append_if_any(history, scores.withColumns(interval).select(history.read().columns))
 
 
 def backfill_new_terms(

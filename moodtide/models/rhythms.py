@@ -1,6 +1,9 @@
 """Groups of terms that are discussed at the same hours of the day."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from moodtide.sources.workspace import materialize
 HOURS = range(24)
 
 _MAX_ITERATIONS = 200
-_MAX_STARTS = 10
+_STARTS = 4
 
 
 def hourly_profiles(tagged: DataFrame, min_matches: int) -> DataFrame:
@@ -28,18 +31,29 @@ def hourly_profiles(tagged: DataFrame, min_matches: int) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add a ``cluster`` number by k-means, starting afresh in the rare case that a cluster ends up empty."""
+    """Add a ``cluster`` number by k-means. With too few distinct profiles, each is a cluster of its own."""
     distinct = [profile for (profile,) in profiles.select("profile").distinct().take(clusters + 1)]
     if clusters == 1 or not distinct:
         return profiles.withColumn("cluster", F.lit(0))
     if len(distinct) <= clusters:
         return profiles.withColumn("cluster", F.array_position(F.lit(distinct), F.col("profile")).cast("int"))
     points = profiles.sortWithinPartitions("term").withColumn("features", array_to_vector("profile"))
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-9, predictionCol="cluster").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model.transform(points).drop("features")
+    return _best_model(points, clusters).transform(points).drop("features")
+
+
+def _best_model(points: DataFrame, clusters: int) -> KMeansModel:
+    """The tightest of several starts that leaves no cluster empty. One alone often wastes clusters on outliers."""
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> tuple[int, float, int, KMeansModel]:
+        start = "random" if seed % 2 else "k-means||"
+        k_means = KMeans(k=clusters, seed=seed, initMode=start, maxIter=_MAX_ITERATIONS, tol=1e-9)
+        model = k_means.setPredictionCol("cluster").fit(points)
+        unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        return unused, model.summary.trainingCost, seed, model
+
+    with ThreadPoolExecutor(_STARTS) as starts:
+        return min(starts.map(fit, range(_STARTS)))[-1]
 
 
 def cluster_rhythms(tagged: DataFrame, clusters: int, min_matches: int) -> DataFrame:

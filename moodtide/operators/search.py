@@ -37,10 +37,9 @@ class Search(NamedTuple):
     @classmethod
     def parse(cls, spark: SparkSession, query: str) -> "Search":
         """Normalize a typed query with the expressions used on tables, and reject it if it is no valid pattern."""
-        term = normalize_query(F.col("query"))
+        term = normalize_query(F.lit(query))
         pattern = query_pattern(term)
-        typed = spark.sql("VALUES (:query) AS typed(query)", args={"query": query})
-        *search, valid = typed.select(term, pattern, is_valid_pattern(pattern)).first()
+        *search, valid = spark.sql("VALUES (0)").select(term, pattern, is_valid_pattern(pattern)).first()
         if not valid:
             raise options.InvalidOption(f"the query {query!r} becomes {search[1]!r}, an invalid regular expression")
         return cls(*search)

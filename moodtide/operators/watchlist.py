@@ -132,17 +132,13 @@ def _terms_in_norm(terms: list[str]) -> Column:
         by_anchor[min(term.split(" "), key=lambda word: (uses[word], -len(word)))].append(term)
     phrases = {word: anchored for word, anchored in by_anchor.items() if anchored != [word]}
 
-    held = F.expr(f"array_distinct(filter(split(norm, ' '), word -> word IN ({_sql_strings(by_anchor)})))")
+    candidates = f"array_distinct(filter(split(norm, ' '), word -> word IN ({_sql_strings(by_anchor)})))"
     if phrases:
-        entries = (f"{_sql_strings([word])}, array({_sql_strings(anchored)})" for word, anchored in phrases.items())
-        anchored_at = F.expr(f"map({', '.join(entries)})")
-
-        def terms_at(word: Column) -> Column:
-            confirmed = F.filter(anchored_at[word], lambda term: (term == word) | holds_term(F.col("norm"), term))
-            return F.when(word.isin(list(phrases)), confirmed).otherwise(F.array(word))
-
-        held = F.flatten(F.transform(held, terms_at))
-    return F.array_remove(held, F.col("norm"))
+        table = ", ".join(f"{_sql_strings([word])}, array({_sql_strings(full)})" for word, full in phrases.items())
+        expand = f"word -> IF(word IN ({_sql_strings(phrases)}), map({table})[word], array(word))"
+        candidates = f"flatten(transform({candidates}, {expand}))"
+    norm = F.col("norm")
+    return F.filter(F.expr(candidates), lambda term: (term != norm) & (~term.contains(" ") | holds_term(norm, term)))
 
 
 def coverage(posts: DataFrame, watchlist: Watchlist) -> DataFrame:

@@ -7,6 +7,7 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
 
+# What a job uses for each option that is not given. The query "." matches every post.
 DEFAULT_QUERY = "."
 DEFAULT_LANGUAGE = "en"
 DEFAULT_START_MS = 1_500_000_000_000

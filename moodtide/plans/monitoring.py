@@ -20,6 +20,11 @@ def _stored_history(spark: SparkSession, inputs: Inputs, work_dir: str | None) -
     return monitor.history_table(spark, work_folder(spark, work_dir)).start_from(inputs.table("term_results"))
 
 
+def _stored_histories(spark: SparkSession, inputs: Inputs, work_dir: str | None, history_language: str) -> Table:
+    known = inputs.table("term_results").withColumn("language", F.lit(history_language))
+    return monitor.multilingual_history_table(spark, work_folder(spark, work_dir)).start_from(known)
+
+
 def monitor_terms(
     spark: SparkSession,
     data_dir: str,
@@ -77,12 +82,29 @@ def monitor_all_languages(
     The work folder starts with ``term_results`` as the history of ``history_language``. Returns the new rows.
     """
     inputs = Inputs(spark, data_dir)
-    stored = monitor.multilingual_history_table(spark, work_folder(spark, work_dir))
-    stored.start_from(inputs.table("term_results").withColumn("language", F.lit(history_language)))
+    stored = _stored_histories(spark, inputs, work_dir, history_language)
     posts, terms = inputs.table("posts"), inputs.table("terms")
     return monitor.run_multilingual_monitor(posts, terms, stored, default_start_ms, now_ms)
 
 
+def run_monitor_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    history_language: str = DEFAULT_LANGUAGE,
+    now_ms: int | None = COLLECTION_END_MS,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Serve the queued requests that ask for the monitor, with one run for each language that they name.
+
+    The work folder is like that of ``monitor_all_languages``. Returns the new rows.
+    """
+    inputs = Inputs(spark, data_dir)
+    stored = _stored_histories(spark, inputs, work_dir, history_language)
+    posts, terms = inputs.table("posts"), inputs.table("terms")
+    return monitor.run_monitor_queue(posts, terms, inputs.table("report_requests"), stored, now_ms)
+
+
 def backfill_new_terms(
     spark: SparkSession, data_dir: str, *, language: str = DEFAULT_LANGUAGE, work_dir: str | None = None
 ) -> DataFrame:

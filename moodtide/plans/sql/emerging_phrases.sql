@@ -2,7 +2,8 @@ WITH daily AS (
     SELECT phrase, post_day, count(*) AS matches, (avg(sentiment) + 1) / 2 AS polarity
     FROM (SELECT post_day, sentiment,
                  unnest(list_distinct(flatten(list_transform(words, lambda word, i:
-                     [word, word || ' ' || words[i + 1], word || ' ' || words[i + 1] || ' ' || words[i + 2]])))) AS phrase
+                     [word, word || ' ' || words[i + 1], word || ' ' || words[i + 1] || ' ' || words[i + 2]]))))
+                 AS phrase
           FROM eligible)
     WHERE phrase NOT IN (SELECT term FROM watchlist) GROUP BY 1, 2
 )

@@ -1,4 +1,6 @@
-WITH spans AS (SELECT epoch_us(start_timestamp) // 1000 AS first_ms, epoch_us(stop_timestamp) // 1000 AS last_ms FROM runs)
+WITH spans AS (
+    SELECT epoch_us(start_timestamp) // 1000 AS first_ms, epoch_us(stop_timestamp) // 1000 AS last_ms FROM runs
+)
 SELECT term, epoch_ms(start_ms) AS start_timestamp, epoch_ms(stop_ms) AS stop_timestamp,
        count(*) AS processed_posts, count(*)::DOUBLE AS total_relevance, (avg(sentiment) + 1) / 2 AS result
 FROM (SELECT term, sentiment,

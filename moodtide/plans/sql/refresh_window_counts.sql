@@ -1,4 +1,5 @@
-SELECT term, 1500000000000 + 900000 * greatest(1, (post_timestamp - 1500000000000 + 900000 - 1) // 900000) AS window_end,
+SELECT term,
+       1500000000000 + 900000 * greatest(1, (post_timestamp - 1500000000000 + 900000 - 1) // 900000) AS window_end,
        count(sentiment) AS old_matches, coalesce(sum(sentiment), 0)::BIGINT AS old_sum,
        count(merged) AS matches, coalesce(sum(merged), 0)::BIGINT AS sentiment_sum
 FROM (SELECT *, if(u.post_id IS NULL, sentiment, new_sentiment) AS merged

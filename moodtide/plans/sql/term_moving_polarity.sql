@@ -1,6 +1,7 @@
 WITH hourly AS (
     SELECT term, count(*) AS matches, sum(sentiment) AS total,
-           1500000000000 + 3600000 * greatest(1, (post_timestamp - 1500000000000 + 3600000 - 1) // 3600000) AS window_end
+           1500000000000 + 3600000 * greatest(1, (post_timestamp - 1500000000000 + 3600000 - 1) // 3600000)
+               AS window_end
     FROM tagged GROUP BY ALL
 )
 SELECT a.term, a.window_end, a.matches, sum(b.matches)::BIGINT AS day_matches,

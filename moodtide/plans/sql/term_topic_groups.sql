@@ -10,4 +10,5 @@ topics AS (SELECT term, min(reached) AS topic, count(*) AS topic_size FROM reach
 SELECT term, topic, topic_size, topic_posts, topic_polarity
 FROM topics
 JOIN (SELECT topic, count(*) AS topic_posts, (avg(sentiment) + 1) / 2 AS topic_polarity
-      FROM (SELECT DISTINCT topic, post_id, sentiment FROM tagged JOIN topics USING (term)) GROUP BY topic) USING (topic)
+      FROM (SELECT DISTINCT topic, post_id, sentiment FROM tagged JOIN topics USING (term))
+      GROUP BY topic) USING (topic)

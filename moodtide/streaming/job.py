@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodtide.sources.session import settings
+from moodtide.sources.sizing import fits_broadcast
 from moodtide.sources.tables import KeyedTable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -110,6 +111,10 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows of a batch whose key is not stored, however long ago it may have come.
 
     Ids grow with time, so limiting the lookup to the batch's own range lets Parquet skip nearly all older files.
+    The keys of a batch of ordinary size are broadcast, so that the stored ones are not shuffled either.
     """
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return batch.join(stored.where(F.col(key).between(lowest, highest)).select(key), key, "left_anti")
+    taken = stored.where(F.col(key).between(lowest, highest)).select(key)
+    if fits_broadcast(batch.select(key)):
+        taken = taken.join(F.broadcast(batch.select(key)), key, "left_semi")
+    return batch.join(taken, key, "left_anti")

@@ -98,6 +98,7 @@ def _report_requests(chance: random.Random) -> list[tuple]:
         for query in [*_QUERIES, "[zunqor", "*a", "a\\", "@ann", "zunqor-7", "oxmerq$"] * 2
     ]
     requests += [(None,) * 8, (None,) * 8, (None, "zunqor", None, -(2**63), 2**63 - 1, DAY_MS, None, None)]
+    requests += [(None, "[", "es", start, 0, 0, None, 1) for start in (START + DAY_MS, START + 9 * DAY_MS)]
     return [(request_id, *options) for request_id, options in enumerate(requests)]
 
 
@@ -190,7 +191,8 @@ def _post_lines(chance: random.Random) -> list[tuple]:
         return json.dumps(dict(kept), ensure_ascii=chance.random() < 0.5)
 
     good = '{"post_id":1,"nick":"ann"}'
-    odd = [None, "", " ", "[]", "null", "5", "oops", "{}", good[:-1], good + "x", good * 2, f"{good},{good}", f"{good}]"]
-    odd += [f"[{good}]", good.replace('"', "'"), f" {good}\t", '{"post_id":01}', '{"post_id":1,"nick":"a\tb"}']
+    odd = [None, "", " ", "[]", "null", "5", "oops", "{}", good[:-1], good + "x", good * 2]
+    odd += [f"{good},{good}", f"{good}]", f"[{good}]", good.replace('"', "'"), f" {good}\t"]
+    odd += ['{"post_id":01}', '{"post_id":1,"nick":"a\tb"}']
     lines = [line() for _ in range(500)] + odd
     return list(enumerate(chance.sample(lines, len(lines)) + lines[:30]))

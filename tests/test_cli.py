@@ -31,7 +31,7 @@ def test_flags_take_the_types_of_the_options(command, option, value):
 
 
 def test_a_plan_runs_with_its_options_and_writes_its_result(spark, awkward, work_dir):
-    main(["window_metrics", awkward, "--query", "New", "--language", "es", "--window-ms", "60000", "--output", work_dir])
+    main(["window_metrics", awkward, "--output", work_dir, *"--query New --language es --window-ms 60000".split()])
     expected = reports.window_metrics(spark, awkward, query="new", scope=Scope("es"), window_ms=60_000)
     assert_same(spark.read.parquet(work_dir), expected)
 

@@ -46,7 +46,7 @@ def test_on_empty_tables(spark, empty, name):
         "backfill_new_terms",
         "late_post_audit",
         "term_series_correlation",
-        "term_sentiment_words",
+        "term_sentiment_drivers",
         "word_polarity_lexicon",
         "frequent_term_sets",
         "term_topic_groups",

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.clock import day_start_ms, post_day
 from moodtide.operators import estimates
+from moodtide.operators.posts import in_scope, with_norm
 from moodtide.options import DAY_MS, DEFAULT_SCOPE, EVERY_LANGUAGE, Scope
 from moodtide.plans import audience, reports, store
 from moodtide.plans.inputs import FIRST_FULL_DAY, Inputs
-from moodtide.operators.posts import in_scope, with_norm
 from tests.support import START, assert_same, rows, sample_dir
 
 AUDIENCES = {"huge": (0, 90_000), "half": (45_000, 135_000), "edge": (76_000, 90_000), "sliver": (87_000, 91_000)}
@@ -91,7 +91,8 @@ def test_audience_overlap(tagged, authored):
 @pytest.mark.parametrize("table_size", [2**17, 2**8], ids=["sketched", "recounted"])
 def test_frequent_words(spark, awkward, table_size):
     long_tail = spark.range(80_000).selectExpr(
-        "'tail' AS language", "concat_ws(' ', concat('a', id), concat('b', id), concat('w', 80000 div (id + 1))) content"
+        "'tail' AS language",
+        "concat_ws(' ', concat('a', id), concat('b', id), concat('w', 80000 div (id + 1))) AS content",
     )
     posts = Inputs(spark, awkward).eligible(EVERY_LANGUAGE).select("language", "content").union(long_tail)
     totals, true = defaultdict(int), defaultdict(int)

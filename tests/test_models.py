@@ -77,7 +77,8 @@ def test_the_forecast_follows_the_week_and_does_not_see_the_future(spark):
     posts = [("steady", first_ms + day * DAY_MS, 0) for day in range(21) for _ in range(volume(day))]
     posts.append(("only later", first_ms + 14 * DAY_MS, 0))
     found = rows(forecast_week(frame(spark, posts, TAGGED), FIRST_FULL_DAY, FIRST_FULL_DAY + timedelta(13)))
-    assert [row[:4] for row in found] == [("steady", FIRST_FULL_DAY + timedelta(14 + n), 999, volume(n)) for n in range(7)]
+    week = [("steady", FIRST_FULL_DAY + timedelta(14 + n), 999, volume(n)) for n in range(7)]
+    assert [row[:4] for row in found] == week
     assert [row[4] for row in found] == pytest.approx([volume(n) for n in range(7)], abs=0.5)
 
 

@@ -102,7 +102,14 @@ def test_the_clock_defaults_to_the_present(run):
 
 
 @pytest.mark.parametrize(
-    "plan", [plans.monitor_terms, plans.monitor_all_languages, plans.backfill_new_terms, plans.fill_history_gaps]
+    "plan",
+    [
+        plans.monitor_terms,
+        plans.monitor_all_languages,
+        plans.run_monitor_requests,
+        plans.backfill_new_terms,
+        plans.fill_history_gaps,
+    ],
 )
 def test_running_again_appends_nothing(spark, awkward, work_dir, plan):
     assert plan(spark, awkward, work_dir=work_dir).count() > 0

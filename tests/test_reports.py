@@ -61,11 +61,11 @@ def test_a_run_stores_its_report_and_counts_its_search(posts, archive, frequency
     assert rows(frequency.read()) == [("phone", 0), ("spark", 4)]
 
 
-@pytest.mark.parametrize("request_", [ReportRequest("absent", SCOPE), ReportRequest("absent|", Scope("en", 3500, 1000))])
-def test_a_report_without_matches_is_valid_json(posts, archive, frequency, request_):
-    (stored,) = run_report(posts, request_, archive, frequency).collect()
+@pytest.mark.parametrize("asked", [ReportRequest("absent", SCOPE), ReportRequest("absent|", Scope("en", 3500, 1000))])
+def test_a_report_without_matches_is_valid_json(posts, archive, frequency, asked):
+    (stored,) = run_report(posts, asked, archive, frequency).collect()
     assert json.loads(stored.result) == {"global": dict.fromkeys(METRICS, 0), "windows": {}}
-    assert (request_.query, 1) in rows(frequency.read())
+    assert (asked.query, 1) in rows(frequency.read())
 
 
 def test_bad_options_are_rejected_before_anything_is_stored(posts, archive, frequency):

@@ -30,7 +30,7 @@ SHUFFLES = {
     "report_multi_resolution": 2,
     "term_bursts": 2,
     "top_authors_per_term": 2,
-    "term_sentiment_words": 2,
+    "term_sentiment_drivers": 2,
 }
 
 

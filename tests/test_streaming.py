@@ -130,7 +130,8 @@ def test_a_late_post_joins_two_episodes(spark, awkward, tmp_path, work_dir):
 
     def episodes_after(*minutes):
         feed.deliver("posts", *(post(minute, "so new", START + minute * MINUTE_MS) for minute in minutes))
-        found = rows(streams.stream_term_episodes(spark, feed.path, work_dir=work_dir), "first_ms", "last_ms", "matches")
+        stored = streams.stream_term_episodes(spark, feed.path, work_dir=work_dir)
+        found = rows(stored, "first_ms", "last_ms", "matches")
         return [((first - START) // MINUTE_MS, (last - START) // MINUTE_MS, count) for first, last, count in found]
 
     assert episodes_after(10, 40, 70) == [(10, 10, 1), (40, 40, 1), (70, 70, 1)]
@@ -153,8 +154,8 @@ def test_an_older_cell_never_undoes_a_deletion(spark, empty, tmp_path, work_dir)
 def test_the_watermark_keeps_the_latest_possible_timely_post(spark, awkward, tmp_path, work_dir):
     feed = Feed(tmp_path, awkward, ["posts"])
     stored_ms = START + 5 * HOUR_MS
-    for post_id, lag in enumerate([-HOUR_MS, HOUR_MS]):
-        feed.deliver("posts", *[post(3 * post_id + n, "so new", stored_ms - lag, -1, stored_ms=stored_ms) for n in range(3)])
+    for ids, lag in [((1, 2, 3), -HOUR_MS), ((4, 5, 6), HOUR_MS)]:
+        feed.deliver("posts", *(post(n, "so new", stored_ms - lag, -1, stored_ms=stored_ms) for n in ids))
         windows = streams.stream_term_sliding(spark, feed.path, work_dir=work_dir)
         streams.stream_negative_alerts(spark, feed.path, work_dir=work_dir, feed_ended=False)
     assert rows(windows, "matches") == [(3,)] * 8
