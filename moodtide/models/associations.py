@@ -38,11 +38,12 @@ class Passages:
         self.word_counts = counts.where(F.col("word") != ANY_WORD)
 
     def associations(self, anchors: Watchlist) -> DataFrame:
-        """Each anchor ``term`` and ``word`` that goes with it: the word's ``passages``, those ``shared``, ``evidence``.
+        """Each anchor ``term`` and ``word`` that goes with it, with ``evidence``, ``loyalty`` and ``passages``.
 
         Lift is the word's share of the places in the term's passages over its share of all places, so that words
         do not seem related merely by being in long passages. Evidence is the log-likelihood ratio of the shared
-        count against chance, and needs a tie that is both strong and frequent.
+        count against chance, and needs a tie that is both strong and frequent. Loyalty is the share of the word's
+        passages that hold the term.
         """
         tagged = anchors.tag(self._distinct)
         pairs = tagged.select("term", F.size("words").alias("size"), F.explode_outer("words").alias("word"))
@@ -51,9 +52,10 @@ class Passages:
         totals = shared.where(F.col("word") == ANY_WORD).select("term", "places")
         lift = (F.col("shared") / F.col("places")) / (F.col("passages") / self._places)
         evidence = F.col("shared") * (F.log(lift) - 1 + 1 / lift)
+        loyalty = (F.col("shared") / F.col("passages")).cast("decimal(7, 6)")
         return (
             lookup_join(shared.drop("places"), totals, ["term"])
             .join(self.word_counts, "word")
             .where((lift >= MIN_LIFT) & ~F.array_contains(F.split("term", " "), F.col("word")))
-            .select("term", "word", "passages", "shared", evidence.alias("evidence"))
+            .select("term", "word", "passages", loyalty.alias("loyalty"), evidence.alias("evidence"))
         )

@@ -13,6 +13,18 @@ from moodtide.sources.workspace import materialize
 MIN_EVIDENCE = 6.0
 MIN_SHARED_CONTEXTS = 2
 
+# A word tells something about a term only if this share of its own passages hold the term. General words never do.
+MIN_LOYALTY = 0.05
+
+
+def _unit_profiles(ties: DataFrame, owner: str, context: str) -> DataFrame:
+    """Each owner's contexts, weighted by their evidence and scaled to length 1."""
+    evidence = F.col("evidence")
+    ties = materialize(ties.where(evidence >= MIN_EVIDENCE))
+    lengths = ties.groupBy(owner).agg(F.sqrt(F.sum(evidence * evidence)).alias("length"))
+    weight = (evidence / F.col("length")).alias(f"{owner}_weight")
+    return ties.join(lengths, owner).select(owner, F.col(context).alias("context"), weight)
+
 
 def suggest_related_terms(posts: DataFrame, watchlist: Watchlist, limit: int, min_similarity: float) -> DataFrame:
     """Per term, the unwatched words whose contexts are most like its own, with the cosine ``similarity``.
@@ -21,17 +33,10 @@ def suggest_related_terms(posts: DataFrame, watchlist: Watchlist, limit: int, mi
     term is compared only with the words that share one, and need never appear in the same post as they do.
     """
     passages = Passages(posts)
-    evidence = F.col("evidence")
-
-    def unit_profiles(anchors: Watchlist, owner: str, context: str) -> DataFrame:
-        ties = passages.associations(anchors).where(evidence >= MIN_EVIDENCE)
-        lengths = ties.groupBy(owner).agg(F.sqrt(F.sum(evidence * evidence)).alias("length"))
-        weight = (evidence / F.col("length")).alias(f"{owner}_weight")
-        return ties.join(lengths, owner).select(owner, F.col(context).alias("context"), weight)
-
-    term_profiles = materialize(unit_profiles(watchlist, owner="term", context="word"))
+    term_ties = passages.associations(watchlist).where(F.col("loyalty") >= MIN_LOYALTY)
+    term_profiles = _unit_profiles(term_ties, owner="term", context="word")
     contexts = Watchlist(term_profiles.selectExpr("context AS term").distinct())
-    word_profiles = unit_profiles(contexts, owner="word", context="term")
+    word_profiles = _unit_profiles(passages.associations(contexts), owner="word", context="term")
     unwatched = word_profiles.join(watchlist.terms.selectExpr("term AS word"), "word", "left_anti")
 
     similarity = F.round(F.sum(F.col("term_weight") * F.col("word_weight")), 6)

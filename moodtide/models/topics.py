@@ -27,11 +27,8 @@ def topic_words(passages: Passages, min_share: float, max_share: float) -> DataF
     """
     share = F.col("passages") / passages.count
     anchors = Watchlist(passages.word_counts.where(share.between(min_share, max_share)).selectExpr("word AS term"))
-    ties = (
-        passages.associations(anchors)
-        .withColumn("loyalty", (F.col("shared") / F.col("passages")).cast("decimal(7, 6)"))
-        .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("loyalty") >= MIN_LOYALTY) & (share <= max_share))
-    )
+    is_firm = (F.col("evidence") >= MIN_EVIDENCE) & (F.col("loyalty") >= MIN_LOYALTY)
+    ties = passages.associations(anchors).where(is_firm & (share <= max_share))
     strongest = ties.groupBy("word", "passages").agg(F.max(F.struct("evidence", "term", "loyalty")).alias("tie"))
     links = materialize(strongest.select("word", "passages", "tie.*"))
     groups = connected_components(links.selectExpr("word AS src", "term AS dst"))
@@ -49,6 +46,7 @@ def discover_topics(posts: DataFrame, leading_words: int, min_share: float, max_
     post_words = passages.rows.select("post_id", "sentiment", F.explode_outer("words").alias("word"))
     volumes = (
         lookup_join(post_words, members.drop("passages"), ["word"])
+        .repartition("post_id")
         .groupBy("post_id", "sentiment", "topic")
         .agg(F.sum("loyalty").alias("votes"))
         .groupBy("post_id", "sentiment")

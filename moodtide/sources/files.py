@@ -12,6 +12,10 @@ class Folder:
         self._root = self._new_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._files.isFile(self._root)
+
     def names(self) -> list[str]:
         """The names of the folder's direct entries."""
         if not self._files.exists(self._root):

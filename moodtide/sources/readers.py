@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodtide import schemas
+from moodtide.sources.files import Folder
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
@@ -39,10 +40,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, table: str, path: str, source: str = "parquet", **options: str) -> DataFrame:
     """Read one of the input tables as a stream of the files that are at a path or arrive there later."""
-    # Spark streams from a folder or a glob. A glob that names just this path also lets it be a single file.
-    parent, slash, name = path.rstrip("/").rpartition("/")
+    if Folder(spark, path).is_file():
+        # Spark streams only from a folder or a glob, so a single file becomes the glob that names just it.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.format(source).schema(schemas.BY_TABLE[table]).option("maxFileAge", _ANY_FILE_AGE)
-    return reader.options(**options).load(f"{parent}{slash}{{{name}}}")
+    return reader.options(**options).load(path)
 
 
 def files_are_in_order(rows: DataFrame, column: str) -> bool:

@@ -62,6 +62,9 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+        operators = [each for query in queries for batch in query.recentProgress for each in batch.stateOperators]
+        if any(operator.numRowsDroppedByWatermark for operator in operators):
+            raise RuntimeError(f"rows were delivered out of order and are missing from the results in {self.work_dir}")
         return self.read()
 
     def _state_settings(self) -> dict[str, object]:

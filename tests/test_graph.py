@@ -92,6 +92,14 @@ def test_planted_communities_are_found_whatever_the_layout_of_the_input(spark):
     assert rows(find_communities(frame(spark, edges[::-1], SCHEMA).repartition(5))) == rows(found)
 
 
+def test_graphs_too_large_to_broadcast_give_the_same_results(spark, request):
+    edges = frame(spark, [edge for edge in tangle() if not edge[0].startswith("chain")], SCHEMA)
+    split, ranks = rows(find_communities(edges, levels=2, sweeps=2)), dict(rows(pagerank(edges), "name", "rank"))
+    request.getfixturevalue("nothing_fits")
+    assert rows(find_communities(edges, levels=2, sweeps=2)) == split
+    assert dict(rows(pagerank(edges), "name", "rank")) == pytest.approx(ranks, rel=1e-3)
+
+
 def test_the_edges_of_a_hub_are_spread_over_tasks(spark):
     star = spark.range(1, 4001).select(F.lit(0).cast("bigint").alias("src"), F.col("id").alias("dst"))
     with PartitionedEdges(star, edges_per_task=200) as links:

@@ -14,6 +14,8 @@ from moodtide.plans import monitoring, streams
 from moodtide.plans.definitions import defining_sql
 from moodtide.plans.inputs import BATCH_BYTES_SETTING, Inputs
 from moodtide.sources.session import settings
+from moodtide.sources.time_layout import DAY_SLICE, day_slice
+from moodtide.streaming.monitor import BatchHistory
 from moodtide.streaming.reports import LiveReport
 from moodtide.streaming.store import LineIngest
 from moodtide.streaming.timely import SlidingTerms
@@ -117,7 +119,7 @@ def test_the_rows_of_the_batch_history_add_up_to_the_totals(spark, awkward, tmp_
 def test_the_batch_history_follows_changes_of_the_watchlist(spark, empty, tmp_path, work_dir):
     feed = Feed(tmp_path, empty, ["posts", "terms"])
     inputs = Inputs(spark, feed.path)
-    job = streams.BatchHistory(spark, work_dir, lambda: inputs.table("terms"))
+    job = BatchHistory(spark, work_dir, lambda: inputs.table("terms"))
     for batch, term in enumerate(["old", "New"]):
         feed.deliver("terms", (term,))
         feed.deliver("posts", post(batch, "old and new"))
@@ -163,6 +165,23 @@ def test_the_watermark_keeps_the_latest_possible_timely_post(spark, awkward, tmp
     assert rows(alerts) == [("new", stored_ms - HOUR_MS, "raised", 3, 3)]
 
 
+def test_posts_delivered_out_of_order_are_not_dropped_silently(spark, awkward, tmp_path, work_dir):
+    feed = Feed(tmp_path, awkward, ["posts"])
+    feed.deliver("posts", post(1, "so new", START + 9 * HOUR_MS))
+    streams.stream_term_sliding(spark, feed.path, work_dir=work_dir)
+    feed.deliver("posts", post(2, "so new", START))
+    with pytest.raises(RuntimeError, match="out of order"):
+        streams.stream_term_sliding(spark, feed.path, work_dir=work_dir)
+
+
+def test_a_table_partitioned_by_day_and_language_is_streamed_whole(spark, awkward, tmp_path):
+    feed = Feed(tmp_path, awkward, ["posts"])
+    by_day = Inputs(spark, awkward).table("posts").withColumn(DAY_SLICE, day_slice(F.col("post_timestamp")))
+    by_day.write.mode("append").partitionBy(DAY_SLICE, "language").parquet(f"{feed.path}/posts.parquet")
+    for plan in (streams.stream_monitor_terms, monitoring.term_scores):
+        assert_same(plan(spark, feed.path), plan(spark, awkward))
+
+
 def test_side_outputs_hold_what_was_set_aside(spark, awkward, work_dir):
     inputs = Inputs(spark, awkward)
     sliding = SlidingTerms(spark, work_dir, inputs.watchlist)
