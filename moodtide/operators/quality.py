@@ -48,10 +48,10 @@ def link_losses(posts: DataFrame, watchlist: Watchlist) -> DataFrame:
     and asks of every hit whether it survives the real cleaning.
     """
     content = F.col("content")
-    written = watchlist.tag(posts.withColumn("norm", keep_words(fold(content))))
+    both_forms = posts.withColumns({"norm": keep_words(fold(content)), "cleaned": normalize_content(content)})
     lost = ~holds_term(F.col("cleaned"), F.col("term"))
     counts = (
-        written.withColumn("cleaned", normalize_content(content))
+        watchlist.tag(both_forms)
         .withColumn("lost_sentiment", F.when(lost, F.col("sentiment")))
         .groupBy("term")
         .agg(

@@ -16,7 +16,9 @@ INLINE_LIMIT_SETTING = "spark.moodtide.inlineWatchlistEntries"
 DEFAULT_INLINE_LIMIT = 2000
 
 _MAX_INLINE_TERM_LENGTH = 1000
-_PREFIX_BYTES = 6
+_ANCHOR_CHOICES = 8
+_HEAD_LENGTH = 6
+_LONG_TEXT_LENGTH = 1000
 
 
 def _normalized(entries: DataFrame) -> DataFrame:
@@ -64,25 +66,30 @@ class Watchlist:
     def tag_substrings(self, posts: DataFrame) -> DataFrame:
         """One row per post and ``term`` that occurs anywhere in its text, also inside a word.
 
-        Terms are joined to each position of a text by their first few characters, so a position meets only the
-        terms that begin as it does.
+        Terms are joined to the positions of a text by their first few characters, so a text is searched only for
+        the terms whose beginning it has. Only the first position with a given beginning counts. Looking back for
+        that is cheap in an ordinary post, and a long one is reduced to its distinct beginnings beforehand.
         """
-        shortest = self._entries.agg(F.min(F.length("term"))).first()[0] or _PREFIX_BYTES
-        widths = sorted({min(shortest, _PREFIX_BYTES), _PREFIX_BYTES})
-        width = F.when(F.length("term") >= _PREFIX_BYTES, _PREFIX_BYTES).otherwise(widths[0])
-        prefixes = self.terms.withColumn("prefix", F.xxhash64(F.substring("term", 1, width).cast("binary"), width))
-        # Normalized text is ASCII, and bytes can be cut at any position without counting the characters before it.
-        positions = (
-            with_norm(posts)
-            .withColumn("bytes", F.col("norm").cast("binary"))
-            .withColumn("width", F.explode(F.lit(widths)))
-            .withColumn("at", F.explode(F.expr("sequence(1, greatest(1, length(bytes) - width + 1))")))
-            .withColumn("prefix", F.xxhash64(F.expr("substring(bytes, at, width)"), "width"))
+        shortest = min(self._entries.agg(F.min(F.length("term"))).first()[0] or 1, _HEAD_LENGTH)
+        own_width = F.when(F.length("term") >= _HEAD_LENGTH, _HEAD_LENGTH).otherwise(shortest)
+        heads = self.terms.withColumn("head", F.left("term", own_width))
+        heads = heads.withColumn("head_hash", F.xxhash64(F.col("head").cast("binary"), own_width))
+
+        width, at, piece = F.col("width"), F.col("at"), F.col("piece")
+        distinct_heads = F.array_distinct(F.regexp_extract_all("norm", F.format_string("(?=(.{%d}))", width), 1))
+        pieces = F.when(F.octet_length("norm") > _LONG_TEXT_LENGTH, distinct_heads).otherwise(F.array("norm"))
+        # If the text could be null, Spark would clean it a second time just to test for that.
+        texts = with_norm(posts).fillna("", ["norm"])
+        probes = (
+            texts.withColumn("width", F.explode(F.lit(sorted({shortest, _HEAD_LENGTH}))))
+            .withColumn("piece", F.explode(pieces))
+            .withColumn("at", F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(piece) - width + 1))))
+            # Normalized text is ASCII, and bytes can be cut anywhere without counting the characters before.
+            .withColumn("head_hash", F.xxhash64(F.substring(piece.cast("binary"), at, width), width))
         )
-        occurs_here = F.expr("substring(bytes, at, octet_length(term))") == F.col("term").cast("binary")
-        for_the_first_time = F.when(occurs_here, F.instr("norm", F.col("term")) == F.col("at"))
-        found = lookup_join(positions, prefixes, ["prefix"]).where(for_the_first_time)
-        return found.drop("bytes", "width", "at", "prefix")
+        is_first = F.instr(piece, F.col("head")) == at
+        found = lookup_join(probes, heads, ["head_hash"]).where(is_first & F.contains("norm", "term"))
+        return found.select(*texts.columns, "term")
 
     @cached_property
     def _held_terms(self) -> Column | None:
@@ -98,21 +105,24 @@ class Watchlist:
     def _anchors(self) -> DataFrame:
         """Each term with the word or word pair by which posts find it.
 
-        A phrase takes the pair that fewest other phrases have, so "of the" does not lead to thousands of them.
+        Any pair would do, since a hit is checked against the whole phrase. Of its first few, a phrase takes the one
+        that fewest other phrases have, so that "of the" does not lead to thousands of them.
         """
-        parts = F.split("term", " ")
-        choices = self.terms.withColumn(
-            "anchor", F.explode(F.when(F.size(parts) == 1, parts).otherwise(word_runs(parts, 2)))
-        )
+        parts = F.col("parts")
+        own = F.when(F.size(parts) == 1, parts).otherwise(F.slice(word_runs(parts, 2), 1, _ANCHOR_CHOICES))
+        choices = self.terms.withColumn("parts", F.split("term", " ")).select("term", F.explode(own).alias("anchor"))
         uses = choices.groupBy("anchor").agg(F.count("*").alias("uses"))
         rarest = F.min(F.struct("uses", "anchor"))["anchor"].alias("anchor")
         return materialize(choices.join(uses, "anchor").groupBy("term").agg(rarest))
 
     def _tag_by_join(self, posts: DataFrame) -> DataFrame:
         anchor, term, parts = F.col("anchor"), F.col("term"), F.col("parts")
+        words_and_pairs = F.array_except(F.concat(parts, word_runs(parts, 2)), F.array("norm"))
         probes = (
             posts.withColumn("parts", words(F.col("norm")))
-            .withColumn("anchor", F.explode(F.array_except(F.concat(parts, word_runs(parts, 2)), F.array("norm"))))
+            # Exploding a plain column is compiled to a loop. An interpreted one would copy the text for every word.
+            .withColumn("anchors", words_and_pairs)
+            .withColumn("anchor", F.explode_outer("anchors"))
             # Only a pair can stand for a longer phrase, so only pairs take the text along to be checked.
             .select(*posts.columns, anchor, F.when(anchor.contains(" "), F.col("norm")).alias("context"))
         )

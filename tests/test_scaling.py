@@ -1,6 +1,7 @@
 """The properties that keep jobs cheap on large, skewed inputs."""
 
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -13,7 +14,8 @@ from moodtide.plans import all_plans, audience
 from moodtide.plans.definitions import defining_sql
 from moodtide.plans.inputs import Inputs
 from moodtide.sources.session import settings
-from tests.support import assert_same, connect, frame, plan_text, rows
+from tests import awkward_tables
+from tests.support import assert_same, connect, frame, plan_text, post, rows
 
 PLANS = all_plans()
 
@@ -81,6 +83,25 @@ def test_a_table_too_large_to_broadcast_is_joined_whole_with_its_hot_key_spread(
     assert max(per_task.values()) < per_task.total() / 5
 
 
+@pytest.mark.parametrize(
+    "name", ["watchlist_coverage", "searched_term_scores", "terms_lost_to_links", "term_sentiment_drivers"]
+)
+def test_a_huge_post_and_a_huge_search_are_matched_whole_without_quadratic_work(spark, tmp_path, name):
+    varied = " ".join(f"w{n}" for n in range(40_000))
+    tables = {
+        "posts": [post(1, f"{varied} {'filler ' * 80_000}{'new york ' * 50_000}end")],
+        "terms": [(term,) for term in ("new", "new york", "york end", *(f"w{n}" for n in range(1000, 1100)))],
+        "search_log": [(1, None, varied, None), (2, None, "new york end", None)],
+    }
+    data_dir = awkward_tables.write(tmp_path, tables)
+    started = time.monotonic()
+    found = PLANS[name](spark, data_dir).cache()
+    found.count()
+    assert time.monotonic() - started < 60
+    assert_same(found, connect(data_dir).sql(defining_sql(PLANS[name])).fetchall())
+    found.unpersist()
+
+
 def test_the_interval_join_equals_testing_every_pair(spark):
     chance = random.Random(2)
     times = [*range(-40, 300), -(2**63), 2**63 - 1]
