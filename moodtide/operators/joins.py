@@ -24,8 +24,12 @@ _MIN_CELL_BUDGET = 2**14
 
 
 def _salted(rows: DataFrame, on: Sequence[str], salts: Column) -> DataFrame:
-    """Add a ``salt``. It is a hash and not a random number, so a task that is run again routes its rows alike."""
-    identity = ["post_id"] if "post_id" in rows.columns and "post_id" not in on else rows.columns
+    """Add a ``salt``. It is a hash and not a random number, so a task that is run again routes its rows alike.
+
+    Floats are left out of it, because a sum that is computed again may differ in its last digit.
+    """
+    exact = [name for name, kind in rows.dtypes if "double" not in kind]
+    identity = ["post_id"] if "post_id" in exact and "post_id" not in on else exact
     return rows.withColumn("salt", F.pmod(F.xxhash64(*identity), salts).cast("int"))
 
 

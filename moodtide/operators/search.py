@@ -4,19 +4,25 @@ A query is normalized and then read as a Java regular expression that may match
 "spark" also finds "sparkling". The empty query matches every post.
 """
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide import options
-from moodtide.functions.text import is_valid_pattern, normalize_query, query_pattern
+from moodtide.functions.text import fold, is_valid_pattern, normalize_query, query_pattern
 from moodtide.operators.joins import interval_join
 from moodtide.operators.posts import drop_incomplete, with_norm
 
 MONITOR_MODE = 1
 
+# A pattern without any regular expression syntax, which stands for just its own text.
+_PLAIN_PATTERN = "[a-z0-9_ @-]*"
+
 _REQUEST_DEFAULTS = {
     "job_id": options.DEFAULT_JOB_ID,
     "search_query": options.DEFAULT_QUERY,
@@ -48,10 +54,23 @@ class Search(NamedTuple):
         """Whether a post's ``norm`` matches. For the empty pattern Spark then skips normalizing altogether."""
         return F.col("norm").rlike(self.pattern) if self.pattern else F.lit(True)
 
+    def possible(self) -> Column:
+        """A test of the raw ``content`` that every matching post passes, and that costs far less than cleaning it.
+
+        After folding, cleaning only turns text into spaces. So each word of a plain query is there beforehand.
+        """
+        if not self.pattern or not re.fullmatch(_PLAIN_PATTERN, self.pattern):
+            return F.lit(True)
+        return fold(F.col("content")).contains(max(self.pattern.split(" "), key=len))
+
+
+def _candidates(posts: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    return with_norm(posts.where(reduce(or_, (search.possible() for search in searches), F.lit(False))))
+
 
 def match_search(posts: DataFrame, search: Search) -> DataFrame:
     """The posts that match a search."""
-    return with_norm(posts).where(search.found()).select(posts.columns)
+    return _candidates(posts, [search]).where(search.found()).select(posts.columns)
 
 
 def match_query(posts: DataFrame, query: str) -> DataFrame:
@@ -62,7 +81,8 @@ def match_query(posts: DataFrame, query: str) -> DataFrame:
 def match_searches(posts: DataFrame, searches: Sequence[Search]) -> DataFrame:
     """One row per post and ``search_query`` that it matches, from a single pass over the posts."""
     found = F.array(*(F.when(search.found(), F.lit(search.term)) for search in dict.fromkeys(searches)))
-    return with_norm(posts).withColumn("search_query", F.explode(found)).where(F.col("search_query").isNotNull())
+    labelled = _candidates(posts, searches).withColumn("search_query", F.explode(found))
+    return labelled.where(F.col("search_query").isNotNull())
 
 
 def resolve_requests(requests: DataFrame) -> DataFrame:
@@ -107,7 +127,7 @@ def match_requests(posts: DataFrame, runnable: DataFrame) -> DataFrame:
         F.col("start_timestamp").alias("start_ms"),
         F.col("stop_timestamp").alias("stop_ms"),
         pattern.alias("pattern"),
-        pattern.rlike(r"\A[\w @-]*\z").alias("is_plain"),
+        pattern.rlike(rf"\A{_PLAIN_PATTERN}\z").alias("is_plain"),
     )
     found = F.when(F.col("is_plain"), F.contains("norm", "pattern")).otherwise(F.rlike("norm", "pattern"))
     candidates = interval_join(with_norm(drop_incomplete(posts)), searches, ["language"])

@@ -29,7 +29,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
-        self._data_dir = data_dir.rstrip("/")
+        self._data_dir = str(data_dir).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared schema."""

@@ -10,11 +10,12 @@ PLANS = all_plans()
 DEFINED = [name for name, plan in PLANS.items() if defining_sql(plan)]
 
 
-def assert_as_defined(spark, name, data_dir):
-    expected = connect(data_dir).sql(defining_sql(PLANS[name]))
-    result = PLANS[name](spark, data_dir)
-    assert result.columns == list(expected.columns)
-    assert_same(result, expected.fetchall())
+def assert_as_defined(spark, name, data_dir, may_be_empty=False):
+    definition = connect(data_dir).sql(defining_sql(PLANS[name]))
+    result, expected = PLANS[name](spark, data_dir), definition.fetchall()
+    assert expected or may_be_empty
+    assert result.columns == list(definition.columns)
+    assert_same(result, expected)
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -30,7 +31,7 @@ def test_on_awkward_tables(spark, awkward, name):
 @pytest.mark.parametrize("name", PLANS)
 def test_on_empty_tables(spark, empty, name):
     if name in DEFINED:
-        assert_as_defined(spark, name, empty)
+        assert_as_defined(spark, name, empty, may_be_empty=True)
     else:
         assert PLANS[name](spark, empty).count() == {"write_report": 1, "report_json": 2}.get(name, 0)
 

@@ -7,10 +7,11 @@ import pytest
 from moodtide.functions.metrics import METRICS
 from moodtide.jobs.report import QueryFrequency, rejected_table, report_table, run_report, run_report_queue
 from moodtide.operators import report
-from moodtide.operators.posts import eligible
-from moodtide.operators.search import match_query
+from moodtide.operators.posts import eligible, with_norm
+from moodtide.operators.search import Search, match_query
 from moodtide.options import InvalidOption, ReportRequest, Scope
 from moodtide.plans import reports as plans
+from moodtide.plans.inputs import Inputs
 from tests.examples import POSTS, SCOPE
 from tests.support import assert_same, at, post, rows, table
 
@@ -54,6 +55,12 @@ def test_queries_are_unanchored_patterns(posts, query, post_ids):
     assert rows(match_query(eligible(posts, SCOPE), query), "post_id") == [(each,) for each in post_ids]
 
 
+@pytest.mark.parametrize("query", ["ZUNQÓR plus", "+ new", "24 7", "it s", "uber", "elvin", "example", "@ann", "r_f"])
+def test_the_quick_test_before_cleaning_loses_no_match(spark, awkward, query):
+    posts = Inputs(spark, awkward).table("posts")
+    assert_same(match_query(posts, query), with_norm(posts).where(Search.parse(spark, query).found()).drop("norm"))
+
+
 def test_a_run_stores_its_report_and_counts_its_search(posts, archive, frequency):
     stored = run_report(posts, ReportRequest("#Spark", SCOPE, 1000, "nightly", "brand"), archive, frequency)
     assert_same(report.unfold_documents(stored.select("result")), SPARK_SECTIONS)
