@@ -13,7 +13,7 @@ from moodtide.operators.changes import (
     score_outcomes,
     winning_updates,
 )
-from moodtide.operators.joins import spread_join
+from moodtide.operators.joins import lookup_join
 from moodtide.operators.lines import MEMBERS, PARSED_SCHEMA, parse_lines
 from moodtide.sources.readers import conform
 from moodtide.sources.tables import Appendable, KeyedTable, ScreenedTable, Table
@@ -42,8 +42,8 @@ def merge_scores(posts: KeyedTable, score_updates: DataFrame, unmatched: Appenda
     """
     winners = materialize(winning_updates(score_updates))
     outcomes = materialize(score_outcomes(posts.read(), winners))
-    unknown_posts = winners.join(outcomes, "post_id", "left_anti")
-    unknown = spread_join(score_updates.distinct(), unknown_posts, ["post_id"], "left_semi")
+    unknown_posts = materialize(winners.select("post_id").join(outcomes, "post_id", "left_anti"))
+    unknown = lookup_join(score_updates, unknown_posts, ["post_id"], "left_semi")
     unmatched.append(conform(unknown, schemas.SCORE_UPDATES).subtract(unmatched.read()))
     changed = outcomes.where(F.col("outcome") != "unchanged")
     posts.merge(changed, apply_scores)
