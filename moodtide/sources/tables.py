@@ -59,73 +59,70 @@ def _hash(token: str | None) -> str:
     return "none" if token is None else hashlib.sha256(token.encode()).hexdigest()[:20]
 
 
-class _Writes:
+class _StoredWrites:
     """The staged and published writes under one path."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = schema
-        self.partition_by = partition_by
+        self.columns = StructType.fromDDL(schema).fieldNames()
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._schema = schema
+        self._partition_by = partition_by
+
+    def is_new(self) -> bool:
+        """Whether nothing has been published yet."""
+        return next(self._published(), None) is None
+
+    def has_token(self, token: str) -> bool:
+        """Whether a write with this token has been published."""
+        return self._find(token) is not None
 
     def _attempts(self) -> list[Write]:
-        names = [name for name in self.folder.names() if name.startswith(f"{_WRITE}=")]
+        names = [name for name in self._folder.names() if name.startswith(f"{_WRITE}=")]
         return sorted(map(Write.from_name, names), reverse=True)
 
-    def published(self, token: str | None = None) -> Iterator[Write]:
+    def _published(self, token: str | None = None) -> Iterator[Write]:
         """The published writes, newest first; with a token, only those that carry it."""
         for write in self._attempts():
-            if (token is None or write.token_hash == _hash(token)) and self.folder.holds(f"{write.name}/{_MARKER}"):
+            if (token is None or write.token_hash == _hash(token)) and self._folder.holds(f"{write.name}/{_MARKER}"):
                 yield write
 
-    def find(self, token: str | None) -> Write | None:
-        return None if token is None else next(self.published(token), None)
+    def _find(self, token: str | None) -> Write | None:
+        return None if token is None else next(self._published(token), None)
 
-    def stage(self, rows: DataFrame, kind: str, token: str | None) -> Write:
+    def _stage(self, rows: DataFrame, kind: str, token: str | None) -> Write:
         number = 1 + max((write.number for write in self._attempts()), default=0)
         write = Write(number, kind, _hash(token), uuid.uuid4().hex[:8])
-        conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(f"{self.folder.path}/{write.name}")
+        conform(rows, self._schema).write.partitionBy(*self._partition_by).parquet(f"{self._folder.path}/{write.name}")
         return write
 
-    def publish(self, write: Write) -> Write:
-        self.folder.touch(f"{write.name}/{_MARKER}")
+    def _publish(self, write: Write) -> Write:
+        self._folder.touch(f"{write.name}/{_MARKER}")
         return write
 
-    def read(self, writes: Sequence[Write]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {_WRITE} STRING")
+    def _read(self, writes: Sequence[Write]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, {_WRITE} STRING")
         if not writes:
             return reader.parquet()
-        paths = [f"{self.folder.path}/{write.name}" for write in writes]
-        return reader.option("basePath", self.folder.path).parquet(*paths)
+        paths = [f"{self._folder.path}/{write.name}" for write in writes]
+        return reader.option("basePath", self._folder.path).parquet(*paths)
 
 
-class Table:
+class Table(_StoredWrites):
     """A table that only grows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
-        self.columns = StructType.fromDDL(schema).fieldNames()
-        self._writes = _Writes(spark, path, schema, partition_by)
-
-    def is_new(self) -> bool:
-        """Whether nothing has been published yet."""
-        return next(self._writes.published(), None) is None
-
-    def has_token(self, token: str) -> bool:
-        """Whether a write with this token has been published."""
-        return self._writes.find(token) is not None
-
     def read(self) -> DataFrame:
         """The rows published so far. Later writes do not change the returned DataFrame."""
-        return self._writes.read(list(self._writes.published())).select(self.columns)
+        return self._read(list(self._published())).select(self.columns)
 
     def stage(self, rows: DataFrame, token: str | None = None) -> Write:
         """The first half of an append: write the files, which no reader sees yet."""
-        return self._writes.stage(rows, _ADDED, token)
+        return self._stage(rows, _ADDED, token)
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add all of the rows or none, and return them as stored."""
-        write = self._writes.find(token) or self._writes.publish(self.stage(rows, token))
-        return self._writes.read([write]).select(self.columns)
+        write = self._find(token) or self._publish(self.stage(rows, token))
+        return self._read([write]).select(self.columns)
 
     def start_from(self, rows: DataFrame) -> "Table":
         """Copy existing rows into a new table. A table that is already in use stays as it is."""
@@ -134,7 +131,7 @@ class Table:
         return self
 
 
-class KeyedTable:
+class KeyedTable(_StoredWrites):
     """A table with one row per key, which is never null.
 
     An upsert stores only the rows that change, and reads lay them over the last whole copy. Once several upserts
@@ -146,25 +143,17 @@ class KeyedTable:
     COMPACT_AT_SHARE = 0.25
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        self.columns = StructType.fromDDL(schema).fieldNames()
+        super().__init__(spark, path, f"{schema}, {DELETED} BOOLEAN")
+        self.columns.remove(DELETED)
         self.key = list(key)
-        self._writes = _Writes(spark, path, f"{schema}, {DELETED} BOOLEAN")
-
-    def is_new(self) -> bool:
-        """Whether nothing has been published yet."""
-        return next(self._writes.published(), None) is None
-
-    def has_token(self, token: str) -> bool:
-        """Whether a write with this token has been published."""
-        return self._writes.find(token) is not None
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
         whole, upserts = self._current_writes()
-        rows = self._writes.read(whole).select(self.columns)
+        rows = self._read(whole).select(self.columns)
         if not upserts:
             return rows
-        changes = self._writes.read(upserts)
+        changes = self._read(upserts)
         keys = changes.select(self.key)
         untouched = rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, self.key, "left_anti")
         if len(upserts) > 1:
@@ -175,14 +164,14 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, token: str | None = None) -> None:
         """Insert or replace one row per key, all or none. A row with a true ``deleted`` column removes its key."""
-        if self._writes.find(token):
+        if self._find(token):
             return
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if self.is_new():
             self._replace(changes.where(~F.col(DELETED)), token)
             return
-        self._writes.publish(self._writes.stage(changes, _CHANGES, token))
+        self._publish(self._stage(changes, _CHANGES, token))
         if self._is_fragmented():
             self.compact()
 
@@ -209,12 +198,12 @@ class KeyedTable:
         self._replace(self.read())
 
     def _replace(self, rows: DataFrame, token: str | None = None) -> None:
-        self._writes.publish(self._writes.stage(rows.withColumn(DELETED, F.lit(False)), _WHOLE, token))
+        self._publish(self._stage(rows.withColumn(DELETED, F.lit(False)), _WHOLE, token))
 
     def _current_writes(self) -> tuple[list[Write], list[Write]]:
         """The last whole copy, if there is one, and the upserts since."""
         upserts = []
-        for write in self._writes.published():
+        for write in self._published():
             if write.kind == _WHOLE:
                 return [write], upserts
             upserts.append(write)
@@ -224,7 +213,7 @@ class KeyedTable:
         (whole,), upserts = self._current_writes()
         if len(upserts) < self.COMPACT_AFTER_UPSERTS:
             return False
-        size = self._writes.folder.size
+        size = self._folder.size
         return sum(size(write.name) for write in upserts) >= self.COMPACT_AT_SHARE * size(whole.name)
 
 

@@ -7,6 +7,7 @@ batch's number as its token, whatever part of it had been stored already is not
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,18 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _MIN_STATE_PARTITIONS = 8
 
 
+class State(Enum):
+    """What Spark keeps for a job between batches: nothing, an entry per term or window, or an entry per post."""
+
+    NONE = auto()
+    IN_MEMORY = auto()
+    ON_DISK = auto()
+
+
 class StreamJob(ABC):
     """A job that consumes what has arrived and stops or, given an ``interval`` such as "1 minute", keeps running."""
 
-    # State with one entry per post belongs on disk. State per term or window is small and faster in memory.
-    state_on_disk = False
+    state = State.NONE
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
@@ -69,8 +77,10 @@ class StreamJob(ABC):
 
     def _state_settings(self) -> dict[str, object]:
         """How a new query lays out its state. Every partition is committed with every batch, however empty."""
+        if self.state is State.NONE:
+            return {}
         one_per_core = max(_MIN_STATE_PARTITIONS, self.spark.sparkContext.defaultParallelism)
-        if not self.state_on_disk:
+        if self.state is State.IN_MEMORY:
             return {_PARTITIONS: min(one_per_core, int(self.spark.conf.get(_PARTITIONS)))}
         unless_chosen = {_PARTITIONS: one_per_core, _STATE_STORE: _ROCKSDB}
         return {key: self.spark.conf.get(key, None) or value for key, value in unless_chosen.items()}

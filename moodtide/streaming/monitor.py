@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,20 +15,22 @@ from moodtide.operators.watchlist import Watchlist
 from moodtide.options import DEFAULT_SCOPE, MINUTE_MS, Scope, require_positive_window
 from moodtide.sources.tables import DELETED, KeyedTable, Table
 from moodtide.sources.workspace import materialize
-from moodtide.streaming.job import StreamJob, batch_token, upsert_each_batch
+from moodtide.streaming.job import State, StreamJob, batch_token, upsert_each_batch
 
 DEFAULT_SILENCE_MS = 30 * MINUTE_MS
 
 _SPAN_SCHEMA = "term STRING, first_ms BIGINT, last_ms BIGINT, matches BIGINT, sentiment_sum BIGINT"
 
 
-def _span_aggregates() -> list:
+def _span_aggregates() -> list[Column]:
     return [F.min("post_timestamp").alias("first_ms"), F.max("post_timestamp").alias("last_ms"), *tallies()]
 
 
 class RunningScores(StreamJob):
     """Each term's score over all posts so far. The state has one entry per term."""
 
+    state = State.IN_MEMORY
+
     def __init__(self, spark: SparkSession, work_dir: str, watchlist: Watchlist, scope: Scope = DEFAULT_SCOPE):
         super().__init__(spark, work_dir)
         self._watchlist, self._scope = watchlist, scope

@@ -22,12 +22,14 @@ from moodtide.operators.searches import distinct_searches
 from moodtide.options import ReportRequest
 from moodtide.sources.tables import KeyedTable, Table
 from moodtide.sources.workspace import materialize
-from moodtide.streaming.job import StreamJob, batch_token, each_batch, not_yet_stored, upsert_each_batch
+from moodtide.streaming.job import State, StreamJob, batch_token, each_batch, not_yet_stored, upsert_each_batch
 
 
 class LiveReport(StreamJob):
     """One search's metrics per window. Each batch of posts rewrites only the windows that it changes."""
 
+    state = State.IN_MEMORY
+
     def __init__(self, spark: SparkSession, work_dir: str, request: ReportRequest):
         super().__init__(spark, work_dir)
         self._request = request
@@ -50,6 +52,8 @@ class StandingReports(StreamJob):
     work folder: a different set of them needs a new one.
     """
 
+    state = State.IN_MEMORY
+
     def __init__(self, spark: SparkSession, work_dir: str, requests: DataFrame):
         super().__init__(spark, work_dir)
         resolved = materialize(resolve_requests(requests))

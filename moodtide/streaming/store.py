@@ -11,7 +11,7 @@ from moodtide.operators.lines import parse_lines
 from moodtide.operators.posts import CORE_COLUMNS, is_complete
 from moodtide.options import HOUR_MS
 from moodtide.sources.tables import DELETED, KeyedTable, Table
-from moodtide.streaming.job import StreamJob, batch_token, each_batch, not_yet_stored, upsert_each_batch
+from moodtide.streaming.job import State, StreamJob, batch_token, each_batch, not_yet_stored, upsert_each_batch
 
 
 class LineIngest(StreamJob):
@@ -47,7 +47,7 @@ class PostAssembly(StreamJob):
     That is what stops an older cell from winning however late it comes, so the state cannot expire.
     """
 
-    state_on_disk = True
+    state = State.ON_DISK
 
     def __init__(self, spark: SparkSession, work_dir: str, family: str = DEFAULT_FAMILY):
         super().__init__(spark, work_dir)

@@ -16,7 +16,7 @@ from moodtide.operators.watchlist import Watchlist
 from moodtide.options import DEFAULT_SCOPE, HOUR_MS, MINUTE_MS, Scope
 from moodtide.sources.files import Folder
 from moodtide.sources.tables import KeyedTable, Table
-from moodtide.streaming.job import StreamJob, batch_token, each_batch, upsert_each_batch
+from moodtide.streaming.job import State, StreamJob, batch_token, each_batch, upsert_each_batch
 
 MAX_LAG_MS = HOUR_MS
 SLIDE_MS = 15 * MINUTE_MS
@@ -49,6 +49,8 @@ def _window_rows(totals: DataFrame, amount: str) -> DataFrame:
 class SlidingTerms(StreamJob):
     """Each term's last hour, refreshed every quarter hour. Eligible posts that are not timely go to ``stale``."""
 
+    state = State.IN_MEMORY
+
     def __init__(self, spark: SparkSession, work_dir: str, watchlist: Watchlist, scope: Scope = DEFAULT_SCOPE):
         super().__init__(spark, work_dir)
         self._watchlist, self._scope = watchlist, scope
@@ -81,6 +83,8 @@ class NegativeAlerts(StreamJob):
     also the state between batches: a term is in alert exactly if its last row says "raised".
     """
 
+    state = State.IN_MEMORY
+
     def __init__(
         self,
         spark: SparkSession,
