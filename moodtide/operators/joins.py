@@ -26,9 +26,10 @@ _MIN_CELL_BUDGET = 2**14
 def _salted(rows: DataFrame, on: Sequence[str], salts: Column) -> DataFrame:
     """Add a ``salt``. It is a hash and not a random number, so a task that is run again routes its rows alike.
 
-    Floats are left out of it, because a sum that is computed again may differ in its last digit.
+    Floats are left out of it, because a sum that is computed again may differ in its last digit, and so are maps,
+    which Spark cannot hash.
     """
-    exact = [name for name, kind in rows.dtypes if "double" not in kind]
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "map<" not in kind]
     identity = ["post_id"] if "post_id" in exact and "post_id" not in on else exact
     return rows.withColumn("salt", F.pmod(F.xxhash64(*identity), salts).cast("int"))
 
@@ -67,7 +68,7 @@ def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return hot_keys.spread(rows).join(hot_keys.repeat(table), [*on, "salt"], how).drop("salt")
 
 
-def _drop_certain_misses(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def drop_certain_misses(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop rows whose key is absent from a bitmap of the table's hashed keys. The bitmap has a fixed size."""
     key_hash = F.xxhash64(*on)
     word = F.pmod(F.shiftright(key_hash, 6), F.lit(_FILTER_WORDS))
@@ -89,7 +90,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     if size <= broadcast_limit(table.sparkSession):
         return rows.join(F.broadcast(table), list(on), how)
     if how != "left":
-        rows = _drop_certain_misses(rows, table, on)
+        rows = drop_certain_misses(rows, table, on)
     salts = F.lit(max(1, min(_LOOKUP_SALTS, _REPEATED_BYTES // size)))
     return _salted(rows, on, salts).join(_repeated(table, salts).hint("merge"), [*on, "salt"], how).drop("salt")
 

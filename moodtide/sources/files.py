@@ -30,6 +30,11 @@ class Folder:
         """Create an empty file at a relative path. It is an error if one is there."""
         self._files.create(self._new_path(self._root, name), False).close()
 
+    def remove(self) -> None:
+        """Remove the folder now, with all that it holds."""
+        self._files.cancelDeleteOnExit(self._root)
+        self._files.delete(self._root, True)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when this application ends."""
         self._files.deleteOnExit(self._root)

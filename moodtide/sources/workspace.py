@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,10 @@ from moodtide.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The only folders that may be removed early are those that ``materialize`` made and noted here.
+_folder_of: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_scope: ContextVar[list[Folder] | None] = ContextVar("scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session that names none gets a temporary one."""
@@ -31,10 +39,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in the shared folder, for results that are used twice or iterated on.
 
     They are kept as Parquet, so later steps read only the columns they need and are planned with the true size.
-    The subfolder made for them here is removed when the application ends.
+    The subfolder made for them here is removed when the application ends, at the latest.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    Folder(spark, folder).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = Folder(spark, new_folder(spark, "step"))
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return stored
+
+
+def release(rows: DataFrame) -> None:
+    """Free the files of a result of ``materialize`` that nothing will read again. Other rows are left alone."""
+    if folder := _folder_of.pop(rows, None):
+        folder.remove()
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Free everything that this thread materializes inside a ``with`` block as soon as the block ends."""
+    folders: list[Folder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
