@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.llm.rows import sample_of, whole_text
+from moodtide.llm.secret_scan import KEY_CHARACTERS
 
 # The alphabets in which keys are commonly written: hexadecimal, base 32, base 36, base 62 and both kinds of base 64.
 KEY_ALPHABETS = (
@@ -31,6 +32,7 @@ read remove request response result schema search service session set settings s
 system table task test text thread time type update user utils validate value version view widget window with work write
 """.split()
 
+_FILLER_LENGTH = 100
 _WORDS_PER_NAME = 4
 _PROGRAM_WORD_SHARE = 0.25
 
@@ -41,7 +43,8 @@ def labelled_samples(docs: DataFrame, max_docs: int = 1000, random_strings: int
     Ordinary identifiers are built, in the usual naming styles, from the words of up to ``max_docs`` documents, so
     that the corpus's own languages look ordinary. Random strings are drawn from the usual key alphabets.
     """
-    ordinary = _identifiers(sample_of(docs.select("doc_id", whole_text().alias("text")), max_docs))
+    texts = sample_of(docs.select("doc_id", whole_text().alias("text")), max_docs)
+    ordinary = _identifiers(texts).unionByName(_fillers(docs.sparkSession))
     random = _random_strings(docs.sparkSession, random_strings)
     return ordinary.withColumn("is_random", F.lit(False)).unionByName(random.withColumn("is_random", F.lit(True)))
 
@@ -57,6 +60,12 @@ def _random_strings(spark: SparkSession, count: int) -> DataFrame:
     return spark.range(count).select(F.array_join(letters, "").alias("sample"))
 
 
+def _fillers(spark: SparkSession) -> DataFrame:
+    """Runs of one character, as in rules and blanked-out keys."""
+    characters = spark.tvf.explode(F.split(F.lit(KEY_CHARACTERS), ""))
+    return characters.select(F.repeat("col", _FILLER_LENGTH).alias("sample"))
+
+
 def _identifiers(texts: DataFrame) -> DataFrame:
     """Names from consecutive words. A string with digits or inner capitals may be a key, and is no word."""
     plain_words = F.regexp_extract_all("text", F.lit(r"(?<![\w+/])[A-Za-z][a-z]*+(?![\w+/])"), 0)

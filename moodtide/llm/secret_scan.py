@@ -19,11 +19,12 @@ from moodtide.llm import spans
 from moodtide.llm.batches import boundaries, code_points_before, ranges, runs_within, text_function, utf8
 from moodtide.llm.rows import whole_text
 
-# The known forms: a value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
+# The known forms: a value assigned to a telling name, a cloud access key id, and a long hexadecimal string. A match
+# whose group is shorter than the given length is dropped, and its text is not searched again.
 KNOWN_FORMS = {
-    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]{6,}""",
-    "access": r"AKIA[A-Z0-9]{16,}",
-    "hex": r"[0-9a-f]{24,}",
+    "assign": (r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "access": (r"(AKIA[A-Z0-9]+)", 20),
+    "hex": (r"([0-9a-f]{24,})", 24),
 }
 RANDOM = "random"
 KINDS = (*KNOWN_FORMS, RANDOM)
@@ -135,7 +136,8 @@ class SecretScanner:
 
 def _known_forms(texts: pa.Array) -> Iterator[tuple]:
     """Arrow's automaton picks the few texts with a match, and only those are searched for its place."""
-    for kind, pattern in KNOWN_FORMS.items():
+    for kind, (pattern, min_length) in KNOWN_FORMS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
-                yield row, match.start(), match.end(), kind, None
+                if len(match[1]) >= min_length:
+                    yield row, match.start(), match.end(), kind, None
