@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.operators.joins import spread_join
-from moodtide.sources.sizing import fits_broadcast
+from moodtide.operators.joins import lookup_join
 from moodtide.sources.workspace import materialize
 
 
@@ -49,9 +48,8 @@ def packed(rows: DataFrame, **working: Column) -> DataFrame:
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns again, followed by results. A result replaces a column of the same name."""
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in kept), *(column.alias(name) for name, column in results.items())
-    )
+    computed = rows.select("row", *(column.alias(name) for name, column in results.items()))
+    return computed.select(*(F.col("row")[name].alias(name) for name in kept), *results)
 
 
 def spread_work(rows: DataFrame, key: str) -> DataFrame:
@@ -60,11 +58,8 @@ def spread_work(rows: DataFrame, key: str) -> DataFrame:
 
 
 def measured_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table of unknown size: by broadcast if it is measured small, or else with hot keys salted."""
-    table = materialize(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
-    return spread_join(rows, table, on, how)
+    """Compute a table now and join it: by broadcast if it is measured small, or else with hot keys salted."""
+    return lookup_join(rows, materialize(table), on, how)
 
 
 def look_up(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
