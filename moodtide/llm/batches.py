@@ -11,6 +11,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 CHUNK_BYTES = 2**20
 
+# 2^64 over the golden ratio, the usual multiplier for hashing.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings without nulls, not copied, and the offsets at which each starts and the last ends."""
@@ -57,6 +60,12 @@ def code_points_before(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return offsets - np.searchsorted(np.flatnonzero(data >> 6 == 0b10), offsets)
 
 
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values with their bits stirred. Different values stay different."""
+    hashes = hashes * MULTIPLIER
+    return hashes ^ (hashes >> np.uint64(32))
+
+
 def text_function(
     convert: Callable[[pa.Array], pa.Array | Sequence], result_type: pa.DataType
 ) -> Callable[[Column], Column]:

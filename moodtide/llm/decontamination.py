@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.llm import spans
-from moodtide.llm.batches import boundaries, cut, ranges, runs_within, text_function, utf8
+from moodtide.llm.batches import MULTIPLIER, boundaries, cut, mixed, ranges, runs_within, text_function, utf8
 from moodtide.llm.rows import digest, look_up, measured_join, unpacked, whole_text
 from moodtide.operators.joins import lookup_join
 from moodtide.sources.workspace import materialize
@@ -24,7 +24,6 @@ from moodtide.sources.workspace import materialize
 # Each byte as it counts in a word, or 0 where it separates words: ASCII other than letters and digits.
 _FOLDED = np.array([byte if byte > 127 else ord(chr(byte).lower()) * chr(byte).isalnum() for byte in range(256)], "u1")
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _FILTER_WORDS_PER_FINGERPRINT = 16
 _MAX_FILTER_WORDS = 2**22
@@ -147,11 +146,6 @@ def _common_words(left: str, right: str) -> Column:
     return F.array_position(F.array_append(equal, False), False) - 1
 
 
-def _mixed(hashes: np.ndarray) -> np.ndarray:
-    hashes = hashes * _MULTIPLIER
-    return hashes ^ (hashes >> np.uint64(32))
-
-
 class Words:
     """The words of a chunk of texts, numbered through all of them. ``first`` is where each text's words begin."""
 
@@ -166,7 +160,7 @@ class Words:
         lengths = self._ends - self._starts
         own_bytes = _LOW_BYTES[np.minimum(lengths, 8)]
         head, tail = (eight_bytes[at] & own_bytes for at in (self._starts, np.maximum(self._starts, self._ends - 8)))
-        self._hashes = _mixed(_mixed(head) + tail + lengths.astype(np.uint64))
+        self._hashes = mixed(mixed(head) + tail + lengths.astype(np.uint64))
 
     def text_of(self, places: np.ndarray) -> np.ndarray:
         """The text to which each of these words belongs."""
@@ -180,9 +174,9 @@ class Words:
             return openings, openings
         grams = np.zeros(len(self._hashes) - gram_words + 1, np.uint64)
         for word in range(gram_words):
-            grams *= _MULTIPLIER
+            grams *= MULTIPLIER
             grams += self._hashes[word : word + len(grams)]
-        grams = _mixed(grams).view(np.int64)
+        grams = mixed(grams).view(np.int64)
 
         least = np.lib.stride_tricks.sliding_window_view(grams, window - gram_words + 1).argmin(axis=1)
         places = openings + least[openings]

@@ -6,7 +6,8 @@ places therefore changes no id, and most of the resulting segments have been see
 
 import os
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +15,19 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from moodtide.llm.batches import boundaries, cut, ranges, utf8
+from moodtide.llm.batches import boundaries, cut, mixed, ranges, utf8
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_SEGMENTS = 500_000
-_LONGEST_REMEMBERED = 32
+# An encoder remembers segments in a table of 2^21 entries of 64 bytes. A key is a segment's bytes, filled up with
+# zeros, and then its length. Longer segments, and those with more ids, are rare and are not remembered.
+_SLOT_BITS = 21
+_KEY_BYTES = 24
+_IDS_PER_ENTRY = 9
+_ENTRY = np.dtype([("key", "<u8", _KEY_BYTES // 8), ("count", TOKEN), ("ids", TOKEN, _IDS_PER_ENTRY)])
+_KEY_MASKS = (255 * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view("<u8")
+
+_WORDS_PER_CALL = 64
 
 # A tokenizer that encodes this text differently when it is cut into segments is given whole texts.
 _TRIAL_TEXT = "It's  of the Café, é ́x.\n\n 12345 3.5 a.b,c\t...  \r\nΟΔΟΣ. 語　 (end)!\n. "
@@ -51,7 +59,6 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Segments:
         """Encode texts, none of them null."""
@@ -66,11 +73,24 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _remembered(self) -> np.ndarray:
+        return np.zeros(2**_SLOT_BITS, _ENTRY)
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """Which ids end a word: none, unless the tokenizer marks them."""
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[token_id for token, token_id in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        return ends_word
+
     @cached_property
     def _can_cut(self) -> bool:
         added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         trial = f"{_TRIAL_TEXT}{added} {_TRIAL_TEXT}"
-        return self._encode(pa.array([trial]), True).ids.tobytes() == self._tokenize([trial])[0]
+        whole = self._tokenizer.encode(trial, add_special_tokens=False)
+        return self._encode(pa.array([trial]), True).ids.tolist() == whole.ids
 
     def _encode(self, texts: pa.Array, cut_up: bool) -> Segments:
         data, text_offsets = utf8(texts)
@@ -78,27 +98,50 @@ class Encoder:
         is_cut[text_offsets] = True
         offsets = np.flatnonzero(is_cut)
 
-        distinct = cut(data, offsets).dictionary_encode()
-        encoded = self._recall(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN.itemsize
-        which = distinct.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), TOKEN)[ranges(boundaries(counts)[which], counts[which])]
-        return Segments(np.searchsorted(offsets, text_offsets), offsets, boundaries(counts[which]), ids)
-
-    def _recall(self, segments: list[str]) -> list[bytes]:
-        """The ids of distinct segments. Frequent ones come early, so a full memory simply stops growing."""
-        encoded = list(map(self._remembered.get, segments))
-        unknown = [i for i, ids in enumerate(encoded) if ids is None]
-        has_room = len(self._remembered) < _REMEMBERED_SEGMENTS
-        for i, ids in zip(unknown, self._tokenize([segments[i] for i in unknown])):
-            encoded[i] = ids
-            if has_room and len(segments[i]) <= _LONGEST_REMEMBERED:
-                self._remembered[segments[i]] = ids
-        return encoded
-
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
+        keys, slots = _keys(data, offsets)
+        entries = self._remembered.take(slots)
+        unknown = np.flatnonzero(reduce(np.logical_or, (entries["key"] != keys).T))
+        distinct = cut(data, offsets).take(unknown).dictionary_encode()
+        new_ids, new_starts, new_counts = self._tokenize(distinct.dictionary.to_numpy(zero_copy_only=False))
+
+        pool = np.concatenate([entries["ids"].ravel(), new_ids, np.zeros(_IDS_PER_ENTRY, TOKEN)])
+        starts, counts = np.arange(len(slots)) * _IDS_PER_ENTRY, entries["count"].astype(np.int64)
+        starts[unknown] = entries["ids"].size + new_starts[distinct.indices]
+        counts[unknown] = new_counts[distinct.indices]
+
+        # A new segment takes its slot from whichever had it. A frequent one soon takes it back.
+        fitting = unknown[(np.diff(offsets)[unknown] < _KEY_BYTES) & (counts[unknown] <= _IDS_PER_ENTRY)]
+        learned = np.empty(len(fitting), _ENTRY)
+        learned["key"], learned["count"] = keys[fitting], counts[fitting]
+        learned["ids"] = pool[starts[fitting, None] + np.arange(_IDS_PER_ENTRY)]
+        self._remembered.put(slots[fitting], learned)
+
+        ids = pool[ranges(starts, counts)]
+        return Segments(np.searchsorted(offsets, text_offsets), offsets, boundaries(counts), ids)
+
+    def _tokenize(self, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of segments, with the start and count of each one's among them.
+
+        Much of the tokenizer's time goes to each text as such. Where it marks the ends of words, plain words are
+        therefore encoded many to a text and parted at those marks, provided that there is just one for each.
+        """
+        words = [segment.lstrip(" \n") for segment in segments]
+        is_word = np.fromiter(map(str.isalpha, words), bool, len(words)) & self._ends_word.any()
+        words = list(compress(words, is_word))
+        lines = [" ".join(words[start : start + _WORDS_PER_CALL]) for start in range(0, len(words), _WORDS_PER_CALL)]
+        word_ids, _ = self._tokenize_each(lines)
+        word_counts = np.diff(np.flatnonzero(self._ends_word[word_ids]), prepend=-1)
+        if len(word_counts) != len(words):
+            word_ids, word_counts = self._tokenize_each(segments[is_word].tolist())
+        other_ids, other_counts = self._tokenize_each(segments[~is_word].tolist())
+
+        counts = np.concatenate([word_counts, other_counts])
+        place = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return np.concatenate([word_ids, other_ids]), boundaries(counts)[place], counts[place]
+
+    def _tokenize_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), TOKEN), np.fromiter(map(len, ids), np.int64)
 
 
 class SharedEncoder:
@@ -113,6 +156,17 @@ class SharedEncoder:
         return state.setdefault("encoder", Encoder(state["definition"]))
 
 
+def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each segment's key, and the slot in which it is remembered."""
+    lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
+    padded = np.concatenate([data, np.zeros(_KEY_BYTES, np.uint8)])
+    from_each_offset = np.ndarray(len(data) + 1, f"V{_KEY_BYTES}", padded, strides=(1,))
+    keys = from_each_offset[offsets[:-1]].view("<u8").reshape(-1, _KEY_BYTES // 8) & _KEY_MASKS.take(lengths, axis=0)
+    keys.view(np.uint8)[:, -1] = lengths
+    hashes = reduce(lambda so_far, word: mixed(so_far) + word, keys.T)
+    return keys, (mixed(hashes) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+
 def _cuts(data: np.ndarray) -> np.ndarray:
     """Whether a segment starts at each offset: where white space begins, or a full stop or comma follows a-z.
 
