@@ -17,7 +17,11 @@ QUERY_PUNCTUATION = ".,/:;()#?¿!¡'"
 
 # A link-like span. The scheme is optional and the tail takes spaces, so "wait... what" is one, and the words after
 # a link go with it. Without a scheme a span starts only where a token does, which keeps long tokens linear.
-LINK = r"(?:https?://|(?<![a-z0-9.-]))[a-z0-9.-]+[.][a-z.]{2,6}[a-z0-9_/ .-]*"
+_LINK_HOST = r"(?:https?://|(?<![a-z0-9.-]))[a-z0-9.-]+[.][a-z.]{2,6}"
+LINK = rf"{_LINK_HOST}[a-z0-9_/ .-]*"
+
+# Such a span without the words after it.
+LINK_ALONE = rf"{_LINK_HOST}[a-z0-9_/.-]*"
 
 # Every link holds this. It is far cheaper to look for than a link, and most posts lack it.
 _LINK_HINT = r"\.\S\S"
@@ -93,3 +97,8 @@ def holds_term(norm: Column, term: Column) -> Column:
 def marked_names(text: Column, mark: str) -> Column:
     """The distinct folded names right after ``mark`` ("#" or "@"), wherever the mark is not inside a word."""
     return F.array_distinct(F.regexp_extract_all(fold(text), F.lit(rf"{mark}(?<!\w{mark})(\w+)"), 1))
+
+
+def sql_string(value: str) -> str:
+    """A constant for SQL text. It is spelled in hexadecimal, so nothing in the value can be read as syntax."""
+    return f"string(X'{value.encode().hex()}')"

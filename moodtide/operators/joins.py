@@ -1,4 +1,4 @@
-"""Joins, "inner", "left" or "left_semi", in which one key may hold a large share of the rows."""
+"""Joins, "inner", "left", "left_semi" or "left_anti", in which one key may hold a large share of the rows."""
 
 import math
 from collections.abc import Sequence
@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.clock import quotient
 from moodtide.operators.posts import in_time_range
-from moodtide.sources.sizing import broadcast_limit, size_in_bytes
+from moodtide.sources.sizing import fits_broadcast
 from moodtide.sources.workspace import materialize
 
 ROWS_PER_SALT = 10_000
 
+# Where terms are paired with each other, a task takes this many of those that share a key.
+TERMS_PER_BLOCK = 64
+
 # A key that is not among this many busiest ones holds too small a share of the rows to need salting.
 _BUSIEST_KEYS = 10_000
 _MAX_SALTS = 4096
 
-_LOOKUP_SALTS = 32
-_REPEATED_BYTES = 256 * 2**30
 _FILTER_WORDS = 2**20
 _MIN_CELL_BUDGET = 2**14
 
@@ -60,16 +61,27 @@ class HotKeys:
         return rows.join(F.broadcast(self._salts), self._on, "left").fillna(1, ["salts"])
 
 
-def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that are cheap to read again to a table that may be just as large, salting only the hot keys."""
-    hot_keys = HotKeys(rows, on, ROWS_PER_SALT)
+def spread_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", rows_per_salt: int | None = None
+) -> DataFrame:
+    """Join rows that are cheap to read again to a table that may be just as large, salting only the hot keys.
+
+    Where a key has many rows on both sides, lower ``rows_per_salt`` to cut its pairs into smaller blocks.
+    """
+    hot_keys = HotKeys(rows, on, min(rows_per_salt or ROWS_PER_SALT, ROWS_PER_SALT))
     if not hot_keys.found:
         return rows.join(table, list(on), how)
     return hot_keys.spread(rows).join(hot_keys.repeat(table), [*on, "salt"], how).drop("salt")
 
 
-def drop_certain_misses(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop rows whose key is absent from a bitmap of the table's hashed keys. The bitmap has a fixed size."""
+def distinct_pairs(met: DataFrame) -> DataFrame:
+    """The terms of the structs ``one`` and ``other`` as ``term_a`` before ``term_b``, each pair once."""
+    terms = "one.term", "other.term"
+    return met.select(F.least(*terms).alias("term_a"), F.greatest(*terms).alias("term_b")).distinct()
+
+
+def _screened(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Semi- or anti-join rows with a bitmap of the table's hashed keys. The bitmap has a fixed size."""
     key_hash = F.xxhash64(*on)
     word = F.pmod(F.shiftright(key_hash, 6), F.lit(_FILTER_WORDS))
     bit = F.pmod(key_hash, F.lit(64)).cast("int")
@@ -77,22 +89,26 @@ def drop_certain_misses(rows: DataFrame, table: DataFrame, on: Sequence[str]) ->
     keys = table.select(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in on))
     bitmap = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
     present = (word == F.col("filter_word")) & (F.bit_get("filter_bits", bit) == 1)
-    return rows.join(F.broadcast(bitmap), present, "left_semi")
+    return rows.join(F.broadcast(bitmap), present, how)
+
+
+def drop_certain_misses(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose key the table lacks, and none of the others."""
+    return _screened(rows, table, on, "left_semi")
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, which are read once and may be a stream, to a far smaller table that is cheap to read again.
+    """Join rows to a far smaller table that is cheap to read again.
 
-    The table is measured. If it is small it is broadcast and the rows do not move. Otherwise the rows of each key
-    are salted over several tasks, and the table is repeated for each salt, within a fixed budget of bytes.
+    The table is measured. If it is small it is broadcast and the rows do not move. Otherwise only the rows that may
+    have a partner are shuffled, and their keys are counted first, so that each gets as many salts as it needs.
     """
-    size = size_in_bytes(table)
-    if size <= broadcast_limit(table.sparkSession):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    if how != "left":
-        rows = drop_certain_misses(rows, table, on)
-    salts = F.lit(max(1, min(_LOOKUP_SALTS, _REPEATED_BYTES // size)))
-    return _salted(rows, on, salts).join(_repeated(table, salts).hint("merge"), [*on, "salt"], how).drop("salt")
+    joined = spread_join(drop_certain_misses(rows, table, on), table, on, how)
+    if how in ("left", "left_anti"):
+        return joined.unionByName(_screened(rows, table, on, "left_anti"), allowMissingColumns=True)
+    return joined
 
 
 def interval_join(posts: DataFrame, intervals: DataFrame, on: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.clock import utc_day
 from moodtide.functions.metrics import polarity_or_null, summed
-from moodtide.functions.text import fold, holds_term, keep_words, normalize_content
+from moodtide.functions.text import LINK_ALONE, fold, holds_term, keep_words, normalize_content
 from moodtide.operators.posts import is_complete
 from moodtide.operators.watchlist import Watchlist
 
@@ -44,18 +44,22 @@ def daily_profile(posts: DataFrame, start_ms: int, stop_ms: int) -> DataFrame:
 def link_losses(posts: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Per term, the posts that name it and those among them in which the monitor does not see it.
 
-    Cleaning removes the words after a link or an ellipsis together with it. This tags the text with links left in,
-    and asks of every hit whether it survives the real cleaning.
+    Cleaning removes the words after a link or an ellipsis together with it. This tags the text with only the links
+    themselves removed, and asks of every hit whether it survives the real cleaning. A term that survives as the
+    only word left is missed for that reason, and counts in ``bare_posts`` and not as lost.
     """
     content = F.col("content")
-    both_forms = posts.withColumns({"norm": keep_words(fold(content)), "cleaned": normalize_content(content)})
-    lost = ~holds_term(F.col("cleaned"), F.col("term"))
+    written = keep_words(F.regexp_replace(fold(content), LINK_ALONE, " "))
+    both_forms = posts.withColumns({"norm": written, "cleaned": normalize_content(content)})
+    bare = F.col("cleaned") == F.col("term")
+    lost = ~bare & ~holds_term(F.col("cleaned"), F.col("term"))
     counts = (
         watchlist.tag(both_forms)
         .withColumn("lost_sentiment", F.when(lost, F.col("sentiment")))
         .groupBy("term")
         .agg(
             F.count("*").alias("written_posts"),
+            F.count_if(bare).alias("bare_posts"),
             F.count("lost_sentiment").alias("lost_posts"),
             F.sum("lost_sentiment").alias("lost_sum"),
         )

@@ -5,21 +5,26 @@ A query is normalized and then read as a Java regular expression that may match
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide import options
-from moodtide.functions.text import fold, is_valid_pattern, normalize_query, query_pattern
+from moodtide.functions.text import fold, is_valid_pattern, normalize_query, query_pattern, sql_string
 from moodtide.operators.joins import interval_join
 from moodtide.operators.posts import drop_incomplete, with_norm
+from moodtide.operators.watchlist import Watchlist
 
 MONITOR_MODE = 1
 
+# How many searches become part of one plan. Any further ones take another pass over the posts.
+SEARCHES_PER_PASS = 200
+
 # A pattern without any regular expression syntax, which stands for just its own text.
 _PLAIN_PATTERN = "[a-z0-9_ @-]*"
 
@@ -116,19 +121,47 @@ def rejected_requests(resolved: DataFrame) -> DataFrame:
 def match_requests(posts: DataFrame, runnable: DataFrame) -> DataFrame:
     """One row per complete post and request that counts it, with the request's ``start_ms`` and ``window_size``.
 
-    Each post is read and normalized once, and meets only the requests of its own language and time. A pattern that
-    varies by row is compiled for every row, so plain keywords, the usual case, are looked for as text.
+    A post is tested once for each distinct search of its language, however many requests ask it, and only the
+    hits are joined to requests.
     """
-    pattern = query_pattern(F.col("search_query"))
-    searches = runnable.select(
+    requests = runnable.select(
         "request_id",
         "language",
         "window_size",
         F.col("start_timestamp").alias("start_ms"),
         F.col("stop_timestamp").alias("stop_ms"),
-        pattern.alias("pattern"),
-        pattern.rlike(rf"\A{_PLAIN_PATTERN}\z").alias("is_plain"),
+        query_pattern(F.col("search_query")).alias("pattern"),
+    )
+    passes = _search_passes(with_norm(drop_incomplete(posts)), requests)
+    hits = reduce(lambda earlier, later: earlier.unionByName(later), passes)
+    return interval_join(hits, requests, ["language", "pattern"]).drop("pattern")
+
+
+def _search_passes(posts: DataFrame, requests: DataFrame) -> Iterator[DataFrame]:
+    """Passes over the posts that together give one row per post and ``pattern`` that it matches.
+
+    Patterns are literals in the plan, so the JVM compiles each once. If there are too many for one pass, the plain
+    keywords among them are found by a join, whose work per post does not grow with their number.
+    """
+    searches = requests.groupBy("language", "pattern").agg(F.min("start_ms"), F.max("stop_ms"))
+    if len(few := searches.take(SEARCHES_PER_PASS + 1)) <= SEARCHES_PER_PASS:
+        yield _match_literals(posts, few)
+        return
+    is_keyword = F.col("pattern").rlike(rf"\A{_PLAIN_PATTERN}\z") & (F.col("pattern") != "")
+    keywords = Watchlist(requests.where(is_keyword).select(F.col("pattern").alias("term")))
+    yield keywords.tag_substrings(posts).withColumnRenamed("term", "pattern")
+    others = searches.where(~is_keyword).toLocalIterator()
+    while group := list(islice(others, SEARCHES_PER_PASS)):
+        yield _match_literals(posts, group)
+
+
+def _match_literals(posts: DataFrame, searches: Sequence[Row]) -> DataFrame:
+    tests = (
+        f"IF(language = {sql_string(language)} AND post_timestamp BETWEEN {start_ms}L AND {stop_ms}L"
+        f" AND {'contains' if re.fullmatch(_PLAIN_PATTERN, pattern) else 'rlike'}(norm, {sql_string(pattern)}),"
+        f" {sql_string(pattern)}, NULL)"
+        for language, pattern, start_ms, stop_ms in searches
     )
-    found = F.when(F.col("is_plain"), F.contains("norm", "pattern")).otherwise(F.rlike("norm", "pattern"))
-    candidates = interval_join(with_norm(drop_incomplete(posts)), searches, ["language"])
-    return candidates.where(found).drop("pattern", "is_plain")
+    found = F.expr(f"array_compact(array({', '.join(tests)}))").cast("array<string>")
+    in_language = F.col("language").isin(sorted({search.language for search in searches}))
+    return posts.where(in_language).withColumn("pattern", F.explode(found))

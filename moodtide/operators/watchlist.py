@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.text import holds_term, normalize_content, word_runs, words
-from moodtide.operators.joins import lookup_join
+from moodtide.operators.joins import drop_certain_misses, lookup_join, spread_join
 from moodtide.operators.posts import with_norm
+from moodtide.sources.sizing import fits_broadcast
 from moodtide.sources.workspace import materialize
 
 INLINE_LIMIT_SETTING = "spark.moodtide.inlineWatchlistEntries"
@@ -34,7 +35,8 @@ class Watchlist:
     """Normalized words and phrases to look for in posts, as whole words.
 
     The work per post does not grow with the list. A short list becomes a hash set inside the plan, so no post is
-    shuffled. A longer one is joined to the posts' words and word pairs, and may have any size.
+    shuffled. A longer one is joined to the posts' words and word pairs, and may have any size. The size of the list
+    decides only the plan: the rows are the same, and equal posts always keep a row each.
     """
 
     def __init__(self, normalized: DataFrame):
@@ -48,17 +50,20 @@ class Watchlist:
         return cls(_normalized(entries))
 
     def tag(self, posts: DataFrame) -> DataFrame:
-        """One row per post and ``term`` that it holds, however often. The posts may be a stream."""
+        """One row per post and ``term`` that it holds, however often."""
         posts = with_norm(posts)
-        if self._held_terms is None:
-            return self._tag_by_join(posts)
-        return posts.withColumn("term", F.explode(self._held_terms))
+        if self._held_terms is not None:
+            return posts.withColumn("term", F.explode(self._held_terms))
+        if fits_broadcast(self._anchors):
+            candidates = _with_anchors(posts).join(F.broadcast(self._anchors), "anchor")
+            held = (F.col("term") == F.col("anchor")) | holds_term(F.col("norm"), F.col("term"))
+            return candidates.where(held).select(*posts.columns, "term")
+        return self._join_terms(posts).select(*posts.columns, F.explode("terms").alias("term"))
 
     def with_terms(self, posts: DataFrame) -> DataFrame:
         """The posts that hold any term, each once, with the sorted array of its ``terms``."""
         if self._held_terms is None:
-            held = self.tag(posts).groupBy(*posts.columns)
-            return held.agg(F.sort_array(F.collect_list("term")).alias("terms"))
+            return self._join_terms(with_norm(posts)).where(F.size("terms") > 0).select(*posts.columns, "terms")
         # A generator drops the posts without terms. Spark would copy the whole text cleaning into a filter.
         unless_empty = F.filter(F.array(F.sort_array(self._held_terms)), lambda terms: F.size(terms) > 0)
         return with_norm(posts).select(*posts.columns, F.explode(unless_empty).alias("terms"))
@@ -115,19 +120,29 @@ class Watchlist:
         rarest = F.min(F.struct("uses", "anchor"))["anchor"].alias("anchor")
         return materialize(choices.join(uses, "anchor").groupBy("term").agg(rarest))
 
-    def _tag_by_join(self, posts: DataFrame) -> DataFrame:
-        anchor, term, parts = F.col("anchor"), F.col("term"), F.col("parts")
-        words_and_pairs = F.array_except(F.concat(parts, word_runs(parts, 2)), F.array("norm"))
-        probes = (
-            posts.withColumn("parts", words(F.col("norm")))
-            # Exploding a plain column is compiled to a loop. An interpreted one would copy the text for every word.
-            .withColumn("anchors", words_and_pairs)
-            .withColumn("anchor", F.explode_outer("anchors"))
-            # Only a pair can stand for a longer phrase, so only pairs take the text along to be checked.
-            .select(*posts.columns, anchor, F.when(anchor.contains(" "), F.col("norm")).alias("context"))
-        )
-        candidates = lookup_join(probes, self._anchors, ["anchor"])
-        return candidates.where((term == anchor) | holds_term(F.col("context"), term)).select(*posts.columns, "term")
+    def _join_terms(self, posts: DataFrame) -> DataFrame:
+        """The posts that have a term's anchor, with the sorted ``terms`` that they really hold.
+
+        Anchors meet under a digest of their text. The text itself moves at most once, to be checked against all
+        of its candidates together.
+        """
+        posts = posts.withColumn("text_key", F.unhex(F.sha2("norm", 256)))
+        probes = drop_certain_misses(_with_anchors(posts).select("text_key", "anchor"), self._anchors, ["anchor"])
+        met = spread_join(materialize(probes.distinct()), self._anchors, ["anchor"])
+        candidates = materialize(met.groupBy("text_key").agg(F.sort_array(F.collect_list("term")).alias("terms")))
+        held = F.filter("terms", lambda term: holds_term(F.col("norm"), term))
+        return lookup_join(posts, candidates, ["text_key"]).withColumn("terms", held)
+
+
+def _with_anchors(posts: DataFrame) -> DataFrame:
+    """One row per post and ``anchor``: each of its distinct words and word pairs, unless that is the whole text."""
+    parts = F.col("parts")
+    return (
+        posts.withColumn("parts", words(F.col("norm")))
+        # Exploding a plain column is compiled to a loop. An interpreted one would copy the text for every word.
+        .withColumn("anchors", F.array_except(F.concat(parts, word_runs(parts, 2)), F.array("norm")))
+        .select(*posts.columns, F.explode_outer("anchors").alias("anchor"))
+    )
 
 
 def _sql_strings(values: Iterable[str]) -> str:
