@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions.clock import post_day
-from moodtide.functions.metrics import side
+from moodtide.functions.metrics import side, summed
 from moodtide.functions.text import distinct_words
-from moodtide.operators.joins import lookup_join
+from moodtide.operators.joins import TERMS_PER_BLOCK, distinct_pairs, lookup_join, spread_join
 from moodtide.operators.ordering import top_per_group
 from moodtide.operators.posts import with_norm
 from moodtide.options import InvalidOption
@@ -27,6 +27,9 @@ _WORD_TABLE_SIZE = 2**17
 _WORD_TABLE_LOAD = 0.75
 _WORD_ERROR_FACTOR = 3.5
 
+# About the square root of the number of tasks that read 100 TB.
+_SKETCH_MERGERS = 1024
+
 
 def _by_accounts(tagged: DataFrame) -> DataFrame:
     """Posts with a known author, as a hash in ``account``. Sketches would skip an empty nick as text."""
@@ -69,33 +72,56 @@ def weekly_reach(audiences: DataFrame) -> DataFrame:
     )
 
 
+def overlap_candidates(members: DataFrame, threshold: float) -> DataFrame:
+    """From distinct rows of ``term`` and ``account``, the distinct pairs of terms that may overlap enough.
+
+    A term's signature is the accounts of its audience with the smallest hashes. Two whole audiences must share a
+    number of accounts that follows exactly from their sizes; a sampled one is given a wide margin. Each signature
+    is listed from its rarest account to its commonest, and a pair is kept only if enough accounts remain in both
+    after one that they share (Xiao et al., 2008). So an account that talks about everything pairs next to nothing.
+    """
+    own, size = Window.partitionBy("term"), F.col("size")
+    signatures = top_per_group(members, ["term"], [F.asc("account")], _SIGNATURE_SIZE, "place")
+    signatures = materialize(signatures.select("account", "term", F.count("*").over(own).alias("size")))
+    uses = signatures.groupBy("account").agg(F.count("*").alias("uses")).where(F.col("uses") > 1)
+    left = F.row_number().over(own.orderBy(F.desc("uses"), "account"))
+    ranked = materialize(spread_join(signatures, uses, ["account"]).withColumn("left", left))
+
+    def needed(larger: Column, smaller: Column) -> Column:
+        exactly = (larger + smaller) * (threshold / (1 + threshold)) - 1e-9
+        return F.when(larger < _SIGNATURE_SIZE, exactly).otherwise(_SIGNATURE_SIZE * threshold / 3)
+
+    def prefixes(name: str, of_whole_audiences: Column) -> DataFrame:
+        enough = F.col("left") >= F.least(of_whole_audiences, needed(F.lit(_SIGNATURE_SIZE), size))
+        return ranked.where(enough).select("account", F.struct("size", "term", "left").alias(name))
+
+    larger, smaller = prefixes("one", needed(size, size * threshold)), prefixes("other", needed(size, size))
+    met = spread_join(larger, smaller, ["account"], rows_per_salt=TERMS_PER_BLOCK)
+    possible = F.least("one.left", "other.left") >= needed(F.col("one.size"), F.col("other.size"))
+    return distinct_pairs(met.where((F.col("one") > F.col("other")) & possible))
+
+
 def audience_overlap(tagged: DataFrame, threshold: float) -> DataFrame:
     """The pairs of terms whose audiences have an estimated Jaccard ``overlap`` of at least ``threshold``.
 
-    A term's signature is the accounts of its audience with the smallest hashes. Two signatures share at least
-    about the fraction of accounts that the audiences do, so an equi-join on them finds the pairs worth a closer
-    look, with a wide margin. Those are then measured with theta sketches of the whole audiences.
+    The ``overlap_candidates`` are measured with theta sketches of the whole audiences, unless these differ too
+    much in size.
     """
+    if not 0 < threshold <= 1:
+        raise InvalidOption(f"the overlap threshold must be above 0 and at most 1, got {threshold}")
     members = materialize(_by_accounts(tagged).select("term", "account").distinct())
-    signatures = top_per_group(members, ["term"], [F.asc("account")], _SIGNATURE_SIZE, "place").select(
-        "account", "term", F.count("*").over(Window.partitionBy("term"))
-    )
-    candidates = (
-        signatures.toDF("account", "term_a", "size_a")
-        .join(signatures.toDF("account", "term_b", "size_b"), "account")
-        .where(F.col("term_a") < F.col("term_b"))
-        .groupBy("term_a", "term_b", F.greatest("size_a", "size_b").alias("size"))
-        .count()
-        .where(F.col("count") >= F.col("size") * (threshold / 3))
-    )
-    sketches = materialize(members.groupBy("term").agg(F.theta_sketch_agg("account", _SKETCH_LOG_SIZE).alias("sketch")))
+    candidates = overlap_candidates(members, threshold)
+    audience = F.count("*"), F.theta_sketch_agg("account", _SKETCH_LOG_SIZE)
+    sketches = materialize(members.groupBy("term").agg(*audience).toDF("term", "size", "sketch"))
     # The pairs are few bytes but much work, so they are spread by count and not left to be merged by size.
-    candidates = candidates.repartition(tagged.sparkSession.sparkContext.defaultParallelism, "term_a")
+    candidates = candidates.repartition(tagged.sparkSession.sparkContext.defaultParallelism, "term_a", "term_b")
     for suffix in "ab":
-        candidates = lookup_join(candidates, sketches.toDF(f"term_{suffix}", f"sketch_{suffix}"), [f"term_{suffix}"])
+        one_side = sketches.toDF(*(f"{name}_{suffix}" for name in sketches.columns))
+        candidates = lookup_join(candidates, one_side, [f"term_{suffix}"])
+    comparable = candidates.where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    sizes = F.theta_sketch_estimate("sketch_a") + F.theta_sketch_estimate("sketch_b")
-    measured = materialize(candidates.select("term_a", "term_b", both.alias("both"), sizes.alias("sizes")))
+    sizes = F.col("size_a") + F.col("size_b")
+    measured = materialize(comparable.select("term_a", "term_b", both.alias("both"), sizes.alias("sizes")))
     overlap = F.least(F.col("both") / (F.col("sizes") - F.col("both")), F.lit(1.0))
     return measured.select("term_a", "term_b", overlap.alias("overlap")).where(F.col("overlap") >= threshold)
 
@@ -103,21 +129,28 @@ def audience_overlap(tagged: DataFrame, threshold: float) -> DataFrame:
 def frequent_words(posts: DataFrame, share: float, error: float, table_size: int = _WORD_TABLE_SIZE) -> DataFrame:
     """Per language, the words in at least ``share`` of its posts, overcounted by at most ``error`` of its posts.
 
-    Each task sends one sketch per language in place of its vocabulary. The sketch's worst case depends on how
-    many words it saw, so that is checked afterwards, and a language whose posts are too long is counted exactly.
+    Each task sends one sketch per language in place of its vocabulary, and these are merged in two levels, so that
+    no reducer takes one from every task. The sketch's worst case depends on how many words it saw, so that is
+    checked afterwards, and a language whose posts are too long is counted exactly.
     """
     tracked = int(table_size * _WORD_TABLE_LOAD)
     occurrences = with_norm(posts).select(
         "language", F.posexplode_outer(distinct_words(F.col("norm"))).alias("index", "word")
     )
     is_frequent = F.col("word_posts") >= F.col("total_posts") * (share - 1e-12)
-    sketched = materialize(
-        occurrences.groupBy("language").agg(
+    merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))
+    partly_merged = (
+        occurrences.withColumn("merger", merger)
+        .groupBy("language", "merger")
+        .agg(
             F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("total_posts"),
             F.count("word").alias("seen"),
-            F.call_function("approx_top_k", F.col("word"), F.lit(tracked), F.lit(tracked)).alias("top"),
+            F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(tracked)).alias("sketch"),
         )
     )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(tracked)).alias("top")
+    sketched = materialize(partly_merged.groupBy("language").agg(*summed("total_posts", "seen"), top))
     worst_case = F.when(F.col("seen") <= tracked, 0).otherwise(F.col("seen") * (_WORD_ERROR_FACTOR / table_size))
     accurate = worst_case <= F.col("total_posts") * min(error, share / 3)
 

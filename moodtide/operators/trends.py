@@ -4,7 +4,6 @@ Every function takes tagged posts and first reduces them to one row per term and
 that follow see those rows only, so their groups are bounded by the calendar however popular a term is.
 """
 
-import math
 from datetime import date
 from fractions import Fraction
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.clock import post_day, utc_hour, week_day
 from moodtide.functions.metrics import polarity, tallies
-from moodtide.operators.joins import lookup_join
+from moodtide.operators.joins import TERMS_PER_BLOCK, distinct_pairs, lookup_join, spread_join
 from moodtide.operators.ordering import top_per_group
 from moodtide.operators.report import window_counts
 from moodtide.options import DAY_MS, HOUR_MS, InvalidOption
@@ -111,38 +110,54 @@ def weekly_rhythm(tagged: DataFrame) -> DataFrame:
 def correlated_terms(tagged: DataFrame, first_day: date, last_day: date, threshold: float) -> DataFrame:
     """The pairs of terms whose daily series have a Pearson correlation of at least ``threshold``, found exactly.
 
-    A series is centred and scaled to length 1, which makes correlation the cosine of the angle between two of
-    them. Its marked days are its largest highs and lows, just enough of them that they alone lie within an angle
-    ``a`` of the series, where ``sin(2a)`` is the threshold. Two series that share no marked high and no marked low
-    are more than ``90° - 2a`` apart and cannot qualify. So terms are joined on their marked days, and only pairs
-    that qualify leave the join.
+    A series is centred and scaled to length 1, which makes correlation the inner product of two of them. Only the
+    distinct pairs that pass ``correlation_candidates`` are multiplied out.
     """
     if not 0 < threshold <= 1:
         raise InvalidOption(f"the correlation threshold must be above 0 and at most 1, got {threshold}")
     if last_day <= first_day:
         raise InvalidOption("a correlation needs at least two days")
-    series, days = daily_series(tagged, first_day, last_day), (last_day - first_day).days + 1
-    unmarked_energy = math.sin(math.asin(threshold * (1 - 1e-6)) / 2) ** 2
-
-    whole, value = Window.partitionBy("term"), F.col("value")
-    length = F.stddev_pop("matches").over(whole) * math.sqrt(days)
-    smaller_days = whole.orderBy(F.abs(value), "day").rowsBetween(Window.unboundedPreceding, 0)
-    marked = materialize(
-        series.where(F.array_min("series") < F.array_max("series"))
-        .select("term", F.posexplode("series").alias("day", "matches"))
-        .withColumn("value", (F.col("matches") - F.avg("matches").over(whole)) / length)
-        .withColumn("unit", F.sort_array(F.collect_list(F.struct("day", "value")).over(whole))["value"])
-        .withColumn("energy_so_far", F.sum(value * value).over(smaller_days))
-        .where(F.col("energy_so_far") > unmarked_energy)
-        .select((2 * F.col("day") + (value > 0).cast("int")).alias("mark"), "term", "unit")
-    )
-    correlation = F.least(_dot_product(F.col("unit_a"), F.col("unit_b"), range(days)), F.lit(1.0))
-    return (
-        lookup_join(marked.toDF("mark", "term_a", "unit_a"), marked.toDF("mark", "term_b", "unit_b"), ["mark"])
-        .where((F.col("term_a") < F.col("term_b")) & (correlation >= threshold - _ROUNDING_SLACK))
-        .select("term_a", "term_b", correlation.alias("correlation"))
-        .distinct()
-    )
+    units = materialize(unit_series(daily_series(tagged, first_day, last_day)))
+    pairs = correlation_candidates(units, threshold)
+    for suffix in "ab":
+        pairs = lookup_join(pairs, units.toDF(f"term_{suffix}", f"unit_{suffix}"), [f"term_{suffix}"])
+    days = range((last_day - first_day).days + 1)
+    correlation = F.least(_dot_product(F.col("unit_a"), F.col("unit_b"), days), F.lit(1.0)).alias("correlation")
+    return pairs.select("term_a", "term_b", correlation).where(F.col("correlation") >= threshold - _ROUNDING_SLACK)
+
+
+def unit_series(series: DataFrame) -> DataFrame:
+    """Each ``term`` whose series is not constant, with that series centred and scaled to length 1 as ``unit``."""
+    days = series.where(F.array_min("series") < F.array_max("series")).withColumn("matches", F.explode("series"))
+    length = F.stddev_pop("matches") * F.sqrt(F.count("*"))
+    measured = days.groupBy("term", "series").agg(F.avg("matches").alias("mean"), length.alias("length"))
+    return measured.select("term", F.transform("series", lambda n: (n - F.col("mean")) / F.col("length")).alias("unit"))
+
+
+def correlation_candidates(units: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs of terms that an exact prefix filter cannot rule out (Anastasiu and Karypis, 2014).
+
+    A mark is a day on which a series is high, or one on which it is low, and each series lists its marks from the
+    rarest to the commonest. Only shared marks add to a correlation. So it is at most the product at the first
+    shared mark plus the product of the lengths that remain after it. That mark lies where both series have at
+    least ``threshold`` of their length left, and one of them its square root, so only those few marks are joined.
+    """
+    needed, value = threshold - 2 * _ROUNDING_SLACK, F.col("value")
+    days = units.select("term", F.posexplode("unit").alias("day", "value")).where(value != 0)
+    marks = days.select("term", (2 * F.col("day") + (value > 0).cast("int")).alias("mark"), value)
+    uses = materialize(marks.groupBy("mark").agg(F.count("*").alias("uses")))
+    commoner = Window.partitionBy("term").orderBy(F.desc("uses"), "mark").rowsBetween(Window.unboundedPreceding, -1)
+    rest = F.sqrt(F.coalesce(F.sum(value * value).over(commoner), F.lit(0.0)))
+    ranked = lookup_join(marks, uses, ["mark"]).select("mark", "term", "value", rest.alias("rest"))
+    prefixes = materialize(ranked.withColumn("left", F.hypot("value", "rest")).where(F.col("left") >= needed))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("mark", F.struct("left", "term", "value", "rest").alias(name))
+
+    early = prefixes.where(F.col("left") ** 2 >= needed)
+    met = spread_join(side(prefixes, "other"), side(early, "one"), ["mark"], rows_per_salt=TERMS_PER_BLOCK)
+    bound = F.col("one.value") * F.col("other.value") + F.col("one.rest") * F.col("other.rest")
+    return distinct_pairs(met.where((F.col("one") > F.col("other")) & (bound >= needed)))
 
 
 def _dot_product(left: Column, right: Column, positions: range) -> Column:
