@@ -1,5 +1,7 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008)."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,29 +9,54 @@ from moodtide.graph.edges import EDGES_PER_TASK, Graph, PartitionedEdges, both_w
 from moodtide.options import InvalidOption
 
 
-def find_communities(
-    edges: DataFrame, levels: int = 3, sweeps: int = 3, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def find_communities(edges: DataFrame, tolerance: float = 0.005, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """One row per node's ``name``, with its ``strength``, its community's least name in ``group``, and ``group_size``.
 
-    Edges are read as undirected. In a sweep, nodes move to the neighbouring community that raises modularity most.
-    After the sweeps of a level each community becomes a single node, so that whole communities can merge in the
-    next. More of either buys a little more modularity. All choices come from hashes and integer sums, so the same
-    edges always give the same split.
+    Edges are read as undirected. Nodes move to the neighbouring community that raises modularity most, until a
+    turn for all of them gains less than ``tolerance``. Each community then becomes a single node, so that whole
+    communities can merge, until such a level gains less than that too. All choices come from hashes and integer
+    sums, so the same edges always give the same split.
     """
-    if levels < 1 or sweeps < 1:
-        raise InvalidOption("community detection needs at least one level and one sweep")
+    if not tolerance > 0:
+        raise InvalidOption(f"the tolerance must be positive, got {tolerance}")
     graph = Graph(edges)
-    nodes, ties, splits = graph.nodes.select("node", "strength"), both_ways(graph.edges), []
-    for level in range(levels):
-        ties = graph.contract(ties, splits[-1]) if splits else merge_parallel(ties)
-        labels = nodes.withColumn("label", F.col("node"))
+    nodes, ties, splits = graph.nodes.select("node", "strength"), merge_parallel(both_ways(graph.edges)), []
+    while True:
         with PartitionedEdges(graph.attach(ties, "dst", nodes), edges_per_task) as links:
-            for sweep in range(sweeps):
-                labels = links.run(_sweep(graph, links, labels, level, sweep))
+            labels, gain = _settle(graph, links, nodes, len(splits), tolerance)
         splits.append(labels)
-        nodes, ties = _communities(labels), links.stored
-    return graph.groups(splits).select("name", "strength", "group", "group_size")
+        if gain < tolerance:
+            return graph.groups(splits).select("name", "strength", "group", "group_size")
+        nodes, ties = _communities(labels), graph.contract(links.stored, labels)
+
+
+def _settle(
+    graph: Graph, links: PartitionedEdges, nodes: DataFrame, level: int, tolerance: float
+) -> tuple[DataFrame, float]:
+    """The best labels that one level finds, and the modularity that they gain. Parallel moves can also lose some."""
+    best = nodes.withColumn("label", F.col("node"))
+    first = reached = _modularity(graph, links, best)
+    for turn in count():
+        labels = best
+        for half in range(2):
+            labels = links.run(_sweep(graph, links, labels, level, 2 * turn + half))
+        gain = _modularity(graph, links, labels) - reached
+        if gain > 0:
+            best, reached = labels, reached + gain
+        if gain < tolerance:
+            return best, reached - first
+
+
+def _modularity(graph: Graph, links: PartitionedEdges, labels: DataFrame) -> float:
+    """Modularity, less the constant share of the weight that earlier levels have hidden inside the nodes."""
+    own = labels.select("node", "label")
+    labelled = graph.attach(links.send(own), "dst", own.toDF("node", "dst_label"))
+    inside = labelled.where(F.col("label") == F.col("dst_label")).select("weight")
+    volumes = _communities(labels).select(F.col("strength").cast("decimal(18, 0)").alias("volume"))
+    terms = inside.unionByName(volumes, allowMissingColumns=True)
+    weight, squares = (int(value or 0) for value in terms.selectExpr("sum(weight)", "sum(volume * volume)").first())
+    total = graph.total_strength or 1
+    return weight / total - squares / total**2
 
 
 def _communities(labels: DataFrame) -> DataFrame:

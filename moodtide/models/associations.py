@@ -1,6 +1,6 @@
 """Which words keep each other's company: the common ground of topic discovery and term suggestions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.text import words
@@ -18,44 +18,70 @@ MIN_LIFT = 2.0
 
 
 class Passages:
-    """Posts cut into passages of a few words, within which words count as being in each other's company.
+    """Posts as passages of a few words, within which words count as being in each other's company.
 
     An ordinary post is one passage. A long one is several, so all of it is read and the work stays linear in its
-    length. Equal passages teach only once, or a much copied post would tie all of its words together.
+    length. Equal texts teach only once, or a much copied post would tie all of its words together.
+
+    Both kinds of associations are rows of a ``term`` and a ``word`` that goes with it, with the word's ``passages``.
+    Lift is the word's share of the places around the term over its share of all places, so that words do not seem
+    related merely by being in long passages. ``evidence`` is the log-likelihood ratio of the shared count against
+    chance, and needs a tie that is both strong and frequent. ``loyalty`` is the share of the word's passages that
+    hold the term.
     """
 
     def __init__(self, posts: DataFrame):
+        self.posts = materialize(with_norm(posts).select("post_id", "sentiment", "norm"))
+        self._texts = materialize(self.posts.select("norm").distinct())
         starts = F.sequence(F.lit(1), F.greatest(F.size("parts"), F.lit(1)), F.lit(PASSAGE_WORDS))
-        cut = F.transform(starts, lambda start: F.array_join(F.slice("parts", start, PASSAGE_WORDS), " "))
-        split = with_norm(posts).withColumn("parts", words(F.col("norm")))
-        passages = materialize(split.select("post_id", "sentiment", F.explode(cut).alias("norm")))
-        self.rows = passages.withColumn("words", words_and_any())
-        self._distinct = materialize(passages.select("norm").distinct()).withColumn("words", words_and_any())
+        cut = F.transform(starts, lambda start: F.slice("parts", start, PASSAGE_WORDS))
+        passages = self._texts.withColumn("parts", words(F.col("norm"))).select(F.explode(cut).alias("passage"))
+        self._passages = passages.select(F.array_union("passage", F.array(F.lit(ANY_WORD))).alias("words"))
 
-        occurrences = self._distinct.select(F.explode_outer("words").alias("word"))
+        occurrences = self._passages.select(F.explode_outer("words").alias("word"))
         counts = materialize(occurrences.groupBy("word").agg(F.count("*").alias("passages")))
         self.count, self._places = (total or 1 for total in counts.agg(F.max("passages"), F.sum("passages")).first())
         self.word_counts = counts.where(F.col("word") != ANY_WORD)
 
-    def associations(self, anchors: Watchlist) -> DataFrame:
-        """Each anchor ``term`` and ``word`` that goes with it, with ``evidence``, ``loyalty`` and ``passages``.
+    def word_associations(self, anchors: DataFrame) -> DataFrame:
+        """The words that share passages with each single word in the column ``term``."""
+        every_word = self._passages.withColumn("term", F.explode_outer("words"))
+        return self._associations(lookup_join(every_word, materialize(anchors), ["term"], "left_semi"))
+
+    def term_associations(self, watchlist: Watchlist) -> DataFrame:
+        """The words around each watched word or phrase. It is looked for in whole texts, so no cut can hide it."""
+        is_short = F.size(F.split("norm", " ", PASSAGE_WORDS + 1)) <= PASSAGE_WORDS
+        contexts = F.when(is_short, F.array("norm")).otherwise(_around(F.col("norm"), F.col("term")))
+        around = watchlist.tag(self._texts).select("term", F.explode(contexts).alias("norm"))
+        return self._associations(around.withColumn("words", words_and_any()))
 
-        Lift is the word's share of the places in the term's passages over its share of all places, so that words
-        do not seem related merely by being in long passages. Evidence is the log-likelihood ratio of the shared
-        count against chance, and needs a tie that is both strong and frequent. Loyalty is the share of the word's
-        passages that hold the term.
-        """
-        tagged = anchors.tag(self._distinct)
-        pairs = tagged.select("term", F.size("words").alias("size"), F.explode_outer("words").alias("word"))
+    def _associations(self, around: DataFrame) -> DataFrame:
+        pairs = around.select("term", F.size("words").alias("size"), F.explode_outer("words").alias("word"))
         counts = pairs.groupBy("term", "word").agg(F.count("*").alias("shared"), F.sum("size").alias("places"))
         shared = materialize(counts.where(F.col("shared") >= MIN_SHARED))
         totals = shared.where(F.col("word") == ANY_WORD).select("term", "places")
         lift = (F.col("shared") / F.col("places")) / (F.col("passages") / self._places)
         evidence = F.col("shared") * (F.log(lift) - 1 + 1 / lift)
-        loyalty = (F.col("shared") / F.col("passages")).cast("decimal(7, 6)")
+        loyalty = F.least(F.col("shared") / F.col("passages"), F.lit(1.0)).cast("decimal(7, 6)")
         return (
             lookup_join(shared.drop("places"), totals, ["term"])
             .join(self.word_counts, "word")
             .where((lift >= MIN_LIFT) & ~F.array_contains(F.split("term", " "), F.col("word")))
             .select("term", "word", "passages", loyalty.alias("loyalty"), evidence.alias("evidence"))
         )
+
+
+def _around(norm: Column, term: Column) -> Column:
+    """For each occurrence of a term, half a passage of the words on either side, as far as the next occurrence."""
+    space, reach = F.lit(" "), PASSAGE_WORDS // 2
+
+    def contexts(gaps: Column) -> Column:
+        def context(after: Column, index: Column) -> Column:
+            before = F.substring_index(F.get(gaps, index), " ", -reach)
+            return F.concat(before, space, F.substring_index(after, " ", reach))
+
+        return F.array_distinct(F.transform(F.slice(gaps, 2, F.size(gaps)), context))
+
+    # Normalized text has no line breaks. Passing the gaps through a lambda has them computed once.
+    marked = F.replace(F.concat(space, norm, space), F.concat(space, term, space), F.lit("\n"))
+    return F.flatten(F.transform(F.array(F.split(marked, "\n")), contexts))

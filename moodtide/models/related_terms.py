@@ -33,10 +33,10 @@ def suggest_related_terms(posts: DataFrame, watchlist: Watchlist, limit: int, mi
     term is compared only with the words that share one, and need never appear in the same post as they do.
     """
     passages = Passages(posts)
-    term_ties = passages.associations(watchlist).where(F.col("loyalty") >= MIN_LOYALTY)
+    term_ties = passages.term_associations(watchlist).where(F.col("loyalty") >= MIN_LOYALTY)
     term_profiles = _unit_profiles(term_ties, owner="term", context="word")
-    contexts = Watchlist(term_profiles.selectExpr("context AS term").distinct())
-    word_profiles = _unit_profiles(passages.associations(contexts), owner="word", context="term")
+    contexts = term_profiles.selectExpr("context AS term").distinct()
+    word_profiles = _unit_profiles(passages.word_associations(contexts), owner="word", context="term")
     unwatched = word_profiles.join(watchlist.terms.selectExpr("term AS word"), "word", "left_anti")
 
     similarity = F.round(F.sum(F.col("term_weight") * F.col("word_weight")), 6)

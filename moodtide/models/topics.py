@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.metrics import polarity, tallies
 from moodtide.graph.components import connected_components
-from moodtide.models.associations import Passages
+from moodtide.models.associations import MIN_SHARED, Passages
 from moodtide.operators.joins import lookup_join
 from moodtide.operators.ordering import top_per_group
-from moodtide.operators.watchlist import Watchlist
+from moodtide.operators.vocabulary import ANY_WORD, words_and_any
 from moodtide.sources.workspace import materialize
 
 # Chance alone gives about one in a million pairs of words this much evidence.
@@ -17,35 +17,40 @@ MIN_EVIDENCE = 12.0
 # A word belongs with an anchor only if this share of its own passages hold the anchor. General words never do.
 MIN_LOYALTY = 0.2
 
+# The name under which posts without a topic are counted. No word has brackets.
+UNASSIGNED = "(none)"
 
-def topic_words(passages: Passages, min_share: float, max_share: float) -> DataFrame:
+
+def topic_words(passages: Passages, max_share: float) -> DataFrame:
     """Each ``word`` that has a ``topic``, with its ``passages`` and its ``loyalty`` to the anchor that ties it there.
 
     Every word is linked to the anchor that it goes with most strongly, and a topic is what these links connect
-    (first-neighbour clustering). Anchors are the words in between ``min_share`` and ``max_share`` of the passages:
-    frequent enough to carry a topic, and not so frequent as to be mere grammar.
+    (first-neighbour clustering). Any word may be an anchor, however rare, if its ties have enough evidence. Only
+    those in more than ``max_share`` of the passages are taken for mere grammar.
     """
     share = F.col("passages") / passages.count
-    anchors = Watchlist(passages.word_counts.where(share.between(min_share, max_share)).selectExpr("word AS term"))
+    anchors = passages.word_counts.where((F.col("passages") >= MIN_SHARED) & (share <= max_share))
     is_firm = (F.col("evidence") >= MIN_EVIDENCE) & (F.col("loyalty") >= MIN_LOYALTY)
-    ties = passages.associations(anchors).where(is_firm & (share <= max_share))
+    ties = passages.word_associations(anchors.selectExpr("word AS term")).where(is_firm & (share <= max_share))
     strongest = ties.groupBy("word", "passages").agg(F.max(F.struct("evidence", "term", "loyalty")).alias("tie"))
     links = materialize(strongest.select("word", "passages", "tie.*"))
     groups = connected_components(links.selectExpr("word AS src", "term AS dst"))
     return links.drop("term").join(groups.selectExpr("name AS word", "`group` AS topic"), "word")
 
 
-def discover_topics(posts: DataFrame, leading_words: int, min_share: float, max_share: float) -> DataFrame:
+def discover_topics(posts: DataFrame, leading_words: int, max_share: float) -> DataFrame:
     """One row per topic, named by its most used word, with its leading words, its posts and their polarity.
 
-    A post counts once, for the topic to which its words are most loyal in sum, and for none if it has no such word.
+    A post counts once, for the topic to which its words are most loyal in sum. Posts without any such word count
+    in the row ``UNASSIGNED``, so the rows add up to all posts.
     """
     passages = Passages(posts)
-    members = materialize(topic_words(passages, min_share, max_share))
+    members = materialize(topic_words(passages, max_share))
 
-    post_words = passages.rows.select("post_id", "sentiment", F.explode_outer("words").alias("word"))
+    post_words = passages.posts.select("post_id", "sentiment", F.explode(words_and_any()).alias("word"))
     volumes = (
-        lookup_join(post_words, members.drop("passages"), ["word"])
+        lookup_join(post_words, members.drop("passages"), ["word"], "left")
+        .where(F.isnotnull("topic") | (F.col("word") == ANY_WORD))
         .repartition("post_id")
         .groupBy("post_id", "sentiment", "topic")
         .agg(F.sum("loyalty").alias("votes"))
@@ -56,9 +61,9 @@ def discover_topics(posts: DataFrame, leading_words: int, min_share: float, max_
     )
     leaders = top_per_group(members, ["topic"], [F.desc("passages"), F.asc("word")], leading_words, "place")
     described = leaders.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("leaders"))
-    return described.join(volumes, "topic").select(
-        F.col("leaders.word")[0].alias("topic"),
-        F.array_join("leaders.word", " ").alias("leading_words"),
+    return volumes.join(described, "topic", "left").select(
+        F.coalesce(F.col("leaders.word")[0], F.lit(UNASSIGNED)).alias("topic"),
+        F.concat_ws(" ", "leaders.word").alias("leading_words"),
         "matches",
         "pos_matches",
         "neg_matches",
