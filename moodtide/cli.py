@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodtide.options import InvalidOption, Scope
 from moodtide.plans import all_plans
+from moodtide.plans.inputs import Sources
+from moodtide.sources.jdbc import JdbcTable
 from moodtide.sources.readers import FILE_FORMATS
+from moodtide.sources.time_layout import PostsByDay
 
 
 def _options(plan: Callable) -> list[inspect.Parameter]:
@@ -19,9 +22,6 @@ def _options(plan: Callable) -> list[inspect.Parameter]:
 
 def _add_flag(parser: argparse.ArgumentParser, name: str, annotation: object, default: object) -> None:
     flag = f"--{name.replace('_', '-')}"
-    if annotation is bool:
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help="default: %(default)s")
-        return
     inner = typing.get_args(annotation) or (annotation,)
     convert = date.fromisoformat if inner[0] is date else inner[0]
 
@@ -29,7 +29,35 @@ def _add_flag(parser: argparse.ArgumentParser, name: str, annotation: object, de
         return None if text == "none" and type(None) in inner else convert(text)
 
     several = "*" if typing.get_origin(annotation) is Sequence else None
-    parser.add_argument(flag, type=value, nargs=several, default=default, help="default: %(default)s")
+    if default is inspect.Parameter.empty:
+        parser.add_argument(flag, type=value, nargs=several, required=True)
+    else:
+        parser.add_argument(flag, type=value, nargs=several, default=default, help="default: %(default)s")
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
+def _add_sources(parser: argparse.ArgumentParser) -> None:
+    repeated = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    parser.add_argument("data_dir", help="the folder of input tables")
+    parser.add_argument("--post-store", help="take posts from this store, and change them there")
+    parser.add_argument("--jdbc-table", help="take a table from a database, as in terms=watchlist", **repeated)
+    parser.add_argument("--jdbc-option", help="an option of Spark's JDBC source, or run_column", **repeated)
+
+
+def _sources(spark: SparkSession, arguments: argparse.Namespace) -> Sources:
+    options = dict(arguments.jdbc_option)
+    tables = {name: JdbcTable(spark, name, dbtable=dbtable, **options) for name, dbtable in arguments.jdbc_table}
+    if arguments.post_store:
+        tables["posts"] = PostsByDay(spark, arguments.post_store)
+        if tables["posts"].is_new():
+            raise InvalidOption(f"there is no post store at {arguments.post_store}")
+    return Sources(arguments.data_dir, tables)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -39,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, plan in all_plans().items():
         description = inspect.getdoc(plan)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="the folder of input tables")
+        _add_sources(command)
         command.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
         command.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="the format of --output")
         for option in _options(plan):
@@ -60,7 +88,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
             return Scope(**{field: given[field] for field in typing.get_type_hints(Scope)})
         return given[option.name]
 
-    return plan(spark, arguments.data_dir, **{option.name: value(option) for option in _options(plan)})
+    return plan(spark, _sources(spark, arguments), **{option.name: value(option) for option in _options(plan)})
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -1,5 +1,6 @@
 """Arithmetic on epoch milliseconds. Nothing here depends on the session's time zone."""
 
+import time
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -12,6 +13,11 @@ _MAX_LONG = 2**63 - 1
 _MAX_INSTANT_MS = _MAX_LONG // 1000
 
 
+def clock_ms(now_ms: int | None = None) -> int:
+    """The given clock, or else the present. A run reads it once."""
+    return time.time_ns() // 1_000_000 if now_ms is None else now_ms
+
+
 def bigint(value: Column | int) -> Column:
     """A number or column as BIGINT, so that small literals do not narrow the arithmetic."""
     return F.lit(value).cast("bigint")

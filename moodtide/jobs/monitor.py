@@ -5,26 +5,27 @@ nothing and a repeated run finds nothing left to do. A run without matches store
 post that arrives after the mark has passed its timestamp is never counted; ``streaming.monitor`` counts those too.
 """
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide import schemas
-from moodtide.functions.clock import bigint, instant
+from moodtide.functions.clock import clock_ms, instant
 from moodtide.operators import history as histories
 from moodtide.operators.joins import lookup_join
-from moodtide.operators.posts import eligible
+from moodtide.operators.posts import eligible, in_time_range
 from moodtide.operators.search import resolve_requests
 from moodtide.operators.watchlist import Watchlist
 from moodtide.options import DEFAULT_LANGUAGE, DEFAULT_START_MS, Scope
 from moodtide.sources.tables import Appendable, Table
 from moodtide.sources.workspace import materialize
 
+# How many languages are named in the filter of one scan. More than that only make it skip less.
+_LANGUAGES_PER_SCAN = 64
+
 
-def history_table(spark: SparkSession, work_dir: str) -> Table:
-    """The history of one language in a work folder."""
-    return Table(spark, f"{work_dir}/term_results", schemas.TERM_RESULTS)
+def history_table(spark: SparkSession, work_dir: str, language: str = DEFAULT_LANGUAGE) -> Table:
+    """The history of one language in a work folder. Languages are compared exactly, so the path spells out bytes."""
+    return Table(spark, f"{work_dir}/language_{language.encode().hex()}/term_results", schemas.TERM_RESULTS)
 
 
 def multilingual_history_table(spark: SparkSession, work_dir: str) -> Table:
@@ -32,13 +33,9 @@ def multilingual_history_table(spark: SparkSession, work_dir: str) -> Table:
     return Table(spark, f"{work_dir}/term_results_by_language", f"language STRING, {schemas.TERM_RESULTS}")
 
 
-def _clock(now_ms: int | None) -> int:
-    return time.time_ns() // 1_000_000 if now_ms is None else now_ms
-
-
 def _append_if_any(history: Appendable, rows: DataFrame) -> DataFrame:
     rows = materialize(rows)
-    return rows if rows.isEmpty() else history.append(rows.sortWithinPartitions("term"))
+    return rows if rows.isEmpty() else history.append(rows.orderBy("term")).orderBy("term")
 
 
 def score_next_interval(
@@ -59,7 +56,7 @@ def run_monitor(
     now_ms: int | None = None,
 ) -> DataFrame:
     """Do one run up to ``now_ms``, by default the present, and return the rows that it appended."""
-    rows = score_next_interval(posts, terms, history.read(), language, default_start_ms, _clock(now_ms))
+    rows = score_next_interval(posts, terms, history.read(), language, default_start_ms, clock_ms(now_ms))
     return _append_if_any(history, rows)
 
 
@@ -70,12 +67,17 @@ def run_multilingual_monitor(
     default_start_ms: int = DEFAULT_START_MS,
     now_ms: int | None = None,
 ) -> DataFrame:
-    """Do one run for every language, each from its own mark, in one pass over the posts and one write."""
-    now_ms = _clock(now_ms)
-    marks = histories.resume_points(history.read(), by=["language"])
-    earliest_ms = marks.agg(F.least(F.min("start_ms"), bigint(default_start_ms))).first()[0]
-    candidates = lookup_join(eligible(posts, Scope(None, earliest_ms, now_ms)), marks, ["language"], "left")
-    return _run_languages(candidates.fillna({"start_ms": default_start_ms}), terms, history, now_ms)
+    """Do one run for every language, each from its own mark, in one pass over the texts and one write.
+
+    Languages without a mark are looked for in the language and time columns alone.
+    """
+    now_ms = clock_ms(now_ms)
+    marks = materialize(histories.resume_points(history.read(), by=["language"]))
+    marked = [language for language, _ in marks.take(_LANGUAGES_PER_SCAN)]
+    others = in_time_range(posts, default_start_ms, now_ms).where(~F.col("language").isin(marked))
+    new = others.select("language").dropna().distinct().join(marks, "language", "left_anti")
+    starts = marks.unionByName(new.withColumn("start_ms", F.lit(default_start_ms)))
+    return _run_languages(posts, materialize(starts), terms, history, now_ms)
 
 
 def run_monitor_queue(
@@ -85,21 +87,37 @@ def run_monitor_queue(
 
     A language resumes from its mark. Only one without history begins at the earliest start that was asked for.
     """
-    now_ms = _clock(now_ms)
+    now_ms = clock_ms(now_ms)
     asked = resolve_requests(requests).where(F.col("job") == "monitor")
     starts = materialize(
         asked.join(histories.resume_points(history.read(), by=["language"]), "language", "left")
         .groupBy("language")
         .agg(F.min(F.coalesce("start_ms", "start_timestamp")).alias("start_ms"))
     )
-    earliest_ms = starts.agg(F.coalesce(F.min("start_ms"), bigint(now_ms))).first()[0]
-    candidates = lookup_join(eligible(posts, Scope(None, earliest_ms, now_ms)), starts, ["language"])
-    return _run_languages(candidates, terms, history, now_ms)
+    return _run_languages(posts, starts, terms, history, now_ms)
+
 
+def unread_posts(posts: DataFrame, starts: DataFrame, now_ms: int) -> DataFrame:
+    """The complete posts from their own language's ``start_ms``, which they are given, up to the clock.
 
-def _run_languages(posts: DataFrame, terms: DataFrame, history: Appendable, now_ms: int) -> DataFrame:
-    """Score and store the posts that lie at or after their own language's ``start_ms``."""
-    unread = posts.where(F.col("post_timestamp") >= F.col("start_ms"))
+    The starts are part of the scan's filter, so one language that lags far behind does not bring back the others'
+    old posts. Those that lag most are named there, and any others share the latest of these starts.
+    """
+    lagging = starts.select("language", "start_ms").orderBy("start_ms", "language").take(_LANGUAGES_PER_SCAN)
+    earliest_ms, latest_ms = (lagging[end].start_ms if lagging else now_ms for end in (0, -1))
+    written = F.col("post_timestamp")
+    possible = written >= latest_ms
+    for language, start_ms in lagging:
+        if start_ms < latest_ms:
+            possible |= (F.col("language") == language) & (written >= start_ms)
+    candidates = eligible(posts, Scope(None, earliest_ms, now_ms)).where(possible)
+    return lookup_join(candidates, starts, ["language"]).where(written >= F.col("start_ms"))
+
+
+def _run_languages(
+    posts: DataFrame, starts: DataFrame, terms: DataFrame, history: Appendable, now_ms: int
+) -> DataFrame:
+    unread = unread_posts(posts, starts, now_ms)
     scores = histories.term_scores(Watchlist.load(terms).tag(unread), by=["language", "start_ms"])
     interval = {"start_timestamp": instant(F.col("start_ms")), "stop_timestamp": instant(now_ms)}
     return _append_if_any(history, scores.withColumns(interval).select(history.read().columns))

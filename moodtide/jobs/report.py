@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodtide import schemas
 from moodtide.functions.clock import instant, window_end
-from moodtide.functions.metrics import tallies
+from moodtide.functions.metrics import summed, tallies
 from moodtide.operators.posts import eligible
 from moodtide.operators.report import render_documents, window_counts
 from moodtide.operators.search import (
@@ -20,7 +20,7 @@ from moodtide.operators.search import (
     resolve_requests,
     runnable_reports,
 )
-from moodtide.operators.searches import add_frequencies, count_terms
+from moodtide.operators.searches import count_terms
 from moodtide.options import ReportRequest
 from moodtide.sources.tables import Appendable, KeyedTable, Table
 from moodtide.sources.workspace import materialize
@@ -35,6 +35,11 @@ def report_table(spark: SparkSession, work_dir: str) -> Table:
     return Table(spark, f"{work_dir}/reports", schemas.REPORTS)
 
 
+def scheduled_report_table(spark: SparkSession, work_dir: str) -> Table:
+    """The reports that no user asked for. They lie apart, so that the archive holds one row per search."""
+    return Table(spark, f"{work_dir}/scheduled_reports", schemas.REPORTS)
+
+
 def rejected_table(spark: SparkSession, work_dir: str) -> Table:
     """The requests that could not be run, each with the reason in ``status``."""
     return Table(spark, f"{work_dir}/rejected_requests", _REJECTED_SCHEMA)
@@ -53,14 +58,35 @@ class QueryFrequency:
 
     def count(self, searches: DataFrame, run_id: str | None = None) -> None:
         """Add 1 for each row's ``term``, all or none. Only the terms that were searched are written."""
-        new = count_terms(searches)
-        self._table.upsert(add_frequencies(self.read().join(new, "term", "left_semi"), new), run_id)
+        counts = count_terms(searches).join(self.read().withColumnRenamed("times", "before"), "term", "left")
+        self._table.upsert(counts.withColumn("times", F.col("times") + F.coalesce("before", F.lit(0))), run_id)
 
     def read(self) -> DataFrame:
         """The current ``times`` of every ``term``."""
         return self._table.read()
 
 
+class AppendedFrequency:
+    """The same counts in a table that takes only appends, as a database's does from Spark.
+
+    Each run adds a row per searched term, so ``term`` must not be a unique key there.
+    """
+
+    def __init__(self, table: Appendable):
+        self._table = table
+
+    def count(self, searches: DataFrame, run_id: str | None = None) -> None:
+        """Add 1 for each row's ``term``, all or none."""
+        self._table.append(count_terms(searches), run_id)
+
+    def read(self) -> DataFrame:
+        """The current ``times`` of every ``term``. A missing count is 0."""
+        return self._table.read().groupBy("term").agg(*summed("times"))
+
+
+Frequency = QueryFrequency | AppendedFrequency
+
+
 def render_report(posts: DataFrame, request: ReportRequest) -> DataFrame:
     """The archive row that answers a request. There is one, with valid JSON, even if nothing matches."""
     search, scope = Search.parse(posts.sparkSession, request.query), request.scope
@@ -76,7 +102,7 @@ def render_report(posts: DataFrame, request: ReportRequest) -> DataFrame:
 
 
 def run_report(
-    posts: DataFrame, request: ReportRequest, reports: Appendable, frequency: QueryFrequency, run_id: str | None = None
+    posts: DataFrame, request: ReportRequest, reports: Appendable, frequency: Frequency, run_id: str | None = None
 ) -> DataFrame:
     """Answer one request, and return the stored report."""
     stored = reports.append(render_report(posts, request), run_id)
@@ -88,7 +114,7 @@ def run_report_queue(
     posts: DataFrame,
     requests: DataFrame,
     reports: Appendable,
-    frequency: QueryFrequency,
+    frequency: Frequency,
     rejected: Appendable,
     run_id: str | None = None,
 ) -> DataFrame:

@@ -14,15 +14,21 @@ from moodtide.operators.changes import (
     winning_updates,
 )
 from moodtide.operators.joins import lookup_join
-from moodtide.operators.lines import MEMBERS, PARSED_SCHEMA, parse_lines
+from moodtide.operators.lines import MEMBERS, PARSED_SCHEMA, bad_lines, first_lines, parse_lines
 from moodtide.sources.readers import conform
-from moodtide.sources.tables import Appendable, KeyedTable, ScreenedTable, Table
+from moodtide.sources.tables import Appendable, ScreenedTable, Table
+from moodtide.sources.time_layout import DAY_SLICE, PostsByDay
 from moodtide.sources.workspace import materialize
 
 
-def post_table(spark: SparkSession, work_dir: str) -> KeyedTable:
-    """The typed copy of the post store in a work folder."""
-    return KeyedTable(spark, f"{work_dir}/posts", schemas.POSTS, key=["post_id"])
+def post_table(spark: SparkSession, work_dir: str) -> PostsByDay:
+    """The post store in a work folder."""
+    return PostsByDay(spark, f"{work_dir}/posts")
+
+
+def bad_line_table(spark: SparkSession, work_dir: str) -> Table:
+    """The JSON lines that were no valid post."""
+    return Table(spark, f"{work_dir}/bad_lines", "line_id BIGINT, raw_line STRING, status STRING")
 
 
 def unmatched_update_table(spark: SparkSession, work_dir: str) -> Table:
@@ -30,15 +36,38 @@ def unmatched_update_table(spark: SparkSession, work_dir: str) -> Table:
     return Table(spark, f"{work_dir}/unmatched_score_updates", schemas.SCORE_UPDATES)
 
 
-def merge_cells(posts: KeyedTable, cells: DataFrame, family: str = DEFAULT_FAMILY) -> None:
-    """Apply cell changes to stored posts, all or none. Merging the same cells again changes nothing."""
-    posts.merge(materialize(cell_edits(cells, family)), apply_edits)
+def add_lines(posts: PostsByDay, lines: DataFrame, quarantine: Appendable, now_ms: int) -> None:
+    """Store the posts of JSON lines whose ids are new, all or none. Bad lines are set aside, each once."""
+    parsed = materialize(parse_lines(lines))
+    quarantine.append(bad_lines(parsed).subtract(quarantine.read()))
+    known = lookup_join(posts.read().select("post_id"), parsed.select("post_id"), ["post_id"], "left_semi")
+    new = first_lines(parsed).join(known, "post_id", "left_anti")
+    posts.append(new.withColumn("stored_ms", F.lit(now_ms)))
+
+
+def merge_cells(posts: PostsByDay, cells: DataFrame, family: str = DEFAULT_FAMILY) -> None:
+    """Apply cell changes to stored posts, all or none. Merging the same cells again changes nothing.
+
+    Ids and timestamps tell which days hold an edited post. Only those days' texts are read, and only the days on
+    which a stored post really changes are written again.
+    """
+    edits = materialize(cell_edits(cells, family))
+
+    def edited(stored: DataFrame) -> DataFrame:
+        return lookup_join(stored, edits.select("post_id"), ["post_id"], "left_semi")
+
+    former = materialize(edited(posts.read(posts.slices_of(edited(posts.read())))).drop(DAY_SLICE))
+    changed = materialize(apply_edits(former, edits).subtract(former))
+    changed_ids = changed.select("post_id")
+    days = posts.slices_of(former.join(changed_ids, "post_id", "left_semi"))
+    posts.rewrite(days, lambda stored: lookup_join(stored, changed_ids, ["post_id"], "left_anti"), changed)
 
 
-def merge_scores(posts: KeyedTable, score_updates: DataFrame, unmatched: Appendable) -> DataFrame:
+def merge_scores(posts: PostsByDay, score_updates: DataFrame, unmatched: Appendable) -> DataFrame:
     """Apply each post's winning update, all or none, and return the ``outcome`` for every post that changed.
 
     Updates for unknown posts are set aside, each once, so they can be merged again when their posts have arrived.
+    The changes are found without reading any text, and only the days that have one are written again.
     """
     winners = materialize(winning_updates(score_updates))
     outcomes = materialize(score_outcomes(posts.read(), winners))
@@ -46,7 +75,8 @@ def merge_scores(posts: KeyedTable, score_updates: DataFrame, unmatched: Appenda
     unknown = lookup_join(score_updates, unknown_posts, ["post_id"], "left_semi")
     unmatched.append(conform(unknown, schemas.SCORE_UPDATES).subtract(unmatched.read()))
     changed = outcomes.where(F.col("outcome") != "unchanged")
-    posts.merge(changed, apply_scores)
+    if days := posts.slices_of(changed):
+        posts.rewrite(days, lambda stored: apply_scores(stored, changed))
     return changed.select("post_id", "outcome")
 
 
@@ -56,17 +86,9 @@ class LoadedPosts:
     def __init__(self, spark: SparkSession, work_dir: str):
         self._table = ScreenedTable(spark, f"{work_dir}/loaded_posts", PARSED_SCHEMA)
 
-    def is_new(self) -> bool:
-        """Whether nothing has been loaded yet."""
-        return self._table.is_new()
-
     def load(self, lines: DataFrame, run_id: str | None = None) -> DataFrame:
         """Parse and store lines, and return what became of each."""
-        return self.store(parse_lines(lines), run_id)
-
-    def store(self, parsed: DataFrame, run_id: str | None = None) -> DataFrame:
-        """Store lines that ``parse_lines`` has judged, and return what became of each."""
-        return self._table.append(parsed, F.col("status") == "ok", run_id).drop("raw_line")
+        return self._table.append(parse_lines(lines), F.col("status") == "ok", run_id).drop("raw_line")
 
     def posts(self) -> DataFrame:
         """The typed posts, each with the ``line_id`` that it came from."""
@@ -74,7 +96,7 @@ class LoadedPosts:
 
     def quarantine(self) -> DataFrame:
         """The bad lines as they came, each with the reason in ``status``."""
-        return self._table.quarantined().select("line_id", "raw_line", "status")
+        return bad_lines(self._table.quarantined())
 
 
 class CleanArchive:

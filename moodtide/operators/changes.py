@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.decoding import decode_cell
+from moodtide.operators.joins import lookup_join
 from moodtide.operators.posts import CORE_COLUMNS
 
 DEFAULT_FAMILY = "primary"
@@ -97,10 +98,11 @@ def score_outcomes(posts: DataFrame, winners: DataFrame) -> DataFrame:
         .when(new.isNull(), "withdrawn")
         .otherwise("rescored")
     )
-    return posts.join(winners, "post_id").select("post_id", new, outcome.alias("outcome"))
+    return posts.join(winners, "post_id").select("post_id", "post_timestamp", new, outcome.alias("outcome"))
 
 
 def apply_scores(posts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The posts with the new sentiment of those that have an outcome."""
     sentiment = F.when(F.col("outcome").isNull(), F.col("sentiment")).otherwise(F.col("new_sentiment"))
-    return posts.join(outcomes, "post_id", "left").withColumn("sentiment", sentiment).select(posts.columns)
+    scored = lookup_join(posts, outcomes.select("post_id", "new_sentiment", "outcome"), ["post_id"], "left")
+    return scored.withColumn("sentiment", sentiment).select(posts.columns)

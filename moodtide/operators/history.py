@@ -29,6 +29,13 @@ def term_scores(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return term_counts(tagged, by).select("term", *by, *monitor_scores())
 
 
+def rank_terms(scores: DataFrame) -> DataFrame:
+    """Add ``term_rank``, which numbers the terms from 1 in code point order. No task sorts them all."""
+    beginning = F.left("term", F.lit(2))
+    numbered = with_earlier(scores.withColumn("terms", bigint(1)), [], ["term"], beginning, sums=["terms"])
+    return numbered.select(*scores.columns, (F.col("earlier_terms") + 1).alias("term_rank"))
+
+
 def stamp(scores: DataFrame, start_ms: int, stop_ms: int) -> DataFrame:
     """Turn term scores into the history rows of a run over an interval."""
     interval = instant(start_ms).alias("start_timestamp"), instant(stop_ms).alias("stop_timestamp")

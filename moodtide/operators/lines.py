@@ -57,3 +57,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ok = F.col("status") == "ok"
     members = (F.when(ok, F.col(name)).alias(name) for name in MEMBERS)
     return judged.select("line_id", "status", *members, F.when(~ok, line).alias("raw_line"))
+
+
+def first_lines(parsed: DataFrame) -> DataFrame:
+    """One post per id among the "ok" lines: that of the least ``line_id``."""
+    first = F.min_by(F.struct(*MEMBERS, "line_id"), "line_id").alias("line")
+    return parsed.where(F.col("status") == "ok").groupBy("post_id").agg(first).select("line.*")
+
+
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that were no valid post, as they came, each with the reason in ``status``."""
+    return parsed.where(F.col("status") != "ok").select("line_id", "raw_line", "status")

@@ -107,10 +107,14 @@ def render_documents(counts: DataFrame, reports: DataFrame | None = None) -> Dat
     return totals.select(*keys, window_count, "matches", F.to_json(document).alias("result"))
 
 
-def unfold_documents(reports: DataFrame) -> DataFrame:
-    """Turn the ``result`` of freshly rendered reports back into one row of metrics per ``section``."""
+def unfold_documents(reports: DataFrame, rank: str | None = None) -> DataFrame:
+    """Turn the ``result`` of freshly rendered reports back into one row of metrics per ``section``.
+
+    If ``rank`` names a column, it numbers each report's sections from 1: "global", then the windows in time order.
+    """
     labels = [name for name in reports.columns if name != "result"]
     parsed = reports.withColumn("document", F.from_json("result", _DOCUMENT_TYPE))
     overall = F.struct(F.lit(GLOBAL_SECTION).alias("key"), F.col("document.global").alias("value"))
-    sections = parsed.select(*labels, F.inline(F.array_prepend(F.map_entries("document.windows"), overall)))
-    return sections.select(*labels, F.col("key").alias("section"), "value.*")
+    entries = F.posexplode(F.array_prepend(F.map_entries("document.windows"), overall)).alias("index", "entry")
+    ranks = [bigint(F.col("index") + 1).alias(rank)] if rank else []
+    return parsed.select(*labels, entries).select(*labels, F.col("entry.key").alias("section"), *ranks, "entry.value.*")

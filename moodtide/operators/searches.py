@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.clock import quotient, utc_day
-from moodtide.functions.metrics import polarity, polarity_or_null, summed
+from moodtide.functions.metrics import polarity, polarity_or_null
 from moodtide.functions.text import normalize_content, normalize_query
 from moodtide.operators.history import term_counts
 from moodtide.operators.joins import lookup_join, spread_join
@@ -24,11 +24,6 @@ def count_terms(searches: DataFrame) -> DataFrame:
     return searches.groupBy("term").agg(F.count("*").alias("times"))
 
 
-def add_frequencies(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The sum of two tables of ``term`` and ``times``. A missing count is 0."""
-    return stored.unionByName(new).groupBy("term").agg(*summed("times"))
-
-
 def top_searches(search_log: DataFrame, limit: int) -> DataFrame:
     """The most asked terms of each UTC day and tag."""
     searches = distinct_searches(search_log.where(F.col("asked_at").isNotNull()), "asked_at", "job_tag")

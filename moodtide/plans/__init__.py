@@ -1,7 +1,8 @@
 """Ready-made jobs over a folder of input tables.
 
 Every plan is a function of ``(spark, data_dir)`` and keyword options that returns a DataFrame. A plan that stores
-anything also takes a ``work_dir``; the input folder is only ever read.
+anything also takes a ``work_dir``; the input folder is only ever read. To take some tables from a post store or a
+database, pass ``inputs.Sources`` in place of the folder.
 """
 
 import inspect

@@ -6,79 +6,85 @@ from pyspark.sql import functions as F
 from moodtide.graph.communities import find_communities
 from moodtide.graph.components import connected_components, mutual_links
 from moodtide.graph.pagerank import pagerank
-from moodtide.operators import authors, estimates
+from moodtide.operators import authors, estimates, reposts
 from moodtide.options import DEFAULT_SCOPE, Scope
-from moodtide.plans.inputs import Inputs, work_folder
+from moodtide.plans.inputs import Data, Inputs
 from moodtide.sources.tables import KeyedTable
 
 
-def relevance_weighted_terms(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def relevance_weighted_terms(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Score terms with each post weighted by its author's relevance in place of the constant 1."""
     inputs = Inputs(spark, data_dir)
     return authors.weighted_scores(inputs.tagged(scope), inputs.table("authors"))
 
 
 def top_authors_per_term(
-    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE, limit: int = 5
+    spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE, limit: int = 5
 ) -> DataFrame:
     """The accounts that post most about each term, their share of it and their leaning."""
     return authors.top_authors(Inputs(spark, data_dir).tagged(scope), limit)
 
 
-def term_scores_one_vote(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def term_scores_one_vote(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Score terms with one vote per author and day, to see how far prolific accounts bend the monitor's score."""
     return authors.one_vote_scores(Inputs(spark, data_dir).tagged(scope))
 
 
-def author_opinion_changes(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def author_opinion_changes(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Count how often authors keep or change their stance on a term from one post to their next."""
     return authors.opinion_changes(Inputs(spark, data_dir).tagged(scope))
 
 
-def approx_term_reach(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def approx_term_reach(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Estimate how many different accounts talk about each term, overall and by stance."""
     return estimates.term_reach(Inputs(spark, data_dir).tagged(scope))
 
 
 def approx_rolling_reach(
-    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE, work_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE, work_dir: str | None = None
 ) -> DataFrame:
     """Estimate each term's audience over the trailing week from small stored daily summaries.
 
     The summaries of the days in scope replace those in the work folder. A daily run therefore needs only the newest
     whole UTC days as its scope, and reads no older post again.
     """
-    path = f"{work_folder(spark, work_dir)}/daily_audiences"
+    inputs = Inputs(spark, data_dir, work_dir)
+    path = f"{inputs.work_dir}/daily_audiences"
     summaries = KeyedTable(spark, path, estimates.DAILY_AUDIENCE_SCHEMA, key=["term", "post_day"])
-    summaries.upsert(estimates.daily_audiences(Inputs(spark, data_dir).tagged(scope)))
+    summaries.upsert(estimates.daily_audiences(inputs.tagged(scope)))
     return estimates.weekly_reach(summaries.read())
 
 
 def approx_audience_overlap(
-    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE, threshold: float = 0.1
+    spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE, threshold: float = 0.1
 ) -> DataFrame:
     """Estimate how far the accounts that talk about two terms are the same people."""
     return estimates.audience_overlap(Inputs(spark, data_dir).tagged(scope), threshold)
 
 
-def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def repost_cascades(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Trace reposts back to the post they repeat: which messages swell the counts, how fast and in what mood."""
+    return reposts.cascades(Inputs(spark, data_dir).table("posts"), scope)
+
+
+def mention_edges(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Show who addresses whom with an @name, how often and in what mood, which a report's search cannot see."""
     return authors.mention_edges(Inputs(spark, data_dir).table("posts"))
 
 
-def _mention_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def _mention_graph(spark: SparkSession, data_dir: Data) -> DataFrame:
     return mention_edges(spark, data_dir).selectExpr("from_nick AS src", "to_nick AS dst", "post_count AS weight")
 
 
 def author_influence(
-    spark: SparkSession, data_dir: str, *, damping: float = 0.85, tolerance: float = 1e-3
+    spark: SparkSession, data_dir: Data, *, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
     """Derive each account's influence, its PageRank with mean 1, from who mentions it."""
     ranks = pagerank(_mention_graph(spark, data_dir), damping, tolerance)
     return ranks.withColumnsRenamed({"name": "nick", "in_degree": "mentioned_by", "rank": "influence"})
 
 
-def conversation_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversation_circles(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Find the circles of accounts that talk with one another, linked by mutual mentions."""
     return connected_components(mutual_links(_mention_graph(spark, data_dir))).select(
         F.col("name").alias("nick"),
@@ -88,9 +94,9 @@ def conversation_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def author_communities(spark: SparkSession, data_dir: str, *, levels: int = 3, sweeps: int = 3) -> DataFrame:
+def author_communities(spark: SparkSession, data_dir: Data, *, tolerance: float = 0.005) -> DataFrame:
     """Split all accounts into communities that mention each other more than chance would have it."""
-    return find_communities(_mention_graph(spark, data_dir), levels, sweeps).select(
+    return find_communities(_mention_graph(spark, data_dir), tolerance).select(
         F.col("name").alias("nick"),
         "strength",
         F.col("group").alias("community"),

@@ -1,4 +1,4 @@
-"""Plain SQL statements of what plans return with their default options.
+"""Plain SQL statements of what plans return with their default options, or with those in ``saved``.
 
 They are written for DuckDB in the most direct way, with nested loops where the plans avoid them. No job runs them:
 they are there to be read, and the tests compare each plan with its own.

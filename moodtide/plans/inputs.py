@@ -1,54 +1,71 @@
-"""The folder of input tables that every plan reads, and the standing choices that plans default to."""
+"""Where the tables of a plan are: in one folder of files, unless the caller names another place for some."""
 
-from datetime import date
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtide import schemas
+from moodtide.jobs.monitor import history_table
+from moodtide.jobs.report import AppendedFrequency, Frequency, QueryFrequency, report_table
+from moodtide.jobs.store import post_table
 from moodtide.operators.posts import eligible
 from moodtide.operators.watchlist import Watchlist
-from moodtide.options import Scope
-from moodtide.sources.files import Folder
-from moodtide.sources.readers import files_are_in_order, read_table, stream_table
+from moodtide.options import DEFAULT_LANGUAGE, InvalidOption, Scope
+from moodtide.sources.readers import read_table, stream_table
+from moodtide.sources.tables import Appendable, Readable
+from moodtide.sources.time_layout import PostsByDay
 from moodtide.sources.workspace import new_folder
 
-# The search that dashboards show unless told otherwise.
-MAIN_QUERY = "#Zunqor"
-
-# The first and last fully collected UTC day, and the moment at which collection ended.
-FIRST_FULL_DAY = date(2017, 7, 15)
-LAST_FULL_DAY = date(2017, 8, 10)
-COLLECTION_END_MS = 1_502_409_600_000
-
 BATCH_BYTES_SETTING = "spark.moodtide.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
 
+@dataclass(frozen=True)
+class Sources:
+    """A ``folder`` of input tables, and by name those ``tables`` that are elsewhere, such as a store or a database.
+
+    Files in the folder are only read: a job that changes such a table works on a copy in its work folder. A table
+    that is named here is changed in place.
+    """
+
+    folder: str
+    tables: Mapping[str, Readable] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.tables) - set(schemas.BY_TABLE):
+            raise InvalidOption(f"there is no table called {', '.join(sorted(unknown))}")
+
+
+Data = str | Sources
+
+
 class Inputs:
-    """A folder with one ``<table>.parquet``, a file or a folder of files, per table of ``moodtide.schemas``."""
+    """A plan's tables. The folder has one ``<table>.parquet``, a file or a folder, per table of ``schemas``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: Data, work_dir: str | None = None):
         self._spark = spark
-        self._data_dir = str(data_dir).rstrip("/")
+        self._sources = data_dir if isinstance(data_dir, Sources) else Sources(str(data_dir))
+        self._work_dir = work_dir
+
+    @cached_property
+    def work_dir(self) -> str:
+        """The folder for a job's tables: the given one, to carry on from earlier runs, or else a new one."""
+        return self._work_dir or new_folder(self._spark, "job")
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared schema."""
+        if name in self._sources.tables:
+            return self._sources.tables[name].read()
         return read_table(self._spark, name, self._path(name))
 
     def stream(self, name: str) -> DataFrame:
         """A table's files as a stream, in micro-batches of bounded size."""
-        return stream_table(self._spark, name, self._path(name), maxBytesPerTrigger=str(self._batch_bytes()))
-
-    def stream_in_order(self, name: str, column: str) -> DataFrame:
-        """A table's files as a stream in which a column never falls from one micro-batch to the next.
-
-        Batches are bounded if the files' dates follow that order, as they do where files arrive one by one. If
-        they do not, as after a bulk copy, all waiting files form one batch.
-        """
-        fills_several_batches = Folder(self._spark, self._data_dir).size(f"{name}.parquet") > self._batch_bytes()
-        if fills_several_batches and not files_are_in_order(self.table(name), column):
-            return stream_table(self._spark, name, self._path(name))
-        return self.stream(name)
+        if name in self._sources.tables:
+            raise InvalidOption(f"the table {name} can be streamed only from the files of the input folder")
+        batch_bytes = self._spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+        return stream_table(self._spark, name, self._path(name), maxBytesPerTrigger=batch_bytes)
 
     @cached_property
     def watchlist(self) -> Watchlist:
@@ -63,13 +80,27 @@ class Inputs:
         """One row per eligible post and watchlist term that it holds."""
         return self.watchlist.tag(self.eligible(scope))
 
-    def _batch_bytes(self) -> int:
-        return int(self._spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    def post_store(self) -> PostsByDay:
+        """The posts, to be changed."""
+        return self._writable("posts", post_table(self._spark, self.work_dir).start_from)
 
-    def _path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+    def archive(self) -> Appendable:
+        """The reports, to be added to."""
+        return self._writable("reports", report_table(self._spark, self.work_dir).start_from)
+
+    def frequency(self) -> Frequency:
+        """The query counts, to be added to."""
+        if named := self._sources.tables.get("query_frequency"):
+            return named if isinstance(named, Frequency) else AppendedFrequency(named)
+        return QueryFrequency(self._spark, self.work_dir).start_from(self.table("query_frequency"))
 
+    def history(self, language: str = DEFAULT_LANGUAGE, history_language: str = DEFAULT_LANGUAGE) -> Appendable:
+        """A language's history, to be added to. ``term_results`` is that of ``history_language`` alone."""
+        own = history_table(self._spark, self.work_dir, language)
+        return self._writable("term_results", own.start_from) if language == history_language else own
 
-def work_folder(spark: SparkSession, work_dir: str | None) -> str:
-    """The folder for a job's tables: the given one, to carry on from earlier runs, or else a new one."""
-    return work_dir or new_folder(spark, "job")
+    def _writable(self, name: str, copy: Callable[[DataFrame], Appendable]) -> Appendable:
+        return self._sources.tables.get(name) or copy(self.table(name))
+
+    def _path(self, name: str) -> str:
+        return f"{str(self._sources.folder).rstrip('/')}/{name}.parquet"

@@ -5,52 +5,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtide.functions.clock import clock_ms
 from moodtide.functions.metrics import monitor_scores
 from moodtide.jobs import monitor
 from moodtide.operators import history, quality, watchlist
 from moodtide.options import DEFAULT_LANGUAGE, DEFAULT_SCOPE, DEFAULT_START_MS, Scope
-from moodtide.plans.inputs import COLLECTION_END_MS, Inputs, work_folder
+from moodtide.plans.inputs import Data, Inputs
 from moodtide.sources.tables import Table
 
-# A month of weekly runs in which the scheduler fires the second week twice.
-WEEKLY_CLOCKS = (1_500_604_800_000, 1_501_209_600_000, 1_501_209_600_000, 1_501_814_400_000, 1_502_419_200_000)
 
-
-def _stored_history(spark: SparkSession, inputs: Inputs, work_dir: str | None) -> Table:
-    return monitor.history_table(spark, work_folder(spark, work_dir)).start_from(inputs.table("term_results"))
-
-
-def _stored_histories(spark: SparkSession, inputs: Inputs, work_dir: str | None, history_language: str) -> Table:
+def _stored_histories(spark: SparkSession, inputs: Inputs, history_language: str) -> Table:
     known = inputs.table("term_results").withColumn("language", F.lit(history_language))
-    return monitor.multilingual_history_table(spark, work_folder(spark, work_dir)).start_from(known)
+    return monitor.multilingual_history_table(spark, inputs.work_dir).start_from(known)
 
 
 def monitor_terms(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     language: str = DEFAULT_LANGUAGE,
+    history_language: str = DEFAULT_LANGUAGE,
     default_start_ms: int = DEFAULT_START_MS,
-    now_ms: int | None = COLLECTION_END_MS,
+    now_ms: int | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Score every watchlist term over the posts since the last run, and append the scores to the history.
 
-    The work folder starts as a copy of ``term_results``. A clock of None is the present. Returns the new rows.
+    Each language has its own history, and ``term_results`` begins that of ``history_language``. The clock is the
+    present unless it is given. Returns the new rows in term order.
     """
-    inputs = Inputs(spark, data_dir)
-    stored = _stored_history(spark, inputs, work_dir)
+    inputs = Inputs(spark, data_dir, work_dir)
+    stored = inputs.history(language, history_language)
     return monitor.run_monitor(inputs.table("posts"), inputs.table("terms"), stored, language, default_start_ms, now_ms)
 
 
 def monitor_terms_resumed(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
+    clocks: Sequence[int],
     language: str = DEFAULT_LANGUAGE,
     default_start_ms: int = DEFAULT_START_MS,
-    clocks: Sequence[int] = WEEKLY_CLOCKS,
-    stopped_runs: Sequence[int] = (4,),
+    stopped_runs: Sequence[int] = (),
     work_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild a history by replaying a schedule of runs, each seeing the store as it was at its clock.
@@ -58,8 +54,8 @@ def monitor_terms_resumed(
     It doubles as a recovery drill: the runs numbered in ``stopped_runs``, from 1, are abandoned once with their
     files written but not published, and then started again. Returns the whole history.
     """
-    inputs = Inputs(spark, data_dir)
-    stored = monitor.history_table(spark, work_folder(spark, work_dir))
+    inputs = Inputs(spark, data_dir, work_dir)
+    stored = monitor.history_table(spark, inputs.work_dir, language)
     for run, now_ms in enumerate(clocks, start=1):
         posts, terms = inputs.table("posts").where(F.col("stored_ms") <= now_ms), inputs.table("terms")
         if run in stopped_runs:
@@ -70,132 +66,142 @@ def monitor_terms_resumed(
 
 def monitor_all_languages(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     history_language: str = DEFAULT_LANGUAGE,
     default_start_ms: int = DEFAULT_START_MS,
-    now_ms: int | None = COLLECTION_END_MS,
+    now_ms: int | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Run the monitor for every language at once, each with a history and mark of its own.
 
     The work folder starts with ``term_results`` as the history of ``history_language``. Returns the new rows.
     """
-    inputs = Inputs(spark, data_dir)
-    stored = _stored_histories(spark, inputs, work_dir, history_language)
+    inputs = Inputs(spark, data_dir, work_dir)
+    stored = _stored_histories(spark, inputs, history_language)
     posts, terms = inputs.table("posts"), inputs.table("terms")
     return monitor.run_multilingual_monitor(posts, terms, stored, default_start_ms, now_ms)
 
 
 def run_monitor_requests(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     history_language: str = DEFAULT_LANGUAGE,
-    now_ms: int | None = COLLECTION_END_MS,
+    now_ms: int | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Serve the queued requests that ask for the monitor, with one run for each language that they name.
 
     The work folder is like that of ``monitor_all_languages``. Returns the new rows.
     """
-    inputs = Inputs(spark, data_dir)
-    stored = _stored_histories(spark, inputs, work_dir, history_language)
+    inputs = Inputs(spark, data_dir, work_dir)
+    stored = _stored_histories(spark, inputs, history_language)
     posts, terms = inputs.table("posts"), inputs.table("terms")
     return monitor.run_monitor_queue(posts, terms, inputs.table("report_requests"), stored, now_ms)
 
 
 def backfill_new_terms(
-    spark: SparkSession, data_dir: str, *, language: str = DEFAULT_LANGUAGE, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    language: str = DEFAULT_LANGUAGE,
+    history_language: str = DEFAULT_LANGUAGE,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Give the terms that joined the watchlist later the history they missed. Returns the appended rows."""
-    inputs = Inputs(spark, data_dir)
-    stored = _stored_history(spark, inputs, work_dir)
+    inputs = Inputs(spark, data_dir, work_dir)
+    stored = inputs.history(language, history_language)
     return monitor.backfill_new_terms(inputs.table("posts"), inputs.table("terms"), stored, language)
 
 
 def fill_history_gaps(
-    spark: SparkSession, data_dir: str, *, language: str = DEFAULT_LANGUAGE, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    language: str = DEFAULT_LANGUAGE,
+    history_language: str = DEFAULT_LANGUAGE,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Score the stretches of the history that lost runs left uncovered. Returns the appended rows."""
-    inputs = Inputs(spark, data_dir)
-    stored = _stored_history(spark, inputs, work_dir)
+    inputs = Inputs(spark, data_dir, work_dir)
+    stored = inputs.history(language, history_language)
     return monitor.fill_gaps(inputs.table("posts"), inputs.table("terms"), stored, language)
 
 
 def write_term_results(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     language: str = DEFAULT_LANGUAGE,
     start_ms: int = DEFAULT_START_MS,
-    now_ms: int | None = COLLECTION_END_MS,
+    now_ms: int | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Begin a history from nothing, with one run over all posts so far. Returns the stored rows."""
-    inputs = Inputs(spark, data_dir)
-    stored = monitor.history_table(spark, work_folder(spark, work_dir))
+    inputs = Inputs(spark, data_dir, work_dir)
+    stored = monitor.history_table(spark, inputs.work_dir, language)
     return monitor.run_monitor(inputs.table("posts"), inputs.table("terms"), stored, language, start_ms, now_ms)
 
 
 def resume_interval(
-    spark: SparkSession, data_dir: str, *, default_start_ms: int = DEFAULT_START_MS, now_ms: int = COLLECTION_END_MS
+    spark: SparkSession, data_dir: Data, *, default_start_ms: int = DEFAULT_START_MS, now_ms: int | None = None
 ) -> DataFrame:
     """Show the interval that the next monitor run would cover."""
-    return history.resume_interval(Inputs(spark, data_dir).table("term_results"), default_start_ms, now_ms)
+    return history.resume_interval(Inputs(spark, data_dir).table("term_results"), default_start_ms, clock_ms(now_ms))
 
 
-def load_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_terms(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Turn the hand-typed watchlist into the distinct terms that the monitor looks for."""
     return watchlist.load_terms(Inputs(spark, data_dir).table("terms"))
 
 
-def tag_terms(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def tag_terms(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Tag every post with each watchlist word or phrase that it holds."""
     return Inputs(spark, data_dir).tagged(scope).select("post_id", "term", "post_timestamp", "sentiment")
 
 
-def match_any_term(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def match_any_term(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Extract the posts that hold at least one watchlist term, each once."""
     inputs = Inputs(spark, data_dir)
     posts = inputs.eligible(scope).select("post_id", "content", "post_timestamp", "sentiment")
     return inputs.watchlist.with_terms(posts).drop("terms")
 
 
-def term_counts(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def term_counts(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each term's sentiment sum, post count and relevance, which unlike its score can be added up further."""
     counts = history.term_counts(Inputs(spark, data_dir).tagged(scope))
     return counts.select("term", "sentiment_sum", *monitor_scores()).drop("result")
 
 
-def term_scores(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Score the watchlist over any range as the monitor would, without touching its history."""
-    return history.term_scores(Inputs(spark, data_dir).tagged(scope))
+def term_scores(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Score the watchlist over any range as the monitor would, in term order, without touching its history."""
+    return history.term_scores(Inputs(spark, data_dir).tagged(scope)).orderBy("term")
 
 
-def watchlist_coverage(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def watchlist_coverage(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Show which terms are silent, and how the monitor's whole-word counts differ from a report's substring counts."""
     inputs = Inputs(spark, data_dir)
     return watchlist.coverage(inputs.eligible(scope), inputs.watchlist)
 
 
-def terms_lost_to_links(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def terms_lost_to_links(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Measure how many mentions of each term the monitor misses because link removal takes them along."""
     inputs = Inputs(spark, data_dir)
     return quality.link_losses(inputs.eligible(scope), inputs.watchlist)
 
 
-def late_post_audit(spark: SparkSession, data_dir: str, *, language: str = DEFAULT_LANGUAGE) -> DataFrame:
+def late_post_audit(spark: SparkSession, data_dir: Data, *, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """Count the posts that each past run missed because they arrived, or got their score, after it."""
     table = Inputs(spark, data_dir).table
     return history.missed_posts(table("posts"), table("score_updates"), table("term_results"), language)
 
 
-def term_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_history_rollup(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Roll the stored runs up to daily and cumulative scores per term, without reading posts."""
     return history.daily_rollup(Inputs(spark, data_dir).table("term_results"))
 
 
-def audit_monitor_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_monitor_history(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Check the history for gaps, overlapping runs and repeated rows, and show where each next run resumes."""
     return history.audit(Inputs(spark, data_dir).table("term_results"))

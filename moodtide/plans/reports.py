@@ -22,20 +22,18 @@ from moodtide.options import (
     ReportRequest,
     Scope,
 )
-from moodtide.plans.inputs import COLLECTION_END_MS, MAIN_QUERY, Inputs, work_folder
+from moodtide.plans.inputs import Data, Inputs
 
-WHILE_COLLECTING = Scope(stop_ms=COLLECTION_END_MS)
 
-
-def _matching(spark: SparkSession, data_dir: str, query: str, scope: Scope) -> DataFrame:
+def _matching(spark: SparkSession, data_dir: Data, query: str, scope: Scope) -> DataFrame:
     return search.match_query(Inputs(spark, data_dir).eligible(scope), query)
 
 
 def sentiment_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
-    query: str = MAIN_QUERY,
+    query: str = DEFAULT_QUERY,
     scope: Scope = DEFAULT_SCOPE,
     window_ms: int = DEFAULT_WINDOW_MS,
     job_id: str = DEFAULT_JOB_ID,
@@ -49,15 +47,14 @@ def sentiment_report(
     into one row for "global" and one per window.
     """
     request = ReportRequest(query, scope, window_ms, job_id, job_tag)
-    inputs, work_dir = Inputs(spark, data_dir), work_folder(spark, work_dir)
-    reports = jobs.report_table(spark, work_dir).start_from(inputs.table("reports"))
-    frequency = jobs.QueryFrequency(spark, work_dir).start_from(inputs.table("query_frequency"))
-    return report.unfold_documents(jobs.run_report(inputs.table("posts"), request, reports, frequency, run_id))
+    inputs = Inputs(spark, data_dir, work_dir)
+    stored = jobs.run_report(inputs.table("posts"), request, inputs.archive(), inputs.frequency(), run_id)
+    return report.unfold_documents(stored)
 
 
 def write_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     query: str = DEFAULT_QUERY,
     scope: Scope = DEFAULT_SCOPE,
@@ -66,45 +63,46 @@ def write_report(
     job_tag: str = DEFAULT_JOB_TAG,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Store a scheduled report, which does not count as a user's search, and return its archive row."""
+    """Store a scheduled report apart from the users' searches, so that it never counts as one. Returns its row."""
     request = ReportRequest(query, scope, window_ms, job_id, job_tag)
-    row = jobs.render_report(Inputs(spark, data_dir).table("posts"), request)
-    return jobs.report_table(spark, work_folder(spark, work_dir)).append(row)
+    inputs = Inputs(spark, data_dir, work_dir)
+    row = jobs.render_report(inputs.table("posts"), request)
+    return jobs.scheduled_report_table(spark, inputs.work_dir).append(row)
 
 
-def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_requests(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Fill in the defaults of each queued request, choose its job and reject bad options, without reading posts."""
     return search.resolve_requests(Inputs(spark, data_dir).table("report_requests"))
 
 
 def run_report_requests(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession, data_dir: Data, *, work_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Answer every valid queued report request in one pass, store and count them, and set the bad ones aside.
 
     Returns the new reports, unfolded into one row per request and section.
     """
-    inputs, work_dir = Inputs(spark, data_dir), work_folder(spark, work_dir)
+    inputs = Inputs(spark, data_dir, work_dir)
     answers = jobs.run_report_queue(
         inputs.table("posts"),
         inputs.table("report_requests"),
-        jobs.report_table(spark, work_dir).start_from(inputs.table("reports")),
-        jobs.QueryFrequency(spark, work_dir).start_from(inputs.table("query_frequency")),
-        jobs.rejected_table(spark, work_dir),
+        inputs.archive(),
+        inputs.frequency(),
+        jobs.rejected_table(spark, inputs.work_dir),
         run_id,
     )
     return report.unfold_documents(answers)
 
 
 def match_query(
-    spark: SparkSession, data_dir: str, *, query: str = r"Zunqór|\bbrivalq\b|^oxmerq", scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession, data_dir: Data, *, query: str = DEFAULT_QUERY, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """List the posts behind a report: those that match a keyword or pattern."""
     return _matching(spark, data_dir, query, scope).select("post_id", "post_timestamp", "sentiment")
 
 
 def assign_window(
-    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE, window_ms: int = DEFAULT_WINDOW_MS
+    spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE, window_ms: int = DEFAULT_WINDOW_MS
 ) -> DataFrame:
     """Tell which report window each post counts in, to drill down from a point of a chart."""
     windowed = report.assign_window(Inputs(spark, data_dir).eligible(scope), scope.start_ms, window_ms)
@@ -113,9 +111,9 @@ def assign_window(
 
 def window_counts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
-    query: str = MAIN_QUERY,
+    query: str = DEFAULT_QUERY,
     scope: Scope = DEFAULT_SCOPE,
     window_ms: int = DEFAULT_WINDOW_MS,
 ) -> DataFrame:
@@ -124,14 +122,14 @@ def window_counts(
 
 
 def global_counts(
-    spark: SparkSession, data_dir: str, *, query: str = MAIN_QUERY, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession, data_dir: Data, *, query: str = DEFAULT_QUERY, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """A search's raw tallies over its whole range: one row, with zeros if nothing matches."""
     return report.global_counts(window_counts(spark, data_dir, query=query, scope=scope))
 
 
 def sentiment_metrics(
-    spark: SparkSession, data_dir: str, *, query: str = MAIN_QUERY, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession, data_dir: Data, *, query: str = DEFAULT_QUERY, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """A search's eight headline metrics over its whole range, in one row."""
     return report.with_metrics(global_counts(spark, data_dir, query=query, scope=scope))
@@ -139,7 +137,7 @@ def sentiment_metrics(
 
 def window_metrics(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     query: str = DEFAULT_QUERY,
     scope: Scope = DEFAULT_SCOPE,
@@ -151,7 +149,7 @@ def window_metrics(
 
 
 def daily_report(
-    spark: SparkSession, data_dir: str, *, query: str = MAIN_QUERY, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession, data_dir: Data, *, query: str = DEFAULT_QUERY, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """A search's metrics per 24 hours, sorted by time for reading or export."""
     return window_metrics(spark, data_dir, query=query, scope=scope, window_ms=DAY_MS).orderBy("window_end")
@@ -159,9 +157,9 @@ def daily_report(
 
 def report_json(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
-    queries: Sequence[str] = (MAIN_QUERY, "@nobody"),
+    queries: Sequence[str] = (DEFAULT_QUERY,),
     scope: Scope = DEFAULT_SCOPE,
     window_ms: int = DEFAULT_WINDOW_MS,
 ) -> DataFrame:
@@ -175,10 +173,10 @@ def report_json(
 
 def report_dense_series(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
-    query: str = MAIN_QUERY,
-    scope: Scope = WHILE_COLLECTING,
+    query: str = DEFAULT_QUERY,
+    scope: Scope = DEFAULT_SCOPE,
     window_ms: int = DEFAULT_WINDOW_MS,
 ) -> DataFrame:
     """A search's series ready for charting: every window of the range, empty ones too, with running totals."""
@@ -188,9 +186,9 @@ def report_dense_series(
 
 def report_multi_resolution(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
-    query: str = MAIN_QUERY,
+    query: str = DEFAULT_QUERY,
     scope: Scope = DEFAULT_SCOPE,
     window_sizes: Sequence[int] = (DEFAULT_WINDOW_MS, HOUR_MS, DAY_MS, WEEK_MS),
 ) -> DataFrame:
@@ -201,9 +199,9 @@ def report_multi_resolution(
 
 def report_by_language(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
-    query: str = MAIN_QUERY,
+    query: str = DEFAULT_QUERY,
     scope: Scope = EVERY_LANGUAGE,
     window_ms: int = DAY_MS,
 ) -> DataFrame:
@@ -214,9 +212,9 @@ def report_by_language(
 
 def sampled_report_preview(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
-    query: str = MAIN_QUERY,
+    query: str = DEFAULT_QUERY,
     scope: Scope = DEFAULT_SCOPE,
     window_ms: int = DAY_MS,
     one_in: int = 10,

@@ -2,46 +2,44 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtide.jobs.report import QueryFrequency
 from moodtide.jobs.store import CleanArchive
 from moodtide.operators import archive, searches
 from moodtide.options import DAY_MS, DEFAULT_SCOPE, Scope
-from moodtide.plans.inputs import Inputs, work_folder
+from moodtide.plans.inputs import Data, Inputs
 
 
-def normalize_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_queries(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Bring each logged search to the canonical form in which it is matched, stored and counted."""
     return searches.distinct_searches(Inputs(spark, data_dir).table("search_log"))
 
 
-def query_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_frequency(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Rebuild query popularity from the archive, in which every report run left one row with its query."""
     return searches.count_terms(Inputs(spark, data_dir).table("reports").withColumnRenamed("search_query", "term"))
 
 
 def upsert_query_frequency(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession, data_dir: Data, *, work_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Add the logged searches to the work folder's copy of ``query_frequency``, and return the whole table."""
-    frequency = QueryFrequency(spark, work_folder(spark, work_dir))
-    frequency.start_from(Inputs(spark, data_dir).table("query_frequency"))
+    frequency = Inputs(spark, data_dir, work_dir).frequency()
     frequency.count(normalize_queries(spark, data_dir), run_id)
     return frequency.read()
 
 
-def top_searches_per_day(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def top_searches_per_day(spark: SparkSession, data_dir: Data, *, limit: int = 10) -> DataFrame:
     """The most asked searches of each day and tag."""
     return searches.top_searches(Inputs(spark, data_dir).table("search_log"), limit)
 
 
-def searched_term_scores(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def searched_term_scores(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Score everything that users ever searched for as one very large watchlist, to see what deserves watching."""
     inputs = Inputs(spark, data_dir)
     return searches.score_searched_terms(inputs.table("search_log"), inputs.eligible(scope), inputs.watchlist)
 
 
 def sentiment_at_search_time(
-    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE, lookback_ms: int = DAY_MS
+    spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE, lookback_ms: int = DAY_MS
 ) -> DataFrame:
     """For every search of a watched term, its volume and polarity over the day before the user asked."""
     inputs = Inputs(spark, data_dir)
@@ -49,18 +47,19 @@ def sentiment_at_search_time(
     return searches.sentiment_when_asked(log, inputs.eligible(scope), inputs.watchlist, lookback_ms)
 
 
-def parse_stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_stored_reports(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Turn the archive of JSON reports back into a typed table of windows."""
     return archive.stored_windows(Inputs(spark, data_dir).table("reports"))
 
 
 def repair_stored_reports(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession, data_dir: Data, *, work_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Validate the archive, mend the JSON of reports without matches, and set broken reports aside."""
-    return CleanArchive(spark, work_folder(spark, work_dir)).load(Inputs(spark, data_dir).table("reports"), run_id)
+    inputs = Inputs(spark, data_dir, work_dir)
+    return CleanArchive(spark, inputs.work_dir).load(inputs.table("reports"), run_id)
 
 
-def latest_tagged_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_tagged_reports(spark: SparkSession, data_dir: Data) -> DataFrame:
     """For each tag and search, the latest stored report beside the one before it."""
     return archive.latest_reports(Inputs(spark, data_dir).table("reports"))

@@ -1,110 +1,180 @@
-"""The post store: reading, loading, merging and checking it."""
+"""The post store: reading, loading, merging, expiring and checking it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtide.functions.clock import clock_ms
 from moodtide.jobs import store
+from moodtide.jobs.expiry import Expiry
+from moodtide.jobs.monitor import run_monitor
+from moodtide.jobs.report import run_report
 from moodtide.operators import changes, posts, quality
 from moodtide.operators.changes import DEFAULT_FAMILY
 from moodtide.operators.estimates import arrival_lags
+from moodtide.operators.history import rank_terms
 from moodtide.operators.posts import CORE_COLUMNS
-from moodtide.options import DEFAULT_LANGUAGE, DEFAULT_SCOPE, DEFAULT_START_MS, DEFAULT_STOP_MS, EVERY_LANGUAGE, Scope
-from moodtide.plans.inputs import Inputs, work_folder
-from moodtide.sources.time_layout import PostsByDay
-
-
-def scan_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+from moodtide.operators.report import unfold_documents
+from moodtide.options import (
+    DEFAULT_LANGUAGE,
+    DEFAULT_QUERY,
+    DEFAULT_SCOPE,
+    DEFAULT_START_MS,
+    DEFAULT_STOP_MS,
+    DEFAULT_WINDOW_MS,
+    EVERY_LANGUAGE,
+    ReportRequest,
+    Scope,
+)
+from moodtide.plans.inputs import Data, Inputs
+from moodtide.sources.time_layout import DAY_SLICE
+
+
+def scan_posts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Read each post's id and the four typed, nullable columns that the report and the monitor use."""
     return Inputs(spark, data_dir).table("posts").select("post_id", *CORE_COLUMNS)
 
 
-def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_incomplete(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Extract the posts that have text, a time, a score and a language."""
     return posts.drop_incomplete(scan_posts(spark, data_dir))
 
 
-def filter_language(spark: SparkSession, data_dir: str, *, language: str = DEFAULT_LANGUAGE) -> DataFrame:
+def filter_language(spark: SparkSession, data_dir: Data, *, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """Extract the posts of exactly one language, complete or not."""
     return posts.in_language(scan_posts(spark, data_dir), language)
 
 
 def filter_time_range(
-    spark: SparkSession, data_dir: str, *, start_ms: int = DEFAULT_START_MS, stop_ms: int = DEFAULT_STOP_MS
+    spark: SparkSession, data_dir: Data, *, start_ms: int = DEFAULT_START_MS, stop_ms: int = DEFAULT_STOP_MS
 ) -> DataFrame:
     """Extract the posts of a time range, both ends included, complete or not."""
     in_range = posts.in_time_range(Inputs(spark, data_dir).table("posts"), start_ms, stop_ms)
     return in_range.select("post_id", *CORE_COLUMNS)
 
 
-def flag_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_polarity(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Flag every scored post, of any language and time, as positive, negative or neither."""
     scored = scan_posts(spark, data_dir).where(F.col("sentiment").isNotNull())
     return posts.flag_polarity(scored.select("post_id", "sentiment"))
 
 
-def filter_posts(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def filter_posts(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Select the posts that the jobs count, and flag each as positive or negative."""
     return posts.flag_polarity(Inputs(spark, data_dir).eligible(scope).select("post_id", "post_timestamp", "sentiment"))
 
 
-def normalize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_posts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Clean the text of every post as the jobs do before matching."""
     return posts.with_norm(scan_posts(spark, data_dir)).select("post_id", "norm")
 
 
 def scan_posts_range(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
-    start_ms: int = 1_500_604_800_000,
-    stop_ms: int = 1_501_209_600_000,
+    start_ms: int = DEFAULT_START_MS,
+    stop_ms: int = DEFAULT_STOP_MS,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Store all posts by day, once per work folder, and read back one time range without touching other days."""
-    by_day = PostsByDay(spark, f"{work_folder(spark, work_dir)}/posts_by_day")
-    by_day.append(Inputs(spark, data_dir).table("posts"), token="first load")
+    by_day = Inputs(spark, data_dir, work_dir).post_store()
     return posts.in_time_range(by_day.read(), start_ms, stop_ms).select("post_id", *CORE_COLUMNS)
 
 
-def scan_post_cells(spark: SparkSession, data_dir: str, *, family: str = DEFAULT_FAMILY) -> DataFrame:
+def scan_post_cells(spark: SparkSession, data_dir: Data, *, family: str = DEFAULT_FAMILY) -> DataFrame:
     """Decode the store's raw, versioned cells into typed posts, counting the cells that are malformed."""
     newest = changes.newest_cells(Inputs(spark, data_dir).table("post_cells"), CORE_COLUMNS, family)
     return changes.decode_posts(newest).drop("updated_ms")
 
 
 def ingest_post_lines(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession, data_dir: Data, *, work_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Load JSON lines into a typed table of posts, set the bad lines aside, and return what became of each."""
-    loaded = store.LoadedPosts(spark, work_folder(spark, work_dir))
-    return loaded.load(Inputs(spark, data_dir).table("post_lines"), run_id)
+    inputs = Inputs(spark, data_dir, work_dir)
+    return store.LoadedPosts(spark, inputs.work_dir).load(inputs.table("post_lines"), run_id)
 
 
 def merge_post_cells(
-    spark: SparkSession, data_dir: str, *, family: str = DEFAULT_FAMILY, work_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, family: str = DEFAULT_FAMILY, work_dir: str | None = None
 ) -> DataFrame:
-    """Upsert cell changes into the work folder's copy of ``posts``, and return the whole table."""
-    inputs = Inputs(spark, data_dir)
-    table = store.post_table(spark, work_folder(spark, work_dir)).start_from(inputs.table("posts"))
+    """Upsert cell changes into the post store, and return the whole table."""
+    inputs = Inputs(spark, data_dir, work_dir)
+    table = inputs.post_store()
     store.merge_cells(table, inputs.table("post_cells"), family)
-    return table.read()
+    return table.read().drop(DAY_SLICE)
 
 
-def merge_score_updates(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Merge late and corrected scores into the work folder's copy of ``posts``, and return every post's outcome."""
-    inputs, work_dir = Inputs(spark, data_dir), work_folder(spark, work_dir)
-    table = store.post_table(spark, work_dir).start_from(inputs.table("posts"))
-    changed = store.merge_scores(table, inputs.table("score_updates"), store.unmatched_update_table(spark, work_dir))
+def merge_score_updates(spark: SparkSession, data_dir: Data, *, work_dir: str | None = None) -> DataFrame:
+    """Merge late and corrected scores into the post store, and return every post's outcome."""
+    inputs = Inputs(spark, data_dir, work_dir)
+    table, unmatched = inputs.post_store(), store.unmatched_update_table(spark, inputs.work_dir)
+    changed = store.merge_scores(table, inputs.table("score_updates"), unmatched)
     return table.read().select("post_id", "sentiment").join(changed, "post_id", "left").fillna("unchanged", ["outcome"])
 
 
+def jobs_on_updated_store(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    query: str = DEFAULT_QUERY,
+    language: str = DEFAULT_LANGUAGE,
+    start_ms: int = DEFAULT_START_MS,
+    stop_ms: int = DEFAULT_STOP_MS,
+    window_ms: int = DEFAULT_WINDOW_MS,
+    now_ms: int | None = None,
+    work_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Bring the post store up to date from new lines, cell changes and late scores, then run both jobs on it.
+
+    Applying the same feeds again changes no post. Returns what the report and the monitor stored: a row for each
+    section of the report, in its order, and one for each term, in term order.
+    """
+    request, now_ms = ReportRequest(query, Scope(language, start_ms, stop_ms), window_ms), clock_ms(now_ms)
+    inputs = Inputs(spark, data_dir, work_dir)
+    table = inputs.post_store()
+    store.add_lines(table, inputs.table("post_lines"), store.bad_line_table(spark, inputs.work_dir), now_ms)
+    store.merge_cells(table, inputs.table("post_cells"))
+    store.merge_scores(table, inputs.table("score_updates"), store.unmatched_update_table(spark, inputs.work_dir))
+
+    current = table.read()
+    report = run_report(current, request, inputs.archive(), inputs.frequency(), run_id)
+    scores = run_monitor(current, inputs.table("terms"), inputs.history(language), language, start_ms, now_ms)
+    sections = unfold_documents(report, rank="section_rank")
+    return sections.selectExpr("'report' AS job", "section", "section_rank", "matches", "polarity").union(
+        rank_terms(scores).selectExpr("'monitor'", "term", "term_rank", "processed_posts", "result")
+    )
+
+
+def expire_old_posts(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    cutoffs: Sequence[int],
+    scope: Scope = EVERY_LANGUAGE,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Delete the posts that were stored before each cutoff, keeping every term's daily volume and polarity.
+
+    Returns those days, from the summary of all expiries so far and the posts that remain.
+    """
+    inputs = Inputs(spark, data_dir, work_dir)
+    expiry = Expiry(spark, inputs.post_store(), inputs.watchlist, scope)
+    for cutoff_ms in cutoffs:
+        expiry.expire(cutoff_ms)
+    return expiry.daily_totals()
+
+
 def post_quality_profile(
-    spark: SparkSession, data_dir: str, *, start_ms: int = DEFAULT_START_MS, stop_ms: int = DEFAULT_STOP_MS
+    spark: SparkSession, data_dir: Data, *, start_ms: int = DEFAULT_START_MS, stop_ms: int = DEFAULT_STOP_MS
 ) -> DataFrame:
     """Validate the store day by day: how many posts the jobs drop and why, and how many are odd or repeats."""
     return quality.daily_profile(Inputs(spark, data_dir).table("posts"), start_ms, stop_ms)
 
 
-def approx_arrival_lag(spark: SparkSession, data_dir: str, *, scope: Scope = EVERY_LANGUAGE) -> DataFrame:
+def approx_arrival_lag(spark: SparkSession, data_dir: Data, *, scope: Scope = EVERY_LANGUAGE) -> DataFrame:
     """Estimate how long posts take to reach the store, to decide how far the monitor should trail the clock."""
     return arrival_lags(posts.in_scope(Inputs(spark, data_dir).table("posts"), scope), percents=(50, 90, 95, 99))

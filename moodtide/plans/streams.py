@@ -1,15 +1,15 @@
 """Streaming jobs over the files of the input tables.
 
 Each plan consumes the files that its work folder has not seen yet, and returns the stored result. Run again with
-the same ``work_dir``, after a stop or when more files have come, it resumes. To keep a job running, build it from
-``moodtide.streaming`` and start it with an interval.
+the same ``work_dir``, after a stop or when more files have come, it resumes. Files may come in any order. To keep a job
+running, build it from ``moodtide.streaming`` and start it with an interval.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtide.operators.changes import DEFAULT_FAMILY
-from moodtide.options import DEFAULT_SCOPE, DEFAULT_WINDOW_MS, HOUR_MS, ReportRequest, Scope
-from moodtide.plans.inputs import MAIN_QUERY, Inputs, work_folder
+from moodtide.options import DEFAULT_QUERY, DEFAULT_SCOPE, DEFAULT_WINDOW_MS, HOUR_MS, ReportRequest, Scope
+from moodtide.plans.inputs import Data, Inputs
 from moodtide.streaming.monitor import DEFAULT_SILENCE_MS, BatchHistory, Episodes, RunningScores
 from moodtide.streaming.reports import LiveQueryFrequency, LiveReport, StandingReports
 from moodtide.streaming.store import LineIngest, PostAssembly, ScoreJoin
@@ -18,108 +18,101 @@ from moodtide.streaming.timely import NegativeAlerts, SlidingTerms
 
 def stream_window_metrics(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
-    query: str = MAIN_QUERY,
+    query: str = DEFAULT_QUERY,
     scope: Scope = DEFAULT_SCOPE,
     window_ms: int = DEFAULT_WINDOW_MS,
     work_dir: str | None = None,
 ) -> DataFrame:
     """A live report: keep one search's window metrics current as posts arrive."""
-    job = LiveReport(spark, work_folder(spark, work_dir), ReportRequest(query, scope, window_ms))
-    return job.catch_up(Inputs(spark, data_dir).stream("posts"))
+    inputs = Inputs(spark, data_dir, work_dir)
+    job = LiveReport(spark, inputs.work_dir, ReportRequest(query, scope, window_ms))
+    return job.catch_up(inputs.stream("posts"))
 
 
-def stream_standing_reports(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_standing_reports(spark: SparkSession, data_dir: Data, *, work_dir: str | None = None) -> DataFrame:
     """Keep all valid queued searches answered at once from one stream of posts."""
-    inputs = Inputs(spark, data_dir)
-    job = StandingReports(spark, work_folder(spark, work_dir), inputs.table("report_requests"))
+    inputs = Inputs(spark, data_dir, work_dir)
+    job = StandingReports(spark, inputs.work_dir, inputs.table("report_requests"))
     return job.catch_up(inputs.stream("posts"))
 
 
-def stream_query_frequency(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_query_frequency(spark: SparkSession, data_dir: Data, *, work_dir: str | None = None) -> DataFrame:
     """Keep the query popularity table current from a stream of searches that may be delivered twice."""
-    inputs = Inputs(spark, data_dir)
-    job = LiveQueryFrequency(spark, work_folder(spark, work_dir), inputs.table("query_frequency"))
+    inputs = Inputs(spark, data_dir, work_dir)
+    job = LiveQueryFrequency(spark, inputs.work_dir, inputs.table("query_frequency"))
     return job.catch_up(inputs.stream("search_log"))
 
 
 def stream_monitor_terms(
-    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE, work_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE, work_dir: str | None = None
 ) -> DataFrame:
     """Keep a running score for every watchlist term, late posts included."""
-    inputs = Inputs(spark, data_dir)
-    return RunningScores(spark, work_folder(spark, work_dir), inputs.watchlist, scope).catch_up(inputs.stream("posts"))
+    inputs = Inputs(spark, data_dir, work_dir)
+    return RunningScores(spark, inputs.work_dir, inputs.watchlist, scope).catch_up(inputs.stream("posts"))
 
 
 def stream_monitor_history(
-    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE, work_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE, work_dir: str | None = None
 ) -> DataFrame:
     """Append one history row per micro-batch and matched term, reloading the watchlist for each batch."""
-    inputs = Inputs(spark, data_dir)
-    job = BatchHistory(spark, work_folder(spark, work_dir), lambda: inputs.table("terms"), scope)
+    inputs = Inputs(spark, data_dir, work_dir)
+    job = BatchHistory(spark, inputs.work_dir, lambda: inputs.table("terms"), scope)
     return job.catch_up(inputs.stream("posts"))
 
 
 def stream_term_episodes(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     scope: Scope = DEFAULT_SCOPE,
     silence_ms: int = DEFAULT_SILENCE_MS,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Group each term's arriving posts into episodes of talk, separated by silence."""
-    inputs = Inputs(spark, data_dir)
-    job = Episodes(spark, work_folder(spark, work_dir), inputs.watchlist, scope, silence_ms)
+    inputs = Inputs(spark, data_dir, work_dir)
+    job = Episodes(spark, inputs.work_dir, inputs.watchlist, scope, silence_ms)
     return job.catch_up(inputs.stream("posts"))
 
 
 def stream_term_sliding(
-    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE, work_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE, work_dir: str | None = None
 ) -> DataFrame:
     """Each term's volume and polarity over the last hour, every quarter hour, with stale posts set aside."""
-    inputs = Inputs(spark, data_dir)
-    job = SlidingTerms(spark, work_folder(spark, work_dir), inputs.watchlist, scope)
-    return job.catch_up(inputs.stream_in_order("posts", "stored_ms"))
+    inputs = Inputs(spark, data_dir, work_dir)
+    job = SlidingTerms(spark, inputs.work_dir, inputs.watchlist, scope)
+    return job.catch_up(inputs.stream("posts"))
 
 
 def stream_negative_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    scope: Scope = DEFAULT_SCOPE,
-    feed_ended: bool = True,
-    work_dir: str | None = None,
+    spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE, work_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert when talk about a term turns mostly negative, and clear it when it recovers.
-
-    While more posts are to come, pass ``feed_ended=False``, which leaves the newest hours open for the next run.
-    """
-    inputs = Inputs(spark, data_dir)
-    job = NegativeAlerts(spark, work_folder(spark, work_dir), inputs.watchlist, scope)
-    alerts = job.catch_up(inputs.stream_in_order("posts", "stored_ms"))
-    return job.finish() if feed_ended else alerts
+    """Raise an alert when talk about a term turns mostly negative, and clear it when it recovers."""
+    inputs = Inputs(spark, data_dir, work_dir)
+    return NegativeAlerts(spark, inputs.work_dir, inputs.watchlist, scope).catch_up(inputs.stream("posts"))
 
 
 def stream_score_join(
-    spark: SparkSession, data_dir: str, *, patience_ms: int = HOUR_MS, work_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, patience_ms: int = HOUR_MS, work_dir: str | None = None
 ) -> DataFrame:
     """Pair each arriving unscored post with the score that follows it in time, and give up on the rest."""
-    inputs = Inputs(spark, data_dir)
-    job = ScoreJoin(spark, work_folder(spark, work_dir), patience_ms)
+    inputs = Inputs(spark, data_dir, work_dir)
+    job = ScoreJoin(spark, inputs.work_dir, patience_ms)
     return job.catch_up(inputs.stream("posts"), inputs.stream("score_updates"))
 
 
 def stream_assemble_posts(
-    spark: SparkSession, data_dir: str, *, family: str = DEFAULT_FAMILY, work_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, family: str = DEFAULT_FAMILY, work_dir: str | None = None
 ) -> DataFrame:
     """Turn the store's stream of cell changes into a current table of the posts that are complete."""
-    job = PostAssembly(spark, work_folder(spark, work_dir), family)
-    return job.catch_up(Inputs(spark, data_dir).stream("post_cells"))
+    inputs = Inputs(spark, data_dir, work_dir)
+    job = PostAssembly(spark, inputs.work_dir, family)
+    return job.catch_up(inputs.stream("post_cells"))
 
 
-def stream_ingest_posts(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_ingest_posts(spark: SparkSession, data_dir: Data, *, work_dir: str | None = None) -> DataFrame:
     """Load arriving JSON lines into the post table, validating each line and storing every post once."""
-    job = LineIngest(spark, work_folder(spark, work_dir))
-    return job.catch_up(Inputs(spark, data_dir).stream_in_order("post_lines", "line_id"))
+    inputs = Inputs(spark, data_dir, work_dir)
+    job = LineIngest(spark, inputs.work_dir)
+    return job.catch_up(inputs.stream("post_lines"))

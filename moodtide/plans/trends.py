@@ -11,7 +11,7 @@ from moodtide.models.forecast import forecast_week
 from moodtide.models.rhythms import cluster_rhythms
 from moodtide.operators import report, trends
 from moodtide.options import DAY_MS, DEFAULT_LANGUAGE, DEFAULT_SCOPE, DEFAULT_WINDOW_MS, Scope
-from moodtide.plans.inputs import FIRST_FULL_DAY, LAST_FULL_DAY, Inputs, work_folder
+from moodtide.plans.inputs import Data, Inputs
 
 _WEEK = timedelta(days=7)
 
@@ -21,7 +21,7 @@ def _whole_days(language: str, first_day: date, last_day: date) -> Scope:
 
 
 def term_window_series(
-    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE, window_ms: int = DEFAULT_WINDOW_MS
+    spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE, window_ms: int = DEFAULT_WINDOW_MS
 ) -> DataFrame:
     """The report's full time series for every watchlist term at once."""
     tagged = Inputs(spark, data_dir).tagged(scope)
@@ -30,32 +30,32 @@ def term_window_series(
 
 def refresh_window_counts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     scope: Scope = DEFAULT_SCOPE,
     window_ms: int = DEFAULT_WINDOW_MS,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Correct the stored counts per term and window for late and changed scores. Returns the changed windows."""
-    inputs, work_dir = Inputs(spark, data_dir), work_folder(spark, work_dir)
-    counts = WindowCounts(spark, work_dir, inputs.table("posts"), inputs.watchlist, scope, window_ms)
+    inputs = Inputs(spark, data_dir, work_dir)
+    counts = WindowCounts(spark, inputs.work_dir, inputs.table("posts"), inputs.watchlist, scope, window_ms)
     return counts.refresh(inputs.table("score_updates"))
 
 
-def term_moving_polarity(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def term_moving_polarity(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Smooth each term's hourly volume and polarity over the trailing 24 hours."""
     return trends.moving_polarity(Inputs(spark, data_dir).tagged(scope), scope.start_ms)
 
 
 def top_terms_per_day(
-    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE, limit: int = 10
+    spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE, limit: int = 10
 ) -> DataFrame:
     """Each day's most discussed terms, with their share of voice and polarity."""
     return trends.top_terms(Inputs(spark, data_dir).tagged(scope), limit)
 
 
 def term_bursts(
-    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE, min_matches: int = 5, factor: int = 3
+    spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE, min_matches: int = 5, factor: int = 3
 ) -> DataFrame:
     """Find the days on which a term is discussed far more than in the week before, once a full week is in scope."""
     first_day = first_whole_day(scope.start_ms) + _WEEK
@@ -63,25 +63,25 @@ def term_bursts(
 
 
 def term_sentiment_shifts(
-    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE, min_matches: int = 3, min_shift: float = 0.25
+    spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE, min_matches: int = 3, min_shift: float = 0.25
 ) -> DataFrame:
     """Find the days on which feeling about a term swings away from the week before."""
     exact_shift = Fraction(min_shift).limit_denominator(10_000)
     return trends.sentiment_shifts(Inputs(spark, data_dir).tagged(scope), min_matches, exact_shift)
 
 
-def term_weekly_rhythm(spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def term_weekly_rhythm(spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Show when in the week each term is discussed, and how it is felt then."""
     return trends.weekly_rhythm(Inputs(spark, data_dir).tagged(scope))
 
 
 def term_series_correlation(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
+    first_day: date,
+    last_day: date,
     language: str = DEFAULT_LANGUAGE,
-    first_day: date = FIRST_FULL_DAY,
-    last_day: date = LAST_FULL_DAY,
     threshold: float = 0.8,
 ) -> DataFrame:
     """Find the pairs of terms whose daily volumes rise and fall together."""
@@ -90,12 +90,7 @@ def term_series_correlation(
 
 
 def forecast_term_volume(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    language: str = DEFAULT_LANGUAGE,
-    first_day: date = FIRST_FULL_DAY,
-    last_day: date = LAST_FULL_DAY - _WEEK,
+    spark: SparkSession, data_dir: Data, *, first_day: date, last_day: date, language: str = DEFAULT_LANGUAGE
 ) -> DataFrame:
     """Forecast each term's daily posts for the week after the training days, beside what really came."""
     tagged = Inputs(spark, data_dir).tagged(_whole_days(language, first_day, last_day + _WEEK))
@@ -103,7 +98,7 @@ def forecast_term_volume(
 
 
 def cluster_term_rhythms(
-    spark: SparkSession, data_dir: str, *, scope: Scope = DEFAULT_SCOPE, clusters: int = 4, min_matches: int = 10
+    spark: SparkSession, data_dir: Data, *, scope: Scope = DEFAULT_SCOPE, clusters: int = 4, min_matches: int = 10
 ) -> DataFrame:
     """Group terms by the hours of the day at which they are discussed."""
     return cluster_rhythms(Inputs(spark, data_dir).tagged(scope), clusters, min_matches)

@@ -1,5 +1,8 @@
 """The few file operations that the library needs, on any file system that Spark can write to."""
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +33,16 @@ class Folder:
         """Create an empty file at a relative path. It is an error if one is there."""
         self._files.create(self._new_path(self._root, name), False).close()
 
+    def write_lines(self, name: str, lines: Iterable[str]) -> None:
+        """Write a small text file at a relative path."""
+        with closing(self._files.create(self._new_path(self._root, name))) as stream:
+            stream.write("\n".join(lines).encode())
+
+    def read_lines(self, name: str) -> list[str]:
+        """The lines of a small text file at a relative path."""
+        with closing(self._files.open(self._new_path(self._root, name))) as stream:
+            return stream.readAllBytes().decode().splitlines()
+
     def remove(self) -> None:
         """Remove the folder now, with all that it holds."""
         self._files.cancelDeleteOnExit(self._root)

@@ -1,8 +1,10 @@
-"""The watchlist, the report archive or the monitor's history in a relational database."""
+"""The watchlist, the report archive, the query counts or the monitor's history in a relational database."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodtide import schemas
+from moodtide.options import InvalidOption
 from moodtide.sources.readers import conform, read_table
 from moodtide.sources.workspace import materialize
 
@@ -11,12 +13,14 @@ class JdbcTable:
     """A database table that the report and monitor jobs can use in place of a ``Table``.
 
     ``table`` names the schema, such as "term_results". The options are those of Spark's JDBC source: ``url``,
-    ``dbtable``, credentials and so on.
+    ``dbtable``, credentials and so on. To make runs repeatable, give the table one more text column, named by
+    ``run_column``, in which each row records the id of the run that wrote it.
     """
 
-    def __init__(self, spark: SparkSession, table: str, **options: str):
+    def __init__(self, spark: SparkSession, table: str, run_column: str | None = None, **options: str):
         self._spark = spark
         self._table = table
+        self._run_column = run_column
         self._options = options
 
     def read(self) -> DataFrame:
@@ -25,9 +29,17 @@ class JdbcTable:
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Insert a run's rows, one report or one row per watched term, in a single transaction."""
+        schema = schemas.BY_TABLE[self._table]
         if token is not None:
-            raise ValueError("a database table cannot recognise a repeated write; run the job without a run id")
-        rows = materialize(conform(rows, schemas.BY_TABLE[self._table]))
-        # Spark commits once per partition.
-        rows.coalesce(1).write.format("jdbc").options(**self._options).mode("append").save()
+            if self._run_column is None:
+                raise InvalidOption(f"the database table for {self._table} needs a run column to take a run id")
+            stored = self._spark.read.format("jdbc").options(**self._options).load()
+            earlier = conform(stored.where(F.col(self._run_column) == token), schema)
+            if not earlier.isEmpty():
+                return earlier
+        rows = materialize(conform(rows, schema))
+        marked = rows if token is None else rows.withColumn(self._run_column, F.lit(token))
+        # Spark commits once per partition. Sorting it by the first column stores term scores in term order.
+        in_order = marked.coalesce(1).sortWithinPartitions(rows.columns[0])
+        in_order.write.format("jdbc").options(**self._options).mode("append").save()
         return rows

@@ -1,8 +1,8 @@
 """Parquet tables whose writes become visible all at once or not at all.
 
 Each write goes to a new numbered subfolder, and counts only once an empty marker file has been added to it. A
-write that is stopped leaves no marker, so readers keep seeing the table as it was. Nothing is renamed,
-overwritten or removed, which also makes this safe on object stores.
+write that is stopped leaves no marker, so readers keep seeing the table as it was. Nothing is renamed or
+overwritten, which also makes this safe on object stores.
 
 A write may carry a token, such as a run id or a micro-batch number. The table skips a write whose token it has
 already published, so repeating one after a failure adds nothing. A table has one writer at a time.
@@ -10,7 +10,9 @@ already published, so repeating one after a failure adds nothing. A table has on
 
 import hashlib
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,19 +22,27 @@ from pyspark.sql.types import StructType
 from moodtide.sources.files import Folder
 from moodtide.sources.readers import conform
 from moodtide.sources.sizing import fits_broadcast
+from moodtide.sources.workspace import materialize
 
 DELETED = "deleted"
 
 _WRITE = "write"
 _MARKER = "_PUBLISHED"
+_CONTENTS = "_CONTENTS"
+_FREED_TOKENS = "_tokens"
+_NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
 _ADDED, _WHOLE, _CHANGES = "added", "whole", "changes"
 
 
-class Appendable(Protocol):
-    """What the report and monitor jobs need from the table that receives their rows."""
+class Readable(Protocol):
+    """What a job needs from a table that it only reads."""
 
     def read(self) -> DataFrame: ...
 
+
+class Appendable(Readable, Protocol):
+    """What the report and monitor jobs need from the table that receives their rows."""
+
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame: ...
 
 
@@ -63,6 +73,7 @@ class _StoredWrites:
     """The staged and published writes under one path."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+        self.path = path.rstrip("/")
         self.columns = StructType.fromDDL(schema).fieldNames()
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -73,9 +84,11 @@ class _StoredWrites:
         """Whether nothing has been published yet."""
         return next(self._published(), None) is None
 
-    def has_token(self, token: str) -> bool:
+    def has_token(self, token: str | None) -> bool:
         """Whether a write with this token has been published."""
-        return self._find(token) is not None
+        if token is None:
+            return False
+        return self._find(token) is not None or self._folder.holds(f"{_FREED_TOKENS}/{_hash(token)}")
 
     def _attempts(self) -> list[Write]:
         names = [name for name in self._folder.names() if name.startswith(f"{_WRITE}=")]
@@ -93,19 +106,19 @@ class _StoredWrites:
     def _stage(self, rows: DataFrame, kind: str, token: str | None) -> Write:
         number = 1 + max((write.number for write in self._attempts()), default=0)
         write = Write(number, kind, _hash(token), uuid.uuid4().hex[:8])
-        conform(rows, self._schema).write.partitionBy(*self._partition_by).parquet(f"{self._folder.path}/{write.name}")
+        conform(rows, self._schema).write.partitionBy(*self._partition_by).parquet(f"{self.path}/{write.name}")
         return write
 
     def _publish(self, write: Write) -> Write:
         self._folder.touch(f"{write.name}/{_MARKER}")
         return write
 
-    def _read(self, writes: Sequence[Write]) -> DataFrame:
+    def _read(self, parts: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, {_WRITE} STRING")
-        if not writes:
+        if not parts:
             return reader.parquet()
-        paths = [f"{self._folder.path}/{write.name}" for write in writes]
-        return reader.option("basePath", self._folder.path).parquet(*paths)
+        paths = [f"{self.path}/{part}" for part in parts]
+        return reader.option("basePath", self.path).parquet(*paths)
 
 
 class Table(_StoredWrites):
@@ -113,7 +126,7 @@ class Table(_StoredWrites):
 
     def read(self) -> DataFrame:
         """The rows published so far. Later writes do not change the returned DataFrame."""
-        return self._read(list(self._published())).select(self.columns)
+        return self._read([write.name for write in self._published()]).select(self.columns)
 
     def stage(self, rows: DataFrame, token: str | None = None) -> Write:
         """The first half of an append: write the files, which no reader sees yet."""
@@ -122,7 +135,7 @@ class Table(_StoredWrites):
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add all of the rows or none, and return them as stored."""
         write = self._find(token) or self._publish(self.stage(rows, token))
-        return self._read([write]).select(self.columns)
+        return self._read([write.name]).select(self.columns)
 
     def start_from(self, rows: DataFrame) -> "Table":
         """Copy existing rows into a new table. A table that is already in use stays as it is."""
@@ -131,12 +144,68 @@ class Table(_StoredWrites):
         return self
 
 
-class KeyedTable(_StoredWrites):
-    """A table with one row per key, which is never null.
+class _RevisedWrites(_StoredWrites):
+    """Writes that may supersede earlier ones. Each lists the parts, or folders, that make up the table from then on.
+
+    A DataFrame that was read stays valid for the next ``KEPT_VERSIONS`` writes. After that, superseded parts are
+    freed, but only those that this object wrote itself; what earlier runs left is listed by ``unused_folders``.
+    """
+
+    KEPT_VERSIONS = 8
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+        super().__init__(spark, path, schema, partition_by)
+        self._made: set[str] = set()
+
+    def free(self, kept_versions: int = 0) -> None:
+        """Remove the folders that this object wrote and that neither the table nor so many earlier versions need.
 
-    An upsert stores only the rows that change, and reads lay them over the last whole copy. Once several upserts
-    have grown to a good part of that copy a new one is written, so the cost of writing follows the size of the
-    changes and not that of the table.
+        An empty file keeps the token of each published write that goes, so a late repeat is still recognised.
+        """
+        for name in sorted(self._made - self._needed(kept_versions), reverse=True):
+            if self._folder.holds(f"{name}/{_MARKER}"):
+                self._folder.write_lines(f"{_FREED_TOKENS}/{Write.from_name(name).token_hash}", [])
+            Folder(self._spark, f"{self.path}/{name}").remove()
+            self._made.remove(name)
+
+    def unused_folders(self) -> list[str]:
+        """The folders whose data files are no longer part of the table, for its owner to delete between runs."""
+        needed = self._needed(0)
+        parts = [part for write in self._attempts() for part in self._parts_of(write)]
+        return [f"{self.path}/{part}" for part in parts if part not in needed]
+
+    def _parts_of(self, write: Write) -> list[str]:
+        if not self._partition_by:
+            return [write.name]
+        names = Folder(self._spark, f"{self.path}/{write.name}").names()
+        return [f"{write.name}/{name}" for name in sorted(names) if "=" in name]
+
+    def _contents(self, write: Write | None = None) -> list[str]:
+        """The table's parts, oldest first, as of a write or by default now."""
+        write = write or next(self._published(), None)
+        return self._folder.read_lines(f"{write.name}/{_CONTENTS}") if write else []
+
+    def _needed(self, kept_versions: int) -> set[str]:
+        versions = islice(self._published(), 1 + kept_versions)
+        parts = {part for write in versions for part in (write.name, *self._contents(write))}
+        return parts | {part.partition("/")[0] for part in parts}
+
+    def _revise(self, kept_parts: Sequence[str], rows: DataFrame, kind: str, token: str | None = None) -> None:
+        write = self._stage(rows, kind, token)
+        added = self._parts_of(write)
+        self._made |= {write.name, *added}
+        self._folder.write_lines(f"{write.name}/{_CONTENTS}", [*kept_parts, *added])
+        self._publish(write)
+        if write.number % self.KEPT_VERSIONS == 0:
+            self.free(self.KEPT_VERSIONS)
+
+
+class KeyedTable(_RevisedWrites):
+    """A table with one row per key, which is never null, for changes that fall anywhere among the keys.
+
+    An upsert stores only the rows that change, and reads lay them over the last whole copy. When several have
+    gathered, the newest are folded into one, together with each older write of which they have grown to a good
+    share. So a read merges few writes, and the cost of writing follows the changes and not the table.
     """
 
     COMPACT_AFTER_UPSERTS = 8
@@ -149,43 +218,27 @@ class KeyedTable(_StoredWrites):
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        whole, upserts = self._current_writes()
-        rows = self._read(whole).select(self.columns)
-        if not upserts:
+        parts = self._contents()
+        rows = self._read(parts[:1]).select(self.columns)
+        if len(parts) < 2:
             return rows
-        changes = self._read(upserts)
-        keys = changes.select(self.key)
+        keys = self._read(parts[1:]).select(self.key)
         untouched = rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, self.key, "left_anti")
-        if len(upserts) > 1:
-            newest = F.max_by(F.struct(*self.columns, DELETED), _WRITE)
-            values = [f"newest.{name}" for name in (*self.columns, DELETED) if name not in self.key]
-            changes = changes.groupBy(self.key).agg(newest.alias("newest")).select(*self.key, *values)
-        return untouched.select(self.columns).union(changes.where(~F.col(DELETED)).select(self.columns))
+        changed = self._newest(parts[1:]).where(~F.col(DELETED))
+        return untouched.select(self.columns).union(changed.select(self.columns))
 
     def upsert(self, changes: DataFrame, token: str | None = None) -> None:
         """Insert or replace one row per key, all or none. A row with a true ``deleted`` column removes its key."""
-        if self._find(token):
+        if self.has_token(token):
             return
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        if self.is_new():
-            self._replace(changes.where(~F.col(DELETED)), token)
+        if not (parts := self._contents()):
+            self._revise([], changes.where(~F.col(DELETED)), _WHOLE, token)
             return
-        self._publish(self._stage(changes, _CHANGES, token))
-        if self._is_fragmented():
-            self.compact()
-
-    def merge(self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Store ``combine(rows, source)``, all or none. It must pass on the rows whose key the source lacks.
-
-        A small source picks its rows out by broadcast, and only those are written. A large one needs a shuffle of
-        the table anyway, so the result is written whole, which spares every later read another one.
-        """
-        keys = source.select(self.key)
-        if fits_broadcast(keys):
-            self.upsert(combine(self.read().join(F.broadcast(keys), self.key, "left_semi"), source))
-        else:
-            self._replace(combine(self.read(), source))
+        self._revise(parts, changes, _CHANGES, token)
+        if len(parts) >= self.COMPACT_AFTER_UPSERTS:
+            self._fold()
 
     def start_from(self, rows: DataFrame) -> "KeyedTable":
         """Copy existing rows into a new table. A table that is already in use stays as it is."""
@@ -193,28 +246,103 @@ class KeyedTable(_StoredWrites):
             self.upsert(rows)
         return self
 
-    def compact(self) -> None:
-        """Write the current rows as a new whole copy, so that reads no longer merge anything."""
-        self._replace(self.read())
-
-    def _replace(self, rows: DataFrame, token: str | None = None) -> None:
-        self._publish(self._stage(rows.withColumn(DELETED, F.lit(False)), _WHOLE, token))
-
-    def _current_writes(self) -> tuple[list[Write], list[Write]]:
-        """The last whole copy, if there is one, and the upserts since."""
-        upserts = []
-        for write in self._published():
-            if write.kind == _WHOLE:
-                return [write], upserts
-            upserts.append(write)
-        return [], upserts
-
-    def _is_fragmented(self) -> bool:
-        (whole,), upserts = self._current_writes()
-        if len(upserts) < self.COMPACT_AFTER_UPSERTS:
-            return False
-        size = self._folder.size
-        return sum(size(write.name) for write in upserts) >= self.COMPACT_AT_SHARE * size(whole.name)
+    def _newest(self, upserts: Sequence[str]) -> DataFrame:
+        changes = self._read(upserts)
+        if len(upserts) == 1:
+            return changes
+        newest = F.max_by(F.struct(*self.columns, DELETED), _WRITE)
+        values = [f"newest.{name}" for name in (*self.columns, DELETED) if name not in self.key]
+        return changes.groupBy(self.key).agg(newest.alias("newest")).select(*self.key, *values)
+
+    def _fold(self) -> None:
+        parts = self._contents()
+        sizes, kept = [self._folder.size(part) for part in parts], len(parts) - 2
+        while kept and sum(sizes[kept:]) >= self.COMPACT_AT_SHARE * sizes[kept - 1]:
+            kept -= 1
+        if kept:
+            self._revise(parts[:kept], self._newest(parts[kept:]), _CHANGES)
+        else:
+            self._revise([], self.read().withColumn(DELETED, F.lit(False)), _WHOLE)
+
+
+class SlicedTable(_RevisedWrites):
+    """A table partitioned by a slice, such as a day, so that reads and changes cost only the slices they touch.
+
+    ``slice_of`` computes a row's slice, an integer or null, and must have a bounded number of values. Rows are
+    read back with it in the column ``slice_name``. A slice that has gathered many parts is rewritten as one.
+    """
+
+    MAX_PARTS_PER_SLICE = 16
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        slice_of: Column,
+        slice_name: str = "slice",
+        sort_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, f"{schema}, {slice_name} INT", [slice_name])
+        self._row_schema, self._slice_of, self._slice_name, self._sort_by = schema, slice_of, slice_name, sort_by
+
+    def slices_of(self, rows: DataFrame) -> list[int | None]:
+        """The slices that some rows fall in."""
+        return [value for (value,) in rows.select(self._slice_of).distinct().collect()]
+
+    def read(self, slices: Collection[int | None] | None = None) -> DataFrame:
+        """The current rows of some slices, by default of all. The files of other slices are not even listed."""
+        parts = self._contents()
+        if slices is not None:
+            wanted = set(slices)
+            parts = [part for part in parts if _slice_in(part) in wanted]
+        return self._read(parts).select(self.columns)
+
+    def append(self, rows: DataFrame, token: str | None = None) -> None:
+        """Add all of the rows or none."""
+        self.rewrite([], added=rows, token=token)
+
+    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], token: str | None = None) -> None:
+        """Replace the slices that rows fall in by a ``reduce`` of their stored and new rows, such as a sum by key."""
+        if self.has_token(token):
+            return
+        if self.is_new():
+            self.append(reduce(rows), token)
+            return
+        rows = materialize(conform(rows, self._row_schema))
+        slices = self.slices_of(rows)
+        self.rewrite(slices, added=reduce(rows.union(self.read(slices).select(rows.columns))), token=token)
+
+    def rewrite(
+        self,
+        slices: Collection[int | None],
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+        added: DataFrame | None = None,
+        token: str | None = None,
+    ) -> None:
+        """Replace some slices by what ``keep`` makes of their rows, or by nothing, and add rows, all or none.
+
+        Kept rows must stay in their slice, and are written by the tasks that read them. Only added rows are
+        shuffled, and Spark splits a busy slice of those over several tasks.
+        """
+        if self.has_token(token):
+            return
+        parts, slices = self._contents(), set(slices)
+        crowded = {each for each, count in Counter(map(_slice_in, parts)).items() if count >= self.MAX_PARTS_PER_SLICE}
+        rows = self.read(crowded - slices)
+        if added is not None:
+            rows = conform(added, self._row_schema).withColumn(self._slice_name, self._slice_of).union(rows)
+        rows = rows.hint("rebalance", self._slice_name)
+        if keep and slices:
+            rows = keep(self.read(slices)).select(self.columns).union(rows)
+        replaced = slices | crowded
+        untouched = [part for part in parts if _slice_in(part) not in replaced]
+        self._revise(untouched, rows.sortWithinPartitions(self._slice_name, *self._sort_by), _CHANGES, token)
+
+
+def _slice_in(part: str) -> int | None:
+    value = part.rpartition("=")[2]
+    return None if value == _NULL_SLICE else int(value)
 
 
 class ScreenedTable:
@@ -227,10 +355,6 @@ class ScreenedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._table = Table(spark, path, f"{schema}, output STRING", partition_by=["output"])
 
-    def is_new(self) -> bool:
-        """Whether nothing has been published yet."""
-        return self._table.is_new()
-
     def append(self, rows: DataFrame, accept: Column, token: str | None = None) -> DataFrame:
         """Route each row by a condition, and return the rows of both outputs as stored."""
         routed = rows.withColumn("output", F.when(accept, "accepted").otherwise("quarantine"))

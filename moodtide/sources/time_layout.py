@@ -1,4 +1,4 @@
-"""Posts stored by day, so that a job reads only the days that its time range touches."""
+"""Rows stored by day or by range of ids, so that a job reads and rewrites only the slices that it touches."""
 
 from datetime import date
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodtide import schemas
 from moodtide.functions.clock import bigint, clamp, day_start_ms, quotient
 from moodtide.options import DAY_MS
-from moodtide.sources.tables import Table
+from moodtide.sources.tables import SlicedTable
 
 DAY_SLICE = "day_slice"
 
@@ -16,23 +16,37 @@ DAY_SLICE = "day_slice"
 _FIRST_SLICE_MS = day_start_ms(date(2000, 1, 1))
 _LAST_SLICE_MS = day_start_ms(date(2060, 1, 1))
 
+_IDS_PER_FIRST_SLICE = 2**20
+_SLICES_PER_DOUBLING = 256
+
 
 def day_slice(ms: Column | int) -> Column:
     """The slice that holds a time. A later time never has an earlier slice, so ranges map to ranges."""
     return quotient(clamp(bigint(ms), _FIRST_SLICE_MS, _LAST_SLICE_MS), DAY_MS).cast("int")
 
 
-class PostsByDay:
-    """A post table with one folder per day, and one for the posts without a timestamp."""
+def id_slice(row_id: Column) -> Column:
+    """The slice that holds an id. Ids grow with time, so a batch touches few.
+
+    Slices start at about a million ids and widen as the ids grow. Their number is thus bounded even if ids are
+    spread over all 64 bits, and none spans more than a fraction of a percent of the ids so far.
+    """
+    doublings = F.log2(1 + F.abs(row_id.cast("double")) / (_IDS_PER_FIRST_SLICE * _SLICES_PER_DOUBLING))
+    return (doublings * _SLICES_PER_DOUBLING).cast("int")
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, f"{schemas.POSTS}, {DAY_SLICE} INT", partition_by=[DAY_SLICE])
 
-    def append(self, posts: DataFrame, token: str | None = None) -> None:
-        """Store posts. Busy days are split over tasks, and files are sorted so that row groups prune too."""
-        sliced = posts.withColumn(DAY_SLICE, day_slice(F.col("post_timestamp"))).hint("rebalance", DAY_SLICE)
-        self._table.append(sliced.sortWithinPartitions(DAY_SLICE, "language", "post_timestamp"), token)
+class PostsByDay(SlicedTable):
+    """The post store: a slice for each day, and one for the posts without a timestamp.
 
-    def read(self) -> DataFrame:
-        """All posts with their slice, by which ``operators.posts.in_time_range`` skips folders."""
-        return self._table.read()
+    ``operators.posts.in_time_range`` skips slices, and files are sorted so that languages and hours prune too.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        by_day = day_slice(F.col("post_timestamp"))
+        super().__init__(spark, path, schemas.POSTS, by_day, DAY_SLICE, ["language", "post_timestamp"])
+
+    def start_from(self, posts: DataFrame) -> "PostsByDay":
+        """Copy existing posts into a new store. A store that is already in use stays as it is."""
+        if self.is_new():
+            self.append(posts)
+        return self

@@ -6,16 +6,16 @@ batch's number as its token, whatever part of it had been stored already is not
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from moodtide.functions.metrics import summed
 from moodtide.sources.session import settings
-from moodtide.sources.sizing import fits_broadcast
-from moodtide.sources.tables import KeyedTable
+from moodtide.sources.tables import KeyedTable, SlicedTable
+from moodtide.sources.workspace import temporary_steps
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -70,9 +70,6 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        operators = [each for query in queries for batch in query.recentProgress for each in batch.stateOperators]
-        if any(operator.numRowsDroppedByWatermark for operator in operators):
-            raise RuntimeError(f"rows were delivered out of order and are missing from the results in {self.work_dir}")
         return self.read()
 
     def _state_settings(self) -> dict[str, object]:
@@ -100,34 +97,21 @@ def upsert_each_batch(rows: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 
 def each_batch(rows: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand every non-empty micro-batch and its number to ``store``, which may read it several times or not at all."""
+    """Hand every micro-batch of a stateless stream, and its number, to ``store``, and then free its temporary steps."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Counting computes every partition, which stateful operators need in order to commit their state.
-            if batch.count():
-                with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": True}):
-                    store(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with temporary_steps(), settings(batch.sparkSession, {"spark.sql.adaptive.enabled": True}):
+            store(batch, batch_id)
 
     return rows.writeStream.foreachBatch(handle)
 
 
+def add_up(table: SlicedTable, counts: DataFrame, key: Sequence[str], batch_id: int) -> None:
+    """Add a batch's counts to the stored ones, once. Sums do not depend on the order in which batches come."""
+    amounts = [name for name in counts.columns if name not in key]
+    table.merge(counts, lambda rows: rows.groupBy(*key).agg(*summed(*amounts)), batch_token(batch_id))
+
+
 def batch_token(batch_id: int) -> str:
     """The token by which a table recognises a micro-batch that is delivered again."""
     return f"batch {batch_id}"
-
-
-def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose key is not stored, however long ago it may have come.
-
-    Ids grow with time, so limiting the lookup to the batch's own range lets Parquet skip nearly all older files.
-    The keys of a batch of ordinary size are broadcast, so that the stored ones are not shuffled either.
-    """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    taken = stored.where(F.col(key).between(lowest, highest)).select(key)
-    if fits_broadcast(batch.select(key)):
-        taken = taken.join(F.broadcast(batch.select(key)), key, "left_semi")
-    return batch.join(taken, key, "left_anti")

@@ -13,36 +13,49 @@ from moodtide.operators.history import stamp
 from moodtide.operators.posts import eligible
 from moodtide.operators.watchlist import Watchlist
 from moodtide.options import DEFAULT_SCOPE, MINUTE_MS, Scope, require_positive_window
-from moodtide.sources.tables import DELETED, KeyedTable, Table
+from moodtide.sources.readers import conform
+from moodtide.sources.tables import SlicedTable, Table
+from moodtide.sources.time_layout import day_slice
 from moodtide.sources.workspace import materialize
-from moodtide.streaming.job import State, StreamJob, batch_token, upsert_each_batch
+from moodtide.streaming.job import StreamJob, batch_token, each_batch
 
 DEFAULT_SILENCE_MS = 30 * MINUTE_MS
 
 _SPAN_SCHEMA = "term STRING, first_ms BIGINT, last_ms BIGINT, matches BIGINT, sentiment_sum BIGINT"
 
 
-def _span_aggregates() -> list[Column]:
-    return [F.min("post_timestamp").alias("first_ms"), F.max("post_timestamp").alias("last_ms"), *tallies()]
+def _spans(tagged: DataFrame, *by: Column) -> DataFrame:
+    """When each term's posts begin and end, and their tallies."""
+    limits = F.min("post_timestamp").alias("first_ms"), F.max("post_timestamp").alias("last_ms")
+    return conform(tagged.groupBy("term", *by).agg(*limits, *tallies()), _SPAN_SCHEMA)
 
 
-class RunningScores(StreamJob):
-    """Each term's score over all posts so far. The state has one entry per term."""
+def _united(spans: DataFrame, *by: Column) -> DataFrame:
+    limits = F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
+    return conform(spans.groupBy("term", *by).agg(*limits, *summed("matches", "sentiment_sum")), _SPAN_SCHEMA)
+
+
+def _countable(posts: DataFrame, scope: Scope) -> DataFrame:
+    return eligible(posts, scope).select("content", "post_timestamp", "sentiment")
+
 
-    state = State.IN_MEMORY
+class RunningScores(StreamJob):
+    """Each term's score over all posts so far. Every batch adds its tallies to one stored row per term."""
 
     def __init__(self, spark: SparkSession, work_dir: str, watchlist: Watchlist, scope: Scope = DEFAULT_SCOPE):
         super().__init__(spark, work_dir)
         self._watchlist, self._scope = watchlist, scope
-        self._totals = KeyedTable(spark, f"{work_dir}/term_totals", _SPAN_SCHEMA, ["term"])
+        self._totals = SlicedTable(spark, f"{work_dir}/term_totals", _SPAN_SCHEMA, F.lit(0))
 
     def outputs(self, posts: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = self._watchlist.tag(eligible(posts, self._scope)).groupBy("term").agg(*_span_aggregates())
-        return {"term_totals": upsert_each_batch(totals, self._totals)}
+        return {"term_totals": each_batch(_countable(posts, self._scope), self._store)}
 
     def read(self) -> DataFrame:
         return self._totals.read().select("term", *monitor_scores(), "first_ms", "last_ms")
 
+    def _store(self, posts: DataFrame, batch_id: int) -> None:
+        self._totals.merge(_spans(self._watchlist.tag(posts)), _united, batch_token(batch_id))
+
 
 class BatchHistory(StreamJob):
     """One history row per micro-batch and matched term, with the watchlist read afresh for every batch.
@@ -59,15 +72,13 @@ class BatchHistory(StreamJob):
         self._history = Table(spark, f"{work_dir}/batch_results", f"batch_id BIGINT, {schemas.TERM_RESULTS}")
 
     def outputs(self, posts: DataFrame) -> dict[str, DataStreamWriter]:
-        countable = eligible(posts, self._scope).select("post_id", "content", "post_timestamp", "sentiment")
-        return {"batch_results": countable.writeStream.foreachBatch(self._store)}
+        return {"batch_results": each_batch(_countable(posts, self._scope), self._store)}
 
     def read(self) -> DataFrame:
         return self._history.read()
 
     def _store(self, posts: DataFrame, batch_id: int) -> None:
-        tagged = Watchlist.load(self._read_terms()).tag(posts)
-        totals = materialize(tagged.groupBy("term").agg(*_span_aggregates()))
+        totals = materialize(_spans(Watchlist.load(self._read_terms()).tag(posts)))
         start_ms, stop_ms = totals.agg(F.min("first_ms"), F.max("last_ms")).first()
         if start_ms is not None:
             rows = stamp(totals.select("term", *monitor_scores()), start_ms, stop_ms)
@@ -79,7 +90,8 @@ class Episodes(StreamJob):
 
     A post may come at any delay and join two old episodes. Spark's session windows would either drop it or emit
     all episodes with every batch, and they gather a term's posts in one task. Here a batch is reduced to short
-    fragments, which are stitched to the stored episodes near them, and only those are rewritten.
+    fragments, which are stitched to the stored episodes of their own days, and only those days are read and
+    rewritten. An episode that crosses midnight is stored as a piece per day, and put together when it is read.
     """
 
     def __init__(
@@ -93,50 +105,26 @@ class Episodes(StreamJob):
         super().__init__(spark, work_dir)
         require_positive_window(silence_ms)
         self._watchlist, self._scope, self._silence_ms = watchlist, scope, silence_ms
-        self._episodes = KeyedTable(spark, f"{work_dir}/episodes", _SPAN_SCHEMA, ["term", "first_ms"])
+        self._episodes = SlicedTable(spark, f"{work_dir}/episodes", _SPAN_SCHEMA, day_slice(F.col("first_ms")))
 
     def outputs(self, posts: DataFrame) -> dict[str, DataStreamWriter]:
-        tagged = self._watchlist.tag(eligible(posts, self._scope)).select("term", "post_timestamp", "sentiment")
-        return {"episodes": tagged.writeStream.foreachBatch(self._store)}
+        return {"episodes": each_batch(_countable(posts, self._scope), self._store)}
 
     def read(self) -> DataFrame:
-        return self._episodes.read().select("term", "first_ms", "last_ms", "matches", polarity().alias("polarity"))
+        whole = self._stitch(self._episodes.read())
+        return whole.select("term", "first_ms", "last_ms", "matches", polarity().alias("polarity"))
 
-    def _store(self, tagged: DataFrame, batch_id: int) -> None:
+    def _store(self, posts: DataFrame, batch_id: int) -> None:
         # No silence fits inside a stretch of just that length, so all of its posts belong to one episode.
-        stretch = floor_div(F.col("post_timestamp"), self._silence_ms)
-        fragments = tagged.groupBy("term", stretch).agg(*_span_aggregates()).select(self._episodes.columns)
-        changes = self._stitch(fragments) if self._episodes.is_new() else self._merge(materialize(fragments))
-        self._episodes.upsert(changes, batch_token(batch_id))
-
-    def _merge(self, fragments: DataFrame) -> DataFrame:
-        """The episodes that fragments create or extend, and deletions for the stored ones that they swallow."""
-        reach = fragments.groupBy("term").agg(
-            (F.min("first_ms") - self._silence_ms).alias("after_ms"),
-            (F.max("last_ms") + self._silence_ms).alias("before_ms"),
-        )
-        nearby = (
-            self._episodes.read()
-            .join(reach, "term")
-            .where((F.col("last_ms") > F.col("after_ms")) & (F.col("first_ms") < F.col("before_ms")))
-            .select(self._episodes.columns)
-        )
-        stitched = materialize(self._stitch(fragments.unionByName(nearby)))
-        swallowed = nearby.join(stitched, self._episodes.key, "left_anti").withColumn(DELETED, F.lit(True))
-        return stitched.subtract(nearby).withColumn(DELETED, F.lit(False)).unionByName(swallowed)
-
-    def _stitch(self, spans: DataFrame) -> DataFrame:
-        """Merge a term's spans, of which it has at most two per ``silence_ms``, wherever no silence parts them."""
-        in_order = Window.partitionBy("term").orderBy("first_ms", "last_ms")
+        written = F.col("post_timestamp")
+        fragments = _spans(self._watchlist.tag(posts), day_slice(written), floor_div(written, self._silence_ms))
+        day = day_slice(F.col("first_ms"))
+        self._episodes.merge(fragments, lambda spans: self._stitch(spans, day), batch_token(batch_id))
+
+    def _stitch(self, spans: DataFrame, *by: Column) -> DataFrame:
+        """Merge a term's spans, of which it has at most a few per ``silence_ms``, wherever no silence parts them."""
+        in_order = Window.partitionBy("term", *by).orderBy("first_ms", "last_ms")
         pause = F.col("first_ms") - F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            spans.withColumn("after_silence", pause >= self._silence_ms)
-            .withColumn("episode", F.count_if("after_silence").over(in_order))
-            .groupBy("term", "episode")
-            .agg(
-                F.min("first_ms").alias("first_ms"),
-                F.max("last_ms").alias("last_ms"),
-                *summed("matches", "sentiment_sum"),
-            )
-            .drop("episode")
-        )
+        marked = spans.withColumn("after_silence", pause >= self._silence_ms)
+        numbered = marked.withColumn("episode", F.count_if("after_silence").over(in_order))
+        return _united(numbered, *by, F.col("episode"))

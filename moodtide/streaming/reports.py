@@ -5,11 +5,13 @@ one entry per window of the range, or one per saved search.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from moodtide.functions.metrics import TALLIES, TALLY_SCHEMA, tallies
 from moodtide.jobs.report import QueryFrequency, rejected_table
-from moodtide.operators.posts import eligible
+from moodtide.operators.joins import lookup_join
+from moodtide.operators.posts import CORE_COLUMNS, drop_incomplete, eligible
 from moodtide.operators.report import window_counts, with_metrics
 from moodtide.operators.search import (
     match_query,
@@ -20,9 +22,10 @@ from moodtide.operators.search import (
 )
 from moodtide.operators.searches import distinct_searches
 from moodtide.options import ReportRequest
-from moodtide.sources.tables import KeyedTable, Table
+from moodtide.sources.tables import KeyedTable, SlicedTable
+from moodtide.sources.time_layout import id_slice
 from moodtide.sources.workspace import materialize
-from moodtide.streaming.job import State, StreamJob, batch_token, each_batch, not_yet_stored, upsert_each_batch
+from moodtide.streaming.job import State, StreamJob, add_up, batch_token, each_batch, upsert_each_batch
 
 
 class LiveReport(StreamJob):
@@ -52,35 +55,37 @@ class StandingReports(StreamJob):
     work folder: a different set of them needs a new one.
     """
 
-    state = State.IN_MEMORY
-
     def __init__(self, spark: SparkSession, work_dir: str, requests: DataFrame):
         super().__init__(spark, work_dir)
         resolved = materialize(resolve_requests(requests))
         self.rejected = rejected_table(spark, work_dir).start_from(rejected_requests(resolved))
         self._searches = runnable_reports(resolved)
-        self._totals = KeyedTable(spark, f"{work_dir}/totals", f"request_id BIGINT, {TALLY_SCHEMA}", ["request_id"])
+        self._totals = SlicedTable(spark, f"{work_dir}/totals", f"request_id BIGINT, {TALLY_SCHEMA}", F.lit(0))
 
     def outputs(self, posts: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = match_requests(posts, self._searches).groupBy("request_id").agg(*tallies())
-        return {"totals": upsert_each_batch(totals, self._totals)}
+        return {"totals": each_batch(drop_incomplete(posts).select(*CORE_COLUMNS), self._store)}
 
     def read(self) -> DataFrame:
         every_search = self._searches.select("request_id").join(self._totals.read(), "request_id", "left")
-        return with_metrics(every_search.fillna(0, list(TALLIES)))
+        return with_metrics(every_search.select("request_id", *TALLIES).fillna(0, list(TALLIES)))
+
+    def _store(self, posts: DataFrame, batch_id: int) -> None:
+        totals = match_requests(posts, self._searches).groupBy("request_id").agg(*tallies())
+        add_up(self._totals, totals, ["request_id"], batch_id)
 
 
 class LiveQueryFrequency(StreamJob):
     """The query popularity table, fed by a stream of searches that may be delivered twice.
 
     A repeat may come any time later and may lack a timestamp, so no watermark could bound a state of seen ids.
-    They are kept in a table instead.
+    They are kept in a table instead, of which a batch reads only the ranges of ids that it touches.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, starting_counts: DataFrame):
         super().__init__(spark, work_dir)
         self._frequency = QueryFrequency(spark, work_dir).start_from(starting_counts)
-        self._counted = Table(spark, f"{work_dir}/counted_searches", "search_id BIGINT, term STRING")
+        by_id = id_slice(F.col("search_id"))
+        self._counted = SlicedTable(spark, f"{work_dir}/counted_searches", "search_id BIGINT", by_id)
 
     def outputs(self, search_log: DataFrame) -> dict[str, DataStreamWriter]:
         return {"query_frequency": each_batch(search_log.select("search_id", "search_query"), self._store)}
@@ -88,9 +93,12 @@ class LiveQueryFrequency(StreamJob):
     def read(self) -> DataFrame:
         return self._frequency.read()
 
-    def _store(self, searches: DataFrame, batch_id: int) -> None:
+    def _store(self, search_log: DataFrame, batch_id: int) -> None:
+        searches = materialize(distinct_searches(search_log))
         if not self._counted.is_new():
-            searches = not_yet_stored(searches, self._counted.read(), "search_id")
-        # For a batch that is delivered again, this returns the searches that were new the first time.
-        new = self._counted.append(distinct_searches(searches), batch_token(batch_id))
-        self._frequency.count(new, batch_token(batch_id))
+            nearby = self._counted.read(self._counted.slices_of(searches))
+            repeats = lookup_join(nearby, searches.select("search_id"), ["search_id"], "left_semi")
+            searches = materialize(searches.join(repeats, "search_id", "left_anti"))
+        # The ids are noted last, so a batch that is stopped in between finds the same searches new again.
+        self._frequency.count(searches, batch_token(batch_id))
+        self._counted.append(searches, batch_token(batch_id))

@@ -4,40 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from moodtide.jobs.store import LoadedPosts
+from moodtide.jobs.store import bad_line_table
 from moodtide.operators.changes import DEFAULT_FAMILY, decode_posts, newest_cells
-from moodtide.operators.joins import spread_join
-from moodtide.operators.lines import parse_lines
+from moodtide.operators.joins import lookup_join, spread_join
+from moodtide.operators.lines import MEMBERS, bad_lines, first_lines, parse_lines
 from moodtide.operators.posts import CORE_COLUMNS, is_complete
-from moodtide.options import HOUR_MS
-from moodtide.sources.tables import DELETED, KeyedTable, Table
-from moodtide.streaming.job import State, StreamJob, batch_token, each_batch, not_yet_stored, upsert_each_batch
+from moodtide.options import DAY_MS, HOUR_MS
+from moodtide.sources.tables import DELETED, KeyedTable, SlicedTable
+from moodtide.sources.time_layout import day_slice, id_slice
+from moodtide.sources.workspace import materialize
+from moodtide.streaming.job import State, StreamJob, batch_token, each_batch, upsert_each_batch
 
 
 class LineIngest(StreamJob):
-    """Posts from arriving JSON lines, each stored once, from the first line that brings its id.
+    """Posts from arriving JSON lines, each stored once, from the least ``line_id`` that brings its id.
 
-    Lines must be delivered in order of ``line_id`` from one micro-batch to the next. A batch's new posts and its
-    bad lines are one write. The stored posts themselves tell which ids are taken, so the stream has no state.
+    Lines may come in any order, and bad ones go to ``quarantine``. The stored posts themselves tell which ids are
+    taken, and a batch reads only the ranges of ids that it touches. New posts are appended; a range is written
+    again only if an earlier line for one of its posts comes late.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str):
         super().__init__(spark, work_dir)
-        self.loaded = LoadedPosts(spark, work_dir)
+        schema = ", ".join([*(f"{name} {kind}" for name, kind in MEMBERS.items()), "line_id BIGINT"])
+        self._posts = SlicedTable(spark, f"{work_dir}/ingested_posts", schema, id_slice(F.col("post_id")))
+        self.quarantine = bad_line_table(spark, work_dir)
 
     def outputs(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"loaded_posts": each_batch(parse_lines(lines), self._store)}
+        return {"ingested_posts": each_batch(parse_lines(lines), self._store)}
 
     def read(self) -> DataFrame:
-        return self.loaded.posts()
+        return self._posts.read().select(*MEMBERS, "line_id")
 
     def _store(self, parsed: DataFrame, batch_id: int) -> None:
-        ok = F.col("status") == "ok"
-        first_line = F.min_by(F.struct(parsed.columns), "line_id").alias("line")
-        posts = parsed.where(ok).groupBy("post_id").agg(first_line).select("line.*")
-        if not self.loaded.is_new():
-            posts = not_yet_stored(posts, self.loaded.posts(), "post_id")
-        self.loaded.store(posts.unionByName(parsed.where(~ok)), batch_token(batch_id))
+        parsed, token = materialize(parsed), batch_token(batch_id)
+        self.quarantine.append(bad_lines(parsed), token)
+        if self._posts.is_new():
+            self._posts.append(first_lines(parsed), token)
+            return
+        nearby = self._posts.read(self._posts.slices_of(parsed)).select("post_id", F.col("line_id").alias("rival"))
+        rivals = lookup_join(nearby, parsed.select("post_id"), ["post_id"], "left_semi")
+        contenders = first_lines(parsed).join(rivals, "post_id", "left")
+        winners = materialize(contenders.where(F.isnull("rival") | (F.col("line_id") < F.col("rival"))))
+        beaten = winners.where(F.isnotnull("rival")).select("post_id")
+        slices = self._posts.slices_of(beaten)
+        self._posts.rewrite(slices, lambda rows: lookup_join(rows, beaten, ["post_id"], "left_anti"), winners, token)
 
 
 class PostAssembly(StreamJob):
@@ -69,14 +80,15 @@ class ScoreJoin(StreamJob):
     """Each unscored post with the first score given within ``patience_ms`` of its arrival, or with none.
 
     A watermarked join would lose rows whenever one stream runs ahead of the other, and would hold back the newest
-    posts. Here both streams are logged to one table. Each batch pairs anew the posts that it touches, reading only
-    the part of the log near its own times, and a post is stored at once and updated when its score comes.
+    posts. Here both streams are logged to one table, by day. Each batch pairs anew the posts that it touches,
+    reading only the days next to its own rows, and a post is stored at once and updated when its score comes.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, patience_ms: int = HOUR_MS):
         super().__init__(spark, work_dir)
         self._patience_ms = patience_ms
-        self._log = Table(spark, f"{work_dir}/arrivals", "post_id BIGINT, at_ms BIGINT, sentiment INT")
+        by_day = day_slice(F.col("at_ms"))
+        self._log = SlicedTable(spark, f"{work_dir}/arrivals", "post_id BIGINT, at_ms BIGINT, sentiment INT", by_day)
         schema = "post_id BIGINT, sentiment INT, wait_ms BIGINT"
         self._pairs = KeyedTable(spark, f"{work_dir}/paired_scores", schema, ["post_id"])
 
@@ -84,25 +96,29 @@ class ScoreJoin(StreamJob):
         is_score = F.col("sentiment").isNotNull()
         unscored = posts.where(~is_score).select("post_id", F.col("stored_ms").alias("at_ms"), "sentiment")
         scores = score_updates.where(is_score).select("post_id", F.col("scored_ms").alias("at_ms"), "sentiment")
-        return {"paired_scores": unscored.unionByName(scores).writeStream.foreachBatch(self._store)}
+        return {"paired_scores": each_batch(unscored.unionByName(scores), self._store)}
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
     def _store(self, arrivals: DataFrame, batch_id: int) -> None:
-        logged = self._log.append(arrivals, batch_token(batch_id))
-        earliest, latest = logged.agg(F.min("at_ms"), F.max("at_ms")).first()
-        if earliest is None:
+        arrivals = materialize(arrivals)
+        if not (days := self._log.slices_of(arrivals)):
             return
+        self._log.append(arrivals, batch_token(batch_id))
 
-        def near(within_ms: int) -> DataFrame:
-            return self._log.read().where(F.col("at_ms").between(earliest - within_ms, latest + within_ms)).distinct()
-
+        # A new score can matter to a post up to the patience away, and that post's other scores lie as far again.
+        post_days = self._within_patience(days)
+        nearby = self._log.read(self._within_patience(post_days))
+        touched = materialize(lookup_join(nearby, arrivals.select("post_id"), ["post_id"], "left_semi").distinct())
         is_score = F.col("sentiment").isNotNull()
-        posts = near(self._patience_ms).where(~is_score).select("post_id", F.col("at_ms").alias("stored_ms"))
-        touched = posts.join(logged.select("post_id").distinct(), "post_id", "left_semi")
-        scores = near(2 * self._patience_ms).where(is_score)
-        self._pairs.upsert(self._first_scores(touched, scores), batch_token(batch_id))
+        posts = touched.where(~is_score & F.col("slice").isin(post_days))
+        pairs = self._first_scores(posts.select("post_id", F.col("at_ms").alias("stored_ms")), touched.where(is_score))
+        self._pairs.upsert(pairs, batch_token(batch_id))
+
+    def _within_patience(self, days: list[int]) -> list[int]:
+        reach = -(-self._patience_ms // DAY_MS)
+        return sorted({day + step for day in days for step in range(-reach, reach + 1)})
 
     def _first_scores(self, posts: DataFrame, scores: DataFrame) -> DataFrame:
         wait = F.col("at_ms") - F.col("stored_ms")

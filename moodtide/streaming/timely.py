@@ -1,8 +1,7 @@
 """Live views over timely posts, those stored within an hour of their timestamp.
 
-Posts must be delivered in order of ``stored_ms`` from one micro-batch to the next; inside a batch any order will
-do. A timely post is then never more than two hours behind an earlier timely one. So a watermark of that length
-drops none of them, and keeps the state to the last few hours of each term.
+Whether a post is timely depends on the post alone, and each batch adds its tallies to stored ones. So files may
+come in any order, and there is no watermark behind which a post could be lost.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,18 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from moodtide import schemas
-from moodtide.functions.metrics import polarity
+from moodtide.functions.clock import bigint
+from moodtide.functions.metrics import polarity, tallies
 from moodtide.operators.posts import eligible
+from moodtide.operators.report import window_counts
 from moodtide.operators.watchlist import Watchlist
 from moodtide.options import DEFAULT_SCOPE, HOUR_MS, MINUTE_MS, Scope
-from moodtide.sources.files import Folder
-from moodtide.sources.tables import KeyedTable, Table
-from moodtide.streaming.job import State, StreamJob, batch_token, each_batch, upsert_each_batch
+from moodtide.sources.tables import DELETED, KeyedTable, SlicedTable, Table
+from moodtide.sources.time_layout import day_slice
+from moodtide.sources.workspace import materialize
+from moodtide.streaming.job import StreamJob, add_up, batch_token, each_batch
 
 MAX_LAG_MS = HOUR_MS
 SLIDE_MS = 15 * MINUTE_MS
 
-_END_OF_FEED = "end of feed"
+_KEY = ("term", "window_end")
 
 
 def is_timely() -> Column:
@@ -30,61 +32,45 @@ def is_timely() -> Column:
     return F.col("stored_ms").between(written - MAX_LAG_MS, written + MAX_LAG_MS)
 
 
-def _hourly_totals(tagged: DataFrame, event_ms: Column, slide_ms: int, anchor_ms: int, amount: Column) -> DataFrame:
-    """The ``count`` of posts and the ``sum`` of an amount per term and hour-long ``window``, with the watermark."""
-    hour = F.window("event_time", *(f"{ms} milliseconds" for ms in (HOUR_MS, slide_ms, anchor_ms % slide_ms)))
-    return (
-        tagged.select("term", F.timestamp_millis(event_ms).alias("event_time"), amount.alias("amount"))
-        .withWatermark("event_time", f"{2 * MAX_LAG_MS} milliseconds")
-        .groupBy("term", hour)
-        .agg(F.count("*").alias("count"), F.sum("amount").alias("sum"))
-    )
-
-
-def _window_rows(totals: DataFrame, amount: str) -> DataFrame:
-    end = F.unix_millis("window.end").alias("window_end")
-    return totals.select("term", end, F.col("count").alias("matches"), F.col("sum").alias(amount))
+def _window_table(spark: SparkSession, path: str, amount: str) -> SlicedTable:
+    schema = f"term STRING, window_end BIGINT, matches BIGINT, {amount} BIGINT"
+    return SlicedTable(spark, path, schema, day_slice(F.col("window_end")))
 
 
 class SlidingTerms(StreamJob):
     """Each term's last hour, refreshed every quarter hour. Eligible posts that are not timely go to ``stale``."""
 
-    state = State.IN_MEMORY
-
     def __init__(self, spark: SparkSession, work_dir: str, watchlist: Watchlist, scope: Scope = DEFAULT_SCOPE):
         super().__init__(spark, work_dir)
         self._watchlist, self._scope = watchlist, scope
-        schema = "term STRING, window_end BIGINT, matches BIGINT, sentiment_sum BIGINT"
-        self._windows = KeyedTable(spark, f"{work_dir}/sliding_windows", schema, ["term", "window_end"])
+        self._windows = _window_table(spark, f"{work_dir}/sliding_windows", "sentiment_sum")
         self.stale = Table(spark, f"{work_dir}/stale_posts", schemas.POSTS)
 
     def outputs(self, posts: DataFrame) -> dict[str, DataStreamWriter]:
-        posts = eligible(posts, self._scope)
-        # Spark's windows are closed on the left. A millisecond earlier, a post falls as in right-closed ones.
-        event_ms = F.col("post_timestamp") - 1
-        tagged = self._watchlist.tag(posts.where(is_timely()))
-        totals = _hourly_totals(tagged, event_ms, SLIDE_MS, self._scope.start_ms, F.col("sentiment"))
-        return {
-            "sliding_windows": upsert_each_batch(_window_rows(totals, "sentiment_sum"), self._windows),
-            "stale_posts": each_batch(posts.where(~is_timely()), self._set_aside),
-        }
+        return {"sliding_windows": each_batch(eligible(posts, self._scope), self._store)}
 
     def read(self) -> DataFrame:
-        return self._windows.read().select("term", "window_end", "matches", polarity().alias("polarity"))
+        return self._windows.read().select(*_KEY, "matches", polarity().alias("polarity"))
 
-    def _set_aside(self, posts: DataFrame, batch_id: int) -> None:
-        self.stale.append(posts, batch_token(batch_id))
+    def _store(self, posts: DataFrame, batch_id: int) -> None:
+        self.stale.append(posts.where(~is_timely()), batch_token(batch_id))
+
+        # Posts are counted once, per quarter hour, and only those tallies are repeated for their four windows.
+        written = F.col("post_timestamp")
+        quarter_end = (written + F.pmod(self._scope.start_ms % SLIDE_MS - written, bigint(SLIDE_MS))).alias("end")
+        quarters = self._watchlist.tag(posts.where(is_timely())).groupBy("term", quarter_end).agg(*tallies())
+        ends = F.sequence("end", F.col("end") + HOUR_MS - SLIDE_MS, bigint(SLIDE_MS))
+        windows = quarters.select("term", F.explode(ends).alias("window_end"), "matches", "sentiment_sum")
+        add_up(self._windows, windows, _KEY, batch_id)
 
 
 class NegativeAlerts(StreamJob):
     """Alerts that are raised when most of a term's posts in an hour are negative, and cleared when they are not.
 
-    An hour is judged once the watermark has closed it, and only if it has ``min_matches`` posts. The alert table is
-    also the state between batches: a term is in alert exactly if its last row says "raised".
+    An hour is judged as soon as it has ``min_matches`` posts, and again whenever more come, so an alert may be
+    corrected or withdrawn while its hour fills. A term is in alert exactly if its last row says "raised".
     """
 
-    state = State.IN_MEMORY
-
     def __init__(
         self,
         spark: SparkSession,
@@ -95,42 +81,42 @@ class NegativeAlerts(StreamJob):
     ):
         super().__init__(spark, work_dir)
         self._watchlist, self._scope, self._min_matches = watchlist, scope, min_matches
+        self._hours = _window_table(spark, f"{work_dir}/term_hours", "neg_matches")
         schema = "term STRING, window_end BIGINT, alert STRING, matches BIGINT, neg_matches BIGINT"
-        self._alerts = Table(spark, f"{work_dir}/alerts", schema)
+        self._alerts = KeyedTable(spark, f"{work_dir}/alerts", schema, _KEY)
 
     def outputs(self, posts: DataFrame) -> dict[str, DataStreamWriter]:
-        start_ms = self._scope.start_ms
-        # This turns Spark's left-closed windows into report windows: closed on the right, the first at both ends.
-        event_ms = F.greatest(F.col("post_timestamp") - 1, F.lit(start_ms))
-        tagged = self._watchlist.tag(eligible(posts, self._scope).where(is_timely()))
-        totals = _hourly_totals(tagged, event_ms, HOUR_MS, start_ms, (F.col("sentiment") < 0).cast("int"))
-        return {"alerts": each_batch(totals, self._store)}
+        timely = eligible(posts, self._scope).where(is_timely())
+        return {"alerts": each_batch(timely.select("content", "post_timestamp", "sentiment"), self._store)}
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def finish(self) -> DataFrame:
-        """Declare the feed ended: judge the newest hours, which no later post will close, and return all alerts."""
-        checkpoint = self.checkpoint("alerts")
-        if Folder(self.spark, checkpoint).holds("state"):
-            open_hours = self.spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
-            self._alerts.append(self._judge(open_hours), _END_OF_FEED)
-        return self.read()
-
-    def _store(self, closed_hours: DataFrame, batch_id: int) -> None:
-        if self._alerts.has_token(_END_OF_FEED):
-            raise RuntimeError(f"the feed of {self.work_dir} was declared ended; further posts need a new work folder")
-        self._alerts.append(self._judge(closed_hours), batch_token(batch_id))
-
-    def _judge(self, totals: DataFrame) -> DataFrame:
-        in_alert = self.read().groupBy("term").agg((F.max_by("alert", "window_end") == "raised").alias("in_alert"))
+    def _store(self, posts: DataFrame, batch_id: int) -> None:
+        hours = window_counts(self._watchlist.tag(posts), self._scope.start_ms, HOUR_MS, by=["term"])
+        hours = materialize(hours.select(*_KEY, "matches", "neg_matches"))
+        since_ms = hours.agg(F.min("window_end")).first()[0]
+        if since_ms is not None:
+            add_up(self._hours, hours, _KEY, batch_id)
+            self._alerts.upsert(self._corrections(since_ms), batch_token(batch_id))
+
+    def _corrections(self, since_ms: int) -> DataFrame:
+        """What changes in the alerts if the hours from a time on are judged anew. Earlier hours are not read."""
+        stored, recent = self.read(), F.col("window_end") >= since_ms
+        hours = self._hours.read().where((F.col("slice") >= day_slice(since_ms)) & recent)
+        alerts = materialize(self._judge(hours, stored.where(~recent)))
+        withdrawn = stored.where(recent).join(alerts, list(_KEY), "left_anti").withColumn(DELETED, F.lit(True))
+        return alerts.subtract(stored.where(recent)).withColumn(DELETED, F.lit(False)).unionByName(withdrawn)
+
+    def _judge(self, hours: DataFrame, earlier_alerts: DataFrame) -> DataFrame:
+        in_alert = earlier_alerts.groupBy("term").agg((F.max_by("alert", "window_end") == "raised").alias("in_alert"))
         is_bad = 2 * F.col("neg_matches") > F.col("matches")
         previous = F.lag(is_bad).over(Window.partitionBy("term").orderBy("window_end"))
         return (
-            _window_rows(totals, "neg_matches")
-            .where(F.col("matches") >= self._min_matches)
+            hours.where(F.col("matches") >= self._min_matches)
             .join(in_alert, "term", "left")
             .withColumn("was_bad", F.coalesce(previous, "in_alert", F.lit(False)))
             .where(is_bad != F.col("was_bad"))
             .withColumn("alert", F.when(is_bad, "raised").otherwise("cleared"))
+            .select(self._alerts.columns)
         )

@@ -12,8 +12,7 @@ import pyarrow.parquet as pq
 from moodtide import schemas
 from moodtide.functions.metrics import METRICS
 from moodtide.options import DAY_MS, DEFAULT_STOP_MS, DEFAULT_WINDOW_MS, HOUR_MS
-from moodtide.plans.inputs import COLLECTION_END_MS
-from moodtide.plans.monitoring import WEEKLY_CLOCKS
+from moodtide.plans.saved import COLLECTION_END_MS, WEEKLY_CLOCKS
 from tests.support import START, arrow_table, at
 
 _PIECES = (
@@ -74,13 +73,25 @@ def _posts(chance: random.Random) -> list[tuple]:
     written.append(("filler " * 3000 + "x" * 5000 + " oxmerq", time(), -1, "en", "dee"))
     written += [("@ann zunqor again", START + 5, chance.choice([-1, 0, 1]), "en", "hot") for _ in range(600)]
     ids = chance.sample(range(-5, 3 * len(written)), len(written))
-    posts = []
+    posts = _reposts()
     for post_id, row in zip(ids, written):
         plausible = row[1] if row[1] and START - 1 <= row[1] <= WEEKLY_CLOCKS[-1] + 1 else START
         posts.append((post_id, *row, plausible + chance.choice(lags)))
     return sorted(posts, key=lambda row: row[-1])
 
 
+def _reposts() -> list[tuple]:
+    chance = random.Random(4)
+    prefixes = ["", "", "RT @ann: ", "RT @Ann: ", "RT @b_7: RT @ann: ", "RT @ann: RT @é: ", "RT @: ", "RT @ann:"]
+
+    def repost(post_id: int) -> tuple:
+        content = chance.choice(prefixes) + chance.choice(["", " ", "hm", "Hm", "hm\n😀 RT @cy: ", f"m{post_id % 9}"])
+        ms, nick = chance.choice([None, 0, *(START + n * HOUR_MS // 2 for n in range(9))]), chance.choice(_NICKS)
+        return post_id, content, ms, chance.choice(_SENTIMENTS), chance.choice(["en", "en", "es"]), nick, START
+
+    return [repost(10**6 + n) for n in range(200)]
+
+
 def _term_results() -> list[tuple]:
     quarter = DEFAULT_WINDOW_MS
     spans = [(0, 4 * quarter), (4 * quarter + 1, DAY_MS), (DAY_MS + 6 * quarter, 2 * DAY_MS), (quarter, 2 * quarter)]

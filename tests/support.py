@@ -2,12 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtide import schemas
@@ -28,6 +30,8 @@ _ARROW_TYPES = {
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -102,3 +106,22 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def plan_text(result: DataFrame) -> str:
     """The physical plan that Spark would start with."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files anywhere under a folder."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupt files on purpose for the length of a block, so that whatever reads one of them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    try:
+        for path in contents:
+            path.write_bytes(b"not parquet")
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)

@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
-from moodtide.cli import build_parser, main
-from moodtide.options import Scope
-from moodtide.plans import all_plans, reports
+from moodtide.cli import build_parser, main, run
+from moodtide.operators.posts import eligible
+from moodtide.options import InvalidOption, Scope
+from moodtide.plans import all_plans, reports, store
 from tests.support import assert_same
 
 
@@ -22,14 +23,35 @@ def test_every_plan_is_a_command():
         ("term_scores in --language none", "language", None),
         ("match_query in --query none", "query", "none"),
         ("report_multi_resolution in --window-sizes 5 10", "window_sizes", [5, 10]),
-        ("forecast_term_volume in --last-day 2020-02-29", "last_day", date(2020, 2, 29)),
-        ("stream_negative_alerts in --no-feed-ended", "feed_ended", False),
+        ("forecast_term_volume in --first-day 2020-01-01 --last-day 2020-02-29", "last_day", date(2020, 2, 29)),
+        ("load_terms in --jdbc-option url=jdbc:example://db?a=b", "jdbc_option", [("url", "jdbc:example://db?a=b")]),
     ],
 )
 def test_flags_take_the_types_of_the_options(command, option, value):
     assert getattr(build_parser().parse_args(command.split()), option) == value
 
 
+def test_commands_assume_no_search_clock_or_date(capsys):
+    parser = build_parser()
+    assert parser.parse_args(["sentiment_report", "in"]).query == "."
+    assert parser.parse_args(["monitor_terms", "in"]).now_ms is None
+    assert not parser.parse_args(["monitor_terms_resumed", "in", "--clocks", "5"]).stopped_runs
+    with pytest.raises(SystemExit):
+        parser.parse_args(["expire_old_posts", "in"])
+    assert "required: --cutoffs" in capsys.readouterr().err
+
+
+def test_a_report_on_a_named_store_counts_the_scores_merged_into_it(spark, awkward, work_dir):
+    def matches(*flags):
+        return run(spark, build_parser().parse_args(["global_counts", awkward, *flags])).first().matches
+
+    with pytest.raises(InvalidOption, match="no post store"):
+        matches("--post-store", work_dir)
+    merged = store.merge_score_updates(spark, awkward, work_dir=work_dir)
+    rescored = store.scan_posts(spark, awkward).drop("sentiment").join(merged, "post_id")
+    assert matches("--post-store", f"{work_dir}/posts") == eligible(rescored).count() != matches()
+
+
 def test_a_plan_runs_with_its_options_and_writes_its_result(spark, awkward, work_dir):
     main(["window_metrics", awkward, "--output", work_dir, *"--query New --language es --window-ms 60000".split()])
     expected = reports.window_metrics(spark, awkward, query="new", scope=Scope("es"), window_ms=60_000)

@@ -2,11 +2,11 @@
 
 import pytest
 
-from moodtide.plans import all_plans
 from moodtide.plans.definitions import defining_sql
+from moodtide.plans.saved import all_runs
 from tests.support import assert_same, connect
 
-PLANS = all_plans()
+PLANS = all_runs()
 DEFINED = [name for name, plan in PLANS.items() if defining_sql(plan)]
 
 
@@ -33,7 +33,8 @@ def test_on_empty_tables(spark, empty, name):
     if name in DEFINED:
         assert_as_defined(spark, name, empty, may_be_empty=True)
     else:
-        assert PLANS[name](spark, empty).count() == {"write_report": 1, "report_json": 2}.get(name, 0)
+        reports = {"write_report": 1, "report_json": 2, "jobs_on_updated_store": 1}
+        assert PLANS[name](spark, empty).count() == reports.get(name, 0)
 
 
 @pytest.mark.parametrize(
@@ -54,6 +55,8 @@ def test_on_empty_tables(spark, empty, name):
         "merge_post_cells",
         "merge_score_updates",
         "sentiment_at_search_time",
+        "searched_term_scores",
+        "repost_cascades",
         "conversation_circles",
         "stream_score_join",
         "stream_monitor_terms",

@@ -12,8 +12,9 @@ from moodtide.functions.clock import day_start_ms, post_day
 from moodtide.operators import estimates
 from moodtide.operators.posts import in_scope, with_norm
 from moodtide.options import DAY_MS, DEFAULT_SCOPE, EVERY_LANGUAGE, Scope
-from moodtide.plans import audience, reports, store
-from moodtide.plans.inputs import FIRST_FULL_DAY, Inputs
+from moodtide.plans import audience, saved, store
+from moodtide.plans.inputs import Inputs
+from moodtide.plans.saved import FIRST_FULL_DAY
 from tests.support import START, assert_same, rows, sample_dir
 
 AUDIENCES = {"huge": (0, 90_000), "half": (45_000, 135_000), "edge": (76_000, 90_000), "sliver": (87_000, 91_000)}
@@ -88,6 +89,13 @@ def test_audience_overlap(tagged, authored):
             assert true < 0.15
 
 
+def test_an_account_in_every_audience_does_not_pair_all_terms(spark):
+    own_accounts = spark.range(9000).selectExpr("concat('t', id div 30) AS term", "id % 30 + id div 60 * 30 AS account")
+    members = own_accounts.union(spark.range(300).selectExpr("concat('t', id)", "-1"))
+    twins = [tuple(sorted([f"t{n}", f"t{n + 1}"])) for n in range(0, 300, 2)]
+    assert_same(estimates.overlap_candidates(members, 0.1), twins)
+
+
 @pytest.mark.parametrize("table_size", [2**17, 2**8], ids=["sketched", "recounted"])
 def test_frequent_words(spark, awkward, table_size):
     long_tail = spark.range(80_000).selectExpr(
@@ -126,8 +134,8 @@ def test_arrival_lags_are_real_lags_near_their_rank(spark, awkward, scale):
 
 def test_the_preview_is_close_to_the_full_report(spark):
     data_dir = sample_dir("sf0.1")
-    preview = {end: rest for end, *rest in rows(reports.sampled_report_preview(spark, data_dir))}
-    for end, matches, polarity in rows(reports.daily_report(spark, data_dir), "window_end", "matches", "polarity"):
+    preview = {end: rest for end, *rest in rows(saved.sampled_report_preview(spark, data_dir))}
+    for end, matches, polarity in rows(saved.daily_report(spark, data_dir), "window_end", "matches", "polarity"):
         sampled, estimate, sampled_polarity = preview.pop(end, (0, 0, None))
         assert estimate == 10 * sampled
         assert abs(estimate - matches) <= 20 + 15 * math.sqrt(matches)

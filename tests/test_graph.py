@@ -92,11 +92,17 @@ def test_planted_communities_are_found_whatever_the_layout_of_the_input(spark):
     assert rows(find_communities(frame(spark, edges[::-1], SCHEMA).repartition(5))) == rows(found)
 
 
+def test_communities_keep_merging_as_long_as_that_pays(spark):
+    chain = [(f"n{n}", f"n{n + 1}", 1) for n in range(4000)]
+    found = find_communities(frame(spark, chain, SCHEMA), tolerance=0.03)
+    assert modularity(chain, dict(rows(found, "name", "group"))) > 0.95
+
+
 def test_graphs_too_large_to_broadcast_give_the_same_results(spark, request):
     edges = frame(spark, [edge for edge in tangle() if not edge[0].startswith("chain")], SCHEMA)
-    split, ranks = rows(find_communities(edges, levels=2, sweeps=2)), dict(rows(pagerank(edges), "name", "rank"))
+    split, ranks = rows(find_communities(edges, tolerance=0.2)), dict(rows(pagerank(edges), "name", "rank"))
     request.getfixturevalue("nothing_fits")
-    assert rows(find_communities(edges, levels=2, sweeps=2)) == split
+    assert rows(find_communities(edges, tolerance=0.2)) == split
     assert dict(rows(pagerank(edges), "name", "rank")) == pytest.approx(ranks, rel=1e-3)
 
 

@@ -8,15 +8,17 @@ import numpy as np
 import pytest
 
 from moodtide.functions.clock import day_start_ms
+from moodtide.models.associations import PASSAGE_WORDS, Passages
 from moodtide.models.forecast import forecast_week
 from moodtide.models.related_terms import suggest_related_terms
 from moodtide.models.rhythms import cluster_rhythms
 from moodtide.models.sentiment import predict_with_holdout
-from moodtide.models.topics import discover_topics
+from moodtide.models.topics import UNASSIGNED, discover_topics
 from moodtide.operators.watchlist import Watchlist
 from moodtide.options import DAY_MS, DEFAULT_SCOPE, HOUR_MS
-from moodtide.plans import language, trends
-from moodtide.plans.inputs import FIRST_FULL_DAY, Inputs
+from moodtide.plans import language, saved, trends
+from moodtide.plans.inputs import Inputs
+from moodtide.plans.saved import FIRST_FULL_DAY
 from tests.support import frame, post, rows, sample_dir, table, terms
 
 TAGGED = "term STRING, post_timestamp BIGINT, sentiment INT"
@@ -44,7 +46,7 @@ def chatter(spark):
 
 
 def test_sentiment_beats_guessing_on_held_out_posts(spark, sample):
-    tested = rows(language.predict_sentiment(spark, sample).where("subset = 'test'"), "actual", "predicted")
+    tested = rows(saved.predict_sentiment(spark, sample).where("subset = 'test'"), "actual", "predicted")
     commonest = max(Counter(actual for actual, _ in tested).values())
     assert sum(actual == predicted for actual, predicted in tested) >= commonest + 0.4 * len(tested)
 
@@ -64,7 +66,7 @@ def test_sentiment_is_learned_from_the_training_posts_alone(spark):
 
 
 def test_the_forecast_beats_repeating_last_week(spark, sample):
-    found = np.array(rows(trends.forecast_term_volume(spark, sample), "matches", "baseline", "forecast"))
+    found = np.array(rows(saved.forecast_term_volume(spark, sample), "matches", "baseline", "forecast"))
     assert (found[:, 2] >= 0).all()
     assert np.abs(found[:, 2] - found[:, 0]).sum() < 0.8 * np.abs(found[:, 1] - found[:, 0]).sum()
 
@@ -107,7 +109,8 @@ def test_there_are_no_more_clusters_than_distinct_rhythms(spark):
 
 
 def test_planted_topics_are_found_with_their_words_and_mood(chatter):
-    found = {row.topic: row for row in discover_topics(chatter, 8, min_share=0.002, max_share=0.5).collect()}
+    found = {row.topic: row for row in discover_topics(chatter, 8, max_share=0.5).collect()}
+    assert found.pop(UNASSIGNED).matches == 2
     assert len(found) == len(SUBJECTS)
     for name, (nickname, sentiment, company) in SUBJECTS.items():
         topic = found[min(name.split())]
@@ -121,3 +124,33 @@ def test_nicknames_are_suggested_though_they_never_meet_their_term(spark, chatte
     best = dict(rows(found.where("suggestion_rank = 1"), "term", "suggestion"))
     assert {name: best[name] for name in SUBJECTS} == {name: subject[0] for name, subject in SUBJECTS.items()}
     assert not any(word == "goal" or word.startswith("filler") for (word,) in rows(found, "suggestion"))
+
+
+def test_a_rare_subject_is_a_topic_too(spark):
+    crowd = [post(n, f"only{n}") for n in range(10_000)]
+    rare = [post(-n, f"quokka island visit{n}") for n in range(1, 9)]
+    found = discover_topics(table(spark, "posts", crowd + rare), 8, max_share=0.5)
+    assert rows(found, "leading_words", "matches") == [("", 10_000), ("island quokka", 8)]
+
+
+def test_topic_volumes_add_up_to_the_sample(spark, sample):
+    found = language.discover_topics(spark, sample).collect()
+    assert sum(row.matches for row in found) == Inputs(spark, sample).eligible(DEFAULT_SCOPE).count()
+    assert any("zunqor" in row.leading_words.split() for row in found)
+
+
+def test_a_phrase_has_its_context_wherever_it_lies_and_however_long_it_is(spark):
+    def own_words(post_id, count):
+        return " ".join(f"p{post_id}w{n}" for n in range(count))
+
+    long_phrase = own_words(999, PASSAGE_WORDS + 5)
+    posts = [post(n, f"{own_words(n, PASSAGE_WORDS - 1)} ice cream cone {own_words(n, 40)} far") for n in range(5)]
+    posts += [post(n, f"{long_phrase} indeed {own_words(n, 1)}") for n in range(5, 10)]
+    watchlist = Watchlist.load(terms(spark, "ice cream", long_phrase))
+    found = Passages(table(spark, "posts", posts)).term_associations(watchlist)
+    assert rows(found, "term", "word") == [("ice cream", "cone"), (long_phrase, "indeed")]
+
+
+def test_the_plural_of_the_busiest_term_is_suggested_in_the_sample(spark):
+    found = rows(language.suggest_related_terms(spark, sample_dir("sf0.1")), "term", "suggestion")
+    assert ("zunqor", "zunqors") in found

@@ -7,12 +7,16 @@ import pytest
 
 from moodtide.jobs import monitor
 from moodtide.operators.history import audit
-from moodtide.operators.watchlist import INLINE_LIMIT_SETTING, Watchlist, load_terms
+from moodtide.operators.posts import eligible
+from moodtide.operators.quality import link_losses
+from moodtide.operators.watchlist import DEFAULT_INLINE_LIMIT, INLINE_LIMIT_SETTING, Watchlist, load_terms
+from moodtide.options import DAY_MS, Scope
 from moodtide.plans import monitoring as plans
+from moodtide.plans.saved import COLLECTION_END_MS
 from moodtide.sources.session import settings
 from moodtide.sources.sizing import BROADCAST_LIMIT_SETTING
 from tests.examples import POSTS, WATCHLIST
-from tests.support import assert_same, at, post, rows, table, terms
+from tests.support import START, assert_same, at, frame, plan_text, post, rows, table, terms
 
 
 @pytest.fixture
@@ -59,6 +63,26 @@ def test_every_way_of_matching_equals_trying_each_term_on_each_post(spark, limit
         assert len(sets) == len({n for n, _ in held})
 
 
+@pytest.mark.parametrize("entries", [DEFAULT_INLINE_LIMIT, DEFAULT_INLINE_LIMIT + 1])
+def test_equal_posts_without_an_id_keep_a_row_each_whatever_the_length_of_the_list(spark, entries):
+    watchlist = Watchlist.load(terms(spark, "new", *(f"other{n}" for n in range(entries - 1))))
+    assert rows(watchlist.with_terms(frame(spark, [("so new",)] * 2, "content STRING"))) == [("so new", ["new"])] * 2
+
+
+def test_only_words_after_a_link_are_lost_to_it(spark):
+    texts = ["look at http://tea.example/x", "tea http://t.example/x", "tea t.example now", "see t.example/x my tea"]
+    posts = table(spark, "posts", [post(*each) for each in enumerate(texts)])
+    found = link_losses(posts, Watchlist.load(terms(spark, "tea")))
+    assert rows(found, "written_posts", "bare_posts", "lost_posts") == [(2, 1, 1)]
+
+
+@pytest.mark.parametrize("plan", [plans.term_scores, plans.monitor_terms])
+def test_scores_come_in_term_order(spark, awkward, plan):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = [row.term for row in plan(spark, awkward).collect()]
+    assert len(found) > 8 and found == sorted(found)
+
+
 def test_a_very_long_phrase_is_matched_whole(spark):
     phrase = " ".join(f"w{n}" for n in range(500))
     posts = table(spark, "posts", [post(1, f"so {phrase}"), post(2, f"so {phrase}x"), post(3, phrase)])
@@ -137,3 +161,23 @@ def test_each_language_has_its_own_mark(spark, work_dir):
     assert run(10, post(1, "a b", 5, language="")) == [("", at(0), 1)]
     second = [post(n, "a b", ms, language=language) for n, (ms, language) in enumerate([(6, ""), (15, ""), (6, "es")])]
     assert run(20, *second) == [("", at(11), 1), ("es", at(0), 1)]
+
+
+def test_one_language_alone_resumes_from_its_own_mark(spark, awkward, work_dir):
+    together = plans.monitor_all_languages(spark, awkward, now_ms=COLLECTION_END_MS)
+    for language in ("es", "en"):
+        alone = plans.monitor_terms(spark, awkward, language=language, now_ms=COLLECTION_END_MS, work_dir=work_dir)
+        assert_same(alone, together.where(together.language == language).drop("language"))
+
+
+@pytest.mark.parametrize("named", [64, 2])
+def test_each_languages_mark_reaches_the_scan(spark, awkward, monkeypatch, named):
+    monkeypatch.setattr(monitor, "_LANGUAGES_PER_SCAN", named)
+    marks = {"es": START + DAY_MS, "en": START + 9 * DAY_MS, "": START + 20 * DAY_MS}
+    posts = spark.read.parquet(f"{awkward}/posts.parquet")
+    unread = monitor.unread_posts(posts, frame(spark, marks.items(), "language STRING, start_ms BIGINT"), 2 * START)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        plan = plan_text(unread)
+    assert f"And(EqualTo(language,es),GreaterThanOrEqual(post_timestamp,{marks['es']}))" in plan
+    assert f"GreaterThanOrEqual(post_timestamp,{marks['en']})" in plan and str(START) not in plan
+    assert unread.count() == sum(eligible(posts, Scope(*mark, 2 * START)).count() for mark in marks.items())

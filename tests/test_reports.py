@@ -1,19 +1,22 @@
 """The on-demand report, from matching to the stored document."""
 
 import json
+import re
 
 import pytest
 
 from moodtide.functions.metrics import METRICS
 from moodtide.jobs.report import QueryFrequency, rejected_table, report_table, run_report, run_report_queue
-from moodtide.operators import report
+from moodtide.operators import report, search
 from moodtide.operators.posts import eligible, with_norm
 from moodtide.operators.search import Search, match_query
 from moodtide.options import InvalidOption, ReportRequest, Scope
 from moodtide.plans import reports as plans
+from moodtide.plans import saved
 from moodtide.plans.inputs import Inputs
+from moodtide.sources.tables import KeyedTable
 from tests.examples import POSTS, SCOPE
-from tests.support import assert_same, at, post, rows, table
+from tests.support import assert_same, at, plan_text, post, rows, table
 
 SPARK_SECTIONS = [
     ("2000", 1.0, 2, 2, 0, 2, 1.0, 0, 0.0),
@@ -116,6 +119,39 @@ def test_a_queue_runs_its_valid_reports_and_sets_the_others_aside(spark, posts,
     assert rows(frequency.read()) == [("love", 1), ("new", 1), ("phone", 0), ("spark", 5)]
 
 
+def requests_for(spark, queries):
+    queue = [(n, None, query, None, SCOPE.start_ms, SCOPE.stop_ms, None, None, None) for n, query in enumerate(queries)]
+    return search.runnable_reports(search.resolve_requests(table(spark, "report_requests", queue)))
+
+
+@pytest.mark.parametrize("per_pass", [200, 2])
+def test_each_request_matches_as_it_does_alone_and_no_pattern_varies_by_row(spark, posts, monkeypatch, per_pass):
+    monkeypatch.setattr(search, "SEARCHES_PER_PASS", per_pass)
+    queries = ["spark", "#Spark", "+ york", ".", "@spark", "spark|phone", r"\bspark\b", "^new", "e$", '"é"|k']
+    matched = search.match_requests(posts, requests_for(spark, queries))
+    alone = [rows(match_query(eligible(posts, SCOPE), query), "post_id") for query in queries]
+    assert rows(matched, "request_id", "post_id") == [(n, *found) for n, own in enumerate(alone) for found in own]
+    assert not re.search(r"RLIKE\([^)]*pattern#", plan_text(matched))
+
+
+def test_requests_that_match_nothing_meet_no_post(spark, posts, monkeypatch):
+    monkeypatch.setattr(search, "interval_join", lambda hits, *_: hits)
+    queries = ["spark", *(f"absent{n}" for n in range(1900)), *(f"^absent{n}" for n in range(100))]
+    assert search.match_requests(eligible(posts, SCOPE), requests_for(spark, queries)).count() == 5
+
+
+def test_a_scheduled_report_stays_out_of_the_archive_of_searches(spark, awkward, work_dir, archive):
+    plans.write_report(spark, awkward, work_dir=work_dir)
+    assert archive.is_new()
+
+
+def test_counting_searches_scans_their_log_once(spark, awkward, frequency, monkeypatch):
+    written = []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, changes, token: written.append(changes))
+    frequency.count(Inputs(spark, awkward).table("search_log").selectExpr("search_query AS term"))
+    assert plan_text(*written).count("ReadSchema: struct<search_query") == 1
+
+
 @pytest.mark.parametrize(("start", "size"), [(7, 5), (-13, 4), (3, 1)])
 def test_each_millisecond_falls_in_the_first_window_that_ends_at_or_after_it(spark, start, size):
     times = range(start, start + 30)
@@ -131,7 +167,7 @@ def test_windows_are_rendered_in_numeric_order(spark):
 
 
 def test_documents_hold_the_same_numbers_as_the_tables(spark, awkward):
-    nobody, found = sorted(plans.report_json(spark, awkward).collect())
+    nobody, found = sorted(saved.report_json(spark, awkward).collect())
     assert (nobody.search_query, nobody.window_count, nobody.matches) == ("@nobody", 0, 0)
     assert json.loads(nobody.result) == {"global": dict.fromkeys(METRICS, 0), "windows": {}}
 
@@ -139,23 +175,23 @@ def test_documents_hold_the_same_numbers_as_the_tables(spark, awkward):
     assert list(document["global"]) == list(METRICS)
     assert isinstance(document["global"]["matches"], int)
     assert (found.window_count, found.matches) == (len(document["windows"]), document["global"]["matches"])
-    assert_same(plans.sentiment_metrics(spark, awkward), [tuple(document["global"].values())])
+    assert_same(saved.sentiment_metrics(spark, awkward), [tuple(document["global"].values())])
     windows = [(int(end), *metrics.values()) for end, metrics in document["windows"].items()]
     assert_same(plans.window_metrics(spark, awkward, query="zunqor").drop("window_rank"), windows)
 
 
 def test_a_scheduled_report_reads_back_as_its_table(spark, awkward):
     stored = report.unfold_documents(plans.write_report(spark, awkward).select("result")).where("section <> 'global'")
-    daily = rows(plans.daily_report(spark, awkward, query=".").drop("window_rank"))
+    daily = rows(saved.daily_report(spark, awkward, query=".").drop("window_rank"))
     assert_same(stored, [(str(end), *metrics) for end, *metrics in daily])
 
 
 def test_the_daily_report_comes_sorted(spark, awkward):
-    ranks = [row.window_rank for row in plans.daily_report(spark, awkward).collect()]
+    ranks = [row.window_rank for row in saved.daily_report(spark, awkward).collect()]
     assert ranks == list(range(1, len(ranks) + 1))
 
 
-@pytest.mark.parametrize("plan", [plans.window_metrics, plans.report_dense_series])
+@pytest.mark.parametrize("plan", [plans.window_metrics, saved.report_dense_series])
 def test_a_long_series_is_the_same_when_ordered_in_blocks(spark, awkward, monkeypatch, plan):
     in_one_block = rows(plan(spark, awkward))
     monkeypatch.setattr(report, "WINDOWS_PER_BLOCK", 7)

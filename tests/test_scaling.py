@@ -1,23 +1,28 @@
 """The properties that keep jobs cheap on large, skewed inputs."""
 
+import math
 import random
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from moodtide.operators import trends
 from moodtide.operators.authors import opinion_changes
 from moodtide.operators.joins import interval_join, lookup_join, spread_join
 from moodtide.options import DEFAULT_SCOPE
-from moodtide.plans import all_plans, audience
+from moodtide.plans import audience
 from moodtide.plans.definitions import defining_sql
 from moodtide.plans.inputs import Inputs
+from moodtide.plans.saved import FIRST_FULL_DAY, LAST_FULL_DAY, all_runs
 from moodtide.sources.session import settings
+from moodtide.sources.workspace import materialize
 from tests import awkward_tables
-from tests.support import assert_same, connect, frame, plan_text, post, rows
+from tests.support import assert_same, connect, frame, plan_text, post, rows, sample_dir
 
-PLANS = all_plans()
+PLANS = all_runs()
 
 SHUFFLES = {
     "normalize_posts": 0,
@@ -25,7 +30,8 @@ SHUFFLES = {
     "tag_terms": 0,
     "match_any_term": 0,
     "window_counts": 1,
-    "term_scores": 1,
+    "term_counts": 1,
+    "term_scores": 2,
     "term_window_series": 1,
     "report_json": 2,
     "report_by_language": 2,
@@ -71,7 +77,7 @@ def test_the_empty_query_cleans_no_text(spark, sample):
 
 
 @pytest.mark.parametrize("join", [lookup_join, spread_join])
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_table_too_large_to_broadcast_is_joined_whole_with_its_hot_key_spread(spark, nothing_fits, join, how):
     posts = spark.range(6000).selectExpr("id AS post_id", "IF(id % 2 = 0, 0, nullif(id % 101, 7)) AS key")
     table = spark.range(80).selectExpr("int(id % 60) AS key", "id AS value")
@@ -102,6 +108,16 @@ def test_a_huge_post_and_a_huge_search_are_matched_whole_without_quadratic_work(
     found.unpersist()
 
 
+def test_few_of_all_pairs_of_series_are_multiplied_out(spark):
+    tagged = Inputs(spark, sample_dir("sf0.1")).tagged(DEFAULT_SCOPE)
+    units = materialize(trends.unit_series(trends.daily_series(tagged, FIRST_FULL_DAY, LAST_FULL_DAY)))
+    names, vectors = zip(*rows(units))
+    alike = {(names[a], names[b]) for a, b in zip(*np.nonzero(np.triu(np.corrcoef(vectors), 1) >= 0.8))}
+    candidates = rows(trends.correlation_candidates(units, 0.8))
+    assert alike <= set(candidates)
+    assert len(candidates) < math.comb(len(names), 2) / 3
+
+
 def test_the_interval_join_equals_testing_every_pair(spark):
     chance = random.Random(2)
     times = [*range(-40, 300), -(2**63), 2**63 - 1]

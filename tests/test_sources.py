@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 from moodtide.jobs.monitor import run_monitor
 from moodtide.operators.posts import in_time_range
 from moodtide.options import DAY_MS
+from moodtide.plans.inputs import Inputs, Sources
+from moodtide.plans.reports import sentiment_report
 from moodtide.sources.jdbc import JdbcTable
 from moodtide.sources.readers import FILE_FORMATS, read_table
 from moodtide.sources.session import settings
-from moodtide.sources.tables import KeyedTable, Table
-from moodtide.sources.time_layout import DAY_SLICE, PostsByDay
-from moodtide.sources.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from moodtide.sources.tables import KeyedTable, SlicedTable, Table
+from moodtide.sources.time_layout import DAY_SLICE, PostsByDay, id_slice
+from moodtide.sources.workspace import SHARED_FOLDER_SETTING, materialize, release, shared_folder, temporary_steps
 from tests.examples import POSTS
-from tests.support import START, at, frame, post, rows, table, terms
+from tests.support import START, assert_same, at, frame, post, rows, table, terms
 
 SCHEMA = "value STRING, id BIGINT"
 
@@ -63,6 +66,55 @@ def test_upserts_and_deletions_equal_a_dictionary_across_compactions(spark, work
     assert rows(stored.read(), "id", "value") == kept
 
 
+def test_many_small_upserts_leave_few_folders_and_never_rewrite_a_large_table(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER_UPSERTS", 3)
+    monkeypatch.setattr(KeyedTable, "KEPT_VERSIONS", 2)
+    stored = KeyedTable(spark, work_dir, SCHEMA, ["id"])
+    stored.start_from(spark.range(20_000).withColumn("value", F.md5(F.col("id").cast("string"))))
+    for step in range(24):
+        stored.upsert(frame(spark, [("new", step, step % 2 == 1)], f"{SCHEMA}, deleted BOOLEAN"), f"step {step}")
+        assert len(list(Path(work_dir).glob("write=*"))) <= 8
+    stored.upsert(frame(spark, [("replayed", 0)], SCHEMA), "step 0")
+    assert rows(stored.read().where("id < 24")) == [("new", step) for step in range(0, 24, 2)]
+    assert [path.name[:16] for path in Path(work_dir).glob("*-whole-*")] == ["write=0000000001"]
+
+
+def test_a_sliced_table_folds_crowded_slices_and_frees_only_what_it_wrote(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(SlicedTable, "MAX_PARTS_PER_SLICE", 3)
+    earlier_run, stored = (SlicedTable(spark, work_dir, SCHEMA, F.length("value")) for _ in range(2))
+    expected = [("a", -1), ("bb", -1), (None, -1)]
+    earlier_run.append(frame(spark, expected, SCHEMA))
+    for step in range(7):
+        stored.append(frame(spark, [("a", step)], SCHEMA), f"step {step}")
+        expected.append(("a", step))
+    stored.free()
+    stored.append(frame(spark, [("replayed", 0)], SCHEMA), "step 0")
+    assert_same(stored.read().drop("slice"), expected)
+    assert rows(stored.read([2, None])) == [("bb", -1, 2), (None, -1, None)]
+    (left_behind,) = stored.unused_folders()
+    assert "write=0000000001" in left_behind and len(list(Path(work_dir).glob("*/slice=1"))) <= 4
+
+
+def test_id_slices_are_narrow_at_first_and_few_in_all(spark):
+    ids = frame(spark, [(0,), (500_000,), (5_000_000,), (2**63 - 1,), (-(2**63),)], "id BIGINT")
+    first, second, third, *extremes = (value for (value,) in rows(ids.select(id_slice(F.col("id")))))
+    assert first == second < third and max(extremes) < 10_000
+
+
+def test_temporary_steps_are_freed_and_nothing_else(spark, work_dir):
+    def exists(stored):
+        return Path(urlparse(stored.inputFiles()[0]).path).exists()
+
+    spark.range(3).write.parquet(work_dir)
+    given, kept = spark.read.parquet(work_dir), materialize(spark.range(3))
+    with temporary_steps():
+        temporary = materialize(given)
+    release(given)
+    assert exists(given) and exists(kept) and not exists(temporary)
+    release(kept)
+    assert not exists(kept)
+
+
 def test_the_time_layout_loses_nothing_and_reads_only_the_days_asked_for(spark, work_dir):
     times = [None, -(2**63), -1, 0, 1_500_000_000, 2**63 - 1, *(START + day * DAY_MS for day in range(5))]
     posts = [post(n, " Odd\n" if n % 2 else "", ms, stored_ms=1) for n, ms in enumerate(times)]
@@ -113,3 +165,30 @@ def test_the_monitor_resumes_from_a_database_and_writes_to_it_in_one_transaction
     (written,) = saved
     assert written.rdd.getNumPartitions() == 1
     assert rows(written) == [("new", at(2001), at(3500), 1, 1.0, 1.0), ("spark", at(2001), at(3500), 1, 1.0, 0.5)]
+
+
+def test_a_report_keeps_its_archive_and_counts_in_a_database_and_can_be_repeated(spark, awkward, monkeypatch):
+    # No database is involved: Spark's JDBC load and save are replaced by a dictionary of DataFrames.
+    database = {name: table(spark, name, []).withColumn("run", F.lit("")) for name in ("reports", "query_frequency")}
+    load_files = DataFrameReader.load
+
+    def note_table(io, **options):
+        io.dbtable = options.get("dbtable")
+        return io
+
+    def load(reader, path=None):
+        return load_files(reader, path) if path else database[reader.dbtable]
+
+    def save(writer):
+        database[writer.dbtable] = database[writer.dbtable].unionByName(writer._df)
+
+    for kind in (DataFrameReader, DataFrameWriter):
+        monkeypatch.setattr(kind, "options", note_table)
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+
+    sources = Sources(awkward, {name: JdbcTable(spark, name, "run", dbtable=name) for name in database})
+    for run_id in ("monday", "monday", "tuesday"):
+        sentiment_report(spark, sources, query="New", run_id=run_id)
+    assert rows(database["reports"], "search_query", "run") == [("new", "monday"), ("new", "tuesday")]
+    assert rows(Inputs(spark, sources).frequency().read()) == [("new", 2)]

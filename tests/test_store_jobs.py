@@ -6,16 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodtide.jobs import store
+from moodtide.jobs.expiry import Expiry
 from moodtide.jobs.window_counts import WindowCounts
 from moodtide.operators.archive import check_reports
 from moodtide.operators.posts import eligible
 from moodtide.operators.report import window_counts
-from moodtide.options import DEFAULT_SCOPE, DEFAULT_WINDOW_MS
-from moodtide.plans import searches
+from moodtide.operators.watchlist import Watchlist
+from moodtide.options import DAY_MS, DEFAULT_SCOPE, DEFAULT_WINDOW_MS
+from moodtide.plans import monitoring, reports, searches, streams
 from moodtide.plans import store as plans
-from moodtide.plans.inputs import Inputs
+from moodtide.plans.definitions import defining_sql
+from moodtide.plans.inputs import Inputs, Sources
+from moodtide.plans.saved import COLLECTION_END_MS
 from moodtide.sources.readers import read_lines
-from tests.support import START, assert_same, rows
+from moodtide.sources.time_layout import DAY_SLICE
+from tests.support import START, assert_same, connect, post, rows, table, terms
 
 
 @pytest.fixture
@@ -59,7 +64,7 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, awkward, inputs, work_dir,
     posts = store.post_table(spark, work_dir).start_from(inputs.table("posts"))
     with stopped("posts"):
         plan(spark, awkward, work_dir=work_dir)
-    assert_same(posts.read(), inputs.table("posts"))
+    assert_same(posts.read().drop(DAY_SLICE), inputs.table("posts"))
 
     assert_same(plan(spark, awkward, work_dir=work_dir), plan(spark, awkward))
     merged = rows(posts.read())
@@ -70,7 +75,8 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, awkward, inputs, work_dir,
 def test_a_score_merge_keeps_other_columns_and_sets_unknown_posts_aside_once(spark, awkward, inputs, work_dir):
     plans.merge_score_updates(spark, awkward, work_dir=work_dir)
     assert set(rows(plans.merge_score_updates(spark, awkward, work_dir=work_dir), "outcome")) == {("unchanged",)}
-    assert_same(store.post_table(spark, work_dir).read().drop("sentiment"), inputs.table("posts").drop("sentiment"))
+    stored = store.post_table(spark, work_dir).read()
+    assert_same(stored.drop("sentiment", DAY_SLICE), inputs.table("posts").drop("sentiment"))
     assert rows(store.unmatched_update_table(spark, work_dir).read()) == [(-99, 1, START), (-98, None, START)]
 
 
@@ -93,3 +99,70 @@ def test_refreshed_window_counts_equal_a_recount_of_the_merged_posts(spark, inpu
         counts.refresh(reversals)
     counts.refresh(reversals)
     assert_current_with(reversals)
+
+
+def test_merges_leave_the_files_of_days_without_a_change_alone(spark, work_dir):
+    written = [post(day, "hi", START + day * DAY_MS) for day in range(5)]
+    posts = store.post_table(spark, work_dir).start_from(table(spark, "posts", written))
+
+    def file_of_each_post():
+        return set(rows(posts.read().select("post_id", F.input_file_name())))
+
+    before = file_of_each_post()
+    next_day = (START + 3 * DAY_MS).to_bytes(8, "big")
+    cells = [(1, "primary", "content", 1, b"hi"), (2, "primary", "post_timestamp", 1, next_day)]
+    store.merge_cells(posts, table(spark, "post_cells", cells))
+    updates = table(spark, "score_updates", [(1, 1, START), (4, -1, START)])
+    store.merge_scores(posts, updates, store.unmatched_update_table(spark, work_dir))
+    assert sorted(post_id for post_id, _ in before & file_of_each_post()) == [0, 1, 3]
+    days = rows(posts.read().select("post_id", F.col(DAY_SLICE) - START // DAY_MS, "sentiment"))
+    assert days == [(0, 0, 1), (1, 1, 1), (2, 3, 1), (3, 3, 1), (4, 4, -1)]
+
+
+def test_both_jobs_on_the_updated_store_equal_their_definitions_applied_in_turn(spark, awkward, inputs, work_dir):
+    database = connect(awkward)
+    new_posts = f"""
+        FROM posts UNION ALL BY NAME
+        SELECT * EXCLUDE (line_id), {COLLECTION_END_MS} AS stored_ms
+        FROM ({defining_sql(streams.stream_ingest_posts)}) ANTI JOIN posts USING (post_id)"""
+    rescored = f"""
+        SELECT posts.* REPLACE (merged.sentiment AS sentiment)
+        FROM posts JOIN ({defining_sql(plans.merge_score_updates)}) AS merged USING (post_id)"""
+    for step, statement in enumerate([new_posts, defining_sql(plans.merge_post_cells), rescored]):
+        database.execute(f"CREATE TABLE step{step} AS {statement}; CREATE OR REPLACE VIEW posts AS FROM step{step}")
+    expected = database.sql(f"""
+        WITH windows AS ({defining_sql(reports.window_metrics)}), scores AS ({defining_sql(monitoring.monitor_terms)})
+        SELECT 'report', 'global', 1, sum(matches), sum(polarity * matches) / sum(matches) FROM windows
+        UNION ALL SELECT 'report', window_end::VARCHAR, window_rank + 1, matches, polarity FROM windows
+        UNION ALL SELECT 'monitor', term, row_number() OVER (ORDER BY term), processed_posts, result FROM scores""")
+
+    posts = store.post_table(spark, f"{work_dir}/elsewhere").start_from(inputs.table("posts"))
+    sources = Sources(awkward, {"posts": posts})
+    found = plans.jobs_on_updated_store(spark, sources, now_ms=COLLECTION_END_MS, work_dir=work_dir)
+    assert_same(found, expected.fetchall())
+    set_aside = rows(store.bad_line_table(spark, work_dir).read())
+
+    plans.jobs_on_updated_store(spark, sources, work_dir=work_dir)
+    assert_same(posts.read().drop(DAY_SLICE), database.sql("FROM posts").fetchall())
+    assert set_aside and rows(store.bad_line_table(spark, work_dir).read()) == set_aside
+
+
+def test_an_expiry_counts_every_post_once_wherever_it_is_stopped(spark, work_dir, stopped):
+    written = [post(n, "so new", START + n // 3 * DAY_MS, stored_ms=n + 1) for n in range(6)]
+    posts = store.post_table(spark, work_dir).start_from(table(spark, "posts", [*written, post(9, None, stored_ms=1)]))
+    expiry = Expiry(spark, posts, Watchlist.load(terms(spark, "new")))
+
+    def totals():
+        return [row[1:] for row in rows(expiry.daily_totals(), "post_day", "expired_posts", "kept_posts")]
+
+    with stopped("posts"):
+        expiry.expire(6)
+    assert totals() == [(0, 3), (0, 3)]
+    with stopped("posts", after_publishing=True):
+        expiry.expire(3)
+    assert totals() == [(2, 1), (0, 3)]
+    for _ in range(2):
+        expiry.expire(5)
+    assert totals() == [(3, 0), (1, 2)]
+    assert rows(posts.read().drop(DAY_SLICE)) == written[4:]
+    assert posts.unused_folders() == []

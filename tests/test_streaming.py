@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodtide import schemas
-from moodtide.options import DEFAULT_SCOPE, HOUR_MS, MINUTE_MS, ReportRequest
+from moodtide.jobs.store import LoadedPosts
+from moodtide.options import DAY_MS, DEFAULT_SCOPE, HOUR_MS, MINUTE_MS, ReportRequest
 from moodtide.plans import monitoring, streams
 from moodtide.plans.definitions import defining_sql
 from moodtide.plans.inputs import BATCH_BYTES_SETTING, Inputs
@@ -19,7 +20,7 @@ from moodtide.streaming.monitor import BatchHistory
 from moodtide.streaming.reports import LiveReport
 from moodtide.streaming.store import LineIngest
 from moodtide.streaming.timely import SlidingTerms
-from tests.support import START, arrow_table, assert_same, connect, post, rows
+from tests.support import START, arrow_table, assert_same, connect, data_files, post, rows, unreadable
 
 
 class Feed:
@@ -60,12 +61,11 @@ class Feed:
         (streams.stream_negative_alerts, ["posts"], "alerts"),
         (streams.stream_score_join, ["posts", "score_updates"], "paired_scores"),
         (streams.stream_assemble_posts, ["post_cells"], "complete_posts"),
-        (streams.stream_ingest_posts, ["post_lines"], "loaded_posts"),
+        (streams.stream_ingest_posts, ["post_lines"], "ingested_posts"),
     ],
 )
 def test_batches_stops_and_replays_change_nothing(spark, awkward, tmp_path, work_dir, stopped, plan, streamed, written):
     feed = Feed(tmp_path, awkward, streamed)
-    more_to_come = {"feed_ended": False} if plan is streams.stream_negative_alerts else {}
 
     def deliver(third):
         """A second stream delivers in the opposite order, so either may be far ahead of the other."""
@@ -73,7 +73,7 @@ def test_batches_stops_and_replays_change_nothing(spark, awkward, tmp_path, work
             feed.deliver_third(name, part)
 
     def resume():
-        return plan(spark, feed.path, work_dir=work_dir, **more_to_come)
+        return plan(spark, feed.path, work_dir=work_dir)
 
     deliver(0)
     resume()
@@ -88,17 +88,22 @@ def test_batches_stops_and_replays_change_nothing(spark, awkward, tmp_path, work
     assert_same(plan(spark, feed.path, work_dir=work_dir), expected)
 
 
-@pytest.mark.parametrize(("order", "batches"), [((0, 1, 2), 3), ((2, 0, 1), 1)])
-def test_an_ordered_stream_is_cut_into_batches_only_if_its_files_are_in_order(
-    spark, awkward, tmp_path, work_dir, order, batches
-):
-    feed = Feed(tmp_path, awkward, ["post_lines"])
-    for third in order:
-        feed.deliver_third("post_lines", third)
+@pytest.mark.parametrize(
+    ("plan", "streamed"),
+    [
+        (streams.stream_ingest_posts, "post_lines"),
+        (streams.stream_term_sliding, "posts"),
+        (streams.stream_negative_alerts, "posts"),
+    ],
+)
+def test_shuffled_files_in_bounded_batches_lose_nothing(spark, awkward, tmp_path, work_dir, plan, streamed):
+    feed = Feed(tmp_path, awkward, [streamed])
+    for third in (2, 0, 1):
+        feed.deliver_third(streamed, third)
     with settings(spark, {BATCH_BYTES_SETTING: 1}):
-        posts = streams.stream_ingest_posts(spark, feed.path, work_dir=work_dir)
-    assert_same(posts, connect(awkward).sql(defining_sql(streams.stream_ingest_posts)).fetchall())
-    assert len(list(Path(work_dir, "loaded_posts").iterdir())) == batches
+        result = plan(spark, feed.path, work_dir=work_dir)
+    assert_same(result, connect(awkward).sql(defining_sql(plan)).fetchall())
+    assert len(list(Path(work_dir).glob("checkpoints/*/commits/[0-9]"))) == 3
 
 
 def test_the_rows_of_the_batch_history_add_up_to_the_totals(spark, awkward, tmp_path, work_dir, stopped):
@@ -153,25 +158,53 @@ def test_an_older_cell_never_undoes_a_deletion(spark, empty, tmp_path, work_dir)
     assert posts_after(2, content=b"older") == []
 
 
-def test_the_watermark_keeps_the_latest_possible_timely_post(spark, awkward, tmp_path, work_dir):
+def test_the_earliest_and_the_latest_possible_timely_posts_count(spark, awkward, tmp_path, work_dir):
     feed = Feed(tmp_path, awkward, ["posts"])
     stored_ms = START + 5 * HOUR_MS
     for ids, lag in [((1, 2, 3), -HOUR_MS), ((4, 5, 6), HOUR_MS)]:
         feed.deliver("posts", *(post(n, "so new", stored_ms - lag, -1, stored_ms=stored_ms) for n in ids))
         windows = streams.stream_term_sliding(spark, feed.path, work_dir=work_dir)
-        streams.stream_negative_alerts(spark, feed.path, work_dir=work_dir, feed_ended=False)
+        streams.stream_negative_alerts(spark, feed.path, work_dir=work_dir)
     assert rows(windows, "matches") == [(3,)] * 8
     alerts = streams.stream_negative_alerts(spark, feed.path, work_dir=work_dir)
     assert rows(alerts) == [("new", stored_ms - HOUR_MS, "raised", 3, 3)]
 
 
-def test_posts_delivered_out_of_order_are_not_dropped_silently(spark, awkward, tmp_path, work_dir):
+def test_late_posts_move_and_withdraw_alerts(spark, awkward, tmp_path, work_dir):
     feed = Feed(tmp_path, awkward, ["posts"])
-    feed.deliver("posts", post(1, "so new", START + 9 * HOUR_MS))
-    streams.stream_term_sliding(spark, feed.path, work_dir=work_dir)
-    feed.deliver("posts", post(2, "so new", START))
-    with pytest.raises(RuntimeError, match="out of order"):
-        streams.stream_term_sliding(spark, feed.path, work_dir=work_dir)
+
+    def alerts_after(hour, sentiment):
+        feed.deliver("posts", *(post(n, "so new", START + hour * HOUR_MS, sentiment) for n in range(3)))
+        stored = streams.stream_negative_alerts(spark, feed.path, work_dir=work_dir)
+        return [((end - START) // HOUR_MS, alert) for end, alert in rows(stored, "window_end", "alert")]
+
+    assert alerts_after(90, -1) == [(90, "raised")]
+    assert alerts_after(2, -1) == [(2, "raised")]
+    assert alerts_after(90, 1) == [(2, "raised"), (90, "cleared")]
+
+
+def _post_on(day):
+    return post(day, "so new", START + day * DAY_MS)
+
+
+@pytest.mark.parametrize(
+    ("plan", "streamed", "stored", "row_at"),
+    [
+        (streams.stream_term_episodes, "posts", "episodes", _post_on),
+        (streams.stream_term_sliding, "posts", "sliding_windows", _post_on),
+        (streams.stream_score_join, "posts", "arrivals", lambda day: post(day, "", START + day * DAY_MS, None)),
+        (streams.stream_query_frequency, "search_log", "counted_searches", lambda n: (n << 22, None, f"q{n}", None)),
+        (streams.stream_ingest_posts, "post_lines", "ingested_posts", lambda n: (n, f'{{"post_id": {n << 22}}}')),
+    ],
+)
+def test_an_old_row_does_not_make_a_batch_read_the_history(spark, awkward, tmp_path, plan, streamed, stored, row_at):
+    feed, work_dir = Feed(tmp_path, awkward, [streamed, "score_updates"]), str(tmp_path / "work")
+    feed.deliver(streamed, row_at(10), row_at(20))
+    plan(spark, feed.path, work_dir=work_dir)
+    feed.deliver(streamed, row_at(1), row_at(30))
+    with unreadable(data_files(f"{work_dir}/{stored}")):
+        resumed = plan(spark, feed.path, work_dir=work_dir)
+    assert_same(resumed, plan(spark, feed.path))
 
 
 def test_a_table_partitioned_by_day_and_language_is_streamed_whole(spark, awkward, tmp_path):
@@ -190,9 +223,9 @@ def test_side_outputs_hold_what_was_set_aside(spark, awkward, work_dir):
 
     ingest = LineIngest(spark, work_dir)
     ingest.catch_up(inputs.stream("post_lines"))
-    in_one_go = LineIngest(spark, f"{work_dir}/batch").loaded
+    in_one_go = LoadedPosts(spark, work_dir)
     in_one_go.load(inputs.table("post_lines"))
-    assert_same(ingest.loaded.quarantine(), in_one_go.quarantine())
+    assert_same(ingest.quarantine.read(), in_one_go.quarantine())
 
 
 def test_a_job_can_keep_running(spark, empty, tmp_path, work_dir):
