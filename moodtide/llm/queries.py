@@ -99,13 +99,12 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts_after_masking(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's tokens, mask its personal identifiers, and update the count from just those edits."""
     counter = TokenCounter(spark, tokenizer_file(TOKENIZER, tokenizer_dir))
-    counted = counter.count(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     masks = F.transform(
         F.reverse(spans.merge(find_identifiers(whole_text()))),
         lambda span: span.withField("replacement", spans.placeholder(span)),
     )
-    edited = counter.edit(counted.withColumns({"tokens_before": F.col("n_tokens"), "masks": masks}), F.col("masks"))
-    return edited.select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", masks.alias("masks"))
+    return counter.edit(docs, F.col("masks")).select(
         "doc_id",
         "tokens_before",
         F.size("masks").alias("n_edits"),

@@ -9,11 +9,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from moodtide.llm.batches import boundaries, code_points_before, text_function, utf8
+from moodtide.llm.batches import boundaries, chunks, code_points_before, text_function, utf8
 from moodtide.llm.encoding import Encoder, SharedEncoder
 from moodtide.llm.rows import packed, unpacked, whole_text
 
@@ -22,6 +23,7 @@ SEGMENTS_PER_LEAF = 16
 # Both arrays are binary trees in heap order: node 1 is the root, node n has the children 2n and 2n + 1.
 _TREE = pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])
 _EDITED = pa.struct([("text", pa.string()), ("tree", _TREE), ("encoded_chars", pa.int64())])
+_UPDATE = pa.struct([("built", _TREE), ("edited", _EDITED)])
 
 
 class TokenCounter:
@@ -39,29 +41,37 @@ class TokenCounter:
         tree = text_function(self._trees, _TREE)(whole_text())
         return docs.withColumn("token_tree", tree).withColumn("n_tokens", _root(F.col("token_tree")))
 
-    def edit(self, counted: DataFrame, edits: Column) -> DataFrame:
-        """Apply edits to counted documents: update ``text``, ``token_tree`` and ``n_tokens``, add ``encoded_chars``.
+    def edit(self, docs: DataFrame, edits: Column) -> DataFrame:
+        """Apply edits: update ``text``, ``token_tree`` and ``n_tokens``; add ``tokens_before`` and ``encoded_chars``.
 
         ``edits`` is an array of structs of ``start``, exclusive ``end`` and ``replacement``. They are applied in
         order, each to the code points that the former left, so list spans of one text from the last to the first.
         Positions outside the text are moved to its nearer end. An end that is null or before the start inserts,
         a null replacement deletes, and an edit that is null or has no start is skipped. A null text is edited as
-        an empty one. A row without edits stays as it is, and its text is not even handed to Python.
-        """
-        rows = packed(counted, edits=F.filter(edits, lambda edit: edit["start"].isNotNull()))
-        touched = F.size("edits") > 0
-        inputs = F.when(touched, whole_text("row.text")), F.when(touched, F.col("row.token_tree")), F.col("edits")
-
-        def apply_edits(texts: pa.Array, trees: pa.Array, edit_lists: pa.Array) -> pa.Array:
-            return pa.array(map(self._edited, texts, trees, edit_lists), _EDITED, size=len(texts))
+        an empty one.
 
-        rows = rows.withColumn("edited", F.arrow_udf(apply_edits, from_arrow_type(_EDITED))(*inputs))
-        tree = F.coalesce("edited.tree", "row.token_tree")
+        A row that has no tree yet is counted first, in the same pass. One that has a tree and no edits stays as it
+        is, and its text is not even handed to Python.
+        """
+        tree_type = from_arrow_type(_TREE).simpleString()
+        stored = F.col("token_tree") if ("token_tree", tree_type) in docs.dtypes else F.lit(None).cast(tree_type)
+        rows = packed(docs, edits=F.filter(edits, lambda edit: edit["start"].isNotNull()), tree=stored)
+        needed = (F.size("edits") > 0) | F.isnull("tree")
+        inputs = F.when(needed, whole_text("row.text")).otherwise(""), F.when(needed, F.col("tree")), F.col("edits")
+
+        def update(texts: pa.Array, trees: pa.Array, edit_lists: pa.Array) -> pa.Array:
+            updates = [self._update(texts[chunk], trees[chunk], edit_lists[chunk]) for chunk in chunks(texts)]
+            return pa.chunked_array(updates, _UPDATE).combine_chunks()
+
+        rows = rows.withColumn("update", F.arrow_udf(update, from_arrow_type(_UPDATE))(*inputs))
+        before = F.coalesce("tree", "update.built")
+        after = F.coalesce("update.edited.tree", before)
         return unpacked(
-            rows.withColumn("row", F.col("row").withField("text", F.coalesce("edited.text", "row.text"))),
-            token_tree=tree,
-            n_tokens=_root(tree),
-            encoded_chars=F.coalesce("edited.encoded_chars", F.lit(0)),
+            rows.withColumn("row", F.col("row").withField("text", F.coalesce("update.edited.text", "row.text"))),
+            token_tree=after,
+            n_tokens=_root(after),
+            tokens_before=_root(before),
+            encoded_chars=F.coalesce("update.edited.encoded_chars", F.lit(0)),
         )
 
     def _trees(self, texts: pa.Array) -> pa.Array:
@@ -71,14 +81,18 @@ class TokenCounter:
         arrays = [pa.ListArray.from_arrays(offsets, sums) for sums in np.concatenate(trees, axis=1)]
         return pa.StructArray.from_arrays(arrays, type=_TREE)
 
-    def _edited(self, text: pa.Scalar, tree: pa.Scalar, edits: pa.Scalar) -> tuple | None:
-        if not text.is_valid:
-            return None
-        sums = np.stack([tree[name].values.to_numpy() for name in _TREE.names])
-        document = EditableText(self._encoder.local(), text.as_py(), sums)
-        for edit in edits.as_py():
-            document.replace(edit["start"], edit["end"] or 0, edit["replacement"] or "")
-        return document.text(), tuple(document.sums), document.encoded_chars
+    def _update(self, texts: pa.Array, trees: pa.Array, edit_lists: pa.Array) -> pa.Array:
+        # A text that has its tree is repeated zero times, and so costs nothing to encode.
+        uncounted = pc.binary_repeat(texts, trees.is_null().cast(pa.int64()))
+        built, edited = self._trees(uncounted), [None] * len(texts)
+        for row in pc.indices_nonzero(edit_lists.value_lengths()).to_pylist():
+            tree = trees[row] if trees[row].is_valid else built[row]
+            sums = np.stack([tree[name].values.to_numpy() for name in _TREE.names])
+            document = EditableText(self._encoder.local(), texts[row].as_py(), sums)
+            for edit in edit_lists[row].as_py():
+                document.replace(edit["start"], edit["end"] or 0, edit["replacement"] or "")
+            edited[row] = document.text(), tuple(document.sums), document.encoded_chars
+        return pa.StructArray.from_arrays([built, pa.array(edited, _EDITED)], type=_UPDATE)
 
 
 def _root(tree: Column) -> Column:

@@ -69,7 +69,7 @@ def test_counts_stay_exact_over_stored_rounds_of_random_edits(spark, name, work_
         wanted.append(text)
 
     counter = TokenCounter(spark, tokenizer_file(name))
-    counter.edit(counter.count(spark.createDataFrame(cases, EDITED)), F.slice("changes", 1, 6)).write.parquet(work_dir)
+    counter.edit(spark.createDataFrame(cases, EDITED), F.slice("changes", 1, 6)).write.parquet(work_dir)
     edited = rows(counter.edit(spark.read.parquet(work_dir), F.slice("changes", 7, 6)), "doc_id", "text", "n_tokens")
     assert edited == [(i, text, len(ids)) for i, (text, ids) in enumerate(zip(wanted, whole_ids(name, wanted)))]
 
@@ -81,9 +81,9 @@ def counter(spark):
 
 def test_an_edit_of_a_very_long_text_encodes_only_its_surroundings(spark, counter):
     text = prose(200_000, 1)
-    docs = spark.createDataFrame([(1, text, [(900_000, 900_004, "new")])], EDITED)
-    edited = counter.edit(counter.count(docs), F.col("changes"))
-    ((n_tokens, encoded_chars),) = rows(edited, "n_tokens", "encoded_chars")
+    docs = spark.createDataFrame([(1, text, [(900_000, 900_004, "new")])] * 3, EDITED).coalesce(1)
+    edited = counter.edit(docs, F.col("changes"))
+    ((n_tokens, encoded_chars),) = set(rows(edited, "n_tokens", "encoded_chars"))
     assert n_tokens == len(whole_ids(TOKENIZERS[0], [text[:900_000] + "new" + text[900_004:]])[0])
     assert encoded_chars < 300
     assert "Exchange" not in plan_text(edited)
@@ -102,6 +102,7 @@ def test_odd_rows_odd_edits_and_clashing_columns(spark, counter):
     edited = counter.edit(counter.count(docs), F.col("changes"))
     wanted = [(1, None, 0), (2, "", 0), (3, "a b", 2), (4, "b d c e", 4), (5, "", 0), *[(None, "ab", 1)] * 2]
     assert rows(edited, "doc_id", "text", "n_tokens") == wanted
+    assert rows(counter.edit(docs, F.col("changes")), "doc_id", "text", "n_tokens") == wanted
     assert_clashes_survive(edited)
     assert counter.edit(counter.count(docs.limit(0)), F.col("changes")).collect() == []
     counts = by_id(counter.count(documents(spark, ODD_TEXTS)), "n_tokens")
