@@ -1,6 +1,6 @@
 """Reports that stay current as posts and searches arrive.
 
-The post streams use no watermark, because a post counts however late it is. Their state is still bounded: it has
+The post streams use no watermark, because a post counts however late it is. What they keep is still bounded:
 one entry per window of the range, or one per saved search.
 """
 

@@ -119,8 +119,8 @@ def unreadable(files: Iterable[Path]) -> Iterator[None]:
     contents = {path: path.read_bytes() for path in files}
     assert contents
     try:
-        for path in contents:
-            path.write_bytes(b"not parquet")
+        for path, content in contents.items():
+            path.write_bytes(bytes(len(content)))
         yield
     finally:
         for path, content in contents.items():

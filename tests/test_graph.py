@@ -94,7 +94,7 @@ def test_planted_communities_are_found_whatever_the_layout_of_the_input(spark):
 
 def test_communities_keep_merging_as_long_as_that_pays(spark):
     chain = [(f"n{n}", f"n{n + 1}", 1) for n in range(4000)]
-    found = find_communities(frame(spark, chain, SCHEMA), tolerance=0.03)
+    found = find_communities(frame(spark, chain, SCHEMA), tolerance=0.01)
     assert modularity(chain, dict(rows(found, "name", "group"))) > 0.95
 
 
