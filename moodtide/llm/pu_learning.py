@@ -72,13 +72,16 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     """The share of positives among the unlabelled, from two histograms of scores (Garg et al., 2021).
 
     Above a score that no negative reaches, the unlabelled are rarer than the positives by just that share. The
-    threshold is the one at which the ratio's upper confidence bound is least.
+    threshold is the one at which the ratio's upper confidence bound is least. Too high a prior would force negatives
+    to be accepted, while one that is a little low does no harm, so the ratio is lowered by its standard error.
     """
     positives, unlabelled = (np.cumsum(counts[::-1]) / counts.sum() for counts in (positive_counts, unlabelled_counts))
     slack = sum(math.sqrt(math.log(40) / (2 * counts.sum())) for counts in (positive_counts, unlabelled_counts))
     reached = positives > 0
     best = np.argmin((unlabelled[reached] + slack) / positives[reached])
-    return min(1.0, float(unlabelled[reached][best] / positives[reached][best]))
+    of_positives, of_unlabelled = positives[reached][best], unlabelled[reached][best]
+    relative_error = math.sqrt((1 - of_positives) / (of_positives * positive_counts.sum()))
+    return min(1.0, float(of_unlabelled / of_positives * (1 - relative_error)))
 
 
 def _descend(positives: np.ndarray, unlabelled: np.ndarray, slopes: _Slopes) -> Network:

@@ -1,5 +1,6 @@
 """A quality classifier that needs no examples of junk: it learns from trusted documents and the raw corpus."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +24,8 @@ class QualityModel:
     """A ``network`` over ``text_features``, and the ``prior`` share of good documents that it was trained with.
 
     A score depends on the whole text and on nothing else. Rows are scored one by one without a shuffle, so repeated
-    rows get equal scores and an empty table stays empty. A null text is scored as an empty one. A model that had
-    no trusted document has no network; with no grounds to reject anything, it scores every text 1.
+    rows get equal scores and an empty table stays empty. A null or wordless text scores 0. A model that had no
+    trusted document has no network; with no grounds to reject anything, it scores every text 1.
     """
 
     network: Network | None
@@ -71,7 +72,9 @@ class QualityModel:
 
     def score_of(self, features: Column) -> Column:
         """The score of a text from its ``text_features``."""
-        return _scores(self.network, features) if self.network else F.lit(1.0)
+        if (network := self.network) is None:
+            return F.lit(1.0)
+        return _scores(lambda rows: network.score(rows) * (rows[:, FEATURES.index("word_count")] > 0), features)
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -83,11 +86,11 @@ def _matrix(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().reshape(-1, len(FEATURES))
 
 
-def _scores(network: Network, features: Column) -> Column:
-    def score(batch: pa.Array) -> pa.Array:
-        return pa.array(network.score(_matrix(batch)))
+def _scores(score: Callable[[np.ndarray], np.ndarray], features: Column) -> Column:
+    def score_batch(batch: pa.Array) -> pa.Array:
+        return pa.array(score(_matrix(batch)))
 
-    return F.arrow_udf(score, "double")(features)
+    return F.arrow_udf(score_batch, "double")(features)
 
 
 def _binned(scores: np.ndarray) -> np.ndarray:
@@ -96,6 +99,7 @@ def _binned(scores: np.ndarray) -> np.ndarray:
 
 def _histogram(network: Network, measured: DataFrame) -> np.ndarray:
     counts = np.zeros(_SCORE_BINS + 1, np.int64)
-    for place, count in measured.groupBy(F.floor(_scores(network, F.col("features")) * _SCORE_BINS)).count().collect():
+    scores = _scores(network.score, F.col("features"))
+    for place, count in measured.groupBy(F.floor(scores * _SCORE_BINS)).count().collect():
         counts[place] = count
     return counts

@@ -65,7 +65,7 @@ def test_odd_rows_and_clashing_columns(spark, model):
     docs = with_clashes(frame(spark, [*enumerate(ODD_TEXTS), *[(None, good(1))] * 2], DOCS), "score")
     scores = [score for _, score in rows(model.score(docs), "doc_id", "score")]
     assert all(0 <= score <= 1 for score in scores)
-    assert scores[0] == pytest.approx(scores[1]) and scores[-1] == pytest.approx(scores[-2])
+    assert scores[:3] == [0, 0, 0] and scores[-1] == pytest.approx(scores[-2])
     kept = model.keep_good(docs)
     assert rows(kept, "doc_id", "score").count((None, "mine")) == 2
     assert kept.columns == docs.columns and "Exchange" not in plan_text(kept)
