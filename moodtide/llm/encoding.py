@@ -1,4 +1,4 @@
-"""Token ids for chunks of text, from a ``tokenizers`` file, encoding each distinct pre-token segment only once.
+"""Token ids for chunks of text, from a ``tokenizers`` file, with a memory of pre-token segments.
 
 A BPE tokenizer first splits a text into words and never merges across those splits. Cutting the text at the same
 places therefore changes no id, and most of the resulting segments have been seen before.
@@ -30,7 +30,7 @@ _KEY_MASKS = (255 * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view("<u8"
 _WORDS_PER_CALL = 64
 
 # A tokenizer that encodes this text differently when it is cut into segments is given whole texts.
-_TRIAL_TEXT = "It's  of the Café, é ́x.\n\n 12345 3.5 a.b,c\t...  \r\nΟΔΟΣ. 語　 (end)!\n. "
+_TRIAL_TEXT = "It's  of the Café, e\u0301 \u0301x.\n\n 12345 3.5 a.b,c\t...\u00a0 \r\nΟΔΟΣ. 語\u3000 (end)!\n. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -62,7 +62,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Segments:
         """Encode texts, none of them null."""
-        return self._encode(texts, self._can_cut)
+        if self._can_cut:
+            return self._encode_segments(texts)
+        ids, counts = self._tokenize_each(texts.to_pylist())
+        return Segments(np.arange(len(texts) + 1), utf8(texts)[1], boundaries(counts), ids)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -90,11 +93,11 @@ class Encoder:
         added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         trial = f"{_TRIAL_TEXT}{added} {_TRIAL_TEXT}"
         whole = self._tokenizer.encode(trial, add_special_tokens=False)
-        return self._encode(pa.array([trial]), True).ids.tolist() == whole.ids
+        return self._encode_segments(pa.array([trial])).ids.tolist() == whole.ids
 
-    def _encode(self, texts: pa.Array, cut_up: bool) -> Segments:
+    def _encode_segments(self, texts: pa.Array) -> Segments:
         data, text_offsets = utf8(texts)
-        is_cut = _cuts(data) if cut_up else np.zeros(len(data) + 1, bool)
+        is_cut = _cuts(data)
         is_cut[text_offsets] = True
         offsets = np.flatnonzero(is_cut)
 

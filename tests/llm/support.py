@@ -14,7 +14,7 @@ DOCS = "doc_id BIGINT, text STRING"
 # Names that the operators use for their own working columns.
 WORKING_NAMES = ("key", "row", "identity", "salt", "count", "block", "group", "words", "claims", "edits", "a.b`c")
 
-ODD_TEXTS = (None, "", " \t\n", "x", "Ünï 😀 ́e", "\x00\x1f a b c")
+ODD_TEXTS = (None, "", " \t\n", "x", "Ünï 😀 \u0301e", "\x00\x1f a\u00a0b\u2003c")
 
 _SYLLABLES = ("ta", "re", "mo", "lin", "su", "ver", "ka", "do", "pe", "nor", "ti", "sa")
 _SMALL_WORDS = ("the", "of", "and", "a", "to", "in")

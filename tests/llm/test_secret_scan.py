@@ -44,7 +44,7 @@ def scanner(spark):
 
 
 def test_known_forms_equal_the_plain_patterns(spark, scanner):
-    parts = ["Token", "api_key", "PASSWD", "ſecret", "toKen", '"', " ", "=", ": "]
+    parts = ["Token", "api_key", "PASSWD", "\u017fecret", "toKen", '"', " ", "=", ": "]
     parts += ["AKIA", "ABCD0123", "0a1b2c3d4e5f", "é😀"]
     chance = random.Random(1)
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=40)) for _ in range(400))]

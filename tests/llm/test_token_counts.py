@@ -20,7 +20,7 @@ from tests.support import plan_text, rows
 
 TOKENIZERS = ("word_bpe_49k.json", "byte_bpe_50k.json")
 EDITED = "doc_id BIGINT, text STRING, changes ARRAY<STRUCT<start: INT, end: INT, replacement: STRING>>"
-PARTS = [*"  \n\t.,'s1é语Σ😀́ \u0085 　\x1f!", "the", "ing", "Word", "'ll", "<|endoftext|>"]
+PARTS = [*"  \n\t.,'s1é语Σ😀\u0301\u00a0\u0085\u2003\u3000\x1f!", "the", "ing", "Word", "'ll", "<|endoftext|>"]
 
 
 def noise(chance, longest):
@@ -55,7 +55,7 @@ def test_a_tokenizer_that_looks_across_the_cuts_gets_whole_texts():
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
-def test_counts_stay_exact_over_stored_rounds_of_random_edits(spark, name, work_dir):
+def test_counts_stay_exact_under_random_edits_of_stored_trees(spark, name, work_dir):
     chance, cases, wanted = random.Random(2), [], []
     for doc_id in range(120):
         original = text = noise(chance, chance.choice([3, 300, 3000]))
