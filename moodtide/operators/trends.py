@@ -135,29 +135,28 @@ def unit_series(series: DataFrame) -> DataFrame:
 
 
 def correlation_candidates(units: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs of terms that an exact prefix filter cannot rule out (Anastasiu and Karypis, 2014).
+    """The distinct pairs of terms that an exact prefix filter cannot rule out (after Anastasiu and Karypis, 2014).
 
-    A mark is a day on which a series is high, or one on which it is low, and each series lists its marks from the
-    rarest to the commonest. Only shared marks add to a correlation. So it is at most the product at the first
-    shared mark plus the product of the lengths that remain after it. That mark lies where both series have at
-    least ``threshold`` of their length left, and one of them its square root, so only those few marks are joined.
+    A series' peaks are its largest highs and lows, just enough of them that the rest is shorter than ``threshold``;
+    one or two usually do. A partner must lean the same way on one of those days, so only the peaks are joined, and
+    of each pair only those of the series that has fewer. The correlation is then at most the products on these days
+    plus the product of the lengths that remain.
     """
-    needed, value = threshold - 2 * _ROUNDING_SLACK, F.col("value")
-    days = units.select("term", F.posexplode("unit").alias("day", "value")).where(value != 0)
-    marks = days.select("term", (2 * F.col("day") + (value > 0).cast("int")).alias("mark"), value)
-    uses = materialize(marks.groupBy("mark").agg(F.count("*").alias("uses")))
-    commoner = Window.partitionBy("term").orderBy(F.desc("uses"), "mark").rowsBetween(Window.unboundedPreceding, -1)
-    rest = F.sqrt(F.coalesce(F.sum(value * value).over(commoner), F.lit(0.0)))
-    ranked = lookup_join(marks, uses, ["mark"]).select("mark", "term", "value", rest.alias("rest"))
-    prefixes = materialize(ranked.withColumn("left", F.hypot("value", "rest")).where(F.col("left") >= needed))
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("mark", F.struct("left", "term", "value", "rest").alias(name))
-
-    early = prefixes.where(F.col("left") ** 2 >= needed)
-    met = spread_join(side(prefixes, "other"), side(early, "one"), ["mark"], rows_per_salt=TERMS_PER_BLOCK)
-    bound = F.col("one.value") * F.col("other.value") + F.col("one.rest") * F.col("other.rest")
-    return distinct_pairs(met.where((F.col("one") > F.col("other")) & (bound >= needed)))
+    needed, value, own = threshold - 2 * _ROUNDING_SLACK, F.col("value"), Window.partitionBy("term")
+    length_so_far = F.sqrt(F.sum(value * value).over(own.orderBy(F.abs(value), "day")))
+    rest = F.sqrt(F.sum(F.when(F.col("is_peak"), 0).otherwise(value * value)).over(own)).alias("rest")
+    series = F.struct(F.count_if("is_peak").over(own).alias("peaks"), rest, "term").alias("series")
+    days = materialize(
+        units.select("term", F.posexplode("unit").alias("day", "value"))
+        .withColumn("is_peak", length_so_far >= needed)
+        .select("day", (value > 0).alias("is_high"), "value", series, "is_peak")
+    )
+    peaks = days.where("is_peak").drop("is_peak").withColumnsRenamed({"value": "peak", "series": "one"})
+    met = spread_join(days.withColumnRenamed("series", "other"), peaks, ["day", "is_high"], "inner", TERMS_PER_BLOCK)
+    remaining = F.col("one.rest") * F.sqrt(F.greatest(1 - F.sum(value * value), F.lit(0.0)))
+    bound = (F.sum(F.col("peak") * value) + remaining).alias("bound")
+    bounded = met.where(F.col("one") < F.col("other")).groupBy("one", "other").agg(bound)
+    return distinct_pairs(bounded.where(F.col("bound") >= needed))
 
 
 def _dot_product(left: Column, right: Column, positions: range) -> Column:
