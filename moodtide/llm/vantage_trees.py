@@ -25,6 +25,7 @@ from moodtide.sources.workspace import materialize, release
 SHARD_SIZE = 2**17
 
 _LEAF_SIZE = 256
+_LINKS_PER_MEMBER = 32
 _COMPARISONS_PER_STEP = 2**20
 
 _HALVES = (2**32 - 1, -(2**32))
@@ -158,7 +159,7 @@ def _gathered(pairs: _Pairs, _size: int) -> np.ndarray:
 
 
 def _spanning_forest(pairs: _Pairs, size: int) -> np.ndarray:
-    """A link from the least member of each connected set to each other member, by union-find on whole batches."""
+    """A shallow tree without hubs over each connected set, which is found by union-find on whole batches."""
     parent = np.arange(size)
 
     def roots(nodes: np.ndarray) -> np.ndarray:
@@ -173,5 +174,8 @@ def _spanning_forest(pairs: _Pairs, size: int) -> np.ndarray:
             apart = left != right
             left, right = left[apart], right[apart]
             np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-    linked = np.flatnonzero(parent != np.arange(size))
-    return np.stack([roots(linked), linked])
+    root_of = roots(np.arange(size))
+    members = np.argsort(root_of, kind="stable")
+    set_start = np.searchsorted(root_of[members], root_of[members])
+    place = np.arange(size) - set_start
+    return np.stack([members[set_start + (place - 1) // _LINKS_PER_MEMBER], members])[:, place > 0]
