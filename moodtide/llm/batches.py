@@ -5,16 +5,28 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 CHUNK_BYTES = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # 2^64 over the golden ratio, the usual multiplier for hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session hand Python a few chunks at a time, unless it has chosen a size itself.
+
+    By default a batch of documents is tens of megabytes, of which the JVM and Python each hold several copies
+    outside the heap. Spark reads the setting only when a job runs, so it stays set.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings without nulls, not copied, and the offsets at which each starts and the last ends."""
     _, offsets, data = texts.buffers()

@@ -19,9 +19,11 @@ from moodtide.llm.batches import boundaries, cut, mixed, ranges, utf8
 
 TOKEN = np.dtype("<u4")
 
-# An encoder remembers segments in a table of 2^21 entries of 64 bytes. A key is a segment's bytes, filled up with
-# zeros, and then its length. Longer segments, and those with more ids, are rare and are not remembered.
-_SLOT_BITS = 21
+# How much each worker remembers. Less changes no id, and only has rare words encoded more often.
+MEMORY_BYTES = 128 * 2**20
+
+# A remembered segment takes 64 bytes. Its key is its own bytes, filled up with zeros, and then its length. Longer
+# segments, and those with more ids, are rare and are not remembered.
 _KEY_BYTES = 24
 _IDS_PER_ENTRY = 9
 _ENTRY = np.dtype([("key", "<u8", _KEY_BYTES // 8), ("count", TOKEN), ("ids", TOKEN, _IDS_PER_ENTRY)])
@@ -57,8 +59,9 @@ class Segments:
 class Encoder:
     """Gives the ids that the tokenizer gives each whole text, with no special tokens added and nothing cut off."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
         self._definition = definition
+        self._slots = max(1, memory_bytes // _ENTRY.itemsize)
 
     def encode(self, texts: pa.Array) -> Segments:
         """Encode texts, none of them null."""
@@ -78,7 +81,7 @@ class Encoder:
 
     @cached_property
     def _remembered(self) -> np.ndarray:
-        return np.zeros(2**_SLOT_BITS, _ENTRY)
+        return np.zeros(self._slots, _ENTRY)
 
     @cached_property
     def _ends_word(self) -> np.ndarray:
@@ -101,7 +104,7 @@ class Encoder:
         is_cut[text_offsets] = True
         offsets = np.flatnonzero(is_cut)
 
-        keys, slots = _keys(data, offsets)
+        keys, slots = _keys(data, offsets, self._slots)
         entries = self._remembered.take(slots)
         unknown = np.flatnonzero(reduce(np.logical_or, (entries["key"] != keys).T))
         distinct = cut(data, offsets).take(unknown).dictionary_encode()
@@ -150,16 +153,17 @@ class Encoder:
 class SharedEncoder:
     """A tokenizer file sent to the executors, which need not see the file themselves."""
 
-    def __init__(self, spark: SparkSession, tokenizer_path: str):
+    def __init__(self, spark: SparkSession, tokenizer_path: str, memory_bytes: int = MEMORY_BYTES):
+        self._memory_bytes = memory_bytes
         self._state = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def local(self) -> Encoder:
         """This worker's encoder. It is kept with the broadcast, so what it remembers outlives a task."""
         state = self._state.value
-        return state.setdefault("encoder", Encoder(state["definition"]))
+        return state.setdefault("encoder", Encoder(state["definition"], self._memory_bytes))
 
 
-def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _keys(data: np.ndarray, offsets: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """Each segment's key, and the slot in which it is remembered."""
     lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
     padded = np.concatenate([data, np.zeros(_KEY_BYTES, np.uint8)])
@@ -167,7 +171,7 @@ def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     keys = from_each_offset[offsets[:-1]].view("<u8").reshape(-1, _KEY_BYTES // 8) & _KEY_MASKS.take(lengths, axis=0)
     keys.view(np.uint8)[:, -1] = lengths
     hashes = reduce(lambda so_far, word: mixed(so_far) + word, keys.T)
-    return keys, (mixed(hashes) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+    return keys, (mixed(hashes) % np.uint64(slots)).astype(np.int64)
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:

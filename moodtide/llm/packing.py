@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from moodtide.llm.batches import boundaries, chunks, ranges
-from moodtide.llm.encoding import TOKEN, SharedEncoder
+from moodtide.llm.encoding import MEMORY_BYTES, TOKEN, SharedEncoder
 from moodtide.llm.rows import packed, row_hash, unpacked, whole_text
 from moodtide.sources.workspace import materialize
 
-PIECES_PER_GROUP = 2**15
+PIECES_PER_GROUP = 2**13
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, memory_bytes: int = MEMORY_BYTES
+) -> DataFrame:
     """Tokenize whole documents, end each with ``end_id``, and cut them into full sequences and a remainder.
 
     Returns for each piece ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of its document, and
@@ -30,7 +32,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    encoder = SharedEncoder(docs.sparkSession, tokenizer_path)
+    encoder = SharedEncoder(docs.sparkSession, tokenizer_path, memory_bytes)
 
     def pieces_of(chunk: pa.RecordBatch) -> pa.RecordBatch:
         segments = encoder.local().encode(chunk["text"])
