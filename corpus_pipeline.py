@@ -11,32 +11,40 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtide.llm.batches import use_small_batches
 from moodtide.llm.decontamination import Decontaminator
-from moodtide.llm.packing import pack_pieces
+from moodtide.llm.encoding import tokenizer_file
+from moodtide.llm.packing import cut_documents, pack_pieces
 from moodtide.llm.quality import QualityModel
-from moodtide.llm.queries import SEQUENCE_TOKENS, training_pieces, trusted_documents
+from moodtide.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER, trusted_documents
 from moodtide.llm.rows import packed, unpacked
 from moodtide.llm.sanitisation import Sanitiser
 from moodtide.llm.simhash import SimHash
 from moodtide.llm.tables import read_table
 from moodtide.sources.workspace import materialize, release
 
+# By the last stage the executors' heaps have grown to their full size, which leaves Python little room beside them.
+ENCODER_MEMORY_BYTES = 16 * 2**20
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, trained on those of them that are labelled good, accepts.
 
-    A null text is judged as an empty one, repeated rows stay or go together, and without any good label all stay.
+    Null and wordless texts go, repeated rows stay or go together, and without any good label all rows stay.
     """
+    use_small_batches(spark)
     return QualityModel.fit(docs, trusted_documents(spark, sf_dir)).keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the one row with the least id of each group of copies and near copies. Wordless texts form one group."""
+    use_small_batches(spark)
     return SimHash().deduplicate(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds ten consecutive words of a benchmark item, or all of a shorter one."""
+    use_small_batches(spark)
     return Decontaminator().decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -54,8 +62,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is just the end token. ``packing.assemble_sequences`` joins the pieces and pads them.
     """
-    pieces = training_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces, SEQUENCE_TOKENS)
+    use_small_batches(spark)
+    pieces = cut_documents(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT, ENCODER_MEMORY_BYTES)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
 STAGES = [
