@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moodtide import schemas
 from moodtide.jobs.store import LoadedPosts
 from moodtide.options import DAY_MS, DEFAULT_SCOPE, HOUR_MS, MINUTE_MS, ReportRequest
-from moodtide.plans import monitoring, streams
+from moodtide.plans import monitoring, saved, streams
 from moodtide.plans.definitions import defining_sql
 from moodtide.plans.inputs import BATCH_BYTES_SETTING, Inputs
 from moodtide.sources.session import settings
@@ -52,7 +52,7 @@ class Feed:
 @pytest.mark.parametrize(
     ("plan", "streamed", "written"),
     [
-        (streams.stream_window_metrics, ["posts"], "windows"),
+        (saved.stream_window_metrics, ["posts"], "windows"),
         (streams.stream_standing_reports, ["posts"], "totals"),
         (streams.stream_query_frequency, ["search_log"], "query_frequency"),
         (streams.stream_monitor_terms, ["posts"], "term_totals"),
