@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StructType, VariantType
 
 from moodtide.functions.clock import quotient
 from moodtide.operators.posts import in_time_range
@@ -13,6 +14,9 @@ from moodtide.sources.workspace import materialize
 
 ROWS_PER_SALT = 10_000
 
+# The types that Spark's hash functions refuse.
+UNHASHABLE = (MapType, VariantType)
+
 # Where terms are paired with each other, a task takes this many of those that share a key.
 TERMS_PER_BLOCK = 64
 
@@ -24,13 +28,24 @@ _FILTER_WORDS = 2**20
 _MIN_CELL_BUDGET = 2**14
 
 
+def columns_without(rows: DataFrame, *kinds: type[DataType]) -> list[str]:
+    """The names of the columns that hold none of these types, however deeply nested."""
+
+    def holds(kind: DataType) -> bool:
+        if isinstance(kind, StructType):
+            return any(holds(field.dataType) for field in kind)
+        return holds(kind.elementType) if isinstance(kind, ArrayType) else isinstance(kind, kinds)
+
+    return [field.name for field in rows.schema if not holds(field.dataType)]
+
+
 def _salted(rows: DataFrame, on: Sequence[str], salts: Column) -> DataFrame:
     """Add a ``salt``. It is a hash and not a random number, so a task that is run again routes its rows alike.
 
-    Floats are left out of it, because a sum that is computed again may differ in its last digit, and so are maps,
-    which Spark cannot hash.
+    Floats are left out of it, because a sum that is computed again may differ in its last digit, and so is
+    whatever Spark cannot hash.
     """
-    exact = [name for name, kind in rows.dtypes if "double" not in kind and "map<" not in kind]
+    exact = columns_without(rows, DoubleType, *UNHASHABLE)
     identity = ["post_id"] if "post_id" in exact and "post_id" not in on else exact
     return rows.withColumn("salt", F.pmod(F.xxhash64(*identity), salts).cast("int"))
 
