@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.operators.joins import lookup_join
+from moodtide.operators.joins import UNHASHABLE, columns_without, lookup_join
 from moodtide.sources.workspace import materialize
 
 
@@ -19,15 +19,18 @@ def digest(*values: Column | str) -> Column:
     return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
+def _named(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def own_columns(rows: DataFrame) -> list[Column]:
     """Every column of a table, also those with dots or backticks in their names."""
-    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+    return [_named(name) for name in rows.columns]
 
 
 def row_hash(rows: DataFrame) -> Column:
-    """A 64-bit hash of each row that is the same in every run. Maps, which Spark cannot hash, are left out."""
-    hashable = [column for column, (_, kind) in zip(own_columns(rows), rows.dtypes) if "map<" not in kind]
-    return F.xxhash64(*hashable)
+    """A 64-bit hash of each row that is the same in every run. Columns with maps or variants are left out."""
+    return F.xxhash64(*map(_named, columns_without(rows, *UNHASHABLE)))
 
 
 def sample_of(rows: DataFrame, limit: int) -> DataFrame:
