@@ -23,7 +23,7 @@ class Passages:
     An ordinary post is one passage. A long one is several, so all of it is read and the work stays linear in its
     length. Equal texts teach only once, or a much copied post would tie all of its words together.
 
-    Both kinds of associations are rows of a ``term`` and a ``word`` that goes with it, with the word's ``passages``.
+    All kinds of associations are rows of a ``term`` and a ``word`` that goes with it, with the word's ``passages``.
     Lift is the word's share of the places around the term over its share of all places, so that words do not seem
     related merely by being in long passages. ``evidence`` is the log-likelihood ratio of the shared count against
     chance, and needs a tie that is both strong and frequent. ``loyalty`` is the share of the word's passages that
@@ -46,19 +46,28 @@ class Passages:
     def word_associations(self, anchors: DataFrame) -> DataFrame:
         """The words that share passages with each single word in the column ``term``."""
         every_word = self._passages.withColumn("term", F.explode_outer("words"))
-        return self._associations(lookup_join(every_word, materialize(anchors), ["term"], "left_semi"))
+        around = lookup_join(every_word, materialize(anchors), ["term"], "left_semi")
+        return self._associations(_shared_counts(around, F.col("words")))
+
+    def mutual_associations(self, anchors: DataFrame) -> DataFrame:
+        """The ``word_associations`` whose word is an anchor too, for half the work: each pair is counted once."""
+        anchors = materialize(anchors)
+        ordered = self._passages.select(F.sort_array("words").alias("words"))
+        every_word = ordered.select("words", F.posexplode_outer("words").alias("earlier", "term"))
+        around = lookup_join(every_word, anchors, ["term"], "left_semi")
+        # A term meets only the words that sort before it. ``ANY_WORD`` is always one, so its totals are whole.
+        one_way = _shared_counts(around, F.slice("words", 1, F.col("earlier")))
+        other_way = one_way.withColumns({"term": F.col("word"), "word": F.col("term")})
+        return self._associations(one_way.union(other_way)).join(anchors.toDF("word"), "word", "left_semi")
 
     def term_associations(self, watchlist: Watchlist) -> DataFrame:
         """The words around each watched word or phrase. It is looked for in whole texts, so no cut can hide it."""
         is_short = F.size(F.split("norm", " ", PASSAGE_WORDS + 1)) <= PASSAGE_WORDS
         contexts = F.when(is_short, F.array("norm")).otherwise(_around(F.col("norm"), F.col("term")))
         around = watchlist.tag(self._texts).select("term", F.explode(contexts).alias("norm"))
-        return self._associations(around.withColumn("words", words_and_any()))
+        return self._associations(_shared_counts(around.withColumn("words", words_and_any()), F.col("words")))
 
-    def _associations(self, around: DataFrame) -> DataFrame:
-        pairs = around.select("term", F.size("words").alias("size"), F.explode_outer("words").alias("word"))
-        counts = pairs.groupBy("term", "word").agg(F.count("*").alias("shared"), F.sum("size").alias("places"))
-        shared = materialize(counts.where(F.col("shared") >= MIN_SHARED))
+    def _associations(self, shared: DataFrame) -> DataFrame:
         totals = shared.where(F.col("word") == ANY_WORD).select("term", "places")
         lift = (F.col("shared") / F.col("places")) / (F.col("passages") / self._places)
         evidence = F.col("shared") * (F.log(lift) - 1 + 1 / lift)
@@ -71,6 +80,14 @@ class Passages:
         )
 
 
+def _shared_counts(around: DataFrame, partners: Column) -> DataFrame:
+    """How many passages each ``term`` shares with each of its partners among their ``words``, and their sizes."""
+    pairs = around.select("term", F.size("words").alias("size"), partners.alias("partners"))
+    pairs = pairs.select("term", "size", F.explode_outer("partners").alias("word"))
+    counts = pairs.groupBy("term", "word").agg(F.count("*").alias("shared"), F.sum("size").alias("places"))
+    return materialize(counts.where(F.col("shared") >= MIN_SHARED))
+
+
 def _around(norm: Column, term: Column) -> Column:
     """For each occurrence of a term, half a passage of the words on either side, as far as the next occurrence."""
     space, reach = F.lit(" "), PASSAGE_WORDS // 2

@@ -31,7 +31,7 @@ def topic_words(passages: Passages, max_share: float) -> DataFrame:
     share = F.col("passages") / passages.count
     anchors = passages.word_counts.where((F.col("passages") >= MIN_SHARED) & (share <= max_share))
     is_firm = (F.col("evidence") >= MIN_EVIDENCE) & (F.col("loyalty") >= MIN_LOYALTY)
-    ties = passages.word_associations(anchors.selectExpr("word AS term")).where(is_firm & (share <= max_share))
+    ties = passages.mutual_associations(anchors.selectExpr("word AS term")).where(is_firm)
     strongest = ties.groupBy("word", "passages").agg(F.max(F.struct("evidence", "term", "loyalty")).alias("tie"))
     links = materialize(strongest.select("word", "passages", "tie.*"))
     groups = connected_components(links.selectExpr("word AS src", "term AS dst"))

@@ -154,3 +154,12 @@ def test_a_phrase_has_its_context_wherever_it_lies_and_however_long_it_is(spark)
 def test_the_plural_of_the_busiest_term_is_suggested_in_the_sample(spark):
     found = rows(language.suggest_related_terms(spark, sample_dir("sf0.1")), "term", "suggestion")
     assert ("zunqor", "zunqors") in found
+
+
+def test_counting_each_pair_of_anchors_once_gives_the_same_associations(spark):
+    posts = spark.read.parquet(f"{sample_dir('sf0.001')}/posts.parquet").dropna(subset=["content"])
+    passages = Passages(posts)
+    anchors = passages.word_counts.where("passages BETWEEN 3 AND 60").selectExpr("word AS term")
+    both_ways = passages.word_associations(anchors).join(anchors.toDF("word"), "word", "left_semi")
+    columns = "term", "word", "passages", "loyalty", "evidence"
+    assert rows(passages.mutual_associations(anchors), *columns) == rows(both_ways, *columns) != []
