@@ -32,14 +32,15 @@ def first_letters(term: Column) -> Column:
 class Sanitiser:
     """Protects what ``detectors`` find against terms that reveal more than ``max_disclosure`` of its information.
 
-    Terms are lower-cased words. One must occur with an entity in ``min_texts`` different texts before it counts as
-    revealing, since any rare word coincides with an entity once. It is then replaced by its ``broader`` term, or
-    removed if that is null or reveals too much itself. This happens only in documents that hold the entity.
+    Terms are lower-cased words. A revealing one is replaced by its ``broader`` term, or removed if that is null or
+    reveals too much itself. This happens only in documents that hold the entity. Most identifiers are in just one
+    text, where any word that is rare enough singles them out, be it a name or not. Raising ``min_texts`` spares the
+    terms that meet an entity in fewer different texts, and so leaves the names beside such identifiers readable.
     """
 
     detectors: Sequence[Detector] = IDENTIFIERS
     max_disclosure: float = 0.9
-    min_texts: int = 2
+    min_texts: int = 1
     broader: Callable[[Column], Column] = first_letters
 
     def sanitise(self, docs: DataFrame) -> DataFrame:

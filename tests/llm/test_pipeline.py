@@ -1,5 +1,6 @@
 """The whole pipeline on a made-up corpus with planted junk, copies, benchmark passages and addresses."""
 
+import re
 from pathlib import Path
 
 import numpy as np
@@ -51,7 +52,11 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, tmp_path):
         [*CLEAN, *PRIVATE],
     ]
     assert_clashes_survive(docs)
-    wanted = CLEAN | {700: PRIVATE[700].replace("mora@mail.test", "[EMAIL]")}
+    # Among 301 documents, just the words that no other document has reveal over 90% of the address.
+    shared = set(re.findall(r"\w+", " ".join(CLEAN.values()).lower()))
+    beside = PRIVATE[700].removesuffix("mora@mail.test")
+    broader = re.sub(r"\w+", lambda word: word[0] if word[0].lower() in shared else f"{word[0][:2].lower()}*", beside)
+    wanted = CLEAN | {700: f"{broader}[EMAIL]"}
     assert rows(docs, "doc_id", "text", "n_chars") == [(doc_id, text, len(text)) for doc_id, text in wanted.items()]
 
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))

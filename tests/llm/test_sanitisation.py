@@ -80,21 +80,36 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     result = Sanitiser().sanitise(documents(spark, [*texts, *COMMON]))
     assert by_id(result, "sanitised") == [
         "zo* [REMOVED]: write to [EMAIL]",
-        "é the [REMOVED], zo* at [EMAIL]",
-        "once [IP]",
+        "[REMOVED] the [REMOVED], zo* at [EMAIL]",
+        "[REMOVED] [IP]",
         *COMMON,
     ]
     assert_no_python(result)
 
 
-def test_the_terms_are_those_over_the_threshold(spark, nothing_fits):
+@pytest.mark.parametrize("copies", [1, 40])
+def test_a_name_beside_an_address_that_is_in_one_text_only(spark, copies):
+    texts = ["Zorvak Qxel: write to zorvak@mail.test"] * copies
+    result = Sanitiser().sanitise(documents(spark, [*texts, *COMMON]))
+    assert by_id(result, "sanitised") == ["zo* [REMOVED]: write to [EMAIL]"] * copies + COMMON
+
+
+def test_a_revealing_name_stays_in_documents_without_the_address(spark):
+    # Among 1,302 documents, a word that is in two reveals 90.3% of the address, and one that is in three 84.7%.
+    others = ["Zorvak Qxel is away", "Qxel is back", *(COMMON * 50)[1:]]
+    result = Sanitiser().sanitise(documents(spark, ["Zorvak Qxel: write to zorvak@mail.test", *others]))
+    assert by_id(result, "sanitised") == ["zo* Qxel: write to [EMAIL]", *others]
+
+
+@pytest.mark.parametrize("min_texts", [1, 3])
+def test_the_terms_are_those_over_the_threshold(spark, nothing_fits, min_texts):
     chance = random.Random(2)
     texts = []
     for _ in range(200):
         topic = chance.randrange(12)
         words = [f"w{(topic * 3 + chance.randrange(5)) % 36}" for _ in range(3)] + [f"w{chance.randrange(36)}"]
         texts.append(" ".join(words + [f"#{name}" for name in (topic, topic // 4 + 20) if chance.random() < 0.6]))
-    texts += texts[:20]
+    texts += [*texts[:20], "lone w1 #90", *["copied w2 #91"] * 3]
 
     holding = defaultdict(set)
     for i, text in enumerate(texts):
@@ -104,7 +119,8 @@ def test_the_terms_are_those_over_the_threshold(spark, nothing_fits):
     def reveals(term, entity):
         both = holding[term] & holding[entity]
         revealed = math.log(len(texts) * len(both) / len(holding[term]) / len(holding[entity]))
-        return len({texts[i] for i in both}) >= 3 and revealed > 0.6 * math.log(len(texts) / len(holding[entity]))
+        information = math.log(len(texts) / len(holding[entity]))
+        return len({texts[i] for i in both}) >= min_texts and revealed > 0.6 * information
 
     def rewritten(word, text):
         if word[0] == "#":
@@ -112,7 +128,7 @@ def test_the_terms_are_those_over_the_threshold(spark, nothing_fits):
         return "[REMOVED]" if any(reveals(word, entity) for entity in text.split() if entity[0] == "#") else word
 
     wanted = [" ".join(rewritten(word, text) for word in text.split()) for text in texts]
-    sanitiser = Sanitiser([Detector("case", r"#\d+")], 0.6, 3, broader=lambda term: F.lit(None).cast("string"))
+    sanitiser = Sanitiser([Detector("case", r"#\d+")], 0.6, min_texts, broader=lambda term: F.lit(None).cast("string"))
     assert by_id(sanitiser.sanitise(documents(spark, texts)), "sanitised") == wanted
     assert 20 < sum("[REMOVED]" in text for text in wanted) < 200
 
@@ -120,7 +136,8 @@ def test_the_terms_are_those_over_the_threshold(spark, nothing_fits):
 def test_odd_rows_overlaps_and_clashing_columns(spark):
     docs = [*enumerate(ODD_TEXTS), *[(None, "rare 1.2.3.4@5.6.7.8 and +4111 1111 1117😀")] * 2]
     result = Sanitiser().sanitise(with_clashes(frame(spark, docs, DOCS), "findings", "sanitised", "found"))
-    assert rows(result, "doc_id", "sanitised") == [*enumerate(ODD_TEXTS), *[(None, "rare [EMAIL] and [PHONE]😀")] * 2]
+    masked = "[REMOVED] [EMAIL] [REMOVED] [PHONE]😀"
+    assert rows(result, "doc_id", "sanitised") == [*enumerate(ODD_TEXTS), *[(None, masked)] * 2]
     assert_clashes_survive(result)
 
 
