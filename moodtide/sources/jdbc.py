@@ -1,5 +1,7 @@
 """The watchlist, the report archive, the query counts or the monitor's history in a relational database."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,10 @@ from moodtide.options import InvalidOption
 from moodtide.sources.readers import conform, read_table
 from moodtide.sources.workspace import materialize
 
+# In the run column, query counts have "part:<attempt>:<run id>" and their marker row has "done:<attempt>:<run id>".
+_PART, _DONE = "part", "done"
+_TAG = rf"(?s)^({_PART}|{_DONE}):([0-9a-f]{{32}}):(.*)"
+
 
 class JdbcTable:
     """A database table that the report and monitor jobs can use in place of a ``Table``.
@@ -15,6 +21,9 @@ class JdbcTable:
     ``table`` names the schema, such as "term_results". The options are those of Spark's JDBC source: ``url``,
     ``dbtable``, credentials and so on. To make runs repeatable, give the table one more text column, named by
     ``run_column``, in which each row records the id of the run that wrote it.
+
+    Query counts grow with the search log, so with a run column they are written by many tasks, and count only once
+    a final marker row is stored. Without one, only a single transaction can make them all or none.
     """
 
     def __init__(self, spark: SparkSession, table: str, run_column: str | None = None, **options: str):
@@ -22,24 +31,54 @@ class JdbcTable:
         self._table = table
         self._run_column = run_column
         self._options = options
+        self._in_parts = table == "query_frequency" and run_column is not None
 
     def read(self) -> DataFrame:
         """The table's rows. Spark hands filters and column choices on to the database."""
+        if self._in_parts:
+            return conform(self._finished_counts(), schemas.QUERY_FREQUENCY)
         return read_table(self._spark, self._table, source="jdbc", **self._options)
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
-        """Insert a run's rows, one report or one row per watched term, in a single transaction."""
+        """Insert all of a run's rows or none. A report, or a row per watched term, takes a single transaction."""
         schema = schemas.BY_TABLE[self._table]
         if token is not None:
             if self._run_column is None:
                 raise InvalidOption(f"the database table for {self._table} needs a run column to take a run id")
-            stored = self._spark.read.format("jdbc").options(**self._options).load()
+            stored = self._finished_counts() if self._in_parts else self._load()
             earlier = conform(stored.where(F.col(self._run_column) == token), schema)
             if not earlier.isEmpty():
                 return earlier
+        if self._in_parts:
+            return self._append_counts(conform(rows, schema), uuid.uuid4().hex if token is None else token)
         rows = materialize(conform(rows, schema))
         marked = rows if token is None else rows.withColumn(self._run_column, F.lit(token))
         # Spark commits once per partition. Sorting it by the first column stores term scores in term order.
-        in_order = marked.coalesce(1).sortWithinPartitions(rows.columns[0])
-        in_order.write.format("jdbc").options(**self._options).mode("append").save()
+        self._save(marked.coalesce(1).sortWithinPartitions(rows.columns[0]))
         return rows
+
+    def _append_counts(self, counts: DataFrame, run_id: str) -> DataFrame:
+        """Write each partition on its own, then the marker. The rows of a stopped attempt never get one."""
+        counts = materialize(counts.groupBy("term").agg(F.sum("times").alias("times")))
+        marker = self._spark.range(1, numPartitions=1).select(F.lit("").alias("term"), F.col("id").alias("times"))
+        attempt = uuid.uuid4().hex
+        for kind, rows in ((_PART, counts), (_DONE, marker)):
+            self._save(rows.withColumn(self._run_column, F.lit(f"{kind}:{attempt}:{run_id}")))
+        return counts
+
+    def _finished_counts(self) -> DataFrame:
+        """The counts, with plain run ids, that have their marker or were not written in parts."""
+        stored = self._load().select("term", "times", self._run_column)
+        kind, attempt, run_id = (F.regexp_extract(self._run_column, _TAG, group) for group in (1, 2, 3))
+        # The markers are read first, so a run that finishes during the read is left out whole.
+        finished = materialize(stored.where(kind == _DONE).select(attempt.alias("_attempt")))
+        parts = stored.where(kind == _PART).withColumn("_attempt", attempt).join(finished, "_attempt", "left_semi")
+        # A task that is run again may commit its partition twice.
+        once = parts.select("term", "times", run_id.alias(self._run_column)).dropDuplicates([self._run_column, "term"])
+        return stored.where(kind.isNull() | (kind == "")).union(once)
+
+    def _load(self) -> DataFrame:
+        return self._spark.read.format("jdbc").options(**self._options).load()
+
+    def _save(self, rows: DataFrame) -> None:
+        rows.write.format("jdbc").options(**self._options).mode("append").save()

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from moodtide.jobs.monitor import run_monitor
+from moodtide.jobs.report import AppendedFrequency
 from moodtide.operators.posts import in_time_range
 from moodtide.options import DAY_MS
 from moodtide.plans.inputs import Inputs, Sources
 from moodtide.plans.reports import sentiment_report
+from moodtide.schemas import QUERY_FREQUENCY
 from moodtide.sources.jdbc import JdbcTable
 from moodtide.sources.readers import FILE_FORMATS, read_table
 from moodtide.sources.session import settings
@@ -192,3 +194,29 @@ def test_a_report_keeps_its_archive_and_counts_in_a_database_and_can_be_repeated
         sentiment_report(spark, sources, query="New", run_id=run_id)
     assert rows(database["reports"], "search_query", "run") == [("new", "monday"), ("new", "tuesday")]
     assert rows(Inputs(spark, sources).frequency().read()) == [("new", 2)]
+
+
+def test_query_counts_reach_a_database_in_parallel_and_count_once_their_run_is_finished(spark, monkeypatch):
+    # No database is involved: Spark's JDBC load and save are replaced by a list of made-up rows.
+    stored, tasks = [("a", 5, None), ("a", 5, None), ("b", 1, "sunday")], []
+
+    def save(writer):
+        tasks.append(writer._df.rdd.getNumPartitions())
+        if len(tasks) == 2:
+            raise OSError("stopped before the marker")
+        stored.extend(rows(writer._df) * 2)
+
+    def count(words, run_id):
+        frequency.count(frame(spark, [(word,) for word in words], "term STRING"), run_id)
+
+    monkeypatch.setattr(DataFrameReader, "load", lambda *_: frame(spark, stored, f"{QUERY_FREQUENCY}, run STRING"))
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    frequency = AppendedFrequency(JdbcTable(spark, "query_frequency", "run", dbtable="query_frequency"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}), pytest.raises(OSError):
+        count("abcdefgh", "monday")
+    assert tasks[0] > 1
+    assert rows(frequency.read()) == [("a", 10), ("b", 1)]
+
+    for run_id in ("sunday", "monday", "monday", None, None):
+        count(["a", "a", ""], run_id)
+    assert rows(frequency.read()) == [("", 3), ("a", 16), ("b", 1)]
