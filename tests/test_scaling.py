@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import time
 from collections import Counter
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moodtide.operators import trends
+from moodtide.operators import trends, vocabulary
 from moodtide.operators.authors import opinion_changes
 from moodtide.operators.joins import interval_join, lookup_join, spread_join
 from moodtide.options import DEFAULT_SCOPE
@@ -20,7 +21,7 @@ from moodtide.plans.saved import FIRST_FULL_DAY, LAST_FULL_DAY, all_runs
 from moodtide.sources.session import settings
 from moodtide.sources.workspace import materialize
 from tests import awkward_tables
-from tests.support import assert_same, connect, frame, plan_text, post, rows, sample_dir
+from tests.support import START, assert_same, connect, frame, plan_text, post, rows, sample_dir
 
 PLANS = all_runs()
 
@@ -65,6 +66,22 @@ def test_top_lists_are_cut_before_their_shuffle(spark, sample, name):
     assert any("Partial" in line for line in limits)
 
 
+def test_more_text_is_cut_into_phrases_by_more_tasks_and_not_by_larger_ones(spark, tmp_path_factory, monkeypatch):
+    monkeypatch.setattr(vocabulary, "TEXT_BYTES_PER_TASK", 2000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    tasks = []
+    for count in (100, 400):
+        posts = [post(n, f"all a{n % 7} b{n % 5} c{n:03}", START + n % 3 * 86_400_000, n % 4 - 1) for n in range(count)]
+        data_dir = awkward_tables.write(tmp_path_factory.mktemp("phrases"), {"posts": posts, "terms": [("all a1",)]})
+        found = PLANS["emerging_phrases"](spark, data_dir)
+        widths = dict(re.findall(r"Exchange \S*\((batch|phrase)#\d+\)?, (\d+)\)", plan_text(found)))
+        assert set(widths) == {"batch", "phrase"} and widths["batch"] == widths["phrase"]
+        assert plan_text(found).count("Exchange hashpartitioning(phrase") == 1
+        assert_same(found, connect(data_dir).sql(defining_sql(PLANS["emerging_phrases"])).fetchall())
+        tasks.append(int(widths["batch"]))
+    assert tasks[1] >= 3.5 * tasks[0]
+
+
 def test_the_scope_and_the_column_choice_reach_the_scan(spark, sample):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         plan = plan_text(PLANS["term_scores"](spark, sample))
