@@ -2,11 +2,13 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.graph.edges import EDGES_PER_TASK, Graph, PartitionedEdges, both_ways, merge_parallel
+from moodtide.operators.joins import spread_join
 from moodtide.options import InvalidOption
+from moodtide.sources.workspace import materialize
 
 
 def find_communities(edges: DataFrame, tolerance: float = 0.005, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -20,14 +22,26 @@ def find_communities(edges: DataFrame, tolerance: float = 0.005, edges_per_task:
     if not tolerance > 0:
         raise InvalidOption(f"the tolerance must be positive, got {tolerance}")
     graph = Graph(edges)
-    nodes, ties, splits = graph.nodes.select("node", "strength"), merge_parallel(both_ways(graph.edges)), []
+    nodes, ties, splits = graph.nodes.select("node", "strength"), materialize(_undirected(graph.edges)), []
     while True:
-        with PartitionedEdges(graph.attach(ties, "dst", nodes), edges_per_task) as links:
+        with PartitionedEdges(_links(ties, nodes), edges_per_task) as links:
             labels, gain = _settle(graph, links, nodes, len(splits), tolerance)
-        splits.append(labels)
-        if gain < tolerance:
-            return graph.groups(splits).select("name", "strength", "group", "group_size")
-        nodes, ties = _communities(labels), graph.contract(links.stored, labels)
+            splits.append(labels)
+            if gain < tolerance:
+                return graph.groups(splits).select("name", "strength", "group", "group_size")
+            nodes, ties = materialize(_communities(labels)), links.run(_undirected(_labelled_ties(links, labels)))
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    """One tie for each two nodes that are joined, with the weight of both directions."""
+    return merge_parallel(edges.withColumns({"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")}))
+
+
+def _links(ties: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each tie in both directions and a link without weight from each node to itself, with the target's strength."""
+    targets = nodes.withColumnRenamed("node", "dst")
+    between = spread_join(both_ways(ties), targets.hint("shuffle_hash"), ["dst"])
+    return between.unionByName(targets.withColumn("src", F.col("dst")), allowMissingColumns=True)
 
 
 def _settle(
@@ -35,26 +49,36 @@ def _settle(
 ) -> tuple[DataFrame, float]:
     """The best labels that one level finds, and the modularity that they gain. Parallel moves can also lose some."""
     best = nodes.withColumn("label", F.col("node"))
-    first = reached = _modularity(graph, links, best)
+    first = reached = _modularity(graph, links, nodes, links.stored.limit(0))
     for turn in count():
         labels = best
         for half in range(2):
             labels = links.run(_sweep(graph, links, labels, level, 2 * turn + half))
-        gain = _modularity(graph, links, labels) - reached
+        inside = _labelled_ties(links, labels).selectExpr("IF(src = dst, weight, 0) AS weight")
+        gain = _modularity(graph, links, _communities(labels), inside) - reached
         if gain > 0:
             best, reached = labels, reached + gain
         if gain < tolerance:
             return best, reached - first
 
 
-def _modularity(graph: Graph, links: PartitionedEdges, labels: DataFrame) -> float:
+def _labelled_ties(links: PartitionedEdges, labels: DataFrame) -> DataFrame:
+    """Each tie once, with the labels of its ends as ``src`` and ``dst``.
+
+    A tie moves to its weaker end. Few nodes are stronger than a hub, so no node receives many.
+    """
+    sent = links.send(labels.withColumnRenamed("strength", "src_strength"))
+    downhill = sent.where(F.struct("strength", "dst") < F.struct("src_strength", "src"))
+    targets = labels.selectExpr("node AS dst", "label AS dst_label").hint("shuffle_hash")
+    return downhill.join(targets, "dst").selectExpr("label AS src", "dst_label AS dst", "weight")
+
+
+def _modularity(graph: Graph, links: PartitionedEdges, communities: DataFrame, inside: DataFrame) -> float:
     """Modularity, less the constant share of the weight that earlier levels have hidden inside the nodes."""
-    own = labels.select("node", "label")
-    labelled = graph.attach(links.send(own), "dst", own.toDF("node", "dst_label"))
-    inside = labelled.where(F.col("label") == F.col("dst_label")).select("weight")
-    volumes = _communities(labels).select(F.col("strength").cast("decimal(18, 0)").alias("volume"))
-    terms = inside.unionByName(volumes, allowMissingColumns=True)
-    weight, squares = (int(value or 0) for value in terms.selectExpr("sum(weight)", "sum(volume * volume)").first())
+    volumes = communities.select(F.col("strength").cast("decimal(18, 0)").alias("volume"))
+    terms = inside.select("weight").unionByName(volumes, allowMissingColumns=True)
+    sums = links.first(terms.selectExpr("2 * sum(weight)", "sum(volume * volume)"))
+    weight, squares = (int(value or 0) for value in sums)
     total = graph.total_strength or 1
     return weight / total - squares / total**2
 
@@ -63,23 +87,38 @@ def _communities(labels: DataFrame) -> DataFrame:
     return labels.groupBy(F.col("label").alias("node")).agg(F.sum("strength").alias("strength"))
 
 
+def _with_volumes(labels: DataFrame, max_members: int) -> DataFrame:
+    """Add ``volume``, the strength of each node's community. A task gathers no more than ``max_members`` of one.
+
+    The few larger communities are summed in parts and their volumes broadcast, so their members stay spread out.
+    """
+    totals = labels.groupBy("label").agg(F.sum("strength").alias("volume"), F.count("*").alias("members"))
+    known = labels.join(F.broadcast(totals.where(F.col("members") > max_members)), "label", "left")
+    together = Window.partitionBy("label", F.when(F.isnotnull("members"), F.col("node")))
+    return known.withColumn("volume", F.coalesce("volume", F.sum("strength").over(together))).drop("members")
+
+
 def _sweep(graph: Graph, links: PartitionedEdges, labels: DataFrame, level: int, sweep: int) -> DataFrame:
     """Let half of the nodes move, and the other half next time. If all moved at once, neighbours would only swap.
 
-    Every edge offers its target the community of its source, and every node offers itself the one that it is in.
+    Every link offers its target the community of its source, so every node offers itself the one that it is in.
     """
     if sweep == 0:
         labels = labels.withColumn("volume", F.col("strength"))
     else:
-        labels = graph.attach(labels, "label", _communities(labels).toDF("node", "volume"))
+        labels = _with_volumes(labels, links.hub_degree)
     may_move = F.pmod(F.xxhash64("dst", F.lit(level), F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-    from_neighbours = links.send(labels.drop("strength")).where(may_move).withColumnRenamed("dst", "node")
-    offers = (
-        from_neighbours.unionByName(labels, allowMissingColumns=True)
-        .groupBy("node", "strength", "label", "volume")
-        .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"), F.bool_or(F.isnull("src")).alias("stays"))
+    sent = links.send(labels.drop("strength")).withColumn("stays", F.col("src") == F.col("dst"))
+    offers = sent.where(may_move | F.col("stays")).withColumnRenamed("dst", "node")
+    return links.gather(offers, lambda received: _best_offers(graph, received))
+
+
+def _best_offers(graph: Graph, offers: DataFrame) -> DataFrame:
+    """Each node with the ``label`` on offer that raises modularity most. Among equal ones it keeps its own."""
+    totals = offers.groupBy("node", "strength", "label", "volume").agg(
+        F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"), F.bool_or("stays").alias("stays")
     )
     others = F.col("volume") - F.when(F.col("stays"), F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * (others / (graph.total_strength or 1))
     best = F.max(F.struct(gain.alias("gain"), "stays", "label"))["label"]
-    return offers.groupBy("node", "strength").agg(best.alias("label"))
+    return totals.groupBy("node", "strength").agg(best.alias("label"))

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,10 @@ from moodtide.graph.components import connected_components
 from moodtide.graph.edges import Graph, PartitionedEdges
 from moodtide.graph.pagerank import pagerank
 from moodtide.plans import audience
-from tests.support import frame, plan_text, rows
+from moodtide.sources import workspace
+from moodtide.sources.session import settings
+from moodtide.sources.sizing import BROADCAST_LIMIT_SETTING
+from tests.support import data_files, frame, plan_text, rows
 
 SCHEMA = "src STRING, dst STRING, weight BIGINT"
 
@@ -106,6 +110,22 @@ def test_graphs_too_large_to_broadcast_give_the_same_results(spark, request):
     assert dict(rows(pagerank(edges), "name", "rank")) == pytest.approx(ranks, rel=1e-3)
 
 
+def test_communities_of_a_large_graph_are_found_without_storing_its_edges_each_turn(spark, tmp_path, monkeypatch):
+    edges = [(f"{camp}{a}", f"{camp}{b}", 1) for camp in "xyz" for a in range(60) for b in range(a)]
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 0}):
+        found = rows(find_communities(frame(spark, edges, SCHEMA)), "name", "group")
+    assert found == sorted((f"{camp}{n}", f"{camp}0") for camp in "xyz" for n in range(60))
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path)) < 5 * len(edges)
+
+
+def test_hubs_and_communities_too_large_for_a_task_give_the_same_split(spark):
+    edges = frame(spark, [edge for edge in tangle() if not edge[0].startswith("chain")], SCHEMA)
+    split = find_communities(edges, tolerance=0.2, edges_per_task=100)
+    assert max(rows(split, "group_size")) > (100,)
+    assert rows(split) == rows(find_communities(edges, tolerance=0.2))
+
+
 def test_the_edges_of_a_hub_are_spread_over_tasks(spark):
     star = spark.range(1, 4001).select(F.lit(0).cast("bigint").alias("src"), F.col("id").alias("dst"))
     with PartitionedEdges(star, edges_per_task=200) as links:
