merge_post_cells: find the changed posts in one pass

Symptom: A cell merge read the whole store twice before rewriting it, and stored, re-read and re-shuffled the edited posts to see which of them change.
Evidence: On 1.2 million posts: 7,163,999 rows read, 20 scans, 33 stages, 204 MB shuffled, at most 56 MB in a task.
Fix: Compare each post with its former values inside the join that applies the edits, and probe by id only the days that the cells' timestamps do not already name; named days have their texts read directly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 550 -> 462 s, shuffle 2.06 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.52 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 320 -> 281 MB; at 6 GB of input CPU 2175 -> 1717 s, shuffle 14.47 -> 11.87 GB, spill 0.00 -> 0.00 GB, read 36.41 -> 27.75 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 343 -> 359 MB; with hot keys, at 1 GB of input CPU 519 -> 491 s, shuffle 2.04 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.47 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 320 -> 281 MB.

@@ -7,9 +7,10 @@ from moodtide import schemas
 from moodtide.operators.archive import check_reports
 from moodtide.operators.changes import (
     DEFAULT_FAMILY,
-    apply_edits,
     apply_scores,
     cell_edits,
+    changed_posts,
+    edited_timestamps,
     score_outcomes,
     winning_updates,
 )
@@ -17,7 +18,7 @@ from moodtide.operators.joins import lookup_join
 from moodtide.operators.lines import MEMBERS, PARSED_SCHEMA, bad_lines, first_lines, parse_lines
 from moodtide.sources.readers import conform
 from moodtide.sources.tables import Appendable, ScreenedTable, Table
-from moodtide.sources.time_layout import DAY_SLICE, PostsByDay
+from moodtide.sources.time_layout import PostsByDay, on_days
 from moodtide.sources.workspace import materialize
 
 
@@ -48,19 +49,20 @@ def add_lines(posts: PostsByDay, lines: DataFrame, quarantine: Appendable, now_m
 def merge_cells(posts: PostsByDay, cells: DataFrame, family: str = DEFAULT_FAMILY) -> None:
     """Apply cell changes to stored posts, all or none. Merging the same cells again changes nothing.
 
-    Ids and timestamps tell which days hold an edited post. Only those days' texts are read, and only the days on
-    which a stored post really changes are written again.
+    Texts are read on the days that the cells' own timestamps name, and on those other days whose ids show an edited
+    post. Only the days on which a stored post really changes are written again.
     """
     edits = materialize(cell_edits(cells, family))
+    edited = lookup_join(posts.read(), edits.select("post_id"), ["post_id"], "left_semi")
+    named_days = posts.slices_of(edited_timestamps(edits))
+    other_days = posts.slices_of(edited.where(~on_days(named_days)))
+    changed = materialize(changed_posts(edited.where(on_days(named_days + other_days)), edits))
+    replaced = changed.where("was_stored").select("post_id", F.col("former_timestamp").alias("post_timestamp"))
 
-    def edited(stored: DataFrame) -> DataFrame:
-        return lookup_join(stored, edits.select("post_id"), ["post_id"], "left_semi")
+    def unchanged(stored: DataFrame) -> DataFrame:
+        return lookup_join(stored, replaced.select("post_id"), ["post_id"], "left_anti")
 
-    former = materialize(edited(posts.read(posts.slices_of(edited(posts.read())))).drop(DAY_SLICE))
-    changed = materialize(apply_edits(former, edits).subtract(former))
-    changed_ids = changed.select("post_id")
-    days = posts.slices_of(former.join(changed_ids, "post_id", "left_semi"))
-    posts.rewrite(days, lambda stored: lookup_join(stored, changed_ids, ["post_id"], "left_anti"), changed)
+    posts.rewrite(posts.slices_of(replaced), unchanged, changed.where("is_new"))
 
 
 def merge_scores(posts: PostsByDay, score_updates: DataFrame, unmatched: Appendable) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions.decoding import decode_cell
@@ -22,6 +22,8 @@ CELL_TYPES = {
     "nick": "string",
 }
 
+_POST_COLUMNS = ("post_id", *CELL_TYPES, "stored_ms")
+
 
 def newest_cells(cells: DataFrame, columns: Sequence[str], family: str = DEFAULT_FAMILY) -> DataFrame:
     """One row per post, with each column's newest cell as a struct of ``written_ms`` and ``cell_value``.
@@ -73,14 +75,46 @@ def cell_edits(cells: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
     )
 
 
-def apply_edits(posts: DataFrame, edits: DataFrame) -> DataFrame:
-    """The posts with edited columns replaced. An unknown post is added, as stored when its first edit was written."""
+def edited_timestamps(edits: DataFrame) -> DataFrame:
+    """The ``post_timestamp`` of each post that gets one from its edits, null where it is deleted."""
+    edit = F.col("post_timestamp_edit")
+    return edits.where(edit.isNotNull()).select(edit["value"].alias("post_timestamp"))
+
+
+def apply_edits(posts: DataFrame, edits: DataFrame, how: str = "full") -> DataFrame:
+    """The posts with edited columns replaced. An unknown post is added, as stored when its first edit was written.
+
+    Further columns pass through. A "right" join leaves out the posts without edits and stays partitioned by id.
+    """
 
     def edited(name: str) -> Column:
         return F.when(F.col(f"{name}_edit").isNull(), F.col(name)).otherwise(F.col(f"{name}_edit.value")).alias(name)
 
     stored_ms = F.coalesce("stored_ms", "first_written_ms").alias("stored_ms")
-    return posts.join(edits, "post_id", "full").select("post_id", *map(edited, CELL_TYPES), stored_ms)
+    further = (name for name in posts.columns if name not in _POST_COLUMNS)
+    return posts.join(edits, "post_id", how).select("post_id", *map(edited, CELL_TYPES), stored_ms, *further)
+
+
+def changed_posts(posts: DataFrame, edits: DataFrame) -> DataFrame:
+    """The edited rows of the posts that edits add or really change, found without a shuffle beyond their join.
+
+    ``was_stored`` and ``former_timestamp`` tell where a row came from. ``is_new`` marks the rows to store: all of
+    them, except that a repeated id keeps one of each version that is not among its former rows.
+    """
+    row = F.struct(*_POST_COLUMNS)
+    merged = apply_edits(posts.withColumn("former", row), edits, "right").select(
+        *_POST_COLUMNS,
+        F.col("former").isNotNull().alias("was_stored"),
+        F.col("former.post_timestamp").alias("former_timestamp"),
+        row.eqNullSafe(F.col("former")).alias("is_same"),
+    )
+    is_first = F.row_number().over(Window.partitionBy(*_POST_COLUMNS).orderBy(F.desc("is_same"))) == 1
+    return (
+        merged.withColumn("is_new", is_first & ~F.col("is_same"))
+        .withColumn("changes", F.bool_or("is_new").over(Window.partitionBy("post_id")))
+        .where("changes")
+        .drop("is_same", "changes")
+    )
 
 
 def winning_updates(score_updates: DataFrame) -> DataFrame:

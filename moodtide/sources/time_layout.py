@@ -1,5 +1,6 @@
 """Rows stored by day or by range of ids, so that a job reads and rewrites only the slices that it touches."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,14 @@ def day_slice(ms: Column | int) -> Column:
     return quotient(clamp(bigint(ms), _FIRST_SLICE_MS, _LAST_SLICE_MS), DAY_MS).cast("int")
 
 
+def on_days(days: Collection[int | None]) -> Column:
+    """Whether a stored post lies in one of these slices; never null. As a filter it skips the other slices' files."""
+    dated = sorted(day for day in days if day is not None)
+    day = F.col(DAY_SLICE)
+    listed = day.isNotNull() & day.isin(dated) if dated else F.lit(False)
+    return listed | day.isNull() if None in days else listed
+
+
 def id_slice(row_id: Column) -> Column:
     """The slice that holds an id. Ids grow with time, so a batch touches few.
 

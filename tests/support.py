@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -108,6 +110,23 @@ def plan_text(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def work_done(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """Run an action, and count the rows that its tasks have "read", "shuffled" and "written"."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    work = Counter()
+    for stage in map(engine.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+    return work
+
+
 def data_files(folder: str) -> set[Path]:
     """The Parquet files anywhere under a folder."""
     return set(Path(folder).rglob("*.parquet"))

@@ -19,8 +19,9 @@ from moodtide.plans.definitions import defining_sql
 from moodtide.plans.inputs import Inputs, Sources
 from moodtide.plans.saved import COLLECTION_END_MS
 from moodtide.sources.readers import read_lines
+from moodtide.sources.session import settings
 from moodtide.sources.time_layout import DAY_SLICE
-from tests.support import START, assert_same, connect, post, rows, table, terms
+from tests.support import START, assert_same, connect, post, rows, table, terms, work_done
 
 
 @pytest.fixture
@@ -28,6 +29,31 @@ def inputs(spark, awkward):
     return Inputs(spark, awkward)
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    if request.param == "shuffled":
+        request.getfixturevalue("nothing_fits")
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+def on_day(number):
+    return START + number * DAY_MS
+
+
+def cell(post_id, qualifier, value):
+    encoded = value.to_bytes(8, "big") if isinstance(value, int) else value
+    return post_id, "primary", qualifier, 1, encoded
+
+
+def stored_posts(spark, work_dir, written):
+    return store.post_table(spark, work_dir).start_from(table(spark, "posts", written))
+
+
 def test_every_line_ends_in_exactly_one_output(spark, awkward, inputs, work_dir):
     for _ in range(2):
         plans.ingest_post_lines(spark, awkward, work_dir=work_dir, run_id="monday")
@@ -119,6 +145,43 @@ def test_merges_leave_the_files_of_days_without_a_change_alone(spark, work_dir):
     assert days == [(0, 0, 1), (1, 1, 1), (2, 3, 1), (3, 3, 1), (4, 4, -1)]
 
 
+def test_a_cell_merge_reads_the_days_that_it_names_twice(spark, work_dir):
+    posts = stored_posts(spark, work_dir, [post(n, "hi", on_day(n % 2)) for n in range(2000)])
+    cells = [cell(n, "content", b"ho") for n in (0, 1)] + [cell(-1 - n, "post_timestamp", on_day(n)) for n in (0, 1)]
+    work = work_done(spark, lambda: store.merge_cells(posts, table(spark, "post_cells", cells)))
+    assert 2000 <= work["read"] < 2.1 * 2000
+    assert rows(posts.read().where("content = 'ho'"), "post_id") == [(0,), (1,)]
+
+
+def test_a_cell_merge_finds_what_changes_without_a_further_shuffle(spark, work_dir, no_automatic_broadcast):
+    posts = stored_posts(spark, work_dir, [post(n, "hi") for n in range(1000)])
+    cells = table(spark, "post_cells", [cell(n, "content", b"ho") for n in range(1000)])
+    # Cells meet by post, edits and posts meet in a join, and the changed posts go to their days.
+    assert 1000 <= work_done(spark, lambda: store.merge_cells(posts, cells))["shuffled"] < 4.1 * 1000
+    assert rows(posts.read().drop(DAY_SLICE)) == [post(n, "ho") for n in range(1000)]
+
+
+def test_a_cell_merge_with_nulls_repeated_ids_and_no_cells(spark, work_dir, either_join):
+    untouched = [post(None, "hi"), *[post(1, "hi")] * 2, *[post(2, "ho")] * 2, post(3, "hi"), post(3, "ho")]
+    edited = [*[post(4, "hi")] * 2, post(5, "hi", on_day(1)), post(5, "ho", on_day(2)), post(6, None, None)]
+    posts = stored_posts(spark, work_dir, [*untouched, *edited, (7, "ho", *[None] * 5), post(8, "", on_day(3))])
+    cells = [cell(post_id, "content", b"ho") for post_id in (None, 2, 3, 4, 4, 5, 6, 7)]
+    cells += [cell(8, "post_timestamp", None), cell(9, "nick", None)]
+    expected = [
+        *untouched,
+        (None, "ho", None, None, None, None, 1),
+        post(4, "ho"),
+        post(5, "ho", on_day(1)),
+        post(6, "ho", None),
+        (7, "ho", None, None, None, None, 1),
+        post(8, "", None, stored_ms=on_day(3)),
+        (9, None, None, None, None, None, 1),
+    ]
+    for feed in (cells, []):
+        store.merge_cells(posts, table(spark, "post_cells", feed))
+        assert_same(posts.read().drop(DAY_SLICE), expected)
+
+
 def test_both_jobs_on_the_updated_store_equal_their_definitions_applied_in_turn(spark, awkward, inputs, work_dir):
     database = connect(awkward)
     new_posts = f"""
