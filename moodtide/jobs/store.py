jobs_on_updated_store: write each changed day once

Symptom: The cell merge rewrote every changed day, and the score merge then read and wrote the same days again.
Evidence: On 1.2 million posts, before this and the preceding commit: 13,544,699 rows read, 4,531,602 written, 51 scans, 91 stages, 0.41 GB of disk, at most 56 MB in a task; the two rewrites were the costliest stages.
Fix: Run both merges, in the same order, on a draft of the store and publish it in one write; scores are looked up with a flag instead of the outcome text, since that write now holds two lookups.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 887 -> 849 s, shuffle 2.44 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 5.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 375 -> 381 MB; at 6 GB of input CPU 3756 -> 2984 s, shuffle 20.04 -> 15.63 GB, spill 0.00 -> 0.00 GB, read 57.72 -> 41.22 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 343 -> 367 MB; with hot keys, at 1 GB of input CPU 905 -> 792 s, shuffle 2.42 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 5.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 375 -> 381 MB.

@@ -18,7 +18,7 @@ from moodtide.operators.joins import lookup_join
 from moodtide.operators.lines import MEMBERS, PARSED_SCHEMA, bad_lines, first_lines, parse_lines
 from moodtide.sources.readers import conform
 from moodtide.sources.tables import Appendable, ScreenedTable, Table
-from moodtide.sources.time_layout import PostsByDay, on_days
+from moodtide.sources.time_layout import Draft, PostsByDay, on_days
 from moodtide.sources.workspace import materialize
 
 
@@ -46,7 +46,7 @@ def add_lines(posts: PostsByDay, lines: DataFrame, quarantine: Appendable, now_m
     posts.append(new.withColumn("stored_ms", F.lit(now_ms)))
 
 
-def merge_cells(posts: PostsByDay, cells: DataFrame, family: str = DEFAULT_FAMILY) -> None:
+def merge_cells(posts: PostsByDay | Draft, cells: DataFrame, family: str = DEFAULT_FAMILY) -> None:
     """Apply cell changes to stored posts, all or none. Merging the same cells again changes nothing.
 
     Texts are read on the days that the cells' own timestamps name, and on those other days whose ids show an edited
@@ -65,7 +65,7 @@ def merge_cells(posts: PostsByDay, cells: DataFrame, family: str = DEFAULT_FAMIL
     posts.rewrite(posts.slices_of(replaced), unchanged, changed.where("is_new"))
 
 
-def merge_scores(posts: PostsByDay, score_updates: DataFrame, unmatched: Appendable) -> DataFrame:
+def merge_scores(posts: PostsByDay | Draft, score_updates: DataFrame, unmatched: Appendable) -> DataFrame:
     """Apply each post's winning update, all or none, and return the ``outcome`` for every post that changed.
 
     Updates for unknown posts are set aside, each once, so they can be merged again when their posts have arrived.

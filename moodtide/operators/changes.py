@@ -137,6 +137,6 @@ def score_outcomes(posts: DataFrame, winners: DataFrame) -> DataFrame:
 
 def apply_scores(posts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The posts with the new sentiment of those that have an outcome."""
-    sentiment = F.when(F.col("outcome").isNull(), F.col("sentiment")).otherwise(F.col("new_sentiment"))
-    scored = lookup_join(posts, outcomes.select("post_id", "new_sentiment", "outcome"), ["post_id"], "left")
-    return scored.withColumn("sentiment", sentiment).select(posts.columns)
+    sentiment = F.when(F.col("has_outcome"), F.col("new_sentiment")).otherwise(F.col("sentiment"))
+    scores = outcomes.select("post_id", "new_sentiment", F.lit(True).alias("has_outcome"))
+    return lookup_join(posts, scores, ["post_id"], "left").withColumn("sentiment", sentiment).select(posts.columns)

@@ -28,7 +28,7 @@ from moodtide.options import (
     Scope,
 )
 from moodtide.plans.inputs import Data, Inputs
-from moodtide.sources.time_layout import DAY_SLICE
+from moodtide.sources.time_layout import DAY_SLICE, Draft
 
 
 def scan_posts(spark: SparkSession, data_dir: Data) -> DataFrame:
@@ -137,8 +137,10 @@ def jobs_on_updated_store(
     inputs = Inputs(spark, data_dir, work_dir)
     table = inputs.post_store()
     store.add_lines(table, inputs.table("post_lines"), store.bad_line_table(spark, inputs.work_dir), now_ms)
-    store.merge_cells(table, inputs.table("post_cells"))
-    store.merge_scores(table, inputs.table("score_updates"), store.unmatched_update_table(spark, inputs.work_dir))
+    draft = Draft(table)
+    store.merge_cells(draft, inputs.table("post_cells"))
+    store.merge_scores(draft, inputs.table("score_updates"), store.unmatched_update_table(spark, inputs.work_dir))
+    draft.publish()
 
     current = table.read()
     report = run_report(current, request, inputs.archive(), inputs.frequency(), run_id)

@@ -1,6 +1,6 @@
 """Rows stored by day or by range of ids, so that a job reads and rewrites only the slices that it touches."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moodtide import schemas
 from moodtide.functions.clock import bigint, clamp, day_start_ms, quotient
 from moodtide.options import DAY_MS
+from moodtide.sources.readers import conform
 from moodtide.sources.tables import SlicedTable
 
 DAY_SLICE = "day_slice"
@@ -59,3 +60,42 @@ class PostsByDay(SlicedTable):
         if self.is_new():
             self.append(posts)
         return self
+
+
+class Draft:
+    """Rewrites of the post store, gathered so that a day which several of them change is read and written once.
+
+    A draft is read and rewritten like the store, which itself stays as it is until ``publish``.
+    """
+
+    def __init__(self, posts: PostsByDay):
+        self._posts = posts
+        self._stored = posts.read().withColumn("added", F.lit(False))
+        self._days: set[int | None] = set()
+        self._pending = self._stored.limit(0)
+
+    def slices_of(self, rows: DataFrame) -> list[int | None]:
+        """The days that some rows fall in."""
+        return self._posts.slices_of(rows)
+
+    def read(self) -> DataFrame:
+        """The posts as they are after the rewrites so far."""
+        return self._stored.where(~on_days(self._days)).unionByName(self._pending).drop("added")
+
+    def rewrite(
+        self, days: Collection[int | None], keep: Callable[[DataFrame], DataFrame], added: DataFrame | None = None
+    ) -> None:
+        """Replace some days by what ``keep`` makes of their rows, and add rows. It must pass other columns through."""
+        if days := set(days):
+            rows = self._pending.where(on_days(days)).unionByName(self._stored.where(on_days(days - self._days)))
+            elsewhere = on_days(self._days - days) | (F.col("added") & ~on_days(days))
+            self._pending = keep(rows).unionByName(self._pending.where(elsewhere))
+            self._days |= days
+        if added is not None:
+            placed = {DAY_SLICE: day_slice(F.col("post_timestamp")), "added": F.lit(True)}
+            self._pending = self._pending.unionByName(conform(added, schemas.POSTS).withColumns(placed))
+
+    def publish(self) -> None:
+        """Store all of the rewrites or none, which ends the draft."""
+        kept, added = self._pending.where(~F.col("added")), self._pending.where("added")
+        self._posts.rewrite(self._days, lambda _: kept, added)

@@ -20,7 +20,8 @@ from moodtide.plans.inputs import Inputs, Sources
 from moodtide.plans.saved import COLLECTION_END_MS
 from moodtide.sources.readers import read_lines
 from moodtide.sources.session import settings
-from moodtide.sources.time_layout import DAY_SLICE
+from moodtide.sources.time_layout import DAY_SLICE, Draft
+from tests import awkward_tables
 from tests.support import START, assert_same, connect, post, rows, table, terms, work_done
 
 
@@ -182,6 +183,42 @@ def test_a_cell_merge_with_nulls_repeated_ids_and_no_cells(spark, work_dir, eith
         assert_same(posts.read().drop(DAY_SLICE), expected)
 
 
+def test_a_day_with_changed_cells_and_scores_is_written_once(spark, tmp_path, work_dir):
+    posts = stored_posts(spark, work_dir, [post(n, "hi") for n in range(2000)])
+    feeds = {"post_cells": [cell(0, "content", b"ho")], "score_updates": [(0, -1, START), (1, -1, START)]}
+    sources = Sources(awkward_tables.write(tmp_path, {**feeds, "terms": [("hi",)]}), {"posts": posts})
+    work = work_done(spark, lambda: plans.jobs_on_updated_store(spark, sources, work_dir=work_dir))
+    assert 2000 <= work["written"] < 1.1 * 2000
+    assert rows(posts.read().where("sentiment = -1"), "post_id", "content") == [(0, "ho"), (1, "hi")]
+
+
+def test_merges_in_a_draft_equal_merges_in_turn(spark, work_dir, stopped, either_join):
+    written = [post(n, "hi", on_day(n // 2)) for n in range(8)] + [post(None, None), post(8, "hi", None, None)]
+    written += [post(9, "hi"), post(9, "hi"), post(9, "hi", on_day(1), sentiment=-1)]
+    cells = [cell(post_id, "content", b"ho") for post_id in (None, 0, 2, 20)]
+    cells += [cell(1, "post_timestamp", on_day(5)), cell(21, "post_timestamp", on_day(3))]
+    updates = [(post_id, -1, START) for post_id in (None, 0, 0, 1, 8, 9, 20, 99)] + [(4, None, START)]
+
+    def merge(target, folder):
+        unmatched = store.unmatched_update_table(spark, folder)
+        store.merge_cells(target, table(spark, "post_cells", cells))
+        outcomes = store.merge_scores(target, table(spark, "score_updates", updates), unmatched)
+        return rows(outcomes), rows(unmatched.read())
+
+    def files_of_the_unchanged_day():
+        return rows(at_once.read().where("post_id IN (6, 7)").select(F.input_file_name()))
+
+    in_turn, at_once = (stored_posts(spark, f"{work_dir}/{name}", written) for name in ("in_turn", "at_once"))
+    draft, files = Draft(at_once), files_of_the_unchanged_day()
+    assert merge(draft, f"{work_dir}/at_once") == merge(in_turn, f"{work_dir}/in_turn")
+    with stopped("posts"):
+        draft.publish()
+    assert_same(at_once.read().drop(DAY_SLICE), written)
+    draft.publish()
+    assert_same(at_once.read(), in_turn.read())
+    assert files_of_the_unchanged_day() == files
+
+
 def test_both_jobs_on_the_updated_store_equal_their_definitions_applied_in_turn(spark, awkward, inputs, work_dir):
     database = connect(awkward)
     new_posts = f"""
