jobs_on_updated_store: join each feed where it is reduced by id

Symptom: Lines and scores were reduced to one row per post and then shuffled by id again; scores were also stored, joined to every stored post, and joined once more to find unknown posts.
Evidence: On 1.2 million posts: 52 scans, 80 stages, 241 MB shuffled (148 of them by the first copy of the posts), 11,011,825 rows read, 43 MB in a task of the score join.
Fix: Join each feed in the stage that reduces it. For scores, one outer join gives both outcomes and unknown posts, and takes only the posts that may have an update.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 887 -> 849 s, shuffle 2.44 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 5.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 375 -> 381 MB; at 6 GB of input CPU 3756 -> 2984 s, shuffle 20.04 -> 15.63 GB, spill 0.00 -> 0.00 GB, read 57.72 -> 41.22 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 343 -> 367 MB; with hot keys, at 1 GB of input CPU 905 -> 792 s, shuffle 2.42 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 5.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 375 -> 381 MB.

@@ -14,7 +14,7 @@ from moodtide.operators.changes import (
     score_outcomes,
     winning_updates,
 )
-from moodtide.operators.joins import lookup_join
+from moodtide.operators.joins import drop_certain_misses, lookup_join
 from moodtide.operators.lines import MEMBERS, PARSED_SCHEMA, bad_lines, first_lines, parse_lines
 from moodtide.sources.readers import conform
 from moodtide.sources.tables import Appendable, ScreenedTable, Table
@@ -71,12 +71,12 @@ def merge_scores(posts: PostsByDay | Draft, score_updates: DataFrame, unmatched:
     Updates for unknown posts are set aside, each once, so they can be merged again when their posts have arrived.
     The changes are found without reading any text, and only the days that have one are written again.
     """
-    winners = materialize(winning_updates(score_updates))
-    outcomes = materialize(score_outcomes(posts.read(), winners))
-    unknown_posts = materialize(winners.select("post_id").join(outcomes, "post_id", "left_anti"))
+    candidates = drop_certain_misses(posts.read(), score_updates, ["post_id"])
+    outcomes = materialize(score_outcomes(candidates, winning_updates(score_updates)))
+    unknown_posts = outcomes.where(F.col("outcome") == "unknown").select("post_id")
     unknown = lookup_join(score_updates, unknown_posts, ["post_id"], "left_semi")
     unmatched.append(conform(unknown, schemas.SCORE_UPDATES).subtract(unmatched.read()))
-    changed = outcomes.where(F.col("outcome") != "unchanged")
+    changed = outcomes.where(~F.col("outcome").isin("unknown", "unchanged"))
     if days := posts.slices_of(changed):
         posts.rewrite(days, lambda stored: apply_scores(stored, changed))
     return changed.select("post_id", "outcome")

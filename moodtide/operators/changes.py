@@ -124,15 +124,17 @@ def winning_updates(score_updates: DataFrame) -> DataFrame:
 
 
 def score_outcomes(posts: DataFrame, winners: DataFrame) -> DataFrame:
-    """The winning updates of known posts with their ``outcome``: "unchanged", "scored", "withdrawn" or "rescored"."""
+    """Each winning update's ``outcome``: "unchanged", "scored", "withdrawn", "rescored", or "unknown" if no post."""
     former, new = F.col("sentiment"), F.col("new_sentiment")
     outcome = (
-        F.when(former.eqNullSafe(new), "unchanged")
+        F.when(F.col("known").isNull(), "unknown")
+        .when(former.eqNullSafe(new), "unchanged")
         .when(former.isNull(), "scored")
         .when(new.isNull(), "withdrawn")
         .otherwise("rescored")
     )
-    return posts.join(winners, "post_id").select("post_id", "post_timestamp", new, outcome.alias("outcome"))
+    matched = posts.withColumn("known", F.lit(True)).join(winners, "post_id", "right")
+    return matched.select("post_id", "post_timestamp", new, outcome.alias("outcome"))
 
 
 def apply_scores(posts: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -60,9 +60,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def first_lines(parsed: DataFrame) -> DataFrame:
-    """One post per id among the "ok" lines: that of the least ``line_id``."""
-    first = F.min_by(F.struct(*MEMBERS, "line_id"), "line_id").alias("line")
-    return parsed.where(F.col("status") == "ok").groupBy("post_id").agg(first).select("line.*")
+    """One post per id among the "ok" lines: that of the least ``line_id``. The rows stay partitioned by id."""
+    values = (name for name in MEMBERS if name != "post_id")
+    first = F.min_by(F.struct(*values, "line_id"), "line_id").alias("line")
+    return parsed.where(F.col("status") == "ok").groupBy("post_id").agg(first).select("post_id", "line.*")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:

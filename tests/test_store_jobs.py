@@ -183,6 +183,35 @@ def test_a_cell_merge_with_nulls_repeated_ids_and_no_cells(spark, work_dir, eith
         assert_same(posts.read().drop(DAY_SLICE), expected)
 
 
+def test_a_score_merge_shuffles_updates_once_and_only_their_posts(spark, work_dir, no_automatic_broadcast):
+    posts = stored_posts(spark, work_dir, [post(n, "hi") for n in range(5000)])
+    updates = table(spark, "score_updates", [(n, -1, START) for n in range(500)])
+    unmatched = store.unmatched_update_table(spark, work_dir)
+    # The updates, their ids for the filter, and the posts that pass it.
+    assert 500 <= work_done(spark, lambda: store.merge_scores(posts, updates, unmatched))["shuffled"] < 3.2 * 500
+    assert posts.read().where("sentiment = -1").count() == 500
+
+
+def test_a_score_merge_with_nulls_repeated_ids_and_no_updates(spark, work_dir):
+    posts = stored_posts(spark, work_dir, [post(None, "hi"), (1, *[None] * 6), post(2, "hi"), post(2, "ho", None, -1)])
+    updates = [(None, -1, START), (1, None, START), (2, -1, START), *[(3, None, START)] * 2, (3, 1, START - 1)]
+    unmatched = store.unmatched_update_table(spark, work_dir)
+    for feed, outcomes in ((updates, [(2, "rescored")]), ([], [])):
+        assert rows(store.merge_scores(posts, table(spark, "score_updates", feed), unmatched)) == outcomes
+        assert rows(posts.read(), "post_id", "sentiment") == [(1, None), (2, -1), (2, -1), (None, 1)]
+        assert rows(unmatched.read()) == [(3, 1, START - 1), (3, None, START)]
+
+
+def test_new_lines_are_shuffled_once_by_id_and_once_by_day(spark, work_dir, no_automatic_broadcast):
+    posts, quarantine = stored_posts(spark, work_dir, [post(0, "hi")]), store.bad_line_table(spark, work_dir)
+    # Made up for the test; one id is stored already, one comes twice, and the last two lines are bad on purpose.
+    raw = [*(json.dumps({"post_id": n % 1000, "content": str(n)}) for n in range(1, 1002)), "{}", None]
+    lines = table(spark, "post_lines", enumerate(raw))
+    assert 1000 <= work_done(spark, lambda: store.add_lines(posts, lines, quarantine, START))["shuffled"] < 2.1 * 1000
+    assert rows(posts.read(), "post_id", "content") == [(0, "hi"), *((n, str(n)) for n in range(1, 1000))]
+    assert rows(quarantine.read(), "status") == [("malformed",), ("no_id",)]
+
+
 def test_a_day_with_changed_cells_and_scores_is_written_once(spark, tmp_path, work_dir):
     posts = stored_posts(spark, work_dir, [post(n, "hi") for n in range(2000)])
     feeds = {"post_cells": [cell(0, "content", b"ho")], "score_updates": [(0, -1, START), (1, -1, START)]}
